@@ -1,0 +1,110 @@
+"""Operators that depend on the order of rows, none of which sorts a large group in one task."""
+
+from collections.abc import Callable, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from splitmart.operators.sizing import shuffle_partitions
+from splitmart.operators.skew import hot_keys
+from splitmart.operators.tables import union_batches
+from splitmart.sources.scratch import cut_lineage
+
+Order = Sequence[Column | str]
+
+_SLICE = "_slice"
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
+
+
+def first_of(value: Column | str, order_by: Order) -> Column:
+    """Aggregate: the value on the first row by ``order_by``, ascending with nulls last."""
+    terms = [F.col(term) if isinstance(term, str) else term for term in order_by]
+    return F.min_by(value, F.struct(*(part for term in terms for part in (term.isNull(), term))))
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Order) -> DataFrame:
+    """The whole first row of each key. Each task shuffles at most one row per key."""
+    others = F.struct(*(name for name in rows.columns if name not in keys))
+    firsts = rows.groupBy(*keys).agg(first_of(others, order_by).alias("_first"))
+    return firsts.select(*keys, "_first.*")
+
+
+def preview(rows: DataFrame, order_by: Order, n: int = 5) -> DataFrame:
+    """The first ``n`` rows, numbered by ``sort_order``."""
+    position = F.row_number().over(Window.orderBy(*order_by))
+    return rows.orderBy(*order_by).limit(n).select(position.alias("sort_order"), "*")
+
+
+def number_rows(rows: DataFrame, order_by: Order, name: str) -> DataFrame:
+    """Number all rows from 1: each sorted slice counts on from the sizes of those before it."""
+    sliced = _sliced(rows.repartitionByRange(*order_by))
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    start = F.expr(f"array({', '.join(f'{offset}L' for offset in starts)})[{_SLICE}]")
+    within = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order_by))
+    return sliced.withColumn(name, start + within).drop(_SLICE)
+
+
+def running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Order,
+    combine: Callable[[str], Column],
+    column: str,
+    name: str,
+) -> DataFrame:
+    """Add ``name``: ``column`` combined over the earlier rows of the same key, null on the first.
+
+    ``combine`` is ``sum``, ``min`` or ``max``. An ordinary key takes one window. A hot key is cut
+    into sorted slices, each of which starts with a row that sums up the slices before it.
+    """
+
+    def over_earlier(partition: Order, order: Order) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*order).rowsBetween(*_EARLIER_ROWS)
+        return combine(column).over(window)
+
+    is_hot = hot_keys(rows, keys)
+    if is_hot is None:
+        return rows.withColumn(name, over_earlier(keys, order_by))
+    ordinary = rows.where(~is_hot).withColumn(name, over_earlier(keys, order_by))
+
+    # The input partition breaks ties, so that even exact copies can fall into several slices.
+    sliced = _sliced(
+        rows.where(is_hot)
+        .withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(4 * shuffle_partitions(rows), *keys, *order_by, "_origin")
+        .drop("_origin")
+    )
+    carried = (
+        sliced.groupBy(*keys, _SLICE)
+        .agg(combine(column).alias(column))
+        .withColumns({column: over_earlier(keys, [_SLICE]), "_carried": F.lit(True)})
+    )
+    hot = (
+        union_batches(sliced, carried)
+        .withColumn(name, over_earlier([*keys, _SLICE], [F.desc("_carried"), *order_by]))
+        .where("_carried IS NULL")
+    )
+    return ordinary.unionByName(hot.drop(_SLICE, "_carried"))
+
+
+def next_occurrence(
+    probes: DataFrame, marks: DataFrame, keys: Sequence[str], probe_time: str, mark_time: str
+) -> DataFrame:
+    """Give each probe the earliest ``mark_time`` of its key at or after its ``probe_time``.
+
+    Both tables are laid on one time line and read backwards, so no pairs are ever formed.
+    """
+    line = union_batches(
+        probes.withColumn("_at", F.col(probe_time)),
+        marks.select(*keys, F.col(mark_time).alias("_at"), F.col(mark_time).alias("_mark")),
+    )
+    backwards = [F.desc("_at"), F.desc("_mark")]
+    passed = running(line, keys, backwards, F.min, "_mark", mark_time)
+    return passed.where("_mark IS NULL").drop("_at", "_mark")
+
+
+def _sliced(ranged: DataFrame) -> DataFrame:
+    """Label rows with their range partition, and fix the labels, which a rerun could change."""
+    return cut_lineage(ranged.withColumn(_SLICE, F.spark_partition_id()))

@@ -1,0 +1,72 @@
+"""Exact quantiles without gathering a group's values in one task."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from splitmart.operators.sizing import measured
+from splitmart.operators.skew import lookup
+from splitmart.operators.tables import rows_from
+
+SKETCH_ACCURACY = 10_000
+
+# A bracket reaches this share of the rows to each side: five times the error of the sketch.
+MARGIN = 5 / SKETCH_ACCURACY
+
+
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, float]
+) -> DataFrame:
+    """Per key, one column for each named share: the linearly interpolated quantile of ``column``.
+
+    Spark's ``percentile`` holds all values of a group in memory. Here a sketch first brackets each
+    quantile. The values outside a bracket are merely counted, and only those inside, about a
+    thousandth of a large group, are ranked. The rows are read twice, and keys must not be null.
+    """
+    values = rows.select(*keys, F.col(column).cast("double").alias("value")).dropna()
+    bracketed = lookup(values, measured(_brackets(values, keys, shares)), keys, "inner")
+    clamped = """CASE
+        WHEN value < low THEN double('-inf') WHEN value > high THEN double('inf') ELSE value
+        END AS value"""
+    counts = bracketed.groupBy(*keys, "name", "position", F.expr(clamped)).count()
+    in_order = Window.partitionBy(*keys, "name").orderBy("value")
+    neighbours = (
+        counts.withColumn("passed", F.sum("count").over(in_order))
+        .groupBy(*keys, "name", "position")
+        .agg(
+            F.expr("min(value) FILTER (WHERE passed > floor(position)) AS below"),
+            F.expr("min(value) FILTER (WHERE passed > ceil(position)) AS above"),
+        )
+    )
+    quantile = F.expr(
+        """if(abs(below) + abs(above) < double('inf'),
+              below + (above - below) * (position - floor(position)),
+              raise_error('a quantile lies outside the bracket of its sketch'))"""
+    )
+    return neighbours.groupBy(*keys).agg(
+        *(F.max(F.when(F.col("name") == name, quantile)).alias(name) for name in shares)
+    )
+
+
+def _brackets(values: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+    """Per key and share: its ``position`` from 0, and bounds around it, null where open."""
+    edges = [min(1.0, max(0.0, q + side * MARGIN)) for q in shares.values() for side in (-1, 1)]
+    sketched = values.groupBy(*keys).agg(
+        F.count("*").alias("size"),
+        F.percentile_approx("value", edges, SKETCH_ACCURACY).alias("edges"),
+    )
+    # In a small group the margin would not span both neighbours, so the whole group is ranked.
+    bounds = F.when(F.col("size") > SKETCH_ACCURACY, F.col("edges"))
+    return sketched.select(
+        *keys,
+        rows_from(
+            {
+                "name": name,
+                "position": (F.col("size") - 1) * float(share),
+                "low": bounds[2 * index],
+                "high": bounds[2 * index + 1],
+            }
+            for index, (name, share) in enumerate(shares.items())
+        ),
+    )

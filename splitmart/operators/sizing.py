@@ -1,0 +1,39 @@
+"""The size check that decides whether a table may be broadcast or handled by one task."""
+
+import re
+
+from pyspark.sql import DataFrame
+
+from splitmart.sources.files import read_like
+from splitmart.sources.scratch import scratch_folder
+
+_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate. It starts from file sizes and assumes that filters keep all."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    return estimated_bytes(rows) <= int(number) * _UNITS[unit]
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Give a digest of a large table its true size, which the estimate would overstate.
+
+    The rows are stored without compression, so that their files are as large as they are.
+    """
+    if is_small(rows):
+        return rows
+    path = scratch_folder(rows.sparkSession, "measured")
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="none")
+    return read_like(rows, path)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,0 +1,78 @@
+"""Small operations on whole tables."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from splitmart.errors import MissingColumnsError
+
+
+def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> DataFrame:
+    """Return ``rows``, or fail naming every required column that they lack."""
+    missing = sorted(set(required) - set(rows.columns))
+    if missing:
+        raise MissingColumnsError(f"{what} lack required columns: {', '.join(missing)}")
+    return rows
+
+
+def map_columns(
+    rows: DataFrame, names: Mapping[str, str], required: Iterable[str], what: str
+) -> DataFrame:
+    """Give source columns their canonical names, unless taken, and check the required ones."""
+    present = rows.columns
+    renames = {old: new for old, new in names.items() if old in present and new not in present}
+    return require_columns(rows.withColumnsRenamed(renames) if renames else rows, required, what)
+
+
+def with_absent_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add, as nulls, those of the typed columns that ``rows`` lack."""
+    present = rows.columns
+    absent = {name: F.lit(None).cast(kind) for name, kind in types.items() if name not in present}
+    return rows.withColumns(absent) if absent else rows
+
+
+def drop_missing_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop rows with a null key. Unlike ``dropna``, this filter reaches the Parquet scan."""
+    return rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """All rows of all batches, matching columns by name. A column that a batch lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), batches)
+
+
+def smallest_per_key(rows: DataFrame, key: str, columns: Iterable[str]) -> DataFrame:
+    """One row per non-null key of a dimension, with the smallest known value of each column."""
+    smallest = [F.min(name).alias(name) for name in columns]
+    return drop_missing_keys(rows, [key]).groupBy(key).agg(*smallest)
+
+
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` for costly expressions.
+
+    The optimiser copies an ordinary column's expression into every filter that uses it. It does
+    not look inside a generator, so these columns are made by one that yields a single row.
+    """
+    values = F.struct(*(column.alias(f"_once_{name}") for name, column in columns.items()))
+    return (
+        rows.select("*", F.inline(F.array(values)))
+        .drop(*columns)
+        .withColumnsRenamed({f"_once_{name}": name for name in columns})
+    )
+
+
+def rows_from(variants: Iterable[Mapping[str, object]]) -> Column:
+    """A generator that yields one row per mapping of column names to columns or literals."""
+    structs = [
+        F.struct(*(F.lit(value).alias(name) for name, value in variant.items()))
+        for variant in variants
+    ]
+    return F.inline(F.array(*structs))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether some condition is true. The result is never null."""
+    return reduce(or_, conditions, F.lit(False)).eqNullSafe(True)

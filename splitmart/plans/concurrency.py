@@ -1,0 +1,14 @@
+"""Submitting independent Spark actions at once, so that small ones do not leave the cluster idle."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run the actions in the caller's job group. All end before the first failure is raised."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]

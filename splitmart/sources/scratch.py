@@ -1,0 +1,32 @@
+"""Working space on the storage that the whole cluster shares, so it outlives any executor."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from splitmart.errors import SettingsError
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session can do without it."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="splitmart-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a folder that nobody has used before."""
+    return f"{shared_folder(spark)}/splitmart/{purpose}-{uuid4().hex}"
+
+
+def cut_lineage(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them in a reliable checkpoint, for several readers."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

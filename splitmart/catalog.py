@@ -40,23 +40,25 @@ def jobs_of(area: str) -> dict[str, Callable[..., DataFrame]]:
 
 JOBS = {name: job for area in AREAS for name, job in jobs_of(area).items()}
 
+REPORTING_STEPS = {
+    "analyse_conversion": readouts.analyse_conversion,
+    "analyse_regression": readouts.analyse_regression,
+    "decide": readouts.decide,
+}
+
 STEPS = {
-    step.__name__: step
-    for step in (
-        ingest.stage_feeds,
-        ingest.clean_landed_events,
-        events.store_clean_events,
-        events.backfill,
-        marts.build_marts,
-        marts.publish_marts,
-        readouts.analyse_conversion,
-        readouts.analyse_regression,
-        readouts.decide,
-        upkeep.load_users,
-        upkeep.merge_users,
-        upkeep.load_assignments,
-        upkeep.merge_assignments,
-    )
+    "stage_feeds": ingest.stage_feeds,
+    "clean_landed_events": ingest.clean_landed_events,
+    "store_clean_events": events.store_clean_events,
+    "store_sessions": events.store_sessions,
+    "backfill": events.backfill,
+    "build_marts": marts.build_marts,
+    "publish_marts": marts.publish_marts,
+    "load_users": upkeep.load_users,
+    "merge_users": upkeep.merge_users,
+    "load_assignments": upkeep.load_assignments,
+    "merge_assignments": upkeep.merge_assignments,
+    **REPORTING_STEPS,
 }
 
 STREAMS = {table.name: table for table in StreamingTable.__subclasses__()}

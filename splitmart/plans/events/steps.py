@@ -9,7 +9,8 @@ from splitmart.functions.times import on_days
 from splitmart.operators.cleaning import attach_variant, clean_events
 from splitmart.operators.merging import first_deliveries, unseen_events
 from splitmart.plans.shop import Shop
-from splitmart.sources.files import append_to_days, read_like, replace_days
+from splitmart.schemas import SESSIONS
+from splitmart.sources.files import append_to_days, read_like, replace_days, write_parquet
 from splitmart.sources.folders import Folder
 
 
@@ -18,6 +19,11 @@ def store_clean_events(shop: Shop) -> DataFrame:
     return replace_days(attach_variant(shop.events, shop.arms), shop.lake.clean_events)
 
 
+def store_sessions(shop: Shop) -> DataFrame:
+    """Replace the staged sessions with those of the source table."""
+    return write_parquet(shop.sessions, shop.lake.staged(SESSIONS.feed))
+
+
 def backfill(shop: Shop) -> DataFrame:
     """Clean the days of the backfill settings again with its aliases, and replace only those."""
     names, change = shop.settings.events, shop.settings.backfill

@@ -9,12 +9,11 @@ from splitmart.operators import marts, metrics
 from splitmart.operators.assignments import variant_split
 from splitmart.operators.tables import union_batches
 from splitmart.plans.concurrency import together
-from splitmart.plans.events.steps import store_clean_events
+from splitmart.plans.events.steps import store_clean_events, store_sessions
 from splitmart.plans.marts import steps
 from splitmart.plans.shop import Shop
-from splitmart.schemas import EXPOSURE_MART, SESSIONS
+from splitmart.schemas import EXPOSURE_MART
 from splitmart.settings import DEFAULTS, Settings
-from splitmart.sources.files import write_parquet
 from splitmart.sources.warehouse import Warehouse
 
 
@@ -32,10 +31,7 @@ def build_user_outcomes(
 ) -> DataFrame:
     """Store clean events and sessions, and replace both marts; return each user's outcomes."""
     shop = Shop(spark, data_dir, settings)
-    sessions_path = shop.lake.staged(SESSIONS.feed)
-    together(
-        spark, lambda: store_clean_events(shop), lambda: write_parquet(shop.sessions, sessions_path)
-    )
+    together(spark, partial(store_clean_events, shop), partial(store_sessions, shop))
     return steps.build_marts(shop)
 
 

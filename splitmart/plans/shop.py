@@ -13,6 +13,7 @@ from splitmart.operators.tables import map_columns
 from splitmart.schemas import ASSIGNMENTS, EVENTS, PRODUCTS, SESSIONS, USERS, Table
 from splitmart.settings import DEFAULTS, Settings
 from splitmart.sources.files import read_parquet
+from splitmart.sources.folders import Folder
 from splitmart.sources.lake import Lake
 from splitmart.sources.landing_folder import read_landing_folder
 from splitmart.sources.scratch import scratch_folder
@@ -22,14 +23,17 @@ from splitmart.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehou
 class Shop:
     """The data of one shop for one run.
 
-    ``data_dir`` holds a ``<table>.parquet`` file or folder for each source table. Tables are opened
-    on first use. Derived tables are plans, of which Spark runs only what a job's columns need.
+    ``data_dir`` holds a ``<table>.parquet`` file or folder for each source table. Landed CSV files
+    lie in one subfolder per feed, or as lines in the table ``landing_lines``. Tables are opened on
+    first use. Derived tables are plans, of which Spark runs only what a job's columns need.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.settings = settings
+        self.lake = Lake(spark, settings.output_dir or scratch_folder(spark, "run"))
+        self.warehouse = _warehouse(spark, settings, self.lake)
         self._opened: dict[str, DataFrame] = {}
 
     def source(self, table: Table) -> DataFrame:
@@ -64,8 +68,10 @@ class Shop:
 
     @cached_property
     def landed_lines(self) -> DataFrame:
-        csv_dir = self.settings.landing.csv_dir
-        return read_landing_folder(self.spark, csv_dir) if csv_dir else self._open("landing_lines")
+        """The lines of the landed CSV files."""
+        if Folder(self.spark, self.data_dir).holds("landing_lines.parquet"):
+            return self._open("landing_lines")
+        return read_landing_folder(self.spark, self.data_dir)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -105,19 +111,14 @@ class Shop:
         )
         return marts.with_arms(outcomes, self.arms)
 
-    @cached_property
-    def lake(self) -> Lake:
-        return Lake(self.spark, self.settings.output_dir or scratch_folder(self.spark, "run"))
-
-    @cached_property
-    def warehouse(self) -> Warehouse:
-        publishing = self.settings.publishing
-        if publishing.jdbc_url:
-            return JdbcWarehouse(self.spark, publishing)
-        trial = "" if self.settings.output_dir else f"_{uuid4().hex}"
-        return CatalogWarehouse(self.spark, publishing.database + trial, self.lake.warehouse)
-
     def _open(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = read_parquet(self.spark, f"{self.data_dir}/{name}.parquet")
         return self._opened[name]
+
+
+def _warehouse(spark: SparkSession, settings: Settings, lake: Lake) -> Warehouse:
+    if settings.publishing.jdbc_url:
+        return JdbcWarehouse(spark, settings.publishing)
+    trial = "" if settings.output_dir else f"_{uuid4().hex}"
+    return CatalogWarehouse(spark, settings.publishing.database + trial, lake.warehouse)

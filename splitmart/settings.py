@@ -45,13 +45,8 @@ def _require(holds: bool, message: str) -> None:
 
 @dataclass(frozen=True)
 class Landing:
-    """How landed CSV files are found and read.
+    """How landed CSV files are read. ``timestamp_formats`` are tried after ISO 8601."""
 
-    With ``csv_dir`` set, files come from its subfolders, one per feed. Otherwise they come from
-    the ``landing_lines`` table. ``timestamp_formats`` are Spark patterns tried after ISO 8601.
-    """
-
-    csv_dir: str | None = None
     header_names: Mapping[str, str] = field(default_factory=HEADER_NAMES.copy)
     required_columns: Mapping[str, tuple[str, ...]] = field(default_factory=REQUIRED_COLUMNS.copy)
     missing_marks: tuple[str, ...] = ("", "NA", "NaN", "null", "NULL")

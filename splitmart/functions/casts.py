@@ -51,9 +51,7 @@ def to_boolean(text: Column) -> Column:
 
 
 def to_type(text: Column, kind: str, timestamp_formats: Sequence[str] = ()) -> Column:
-    """Read text as the declared column type ``kind``. Strings stay as they are."""
-    if kind == "string":
-        return text
+    """Read text as the declared column type ``kind``."""
     if kind == TIME:
         return to_ts(text, timestamp_formats)
     return {ID: to_id, MONEY: to_money, "int": to_quantity, "boolean": to_boolean}[kind](text)

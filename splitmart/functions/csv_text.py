@@ -8,18 +8,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A field is wholly quoted, with inner quotes doubled, or has no quotes at all.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_BARE_TEXT = r'[^",]*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
+_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_TEXT_AND_COMMA = f'"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?,'
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted, or null if its quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",", -1)).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), quoted
-    )
+    """The fields of a line without their outer quotes, or null if its quoting is broken."""
+    texts = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_TEXT_AND_COMMA), 1)
+    return F.when(~line.contains('"'), F.split(line, ",", -1)).when(line.rlike(_LINE), texts)
 
 
-def unquote(field: Column) -> Column:
-    """The text that one of ``split_fields`` stands for."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unescape(field: Column) -> Column:
+    """The text that one of ``split_fields`` stands for: its inner quotes are still doubled."""
+    return F.replace(field, F.lit('""'), F.lit('"'))

@@ -1,7 +1,7 @@
 """Trimming, renaming and hashing of labels."""
 
+import json
 from collections.abc import Mapping
-from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,12 +23,14 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def constant(value: list | tuple | dict, kind: str) -> Column:
+    """An array or map literal of the type ``kind``, which the optimiser builds once."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def renamed(label: Column, names: Mapping[str, str]) -> Column:
     """Replace a label that ``names`` knows, once, and keep any other."""
-    if not names:
-        return label
-    table = F.create_map(*map(F.lit, chain.from_iterable(names.items())))
-    return F.coalesce(F.try_element_at(table, label), label)
+    return F.coalesce(constant(dict(names), "map<string, string>")[label], label)
 
 
 def normalize_event_name(event_type: Column, aliases: Mapping[str, str]) -> Column:

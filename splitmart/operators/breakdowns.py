@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitmart.functions.money import total
@@ -17,11 +17,12 @@ from splitmart.operators.inference import (
     in_arms,
     with_decision,
 )
-from splitmart.operators.marts import events_in_window, in_window, with_arms, with_exposure
-from splitmart.operators.metrics import first_purchases
+from splitmart.operators.marts import events_in_window, with_arms
+from splitmart.operators.purchases import spending
 from splitmart.operators.skew import lookup
 from splitmart.operators.tables import rows_from, smallest_per_key, union_batches
 from splitmart.settings import Events, Experiment
+from splitmart.sources.scratch import cut_lineage
 
 SEGMENT_DIMENSIONS = ("country", "device_type", "is_new_user")
 WINDOW_LENGTHS = (1, 3, 7, 14, 28)
@@ -46,26 +47,27 @@ def segment_lift(
 
 
 def cumulative_daily_lift(
-    events: DataFrame, exposure: DataFrame, arms: DataFrame, names: Events, experiment: Experiment
+    conversions: DataFrame, events: DataFrame, experiment: Experiment
 ) -> DataFrame:
     """The test as it stood at the end of each day with events.
 
     Users are counted once, on the days they are exposed and convert. Only the daily counts are
     accumulated, so the window holds a few rows per calendar day.
     """
-    buyers = first_purchases(events, exposure, names, experiment.outcome_window_days)
-    changes = union_batches(
-        exposure.select("user_id", F.col("exposure_ts").alias("ts"), F.lit("users").alias("tally")),
-        buyers.select("user_id", F.col("purchase_ts").alias("ts"), F.lit("buyers").alias("tally")),
+    changes = rows_from(
+        {"tally": tally, "ts": F.col(ts)}
+        for tally, ts in (("users", "exposure_ts"), ("buyers", "first_purchase_ts"))
     )
     daily = union_batches(
-        in_arms(with_arms(changes, arms), experiment)
+        in_arms(conversions, experiment)
+        .select("variant", changes)
+        .dropna()
         .groupBy(event_date(F.col("ts")).alias("dt"), "variant", "tally")
         .count(),
         events.select("dt").distinct(),
     )
 
-    def so_far(label: str, tally: str):
+    def so_far(label: str, tally: str) -> Column:
         matches = (F.col("variant") == label) & (F.col("tally") == tally)
         that_day = F.sum(F.when(matches, F.col("count")).otherwise(0))
         return F.sum(that_day).over(Window.orderBy("dt"))
@@ -79,33 +81,30 @@ def cumulative_daily_lift(
 
 
 def outcome_window_sensitivity(
-    events: DataFrame,
-    exposure: DataFrame,
+    ledger: DataFrame,
     arms: DataFrame,
-    names: Events,
     experiment: Experiment,
     lengths: Sequence[int] = WINDOW_LENGTHS,
 ) -> DataFrame:
     """The test and the revenue per user for several window lengths, from one pass."""
-    purchases = events.where(is_named(names.purchase)).select("user_id", "event_ts", "net_revenue")
-    spending = (
-        events_in_window(purchases, exposure, max(lengths))
-        .groupBy("user_id")
-        .agg(
-            F.min("event_ts").alias("purchase_ts"),
-            *(F.sum(F.when(in_window(n), F.col("net_revenue"))).alias(f"in_{n}") for n in lengths),
+    users = ledger.groupBy("user_id").agg(
+        *(
+            value.alias(f"{name}_{days}")
+            for days in lengths
+            for name, value in spending(days).items()
+            if name in ("purchased", "exact_revenue")
         )
     )
-    users = with_arms(exposure, arms).join(spending, "user_id", "left")
 
     def row(days: int) -> dict:
-        counts = arm_counts(experiment, in_window(days, "purchase_ts"))
+        counts = arm_counts(experiment, f"purchased_{days}")
         for arm, label in experiment.arms.items():
-            revenue = total(F.when(F.col("variant") == label, F.col(f"in_{days}")))
+            revenue = total(F.when(F.col("variant") == label, F.col(f"exact_revenue_{days}")))
             counts[f"{arm}_revenue"] = F.try_divide(revenue, counts[f"{arm}_users"])
         return {"window_days": days, **counts}
 
-    tests = conversion_test(users.agg(rows_from(map(row, lengths))), experiment.alpha)
+    counts = with_arms(users, arms).agg(rows_from(map(row, lengths)))
+    tests = conversion_test(counts, experiment.alpha)
     revenues = [f"{arm}_revenue" for arm in experiment.arms]
     return tests.select(*tests.drop(*revenues).columns, *revenues)
 
@@ -119,24 +118,22 @@ def multi_experiment_readout(
     """
     member = ["experiment_name", "user_id"]
     rules = plans.withColumnRenamed("eligibility_event", "event_name")
+    activity = events.select("user_id", "event_name", "event_ts", "dt")
     exposure = (
-        lookup(
-            events.select("user_id", "event_name", "event_ts", "dt"), rules, ["event_name"], "inner"
-        )
+        lookup(activity, rules, ["event_name"], "inner")
         .where("dt BETWEEN start_date AND end_date")
         .groupBy(*member)
         .agg(F.min("event_ts").alias("exposure_ts"), F.min("outcome_window_days").alias("days"))
     )
+    members = cut_lineage(exposure.join(in_arms(arms_per_experiment(log), experiment), member))
     purchases = events.where(is_named(names.purchase)).select("user_id", "event_ts")
     buyers = (
-        with_exposure(purchases, exposure)
-        .where(in_window(F.col("days")))
+        events_in_window(purchases, members.drop("variant"), F.col("days"))
         .groupBy(*member)
         .agg(F.lit(1).alias("purchased"))
     )
     counts = (
-        exposure.join(arms_per_experiment(log), member)
-        .join(buyers, member, "left")
+        members.join(buyers, member, "left")
         .groupBy("experiment_name")
         .agg(*(count.alias(name) for name, count in arm_counts(experiment).items()))
     )

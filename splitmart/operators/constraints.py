@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from splitmart.functions.json_text import is_json
 from splitmart.operators.sizing import is_small, measured
 from splitmart.operators.skew import lookup
-from splitmart.operators.tables import any_of, drop_missing_keys, rows_from
+from splitmart.operators.tables import any_of, drop_missing_keys, rows_from, without_keys
 from splitmart.schemas import Table
 from splitmart.sources.scratch import cut_lineage
 
@@ -80,7 +80,7 @@ def duplicate_keys(rows: DataFrame, table: Table) -> DataFrame:
 
 def unknown_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Each value of ``key`` that ``parent`` lacks, null included, with its ``count`` of rows."""
-    return rows.groupBy(key).count().join(parent.select(key).distinct(), key, "left_anti")
+    return without_keys(rows.groupBy(key).count(), parent, key)
 
 
 def flag_unknown(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -160,9 +160,9 @@ def classify_rows(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame
         .agg(F.min_by("serial", precedence).alias("winner"), F.count("*").alias("versions"))
         .where("versions > 1")
     )
-    return lookup(screened, measured(repeated), table.primary_key).selectExpr(
-        *table.columns, "coalesce(row_class, if(serial != winner, 'duplicate', 'loaded')) AS row_class"
-    )
+    row_class = "coalesce(row_class, if(serial != winner, 'duplicate', 'loaded')) AS row_class"
+    judged = lookup(screened, measured(repeated), table.primary_key)
+    return judged.selectExpr(*table.columns, row_class)
 
 
 def _violations(rows: DataFrame, table: Table, checks: Mapping[str, Column]) -> DataFrame:

@@ -21,9 +21,9 @@ def in_arms(users: DataFrame, experiment: Experiment) -> DataFrame:
     return users.where(F.col("variant").isin(experiment.control, experiment.treatment))
 
 
-def arm_counts(experiment: Experiment, converted: Column | None = None) -> dict[str, Column]:
-    """Aggregates: ``COUNT_COLUMNS`` over one row per user. By default ``purchased`` converts."""
-    converted = F.col("purchased") == 1 if converted is None else converted
+def arm_counts(experiment: Experiment, flag: str = "purchased") -> dict[str, Column]:
+    """Aggregates: ``COUNT_COLUMNS`` over one row per user, who has converted if ``flag`` is 1."""
+    converted = F.col(flag) == 1
     counts = {}
     for arm, label in experiment.arms.items():
         in_arm = F.col("variant") == label

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitmart.functions.times import instant, interval, periods_between
-from splitmart.operators.cleaning import attach_variant, is_named
+from splitmart.operators.cleaning import is_named
 from splitmart.operators.marts import with_arms
 from splitmart.operators.ordering import next_occurrence
 from splitmart.operators.skew import lookup
 from splitmart.operators.tables import drop_missing_keys, union_batches
 from splitmart.settings import Events
+from splitmart.sources.scratch import cut_lineage
 
 JOURNEY = ["user_id", "session_id", "product_id"]
 
@@ -45,10 +46,9 @@ def ordered_session_funnel(events: DataFrame, arms: DataFrame, names: Events) ->
         )
         .where("view_ts IS NOT NULL")
     )
+    middles = product_events(events, names.add_to_cart, names.begin_checkout)
     progress = (
-        lookup(
-            product_events(events, names.add_to_cart, names.begin_checkout), ends, JOURNEY, "inner"
-        )
+        lookup(middles, ends, JOURNEY, "inner")
         .groupBy(*JOURNEY)
         .agg(
             F.min(time_of(names.add_to_cart, "event_ts >= view_ts")).alias("cart_ts"),
@@ -79,22 +79,19 @@ def abandoned_carts(
     events: DataFrame, arms: DataFrame, names: Events, lifetime: timedelta = CART_LIFETIME
 ) -> DataFrame:
     """Carts whose product the user does not buy, in any session, before ``lifetime`` is over."""
-    carts = (
-        product_events(events, names.add_to_cart)
-        .groupBy(*JOURNEY)
-        .agg(F.max("event_ts").alias("last_added_ts"))
-    )
-    purchases = product_events(events, names.purchase).withColumnRenamed(
-        "event_ts", "later_purchase_ts"
+    # Set aside first, since the few relevant events are read several times.
+    events = cut_lineage(product_events(events, names.add_to_cart, names.purchase))
+    added, bought = "last_added_ts", "later_purchase_ts"
+    carts = events.where(is_named(names.add_to_cart)).groupBy(*JOURNEY).agg(
+        F.max("event_ts").alias(added)
     )
-    matched = next_occurrence(
-        carts, purchases, ["user_id", "product_id"], "last_added_ts", "later_purchase_ts"
-    )
-    in_time = F.col("later_purchase_ts") < F.col("last_added_ts") + interval(lifetime)
-    abandoned = matched.where(~in_time.eqNullSafe(True))
-    return attach_variant(abandoned, arms).select(
-        *JOURNEY, "variant", "last_added_ts", "later_purchase_ts"
+    purchases = events.where(is_named(names.purchase)).withColumnRenamed("event_ts", bought)
+    matched = next_occurrence(carts, purchases, ["user_id", "product_id"], added, bought)
+    abandoned = matched.where(
+        F.isnull(bought) | (F.col(bought) >= F.col(added) + interval(lifetime))
     )
+    labelled = lookup(abandoned, arms.select("user_id", "variant"), ["user_id"], skewed_like=events)
+    return labelled.select(*JOURNEY, "variant", added, bought)
 
 
 def checkout_completion(
@@ -124,11 +121,10 @@ def sessionize(events: DataFrame, timeout: timedelta = VISIT_TIMEOUT) -> DataFra
     Windows run over a user's slots, of which even the busiest account has only 48 a day.
     """
     slot = ["user_id", "slot"]
-    sessions_in_slots = events.groupBy(
-        "user_id",
-        periods_between(instant(date.min), F.col("event_ts"), timeout).alias("slot"),
-        "session_id",
-    ).agg(
+    slotted = events.withColumn(
+        "slot", periods_between(instant(date.min), F.col("event_ts"), timeout)
+    )
+    sessions_in_slots = slotted.groupBy(*slot, "session_id").agg(
         F.min("event_ts").alias("start_ts"),
         F.max("event_ts").alias("end_ts"),
         F.count("*").alias("event_count"),
@@ -143,7 +139,7 @@ def sessionize(events: DataFrame, timeout: timedelta = VISIT_TIMEOUT) -> DataFra
         .select(*slot, F.sum("opens").over(in_order).alias("visit_no"))
     )
     return (
-        lookup(sessions_in_slots, visit_numbers, slot, "inner")
+        lookup(sessions_in_slots, visit_numbers, slot, "inner", skewed_like=slotted)
         .groupBy("user_id", "visit_no")
         .agg(
             *span,

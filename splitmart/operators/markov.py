@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitmart.operators.cleaning import attach_variant, is_named
+from splitmart.operators.cleaning import is_named
 from splitmart.operators.inference import in_arms
 from splitmart.operators.ordering import running
 from splitmart.operators.skew import lookup
@@ -38,14 +38,15 @@ def count_transitions(
         .drop("cut")
     )
     per_user = (
-        running(steps, PATH, [F.desc("step")], F.min, "step", "next")
+        running(steps, PATH, [F.desc("step")], F.min, "step", "next", skewed_like=events)
         .selectExpr("user_id", "step.event_name", "next.event_name AS target")
         .where(~is_named(names.purchase))
         .groupBy("user_id", "event_name", "target")
         .count()
     )
+    variants = in_arms(arms, experiment).select("user_id", "variant")
     return (
-        in_arms(attach_variant(per_user, arms), experiment)
+        lookup(per_user, variants, ["user_id"], "inner", skewed_like=events)
         .groupBy(*STATE, "target")
         .agg(F.sum("count").alias("count"))
     )

@@ -45,6 +45,12 @@ def build_user_exposure(events: DataFrame, exposure_event: str) -> DataFrame:
     return first_per_key(candidates, ["user_id"], EXPOSURE_ORDER).drop("exposure_event_id")
 
 
+def exposure_times(events: DataFrame, exposure_event: str) -> DataFrame:
+    """Only the time of each user's exposure, for which ties do not matter and nothing is sorted."""
+    candidates = exposing_events(events, exposure_event)
+    return candidates.groupBy("user_id").agg(F.min("exposure_ts").alias("exposure_ts"))
+
+
 def eligible_exposures(events: DataFrame, experiment: Experiment) -> DataFrame:
     """Like ``build_user_exposure`` within the experiment's dates, counting the eligible events."""
     name = experiment.exposure_event
@@ -90,7 +96,7 @@ def in_exposure_session() -> Column:
     return F.expr("session_id = exposure_session_id")
 
 
-def events_in_window(events: DataFrame, exposure: DataFrame, days: int = 7) -> DataFrame:
+def events_in_window(events: DataFrame, exposure: DataFrame, days: int | Column = 7) -> DataFrame:
     """The events in each user's outcome window."""
     return with_exposure(events, exposure).where(in_window(days))
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from splitmart.functions.times import since_epoch
 from splitmart.operators.ordering import first_of, first_per_key
+from splitmart.operators.sizing import is_small, measured
 from splitmart.operators.skew import lookup
-from splitmart.operators.tables import any_of, drop_missing_keys
+from splitmart.operators.tables import any_of, drop_missing_keys, without_keys
 from splitmart.schemas import SESSIONS, USERS
 
 USER_ATTRIBUTES = [name for name in USERS.columns if name != "user_id"]
@@ -18,12 +19,9 @@ def user_changes(stored: DataFrame, staged: DataFrame) -> DataFrame:
 
     A null in the record leaves the stored value.
     """
-    latest = first_per_key(
-        staged.select("line_id", *USERS.columns), ["user_id"], [-F.col("line_id")]
-    )
-    pairs = latest.join(
-        stored.select("user_id", F.struct(*USER_ATTRIBUTES).alias("old")), "user_id", "left"
-    )
+    records = staged.selectExpr(*USERS.columns, "~line_id AS age")
+    old = stored.select("user_id", F.struct(*USER_ATTRIBUTES).alias("old"))
+    pairs = first_per_key(records, ["user_id"], ["age"]).join(old, "user_id", "left")
     differs = any_of(
         F.expr(f"{name} IS NOT NULL AND NOT {name} <=> old.{name}") for name in USER_ATTRIBUTES
     )
@@ -35,7 +33,7 @@ def user_changes(stored: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def assignment_changes(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """Staged assignments, marked as ``inserted`` if new and ``conflicting`` if another arm is stored."""
+    """Staged assignments: ``inserted`` if new, and ``conflicting`` if another arm is stored."""
     known = stored.selectExpr("user_id", "variant AS stored_variant", "true AS is_stored")
     return staged.join(known, "user_id", "left").selectExpr(
         *ASSIGNMENT_COLUMNS,
@@ -50,13 +48,21 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 
 
 def unseen_events(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first delivery of each arriving event that is not stored, under whatever day."""
-    return first_deliveries(arrivals).join(stored.select("event_id"), "event_id", "left_anti")
+    """The first delivery of each arriving event that is not stored, under whatever day.
+
+    Only an id up to the highest stored one can be a repeat. As ids rise with arrival, such ids are
+    few, and a long history is searched for them without being shuffled.
+    """
+    seen = stored.select("event_id")
+    if not is_small(seen):
+        suspects = arrivals.where(F.col("event_id") <= seen.agg(F.max("event_id")).scalar())
+        seen = measured(touched_rows(seen, suspects, ["event_id"]))
+    return without_keys(first_deliveries(arrivals), seen, "event_id")
 
 
 def touched_rows(rows: DataFrame, arrivals: DataFrame, keys: list[str]) -> DataFrame:
     """The rows whose key occurs among the arrivals."""
-    return lookup(rows, arrivals.select(*keys).distinct(), keys, "left_semi")
+    return lookup(rows, measured(arrivals.select(*keys).distinct()), keys, "left_semi")
 
 
 def refresh_states(outcomes: DataFrame, earlier: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Descriptive metrics of each variant. Labels compare exactly, and unassigned users are left out."""
+"""Descriptive metrics per variant. Labels compare exactly, and unassigned users are left out."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from splitmart.functions.money import total
 from splitmart.functions.times import DAY, duration_seconds, periods_between
-from splitmart.operators.cleaning import is_named
 from splitmart.operators.marts import events_in_window, with_arms, with_exposure
 from splitmart.operators.quantiles import exact_quantiles
 from splitmart.operators.tables import rows_from
@@ -113,54 +112,27 @@ def retention_curve(
     )
 
 
-def first_purchases(events: DataFrame, exposure: DataFrame, names: Events, days: int) -> DataFrame:
-    """Per buyer: the exposure time, and ``purchase_ts`` of the first purchase in the window."""
-    purchases = events.where(is_named(names.purchase)).select("user_id", "event_ts")
-    return (
-        events_in_window(purchases, exposure, days)
-        .groupBy("user_id")
-        .agg(F.min("exposure_ts").alias("exposure_ts"), F.min("event_ts").alias("purchase_ts"))
-    )
-
-
-def time_to_purchase(buyers: DataFrame, arms: DataFrame) -> DataFrame:
-    """The mean and exact quantiles of the wait from exposure to each of ``first_purchases``."""
-    seconds = duration_seconds(F.col("exposure_ts"), F.col("purchase_ts")).alias("seconds")
-    waits = cut_lineage(with_arms(buyers, arms).select("variant", seconds).dropna())
+def time_to_purchase(conversions: DataFrame) -> DataFrame:
+    """The mean and exact quantiles of the wait for the first purchase in ``purchase_outcomes``."""
+    seconds = duration_seconds(F.col("exposure_ts"), F.col("first_purchase_ts"))
+    waits = cut_lineage(conversions.select("variant", seconds.alias("seconds")).dropna())
     means = waits.groupBy("variant").agg(
         F.count("*").alias("buyers"), F.avg("seconds").alias("mean_seconds")
     )
     return means.join(exact_quantiles(waits, ["variant"], "seconds", TAIL_SHARES), "variant")
 
 
-def revenue_basis_comparison(
-    events: DataFrame, exposure: DataFrame, arms: DataFrame, names: Events, days: int
-) -> DataFrame:
-    """Window revenue with the paid price read as a unit price, and read as a line total."""
-    purchases = events.where(is_named(names.purchase)).select(
-        "user_id", "event_ts", "net_revenue", "price_paid"
-    )
-    spending = (
-        events_in_window(purchases, exposure, days)
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("purchases"),
-            F.expr("count_if(net_revenue IS NULL) AS unpriced"),
-            F.sum("net_revenue").alias("by_unit"),
-            F.sum("price_paid").alias("by_line"),
-        )
-    )
-    return (
-        _per_variant(with_arms(exposure, arms).join(spending, "user_id", "left"))
-        .agg(
-            F.count("*").alias("users"),
-            F.expr("coalesce(sum(purchases), 0) AS purchases"),
-            F.expr("coalesce(sum(unpriced), 0) AS unpriced_purchases"),
-            total("by_unit").alias("unit_price_revenue"),
-            total("by_line").alias("line_total_revenue"),
-        )
-        .withColumn("revenue_ratio", F.try_divide("unit_price_revenue", "line_total_revenue"))
+def revenue_basis_comparison(conversions: DataFrame) -> DataFrame:
+    """The revenue in ``purchase_outcomes`` with the price read per unit, and as a line total."""
+    totals = _per_variant(conversions).agg(
+        F.count("*").alias("users"),
+        F.sum("purchases").alias("purchases"),
+        F.sum("unpriced_purchases").alias("unpriced_purchases"),
+        total("exact_revenue").alias("unit_price_revenue"),
+        total("exact_paid").alias("line_total_revenue"),
     )
+    ratio = F.try_divide("unit_price_revenue", "line_total_revenue")
+    return totals.withColumn("revenue_ratio", ratio)
 
 
 def _per_variant(users: DataFrame, *by: Column | str) -> GroupedData:

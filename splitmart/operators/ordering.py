@@ -5,6 +5,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from splitmart.operators.sizing import shuffle_partitions
 from splitmart.operators.skew import hot_keys
@@ -23,11 +24,18 @@ def first_of(value: Column | str, order_by: Order) -> Column:
     return F.min_by(value, F.struct(*(part for term in terms for part in (term.isNull(), term))))
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Order) -> DataFrame:
-    """The whole first row of each key. Each task shuffles at most one row per key."""
-    others = F.struct(*(name for name in rows.columns if name not in keys))
-    firsts = rows.groupBy(*keys).agg(first_of(others, order_by).alias("_first"))
-    return firsts.select(*keys, "_first.*")
+def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The whole first row of each key, with nulls last. A task shuffles one row per key at most."""
+    others = [name for name in rows.columns if name not in keys]
+    if any(isinstance(field.dataType, MapType) for field in rows.schema):
+        first = first_of(F.struct(*others), order_by)
+    else:
+        # Rows without maps can be compared whole, which saves carrying a second struct.
+        ranked = [f"isnull(`{name}`), `{name}`" for name in order_by]
+        rest = [f"`{name}`" for name in others if name not in order_by]
+        first = F.expr(f"min(struct({', '.join(ranked + rest)}))")
+    firsts = rows.groupBy(*keys).agg(first.alias("_first"))
+    return firsts.selectExpr(*keys, *(f"_first.`{name}`" for name in others))
 
 
 def preview(rows: DataFrame, order_by: Order, n: int = 5) -> DataFrame:
@@ -53,18 +61,20 @@ def running(
     combine: Callable[[str], Column],
     column: str,
     name: str,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: ``column`` combined over the earlier rows of the same key, null on the first.
 
     ``combine`` is ``sum``, ``min`` or ``max``. An ordinary key takes one window. A hot key is cut
     into sorted slices, each of which starts with a row that sums up the slices before it.
+    Hot keys are looked for in ``skewed_like``, if given, as in ``lookup``.
     """
 
     def over_earlier(partition: Order, order: Order) -> Column:
         window = Window.partitionBy(*partition).orderBy(*order).rowsBetween(*_EARLIER_ROWS)
         return combine(column).over(window)
 
-    is_hot = hot_keys(rows, keys)
+    is_hot = hot_keys(skewed_like or rows, keys)
     if is_hot is None:
         return rows.withColumn(name, over_earlier(keys, order_by))
     ordinary = rows.where(~is_hot).withColumn(name, over_earlier(keys, order_by))

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +29,12 @@ from splitmart.sources.scratch import cut_lineage
 USER_TRAITS = ("device_type", "is_new_user", "country")
 TRAITS = (*USER_TRAITS, "category", "price_band", "activity_band", "searched", "shopped")
 
-# Traits are hashed, so a value that training never saw is no special case.
-HASHED_FEATURES = 2**12
+# Only trait values this common get a weight. Any other, or one never seen, counts for nothing.
+MIN_USERS_PER_VALUE = 20
+MAX_VALUES = 500
 
-# The ridge penalty acts like this many users who show no effect, whatever the size of the data.
-PRIOR_STRENGTH = 10.0
+# The ridge penalty is a fixed prior on each weight, which more data comes to outweigh.
+PRIOR_PRECISION = 20.0
 
 DIGITS = 6
 FOLDS = 2
@@ -130,23 +131,25 @@ def _band(amount: Column) -> Column:
 def _train(users: DataFrame, inputs: Sequence[str]) -> Callable[[DataFrame, str], DataFrame]:
     """Fit a ridge logistic regression; the result adds its probability under a given name."""
     size, buyers = users.selectExpr("count(*)", "count_if(purchased = 1)").first()
-    if buyers in (0, size):
+    if buyers in (0, size) or size < MIN_USERS_PER_VALUE:
         return lambda rows, name: rows.withColumn(name, F.lit((buyers + 1) / (size + 2)))
 
-    hasher = FeatureHasher(
-        numFeatures=HASHED_FEATURES, inputCols=list(inputs), outputCol="features"
-    )
+    pairs = ", ".join(f"'{name}=' || {name}" for name in inputs)
+    values = F.expr(f"array_compact(array('everyone', {pairs}))")
+    examples = users.select(values.alias("values"), F.col("purchased").alias("label"))
+    encoder = CountVectorizer(
+        inputCol="values", outputCol="features", minDF=MIN_USERS_PER_VALUE, vocabSize=MAX_VALUES
+    ).fit(examples)
+    # Users who look alike are one weighted example, so the iterations do not grow with the users.
     model = LogisticRegression(
-        labelCol="purchased",
-        regParam=PRIOR_STRENGTH / size,
-        standardization=False,
-        probabilityCol="chances",
-    ).fit(hasher.transform(users))
+        weightCol="count", regParam=PRIOR_PRECISION / size, standardization=False, tol=1e-4
+    ).fit(encoder.transform(examples.groupBy("values", "label").count()))
 
     def score(rows: DataFrame, name: str) -> DataFrame:
         # Rounding hides the last digits, which vary with the order in which tasks finish.
-        chance, least = F.round(vector_to_array(F.col("chances"))[1], DIGITS), 10.0**-DIGITS
+        chance, least = F.round(vector_to_array(F.col("probability"))[1], DIGITS), 10.0**-DIGITS
         inside = F.least(F.greatest(chance, F.lit(least)), F.lit(1 - least))
-        return model.transform(hasher.transform(rows)).select(*rows.columns, inside.alias(name))
+        scored = model.transform(encoder.transform(rows.withColumn("values", values)))
+        return scored.select(*rows.columns, inside.alias(name))
 
     return score

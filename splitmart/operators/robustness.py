@@ -22,7 +22,7 @@ from splitmart.operators.inference import (
 from splitmart.operators.marts import ever, with_arms, with_exposure
 from splitmart.operators.quantiles import exact_quantiles
 from splitmart.operators.sizing import shuffle_partitions
-from splitmart.operators.tables import rows_from
+from splitmart.operators.tables import rows_from, union_batches
 from splitmart.settings import Events, Experiment
 from splitmart.sources.scratch import cut_lineage
 
@@ -100,19 +100,20 @@ def aa_test_calibration(
     outcomes: DataFrame, experiment: Experiment, trials: int = 100
 ) -> DataFrame:
     """Split the control arm against itself many times. About ``alpha`` of the tests should fire."""
-    bucket = hash_bucket(F.expr("concat('aa', trial)"), F.col("user_id"))
+    even_split = dict.fromkeys(experiment.arms.values(), 0.5)
+    every_trial = F.expr(f"explode(sequence(1, {trials})) AS trial")
     halves = (
         outcomes.where(F.col("variant") == experiment.control)
         .select("user_id", "purchased")
         # The hashing below is many times the size of its input, so it gets all tasks.
         .repartition(shuffle_partitions(outcomes), "user_id")
-        .selectExpr("*", f"explode(sequence(1, {trials})) AS trial")
-        .withColumn("bucket", bucket)
-        .withColumn(
-            "variant", variant_of(F.col("bucket"), dict.fromkeys(experiment.arms.values(), 0.5))
-        )
+        .select("*", every_trial)
+        .withColumn("bucket", hash_bucket(F.expr("concat('aa', trial)"), F.col("user_id")))
+        .withColumn("variant", variant_of(F.col("bucket"), even_split))
     )
-    return ab_test(halves, experiment, "trial").select(
+    # A row in neither half keeps each trial in the result even if there are no users.
+    placeholders = outcomes.sparkSession.range(1, numPartitions=1).select(every_trial)
+    return ab_test(union_batches(halves, placeholders), experiment, "trial").select(
         *("trial", "control_users", "treatment_users", "lift", "z_score", "p_value"),
         is_significant(experiment.alpha).alias("significant"),
     )

@@ -24,7 +24,7 @@ def daily_variant_metrics(events: DataFrame, arms: DataFrame, names: Events) ->
         F.sum("net_revenue").alias("revenue"),
     )
     return (
-        lookup(visits, arms.select("user_id", "variant"), ["user_id"])
+        lookup(visits, arms.select("user_id", "variant"), ["user_id"], skewed_like=events)
         .groupBy("dt", "variant")
         .agg(
             F.sum("events").alias("event_count"),

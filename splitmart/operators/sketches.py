@@ -107,7 +107,8 @@ def experiment_overlap(log: DataFrame) -> DataFrame:
     )
     earlier = F.expr("explode(sequence(1, position - 1))")
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    return first.join(second.where("position > 1").withColumn("position", earlier), "position").select(
+    pairs = first.join(second.where("position > 1").withColumn("position", earlier), "position")
+    return pairs.select(
         *("experiment_a", "experiment_b", "users_a", "users_b"),
         F.least(shared, "users_a", "users_b").alias("shared_users"),
     )

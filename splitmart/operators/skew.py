@@ -1,16 +1,21 @@
 """Joins that stay balanced when one key, such as a shared guest account, holds most rows."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from splitmart.operators.sizing import estimated_bytes, is_small, shuffle_partitions
 
-# Hot keys are looked for in about this much of a table, and in no less than this share of it.
-PROBE_BYTES = 32 * 2**20
-MIN_PROBE_SHARE = 0.001
+# To find hot keys, about this much of a table's files is read, and this much of that is counted.
+PROBE_FILE_BYTES = 64 * 2**30
+PROBE_ROW_BYTES = 32 * 2**20
+
+# At least one in this many files is read, since the size of a join is vastly overestimated.
+MAX_THINNING = 1000
 
 # Any key beyond this many holds under 0.1% of the rows, and takes the ordinary route.
 MAX_HOT_KEYS = 1000
@@ -21,33 +26,39 @@ _SALT = "_salt"
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for keys that would fill half a shuffle partition, or None if no key would.
 
-    On a large table this runs a job over the key columns. The answer only steers how work is
+    On a large table this runs a short job over the key columns. The answer only steers how work is
     divided: a key that is missed, or taken for hot by mistake, gets the same result.
     """
     if is_small(rows):
         return None
     fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    prints = rows.selectExpr(f"{fingerprint} AS print")
-    share = min(1.0, max(MIN_PROBE_SHARE, PROBE_BYTES / max(estimated_bytes(prints), 1)))
-    counts = prints.sample(share, seed=0).rollup("print").count()
+    counts = _probe(rows).selectExpr(f"{fingerprint} AS key").rollup("key").count()
     heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
     fair_share = heaviest.pop(None, 0) / shuffle_partitions(rows)
     hot = [f"{key}L" for key, count in heaviest.items() if count > max(fair_share / 2, 1)]
     return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to a ``table`` with one or a few rows per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A table that passes the size
     check is broadcast. Otherwise both sides are shuffled; the facts of each hot key are then
     spread over all tasks, and only the table's rows for those keys are copied to meet them.
-    Select the needed columns of ``facts`` first, since the salt reads them all.
+
+    Select the needed columns of ``facts`` first, since the salt reads them all. If they are costly
+    to compute, name the rows that they come from as ``skewed_like``, to find the hot keys there.
     """
     keys = list(keys)
     if is_small(table):
         return facts.join(F.broadcast(table), keys, how)
-    is_hot = hot_keys(facts, keys)
+    is_hot = hot_keys(skewed_like or facts, keys)
     if is_hot is None:
         return facts.join(table, keys, how)
 
@@ -61,3 +72,14 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     copied = table.withColumns(same_types).withColumn(_SALT, F.explode(every_salt))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def _probe(rows: DataFrame) -> DataFrame:
+    """A random part of the rows. Of a very large scan, most files are not even opened."""
+    size = max(estimated_bytes(rows), 1)
+    if size > PROBE_FILE_BYTES:
+        # After an aggregate, a union or a checkpoint, rows no longer know their file.
+        with suppress(AnalysisException):
+            file = rows.metadataColumn("_metadata")["file_path"]
+            rows = rows.where(F.xxhash64(file) % min(size // PROBE_FILE_BYTES, MAX_THINNING) == 0)
+    return rows.sample(min(1.0, PROBE_ROW_BYTES / min(size, PROBE_FILE_BYTES)), seed=0)

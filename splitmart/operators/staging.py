@@ -1,19 +1,22 @@
 """From typed CSV records to the staged tables, and an account of what is left out on the way."""
 
-import json
-from itertools import chain
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitmart.functions.casts import to_type
+from splitmart.functions.text import constant
 from splitmart.functions.times import duration_seconds
 from splitmart.operators.assignments import first_assignments
 from splitmart.operators.skew import lookup
-from splitmart.operators.tables import computed_once, drop_missing_keys
+from splitmart.operators.tables import any_of, drop_missing_keys
 from splitmart.schemas import ASSIGNMENTS, PRODUCTS, SESSIONS, SOURCE_TABLES, USERS, Table
 from splitmart.settings import Landing
-from splitmart.sources.landing import field_named, field_text, parse_lines
+from splitmart.sources.landing import (
+    field_named,
+    field_value,
+    is_missing,
+    parse_lines,
+    with_typed_fields,
+)
 
 LINE_COLUMNS = ["line_id", "feed", "file_name", "line_no", "reason", "line"]
 
@@ -53,27 +56,22 @@ def coercion_report(lines: DataFrame, landing: Landing) -> DataFrame:
         table.feed: {name: kind for name, kind in table.feed_columns.items() if kind != "string"}
         for table in SOURCE_TABLES
     }
-    declared = F.from_json(F.lit(json.dumps(kinds)), "map<string, map<string, string>>")
-    fields = (
+    declared = constant(kinds, "map<string, map<string, string>>")[F.col("feed")]
+    field = F.col("field")
+    verdict = F.when(is_missing(field, landing), "missing")
+    for kind in sorted({kind for columns in kinds.values() for kind in columns.values()}):
+        is_readable = field_value(field, kind, landing).isNotNull()
+        verdict = verdict.when((F.col("kind") == kind) & is_readable, "readable")
+    verdicts = "readable", "missing", "unreadable"
+    return (
         parse_lines(lines, landing)
         .where("status = 'record'")
-        .select("*", F.explode(declared[F.col("feed")]).alias("column_name", "kind"))
+        .select("*", F.explode(declared).alias("column_name", "kind"))
         .select("feed", "column_name", "kind", field_named(F.col("column_name")).alias("field"))
         .where("field IS NOT NULL")
-        .withColumn("text", field_text(F.col("field"), landing))
-    )
-    is_readable = F.when(F.col("text").isNull(), False)
-    for kind in sorted(set(chain.from_iterable(map(dict.values, kinds.values())))):
-        value = to_type(F.col("text"), kind, landing.timestamp_formats)
-        is_readable = is_readable.when(F.col("kind") == kind, value.isNotNull())
-    return (
-        fields.groupBy("feed", "column_name")
-        .agg(
-            F.count_if(is_readable).alias("readable"),
-            F.expr("count_if(text IS NULL) AS missing"),
-            F.count("text").alias("filled"),
-        )
-        .selectExpr("feed", "column_name", "readable", "missing", "filled - readable AS unreadable")
+        .withColumn("verdict", verdict.otherwise("unreadable"))
+        .groupBy("feed", "column_name")
+        .agg(*(F.count_if(F.col("verdict") == name).alias(name) for name in verdicts))
     )
 
 
@@ -98,21 +96,11 @@ def left_out_lines(lines: DataFrame, landing: Landing) -> DataFrame:
 
 def _with_reason(lines: DataFrame, landing: Landing, tables: list[Table]) -> DataFrame:
     """The data lines of some feeds, with the ``reason`` that a line shows by itself, if any."""
-    feeds_by_key, keys = {}, {}
-    for table in tables:
-        for name in table.essential:
-            feeds_by_key.setdefault(name, []).append(table.feed)
-            keys[name] = table.columns[name]
-    typed = computed_once(
-        parse_lines(lines, landing, tables).where("status != 'header'"),
-        {
-            name: to_type(
-                field_text(field_named(F.lit(name)), landing), kind, landing.timestamp_formats
-            )
-            for name, kind in keys.items()
-        },
+    keys = {name: table.columns[name] for table in tables for name in table.essential}
+    lacks_key = any_of(
+        (F.col("feed") == table.feed) & any_of(map(F.isnull, table.essential)) for table in tables
     )
-    reason = F.when(F.col("status") != "record", F.col("status"))
-    for name, feeds in feeds_by_key.items():
-        reason = reason.when(F.col("feed").isin(feeds) & F.col(name).isNull(), "missing_key")
-    return typed.withColumn("reason", reason).select(*LINE_COLUMNS, "user_id")
+    reason = F.when(F.col("status") != "record", F.col("status")).when(lacks_key, "missing_key")
+    data_lines = parse_lines(lines, landing, tables).where("status != 'header'")
+    judged = with_typed_fields(data_lines, keys, landing).withColumn("reason", reason)
+    return judged.select(*LINE_COLUMNS, "user_id")

@@ -50,6 +50,16 @@ def smallest_per_key(rows: DataFrame, key: str, columns: Iterable[str]) -> DataF
     return drop_missing_keys(rows, [key]).groupBy(key).agg(*smallest)
 
 
+def without_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows, one per key, whose key is not in ``known``.
+
+    The optimiser would move an anti join ahead of the aggregate that made the rows unique, and so
+    send all rows of a hot key to one task. It leaves this outer join where it is.
+    """
+    marks = known.select(key).distinct().withColumn("_known", F.lit(True))
+    return rows.join(marks, key, "left").where("_known IS NULL").drop("_known")
+
+
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """``withColumns`` for costly expressions.
 

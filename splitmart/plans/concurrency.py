@@ -1,4 +1,4 @@
-"""Submitting independent Spark actions at once, so that small ones do not leave the cluster idle."""
+"""Submitting independent Spark actions at once, so that small ones leave no executors idle."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor

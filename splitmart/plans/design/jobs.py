@@ -49,7 +49,7 @@ def aa_test_calibration(
 ) -> DataFrame:
     """Test the control arm against itself a hundred times, to see the false-positive rate."""
     return robustness.aa_test_calibration(
-        Shop(spark, data_dir, settings).outcomes, settings.experiment
+        Shop(spark, data_dir, settings).conversions, settings.experiment
     )
 
 

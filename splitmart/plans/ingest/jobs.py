@@ -16,14 +16,14 @@ from splitmart.sources.landing import file_report, typed_records
 
 def read_csv_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read each landed file by its own header; list its lines, records and missing columns."""
-    return file_report(Shop(spark, data_dir, settings).landed_lines, settings.landing)
+    return file_report(Shop(spark, data_dir, settings).landed_lines(), settings.landing)
 
 
 def coerce_csv_values(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count the readable, missing and unreadable values in each typed column of each feed."""
-    return staging.coercion_report(Shop(spark, data_dir, settings).landed_lines, settings.landing)
+    return staging.coercion_report(Shop(spark, data_dir, settings).landed_lines(), settings.landing)
 
 
 def stage_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -56,7 +56,7 @@ def stage_all_feeds(spark: SparkSession, data_dir: str, settings: Settings = DEF
         rows.agg(F.lit(table.feed).alias("feed"), F.count("*").alias("staged_rows"))
         for table, rows in zip(STAGED_TABLES, stage_feeds(shop))
     ]
-    files = file_report(shop.landed_lines, settings.landing, STAGED_TABLES)
+    files = file_report(shop.landed_lines(STAGED_TABLES), settings.landing, STAGED_TABLES)
     return (
         union_batches(files, *stored)
         .groupBy("feed")
@@ -84,7 +84,7 @@ def quarantine_csv_lines(
 ) -> DataFrame:
     """Store each line that staging or cleaning leaves out, with the reason, for repair."""
     shop = Shop(spark, data_dir, settings)
-    left_out = staging.left_out_lines(shop.landed_lines, settings.landing)
+    left_out = staging.left_out_lines(shop.landed_lines(), settings.landing)
     return write_parquet(left_out, shop.lake.quarantine)
 
 
@@ -96,7 +96,7 @@ def union_event_batches(
     folder = shop.lake.event_batches
 
     def store_landed() -> DataFrame:
-        records = typed_records(shop.landed_lines, EVENTS, settings.landing)
+        records = typed_records(shop.landed_lines([EVENTS]), EVENTS, settings.landing)
         landed = records.select(*EVENTS.feed_columns, "extra_columns.device_type")
         return write_parquet(landed, f"{folder}/batch_name=landed")
 

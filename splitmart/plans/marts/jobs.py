@@ -77,7 +77,7 @@ def activity_diagnostics(
 ) -> DataFrame:
     """Show how active each exposed user is, overall and after the exposure."""
     shop = Shop(spark, data_dir, settings)
-    activity = metrics.activity_diagnostics(shop.events, shop.exposure)
+    activity = metrics.activity_diagnostics(shop.events, shop.exposure_times)
     return marts.with_arms(activity, shop.arms).select("user_id", "variant", *activity.columns[1:])
 
 
@@ -87,7 +87,9 @@ def outcome_window_events(
     """List the events that count toward each user's outcomes, to trace a number to its rows."""
     shop = Shop(spark, data_dir, settings)
     events = shop.events.select("user_id", "event_id", "event_ts", "event_name", "net_revenue")
-    counted = marts.events_in_window(events, shop.exposure, settings.experiment.outcome_window_days)
+    counted = marts.events_in_window(
+        events, shop.exposure_times, settings.experiment.outcome_window_days
+    )
     return counted.select(*events.columns, "exposure_ts")
 
 
@@ -100,7 +102,7 @@ def outcome_window_sessions(
         "user_id", "session_id", "session_start_ts", "session_duration_seconds"
     )
     days = settings.experiment.outcome_window_days
-    return marts.sessions_in_window(sessions, shop.exposure, days).select(
+    return marts.sessions_in_window(sessions, shop.exposure_times, days).select(
         *sessions.columns, "exposure_ts"
     )
 

@@ -13,7 +13,7 @@ def conversion_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Report exposed users, conversions, conversion rate and revenue per user by variant."""
-    return metrics.conversion_summary(Shop(spark, data_dir, settings).outcomes)
+    return metrics.conversion_summary(Shop(spark, data_dir, settings).conversions)
 
 
 def metric_scorecard(
@@ -48,17 +48,14 @@ def conversion_by_engagement(
 def retention_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show per variant the share of users active on each of the 28 days after exposure."""
     shop = Shop(spark, data_dir, settings)
-    return metrics.retention_curve(shop.events, shop.exposure, shop.arms)
+    return metrics.retention_curve(shop.events, shop.exposure_times, shop.arms)
 
 
 def time_to_purchase(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show per variant how long buyers take from exposure to their first purchase."""
-    shop = Shop(spark, data_dir, settings)
-    days = settings.experiment.outcome_window_days
-    buyers = metrics.first_purchases(shop.events, shop.exposure, settings.events, days)
-    return metrics.time_to_purchase(buyers, shop.arms)
+    return metrics.time_to_purchase(Shop(spark, data_dir, settings).conversions)
 
 
 def revenue_basis_comparison(
@@ -67,8 +64,7 @@ def revenue_basis_comparison(
     """Show how far revenue depends on reading the paid price per unit or per order line."""
     by_unit = replace(settings.events, price_basis="unit_price")
     shop = Shop(spark, data_dir, replace(settings, events=by_unit))
-    days = settings.experiment.outcome_window_days
-    return metrics.revenue_basis_comparison(shop.events, shop.exposure, shop.arms, by_unit, days)
+    return metrics.revenue_basis_comparison(shop.conversions)
 
 
 def approx_session_duration_quantiles(

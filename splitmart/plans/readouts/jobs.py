@@ -40,7 +40,7 @@ def conversion_z_test(
 ) -> DataFrame:
     """Run the two-proportion z-test straight from the source tables, writing nothing."""
     return inference.two_proportion_z_test(
-        Shop(spark, data_dir, settings).outcomes, settings.experiment
+        Shop(spark, data_dir, settings).conversions, settings.experiment
     )
 
 
@@ -49,7 +49,7 @@ def conversion_lift_interval(
 ) -> DataFrame:
     """Give the confidence interval of the lift straight from the source tables, writing nothing."""
     return inference.confidence_interval(
-        Shop(spark, data_dir, settings).outcomes, settings.experiment
+        Shop(spark, data_dir, settings).conversions, settings.experiment
     )
 
 
@@ -76,7 +76,7 @@ def metric_lift_tests(
 def segment_lift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Repeat the conversion test by country, device and new-user mark."""
     shop = Shop(spark, data_dir, settings)
-    return breakdowns.segment_lift(shop.outcomes, shop.users, settings.experiment)
+    return breakdowns.segment_lift(shop.conversions, shop.users, settings.experiment)
 
 
 def cumulative_daily_lift(
@@ -84,9 +84,7 @@ def cumulative_daily_lift(
 ) -> DataFrame:
     """Show how the conversion test stood at the end of each day."""
     shop = Shop(spark, data_dir, settings)
-    return breakdowns.cumulative_daily_lift(
-        shop.events, shop.exposure, shop.arms, settings.events, settings.experiment
-    )
+    return breakdowns.cumulative_daily_lift(shop.conversions, shop.events, settings.experiment)
 
 
 def outcome_window_sensitivity(
@@ -94,9 +92,7 @@ def outcome_window_sensitivity(
 ) -> DataFrame:
     """Repeat the conversion test for windows of 1 to 28 days, to see if the choice matters."""
     shop = Shop(spark, data_dir, settings)
-    return breakdowns.outcome_window_sensitivity(
-        shop.events, shop.exposure, shop.arms, settings.events, settings.experiment
-    )
+    return breakdowns.outcome_window_sensitivity(shop.ledger, shop.arms, settings.experiment)
 
 
 def multi_experiment_readout(
@@ -126,7 +122,7 @@ def capped_revenue_lift(
 ) -> DataFrame:
     """Test revenue per user capped at its 99th percentile, so no one account can decide."""
     return robustness.capped_revenue_lift(
-        Shop(spark, data_dir, settings).outcomes, settings.experiment
+        Shop(spark, data_dir, settings).conversions, settings.experiment
     )
 
 
@@ -135,5 +131,5 @@ def bootstrap_revenue_lift(
 ) -> DataFrame:
     """Resample users for an interval of the revenue lift, which is too skewed for a normal one."""
     return robustness.bootstrap_revenue_lift(
-        Shop(spark, data_dir, settings).outcomes, settings.experiment
+        Shop(spark, data_dir, settings).conversions, settings.experiment
     )

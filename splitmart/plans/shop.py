@@ -1,5 +1,6 @@
 """What a job works with: the source tables, the tables derived from them, and places to write."""
 
+from collections.abc import Sequence
 from functools import cached_property
 from uuid import uuid4
 
@@ -8,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from splitmart.operators import marts
 from splitmart.operators.assignments import first_assignments
 from splitmart.operators.cleaning import ARM_COLUMNS, normalize_events
+from splitmart.operators.purchases import purchase_ledger, purchase_outcomes
 from splitmart.operators.staging import stage_sessions
 from splitmart.operators.tables import map_columns
-from splitmart.schemas import ASSIGNMENTS, EVENTS, PRODUCTS, SESSIONS, USERS, Table
+from splitmart.schemas import ASSIGNMENTS, EVENTS, PRODUCTS, SESSIONS, SOURCE_TABLES, USERS, Table
 from splitmart.settings import DEFAULTS, Settings
 from splitmart.sources.files import read_parquet
 from splitmart.sources.folders import Folder
@@ -32,8 +34,7 @@ class Shop:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.settings = settings
-        self.lake = Lake(spark, settings.output_dir or scratch_folder(spark, "run"))
-        self.warehouse = _warehouse(spark, settings, self.lake)
+        self._run_id = uuid4().hex
         self._opened: dict[str, DataFrame] = {}
 
     def source(self, table: Table) -> DataFrame:
@@ -66,12 +67,11 @@ class Shop:
     def experiment_plans(self) -> DataFrame:
         return self._open("experiment_plans")
 
-    @cached_property
-    def landed_lines(self) -> DataFrame:
-        """The lines of the landed CSV files."""
+    def landed_lines(self, tables: Sequence[Table] = SOURCE_TABLES) -> DataFrame:
+        """The lines of the landed CSV files, of at least the feeds that deliver ``tables``."""
         if Folder(self.spark, self.data_dir).holds("landing_lines.parquet"):
             return self._open("landing_lines")
-        return read_landing_folder(self.spark, self.data_dir)
+        return read_landing_folder(self.spark, self.data_dir, tables)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -95,6 +95,24 @@ class Shop:
         """The time and session of each user's exposure."""
         return marts.build_user_exposure(self.events, self.settings.experiment.exposure_event)
 
+    @cached_property
+    def exposure_times(self) -> DataFrame:
+        """The time of each user's exposure."""
+        return marts.exposure_times(self.events, self.settings.experiment.exposure_event)
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        """The exposed users with their purchases."""
+        return purchase_ledger(
+            self.events, self.settings.events, self.settings.experiment.exposure_event
+        )
+
+    @cached_property
+    def conversions(self) -> DataFrame:
+        """Each exposed user's variant, and what they bought in the outcome window."""
+        days = self.settings.experiment.outcome_window_days
+        return marts.with_arms(purchase_outcomes(self.ledger, days), self.arms)
+
     @cached_property
     def outcomes(self) -> DataFrame:
         """The outcome mart without session lengths, so that sessions are not read."""
@@ -111,14 +129,20 @@ class Shop:
         )
         return marts.with_arms(outcomes, self.arms)
 
+    @cached_property
+    def lake(self) -> Lake:
+        root = self.settings.output_dir or scratch_folder(self.spark, "run", self._run_id)
+        return Lake(self.spark, root)
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        publishing = self.settings.publishing
+        if publishing.jdbc_url:
+            return JdbcWarehouse(self.spark, publishing)
+        trial = "" if self.settings.output_dir else f"_{self._run_id}"
+        return CatalogWarehouse(self.spark, publishing.database + trial, self.lake.warehouse)
+
     def _open(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = read_parquet(self.spark, f"{self.data_dir}/{name}.parquet")
         return self._opened[name]
-
-
-def _warehouse(spark: SparkSession, settings: Settings, lake: Lake) -> Warehouse:
-    if settings.publishing.jdbc_url:
-        return JdbcWarehouse(spark, settings.publishing)
-    trial = "" if settings.output_dir else f"_{uuid4().hex}"
-    return CatalogWarehouse(spark, settings.publishing.database + trial, lake.warehouse)

@@ -9,6 +9,11 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even if the aggregate after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash, without sorting the events, where each partition of the other side is small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Jobs and stream batches repeat the same expressions, so compiled code is kept and shared.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

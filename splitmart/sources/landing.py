@@ -4,15 +4,14 @@ The input is a table of lines with the columns ``line_id``, ``feed``, ``file_nam
 and ``line``. Headers are joined to the lines, so no file ever has to fit one task.
 """
 
-import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitmart.functions.casts import to_type
-from splitmart.functions.csv_text import split_fields, unquote
-from splitmart.functions.text import renamed
+from splitmart.functions.csv_text import split_fields, unescape
+from splitmart.functions.text import constant, renamed
 from splitmart.operators.sizing import measured
 from splitmart.operators.skew import lookup
 from splitmart.operators.tables import computed_once
@@ -83,14 +82,9 @@ def typed_records(lines: DataFrame, table: Table, landing: Landing) -> DataFrame
     """
     declared = table.feed_columns
     records = parse_lines(lines, landing, [table]).where("status = 'record'")
-    fields = computed_once(records, {name: field_named(F.lit(name)) for name in declared})
     unknown = F.col("unknown")
-    extras = F.transform(unknown, lambda name: field_text(field_named(name), landing))
-    typed = {
-        name: to_type(field_text(F.col(name), landing), kind, landing.timestamp_formats)
-        for name, kind in declared.items()
-    }
-    return computed_once(fields, typed).select(
+    extras = F.transform(unknown, lambda name: field_value(field_named(name), "string", landing))
+    return with_typed_fields(records, declared, landing).select(
         "line_id",
         *declared,
         F.when(F.size(unknown) > 0, F.map_from_arrays(unknown, extras)).alias("extra_columns"),
@@ -98,15 +92,29 @@ def typed_records(lines: DataFrame, table: Table, landing: Landing) -> DataFrame
     )
 
 
+def with_typed_fields(parsed: DataFrame, types: Mapping[str, str], landing: Landing) -> DataFrame:
+    """Add the named fields of parsed lines as typed columns."""
+    # In one step, the generated method would be too long for the JVM to compile.
+    fields = computed_once(parsed, {name: field_named(F.lit(name)) for name in types})
+    return computed_once(
+        fields, {name: field_value(F.col(name), kind, landing) for name, kind in types.items()}
+    )
+
+
 def field_named(name: Column) -> Column:
     """On a parsed line: the first field under that header name, or null if there is none."""
     return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
 
 
-def field_text(field: Column, landing: Landing) -> Column:
-    """The unquoted text of a field, or null if it is a mark for a missing value."""
-    marks = [spelling for mark in landing.missing_marks for spelling in (mark, f'"{mark}"')]
-    return F.when(~field.isin(marks), unquote(field))
+def is_missing(field: Column, landing: Landing) -> Column:
+    """Whether a field is one of the marks for a missing value."""
+    return F.array_contains(constant(landing.missing_marks, "array<string>"), field)
+
+
+def field_value(field: Column, kind: str, landing: Landing) -> Column:
+    """A field as the type ``kind``, or null if it is missing or unreadable."""
+    value = unescape(field) if kind == "string" else to_type(field, kind, landing.timestamp_formats)
+    return F.when(~is_missing(field, landing), value)
 
 
 def _file_headers(lines: DataFrame, landing: Landing, tables: Sequence[Table]) -> DataFrame:
@@ -115,7 +123,7 @@ def _file_headers(lines: DataFrame, landing: Landing, tables: Sequence[Table]) -
         lines.where("line_no = 1").groupBy(*FILE).agg(F.min_by("line", "line_id").alias("line"))
     )
     header = F.transform(
-        split_fields(F.col("line")), lambda name: renamed(unquote(name), landing.header_names)
+        split_fields(F.col("line")), lambda name: renamed(unescape(name), landing.header_names)
     )
     declared = _per_feed({table.feed: list(table.feed_columns) for table in tables})
     return first_lines.select(*FILE, header.alias("header")).withColumns(
@@ -139,4 +147,4 @@ def _required(landing: Landing, tables: Sequence[Table]) -> Column:
 
 def _per_feed(names: dict[str, list[str]]) -> Column:
     """The list of column names that belongs to a row's feed."""
-    return F.from_json(F.lit(json.dumps(names)), "map<string, array<string>>")[F.col("feed")]
+    return constant(names, "map<string, array<string>>")[F.col("feed")]

@@ -1,38 +1,43 @@
 """Turning a folder of CSV files into the table of lines that the landing jobs read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from splitmart.errors import MissingDataError
-from splitmart.operators.ordering import number_rows
 from splitmart.operators.sizing import measured
 from splitmart.operators.skew import lookup
 from splitmart.operators.tables import union_batches
-from splitmart.schemas import SOURCE_TABLES
+from splitmart.schemas import SOURCE_TABLES, Table
 from splitmart.sources.files import write_parquet
 from splitmart.sources.folders import Folder
 from splitmart.sources.landing import FILE
 from splitmart.sources.scratch import scratch_folder
 
-# The ids set aside for each split of a file: more than one task can read.
+# A line's id is made of its feed, the split of a file that it lies in, and its place in the split.
+IDS_PER_FEED = 2**60
 IDS_PER_SPLIT = 2**33
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Number the lines of all CSV files under the subfolders named for a feed or its table.
+def read_landing_folder(
+    spark: SparkSession, folder: str, tables: Sequence[Table] = SOURCE_TABLES
+) -> DataFrame:
+    """Number the lines of all CSV files under the subfolders named for the feeds or their tables.
 
     Files may be compressed. They are ordered by name, and ``line_id`` rises in that order. Large
     files are read in parallel splits, whose line counts then give each line its ``line_no``.
     """
     present = Folder(spark, folder).names()
     feeds = [
-        _read_feed(spark, f"{folder}/{name}", table.feed)
-        for table in SOURCE_TABLES
+        _read_feed(spark, f"{folder}/{name}", table)
+        for table in tables
         for name in (table.feed, table.name)
         if name in present
     ]
     if not feeds:
-        raise MissingDataError(f"no feed folder under {folder}")
+        wanted = ", ".join(table.feed for table in tables)
+        raise MissingDataError(f"{folder} has no folder for any of the feeds: {wanted}")
     # Stored first, because positions are only the same for all readers of one scan.
     lines = write_parquet(union_batches(*feeds), scratch_folder(spark, "landed"))
 
@@ -40,22 +45,25 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     splits = lines.groupBy(*split).agg(
         F.min("position").alias("first_position"), F.count("*").alias("lines")
     )
+    # These windows hold one row per input task, not per line.
     so_far = F.sum("lines").over(Window.partitionBy(*FILE).orderBy("split_start"))
-    splits = splits.withColumn("lines_before", so_far - F.col("lines"))
-    splits = measured(number_rows(splits, split, "split_no"))
+    split_no = F.row_number().over(Window.partitionBy("feed").orderBy("file_name", "split_start"))
+    splits = splits.withColumns({"lines_before": so_far - F.col("lines"), "split_no": split_no})
 
     offset = F.col("position") - F.col("first_position")
-    return lookup(lines, splits, split, "inner").select(
-        (F.col("split_no") * IDS_PER_SPLIT + offset).alias("line_id"),
+    first_id = F.col("feed_no") * IDS_PER_FEED + F.col("split_no") * IDS_PER_SPLIT
+    return lookup(lines, measured(splits), split, "inner").select(
+        (first_id + offset).alias("line_id"),
         *FILE,
         (F.col("lines_before") + offset + 1).alias("line_no"),
         "line",
     )
 
 
-def _read_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
+def _read_feed(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return spark.read.text(path, pathGlobFilter="*.csv*", recursiveFileLookup=True).select(
-        F.lit(feed).alias("feed"),
+        F.lit(table.feed).alias("feed"),
+        F.lit(SOURCE_TABLES.index(table)).alias("feed_no"),
         F.col("_metadata.file_path").alias("file_name", metadata={}),
         F.col("_metadata.file_block_start").alias("split_start", metadata={}),
         F.monotonically_increasing_id().alias("position"),

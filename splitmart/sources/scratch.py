@@ -21,9 +21,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a folder that nobody has used before."""
-    return f"{shared_folder(spark)}/splitmart/{purpose}-{uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str, run_id: str | None = None) -> str:
+    """The path of a folder of one run, or without ``run_id`` of a folder that is new."""
+    return f"{shared_folder(spark)}/splitmart/{purpose}-{run_id or uuid4().hex}"
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

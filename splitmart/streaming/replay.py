@@ -45,6 +45,4 @@ def _split_by_arrival(history: DataFrame, arrival: str, path: str) -> None:
     spans = max(MIN_DELIVERIES, ceil(estimated_bytes(history) / BYTES_PER_DELIVERY))
     span = F.coalesce(F.floor((seconds - first) * spans / (last - first + 1)), F.lit(0))
     spanned = history.withColumn("delivery", F.lpad(span.cast("string"), 6, "0"))
-    spanned.hint("rebalance", "delivery").write.parquet(
-        path, mode="overwrite", partitionBy="delivery"
-    )
+    spanned.write.parquet(path, mode="overwrite", partitionBy="delivery")

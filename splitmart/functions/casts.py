@@ -5,11 +5,13 @@ Each cast checks the form of the text first, because Spark's own casts also acce
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from splitmart.functions.text import WHITE_SPACE
+from splitmart.functions.text import WHITE_SPACE, strip
+from splitmart.functions.times import EPOCH, instant, interval
 from splitmart.schemas import ID, MONEY, TIME
 
 _INTEGER = r"[+-]?[0-9]++"
@@ -41,8 +43,13 @@ def to_quantity(text: Column) -> Column:
 def to_ts(text: Column, formats: Sequence[str] = ()) -> Column:
     """An ISO date with an optional time of day, or else a time in one of ``formats``."""
     iso = _captured(text, f"({_DATE}(?:{_TIME_OF_DAY})?)").try_cast(TIME)
-    others = [F.try_to_timestamp(text, F.lit(pattern)).cast(TIME) for pattern in formats]
-    return F.coalesce(iso, *others)
+    return F.coalesce(iso, *(_time_in_format(text, pattern) for pattern in formats))
+
+
+def _time_in_format(text: Column, pattern: str) -> Column:
+    """Parsed as UTC, because the session's zone would shift times that its clocks skip."""
+    in_utc = F.try_to_timestamp(F.concat(strip(text), F.lit(" Z")), F.lit(f"{pattern} X"))
+    return instant(EPOCH) + interval(timedelta(microseconds=1)) * F.unix_micros(in_utc)
 
 
 def to_boolean(text: Column) -> Column:

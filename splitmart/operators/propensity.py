@@ -102,18 +102,21 @@ def rollout_ranking(traits: DataFrame, experiment: Experiment) -> DataFrame:
     One model learns from both arms how each user trait changes the effect. Users are scored by a
     model that was trained without them, so the lift seen among the top ranks is an honest one.
     """
-    effects = {"treated": F.lit("all"), **{f"treated_{name}": F.col(name) for name in USER_TRAITS}}
+    # Both arms get weights of their own, so that the penalty pulls toward no effect.
+    effects = {f"arm_{name}": F.concat_ws("/", "arm", name) for name in USER_TRAITS}
 
-    def treated(users: DataFrame, is_treated: Column) -> DataFrame:
-        return users.withColumns({name: F.when(is_treated, v) for name, v in effects.items()})
+    def in_arm(users: DataFrame, arm: Column | str) -> DataFrame:
+        return users.withColumn("arm", F.lit(arm)).withColumns(effects)
 
     fold = F.pmod(F.xxhash64("user_id"), F.lit(FOLDS))
-    observed = treated(in_arms(traits, experiment), F.col("variant") == experiment.treatment)
+    observed = in_arm(in_arms(traits, experiment), F.col("variant"))
     scored = []
     for held_out in range(FOLDS):
-        score = _train(observed.where(fold != held_out), [*TRAITS, *effects])
-        users = score(treated(traits.where(fold == held_out), F.lit(False)), "control_probability")
-        scored.append(score(treated(users, F.lit(True)), "treatment_probability"))
+        score = _train(observed.where(fold != held_out), [*TRAITS, "arm", *effects])
+        users = traits.where(fold == held_out)
+        for arm, label in experiment.arms.items():
+            users = score(in_arm(users, label), f"{arm}_probability")
+        scored.append(users)
     gains = union_batches(*scored).selectExpr(
         *("user_id", "variant", "purchased", "control_probability", "treatment_probability"),
         f"round(treatment_probability - control_probability, {DIGITS}) AS uplift",

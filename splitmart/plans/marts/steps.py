@@ -42,7 +42,10 @@ def build_marts(shop: Shop) -> DataFrame:
 
 def read_clean_events(shop: Shop) -> DataFrame:
     """All Parquet files of the clean event table."""
-    return read_parquet(shop.spark, shop.lake.clean_events)
+    try:
+        return read_parquet(shop.spark, shop.lake.clean_events)
+    except MissingDataError as error:
+        raise MissingDataError(f"no user is exposed: there are {error}") from error
 
 
 def build_marts_directly(shop: Shop, events: DataFrame) -> None:

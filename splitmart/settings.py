@@ -8,6 +8,7 @@ from math import isclose
 from typing import Any
 
 from splitmart.errors import SettingsError
+from splitmart.schemas import OUTCOME_MART
 
 # Other spellings of event names, and the names they stand for.
 EVENT_ALIASES = {
@@ -123,6 +124,9 @@ class Metric:
     role: str
     column: str
 
+    def __post_init__(self) -> None:
+        _require(self.column in OUTCOME_MART, f"the outcome mart has no column {self.column}")
+
 
 # The scorecard: the decision metric, its supporting metrics and the guardrails.
 METRICS = (
@@ -191,20 +195,36 @@ DEFAULTS = Settings()
 
 
 def load_settings(path: str) -> Settings:
-    """Read a TOML file. What it leaves out keeps its default, and unknown keys are an error."""
-    with open(path, "rb") as file:
-        values = tomllib.load(file)
+    """Read a TOML file. What it leaves out keeps its default; a mistyped key or value fails."""
+    try:
+        with open(path, "rb") as file:
+            values = tomllib.load(file)
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise SettingsError(f"cannot read {path}: {error}") from error
     if "metrics" in values:
-        values["metrics"] = [Metric(**metric) for metric in values["metrics"]]
+        values["metrics"] = [_metric(metric) for metric in values["metrics"]]
     return _override(DEFAULTS, values)
 
 
+def _metric(values: Mapping[str, str]) -> Metric:
+    _require(set(values) == {"name", "role", "column"}, "a metric needs a name, role and column")
+    return Metric(**values)
+
+
 def _override(section: Any, values: Mapping[str, Any]) -> Any:
     unknown = sorted(set(values) - {setting.name for setting in fields(section)})
     _require(not unknown, f"unknown settings: {', '.join(unknown)}")
     changes = {}
-    for name, value in values.items():
-        if is_dataclass(getattr(section, name)):
-            value = _override(getattr(section, name), value)
-        changes[name] = tuple(value) if isinstance(value, list) else value
+    for name, value in _frozen(values).items():
+        default = getattr(section, name)
+        kind = dict if is_dataclass(default) else str if default is None else type(default)
+        _require(type(value) is kind, f"the setting {name} must be of type {kind.__name__}")
+        changes[name] = _override(default, value) if is_dataclass(default) else value
     return replace(section, **changes)
+
+
+def _frozen(value: Any) -> Any:
+    """The value with tuples in place of lists."""
+    if isinstance(value, dict):
+        return {key: _frozen(item) for key, item in value.items()}
+    return tuple(value) if isinstance(value, list) else value

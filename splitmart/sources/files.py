@@ -8,10 +8,11 @@ from pyspark.sql.types import StructType
 
 from splitmart.errors import MissingDataError
 
-# RFC 4180 with nothing trimmed, and times to the microsecond.
+# RFC 4180 with nothing trimmed.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

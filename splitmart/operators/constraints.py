@@ -95,7 +95,8 @@ def flag_unknown(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame
         listed, lists_unknown = parent.select(key).distinct(), False
         if not is_small(listed):
             listed, lists_unknown = measured(unknown_keys(rows, parent, key).select(key)), True
-        flagged = lookup(flagged, listed.withColumn(flag, F.lit(lists_unknown)), [key]).withColumn(
+        listed = listed.withColumn(flag, F.lit(lists_unknown))
+        flagged = lookup(flagged, listed, [key], skewed_like=rows).withColumn(
             flag, F.expr(f"{key} IS NOT NULL AND coalesce({flag}, {not lists_unknown})")
         )
     return flagged

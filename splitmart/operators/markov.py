@@ -9,10 +9,12 @@ from splitmart.operators.cleaning import is_named
 from splitmart.operators.inference import in_arms
 from splitmart.operators.ordering import running
 from splitmart.operators.skew import lookup
+from splitmart.operators.tables import rows_from
 from splitmart.settings import Events, Experiment
 from splitmart.sources.scratch import cut_lineage
 
 PATH = ["user_id", "session_id"]
+STEP_ORDER = ["event_ts", "event_id", "event_name"]
 STATE = ["variant", "event_name"]
 
 # A chain of up to this many event names is solved as one linear system, of at most 32 MB.
@@ -25,28 +27,34 @@ def count_transitions(
 ) -> DataFrame:
     """Per arm, the ``count`` of steps from one event name to a ``target``; null is the exit.
 
-    A path holds the events of one user and session up to its first purchase.
+    A path holds the events of one user and session up to its first purchase. Purchases rank above
+    all other steps, so one running maximum tells each event either its predecessor or that the
+    path is over.
     """
-    position = F.struct("event_ts", "event_id", "event_name")
-    purchases = events.where(is_named(names.purchase)).groupBy(*PATH).agg(
-        F.min(position).alias("cut")
-    )
-    steps = (
-        lookup(events.select(*PATH, "event_ts", "event_id", "event_name"), purchases, PATH)
-        .select(*PATH, position.alias("step"), "cut")
-        .where("cut IS NULL OR step <= cut")
-        .drop("cut")
-    )
-    per_user = (
-        running(steps, PATH, [F.desc("step")], F.min, "step", "next", skewed_like=events)
-        .selectExpr("user_id", "step.event_name", "next.event_name AS target")
-        .where(~is_named(names.purchase))
-        .groupBy("user_id", "event_name", "target")
+    step = F.struct(is_named(names.purchase).alias("bought"), *STEP_ORDER).alias("step")
+    steps = events.select(*PATH, step)
+    order = [f"step.{name}" for name in STEP_ORDER]
+    arrivals = (
+        running(steps, PATH, order, F.max, "step", "previous")
+        .where("previous.bought IS NOT TRUE")
+        .groupBy(
+            "user_id", F.expr("previous.event_name AS source"), F.expr("step.event_name AS name")
+        )
         .count()
     )
+    # Each event is first taken to exit, and a step that leaves from it takes that exit back.
+    count, source, name = F.col("count"), F.col("source"), F.col("name")
+    entries = rows_from(
+        {"event_name": start, "target": target, "count": weight}
+        for start, target, weight in (
+            (name, None, count), (source, name, count), (source, None, -count)
+        )
+    )
     variants = in_arms(arms, experiment).select("user_id", "variant")
     return (
-        lookup(per_user, variants, ["user_id"], "inner", skewed_like=events)
+        lookup(arrivals, variants, ["user_id"], "inner", skewed_like=events)
+        .select("variant", entries)
+        .where(~is_named(names.purchase))
         .groupBy(*STATE, "target")
         .agg(F.sum("count").alias("count"))
     )

@@ -52,7 +52,9 @@ STEPS = {
     "store_clean_events": events.store_clean_events,
     "store_sessions": events.store_sessions,
     "backfill": events.backfill,
+    "merge_events": events.merge_events,
     "build_marts": marts.build_marts,
+    "refresh_marts": marts.refresh_marts,
     "publish_marts": marts.publish_marts,
     "load_users": upkeep.load_users,
     "merge_users": upkeep.merge_users,

@@ -10,10 +10,11 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from splitmart.functions.text import WHITE_SPACE, strip
+from splitmart.functions.text import strip
 from splitmart.functions.times import EPOCH, instant, interval
 from splitmart.schemas import ID, MONEY, TIME
 
+_PADDING = r"\p{IsWhite_Space}*+"
 _INTEGER = r"[+-]?[0-9]++"
 _FRACTION = r"(?:\.[0-9]++)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -22,7 +23,7 @@ _TIME_OF_DAY = r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 
 def _captured(text: Column, form: str) -> Column:
     """The group of ``form`` if the text is that form with optional padding, else empty text."""
-    return F.regexp_extract(text, rf"\A[{WHITE_SPACE}]*+{form}[{WHITE_SPACE}]*+\z", 1)
+    return F.regexp_extract(text, rf"\A{_PADDING}{form}{_PADDING}\z", 1)
 
 
 def to_id(text: Column) -> Column:

@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from splitmart.frames import drop_missing_keys, require_columns
 from splitmart.functions.normal import two_sided_p
 from splitmart.functions.text import HASH_BUCKETS, hash_bucket, strip
 from splitmart.functions.times import add_days, instant
-from splitmart.operators.ordering import first_of, first_per_key, number_rows
-from splitmart.operators.tables import drop_missing_keys, require_columns
+from splitmart.scaling.ordering import first_of, first_per_key, number_rows
 from splitmart.settings import Experiment
 
 # A split that chance would give this rarely points to a fault in assignment or logging.

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from splitmart.frames import rows_from, smallest_per_key, union_batches
 from splitmart.functions.money import total
 from splitmart.functions.times import event_date
 from splitmart.operators.assignments import arms_per_experiment
@@ -19,10 +20,9 @@ from splitmart.operators.inference import (
 )
 from splitmart.operators.marts import events_in_window, with_arms
 from splitmart.operators.purchases import spending
-from splitmart.operators.skew import lookup
-from splitmart.operators.tables import rows_from, smallest_per_key, union_batches
+from splitmart.scaling.scratch import cut_lineage
+from splitmart.scaling.skew import lookup
 from splitmart.settings import Events, Experiment
-from splitmart.sources.scratch import cut_lineage
 
 SEGMENT_DIMENSIONS = ("country", "device_type", "is_new_user")
 WINDOW_LENGTHS = (1, 3, 7, 14, 28)

@@ -5,18 +5,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitmart.functions.json_text import pack_properties
-from splitmart.functions.money import line_amount, net_revenue
-from splitmart.functions.text import normalize_event_name
-from splitmart.functions.times import clamp_to_session, event_date, on_days
-from splitmart.operators.ordering import number_rows
-from splitmart.operators.skew import lookup
-from splitmart.operators.tables import (
+from splitmart.frames import (
     drop_missing_keys,
     require_columns,
     smallest_per_key,
     with_absent_columns,
 )
+from splitmart.functions.json_text import pack_properties
+from splitmart.functions.money import line_amount, net_revenue
+from splitmart.functions.text import normalize_event_name
+from splitmart.functions.times import clamp_to_session, event_date, on_days
+from splitmart.scaling.ordering import number_rows
+from splitmart.scaling.skew import lookup
 from splitmart.schemas import AMOUNT, EVENTS
 from splitmart.settings import Events
 
@@ -57,7 +57,7 @@ def normalize_events(
 def attach_variant(rows: DataFrame, arms: DataFrame, default: str | None = None) -> DataFrame:
     """Add each user's variant, and experiment if ``arms`` has it. Unassigned users stay."""
     labels = arms.select("user_id", *(name for name in ARM_COLUMNS if name in arms.columns))
-    labelled = lookup(rows, labels, ["user_id"])
+    labelled = lookup(rows.drop(*ARM_COLUMNS), labels, ["user_id"])
     return labelled if default is None else labelled.fillna(default, "variant")
 
 

@@ -9,12 +9,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from splitmart.frames import any_of, drop_missing_keys, rows_from, without_keys
 from splitmart.functions.json_text import is_json
-from splitmart.operators.sizing import is_small, measured
-from splitmart.operators.skew import lookup
-from splitmart.operators.tables import any_of, drop_missing_keys, rows_from, without_keys
+from splitmart.scaling.scratch import cut_lineage
+from splitmart.scaling.sizing import is_small, measured
+from splitmart.scaling.skew import lookup
 from splitmart.schemas import Table
-from splitmart.sources.scratch import cut_lineage
 
 
 def null_checks(table: Table) -> dict[str, Column]:

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from splitmart.frames import rows_from
 from splitmart.functions.normal import normal_interval, two_sided_p
-from splitmart.operators.tables import rows_from
 from splitmart.settings import Experiment, Metric
 
 COUNT_COLUMNS = ("control_users", "control_buyers", "treatment_users", "treatment_buyers")

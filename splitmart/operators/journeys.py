@@ -5,14 +5,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from splitmart.frames import drop_missing_keys, union_batches
 from splitmart.functions.times import instant, interval, periods_between
 from splitmart.operators.cleaning import is_named
 from splitmart.operators.marts import with_arms
-from splitmart.operators.ordering import next_occurrence
-from splitmart.operators.skew import lookup
-from splitmart.operators.tables import drop_missing_keys, union_batches
+from splitmart.scaling.ordering import next_occurrence
+from splitmart.scaling.scratch import cut_lineage
+from splitmart.scaling.skew import lookup
 from splitmart.settings import Events
-from splitmart.sources.scratch import cut_lineage
 
 JOURNEY = ["user_id", "session_id", "product_id"]
 

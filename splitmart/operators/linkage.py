@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitmart.operators.marts import with_arms
-from splitmart.operators.sizing import measured
-from splitmart.operators.skew import lookup
+from splitmart.scaling.scratch import scratch_folder
+from splitmart.scaling.sizing import measured
+from splitmart.scaling.skew import lookup
 from splitmart.settings import Experiment
 from splitmart.sources.files import write_parquet
-from splitmart.sources.scratch import scratch_folder
 
 
 def shared_session_links(events: DataFrame) -> DataFrame:

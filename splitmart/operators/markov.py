@@ -5,13 +5,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splitmart.frames import rows_from
 from splitmart.operators.cleaning import is_named
 from splitmart.operators.inference import in_arms
-from splitmart.operators.ordering import running
-from splitmart.operators.skew import lookup
-from splitmart.operators.tables import rows_from
+from splitmart.scaling.ordering import running
+from splitmart.scaling.scratch import cut_lineage
+from splitmart.scaling.skew import lookup
 from splitmart.settings import Events, Experiment
-from splitmart.sources.scratch import cut_lineage
 
 PATH = ["user_id", "session_id"]
 STEP_ORDER = ["event_ts", "event_id", "event_name"]

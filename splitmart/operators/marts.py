@@ -9,12 +9,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from splitmart.frames import drop_missing_keys, require_columns, with_absent_columns
 from splitmart.functions.money import exact_total
 from splitmart.functions.times import add_days, within_days
 from splitmart.operators.cleaning import ARM_COLUMNS, eligible_events, is_named
-from splitmart.operators.ordering import first_of, first_per_key
-from splitmart.operators.skew import lookup
-from splitmart.operators.tables import drop_missing_keys, require_columns, with_absent_columns
+from splitmart.scaling.ordering import first_of, first_per_key
+from splitmart.scaling.skew import lookup
 from splitmart.schemas import AMOUNT, ID, TIME
 from splitmart.settings import Events, Experiment
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splitmart.frames import any_of, drop_missing_keys, without_keys
 from splitmart.functions.times import since_epoch
-from splitmart.operators.ordering import first_of, first_per_key
-from splitmart.operators.sizing import is_small, measured
-from splitmart.operators.skew import lookup
-from splitmart.operators.tables import any_of, drop_missing_keys, without_keys
+from splitmart.scaling.ordering import first_of, first_per_key
+from splitmart.scaling.sizing import is_small, measured
+from splitmart.scaling.skew import lookup
 from splitmart.schemas import SESSIONS, USERS
 
 USER_ATTRIBUTES = [name for name in USERS.columns if name != "user_id"]

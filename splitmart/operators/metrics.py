@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from splitmart.frames import rows_from
 from splitmart.functions.money import total
 from splitmart.functions.times import DAY, duration_seconds, periods_between
 from splitmart.operators.marts import events_in_window, with_arms, with_exposure
-from splitmart.operators.quantiles import exact_quantiles
-from splitmart.operators.tables import rows_from
+from splitmart.scaling.quantiles import exact_quantiles
+from splitmart.scaling.scratch import cut_lineage
 from splitmart.settings import Events, Metric
-from splitmart.sources.scratch import cut_lineage
 
 ENGAGEMENT_BANDS = (1, 2, 4, 8, 16, 32, 64)
 TAIL_SHARES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}

@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from splitmart.frames import smallest_per_key, union_batches
 from splitmart.functions.times import instant
 from splitmart.operators.cleaning import is_named
 from splitmart.operators.inference import in_arms
@@ -20,11 +21,10 @@ from splitmart.operators.marts import (
     with_arms,
     with_exposure,
 )
-from splitmart.operators.ordering import first_per_key, number_rows
-from splitmart.operators.skew import lookup
-from splitmart.operators.tables import smallest_per_key, union_batches
+from splitmart.scaling.ordering import first_per_key, number_rows
+from splitmart.scaling.scratch import cut_lineage
+from splitmart.scaling.skew import lookup
 from splitmart.settings import Events, Experiment
-from splitmart.sources.scratch import cut_lineage
 
 USER_TRAITS = ("device_type", "is_new_user", "country")
 TRAITS = (*USER_TRAITS, "category", "price_band", "activity_band", "searched", "shopped")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from splitmart.functions.money import exact_total
 from splitmart.operators.cleaning import is_named
 from splitmart.operators.marts import ever, in_window
-from splitmart.operators.skew import lookup
+from splitmart.scaling.scratch import cut_lineage
+from splitmart.scaling.skew import lookup
 from splitmart.settings import Events
-from splitmart.sources.scratch import cut_lineage
 
 PURCHASE_COLUMNS = {"event_ts": "purchase_ts", "net_revenue": "net_revenue", "price_paid": "paid"}
 

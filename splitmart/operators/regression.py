@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splitmart.frames import rows_from
 from splitmart.functions.normal import normal_interval, reportable, two_sided_p
 from splitmart.operators.inference import ab_test, with_decision
 from splitmart.operators.logit import LogitFit, count_cells, fit_logit
-from splitmart.operators.tables import rows_from
+from splitmart.scaling.scratch import cut_lineage
 from splitmart.settings import Experiment
-from splitmart.sources.scratch import cut_lineage
 
 log = logging.getLogger(__name__)
 

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from splitmart.frames import rows_from, union_batches
 from splitmart.functions.text import hash_bucket
 from splitmart.functions.times import add_days, within_days
 from splitmart.operators.assignments import variant_of
@@ -20,11 +21,10 @@ from splitmart.operators.inference import (
     variance_of,
 )
 from splitmart.operators.marts import ever, with_arms, with_exposure
-from splitmart.operators.quantiles import exact_quantiles
-from splitmart.operators.sizing import shuffle_partitions
-from splitmart.operators.tables import rows_from, union_batches
+from splitmart.scaling.quantiles import exact_quantiles
+from splitmart.scaling.scratch import cut_lineage
+from splitmart.scaling.sizing import shuffle_partitions
 from splitmart.settings import Events, Experiment
-from splitmart.sources.scratch import cut_lineage
 
 
 def pre_period_adjusted_lift(

@@ -7,8 +7,8 @@ the same segments on every run and on any partitioning, and they are never loose
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from splitmart.operators.ordering import number_rows
-from splitmart.sources.scratch import cut_lineage
+from splitmart.scaling.ordering import number_rows
+from splitmart.scaling.scratch import cut_lineage
 
 MEASURES = ("events_in_window", "events_in_exposure_session", "avg_session_duration_seconds")
 AXES = tuple(f"log_{name}" for name in MEASURES)
@@ -31,63 +31,53 @@ def engagement_segments(outcomes: DataFrame, segments: int = 5) -> DataFrame:
     weights = _rounded(weights)
 
     ranked = number_rows(users, [AXES[0], "user_id"], "rank")
-    bands = ranked.groupBy(F.expr(f"(rank - 1) * {segments} div {size}")).agg(_centre())
-    earlier, centres = None, sorted({_rounded(band.centre) for band in bands.collect()})
+    bands = ranked.groupBy(F.expr(f"(rank - 1) * {segments} div {size}")).agg(_mean_point())
+    earlier, centres = None, sorted({_rounded(band.mean) for band in bands.collect()})
     for _ in range(MAX_PASSES):
-        groups = _summarise(users, centres, earlier or centres, weights)
+        placed = users.withColumn("nearest", _nearest(centres, weights))
+        groups = _groups(placed, _nearest(earlier or centres, weights))
         if earlier and sum(group.moved for group in groups) <= SETTLED_SHARE * size:
             break
-        earlier, centres = _next_centres(groups, centres, segments)
+        earlier = [centres[group.centre] for group in groups]
+        centres = [_rounded(group.mean) for group in groups]
+        if len(groups) < segments and (outlier := _outlier(placed)):
+            earlier, centres = None, [*centres, outlier]
     else:
         raise RuntimeError(f"the segments did not settle in {MAX_PASSES} passes")
 
     # The groups around the earlier centres have the later ones as their means.
     numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
-    return users.select("user_id", numbers[_nearest(earlier, weights)["index"]].alias("segment"))
+    return users.select("user_id", numbers[_nearest(earlier, weights).centre].alias("segment"))
 
 
-def _next_centres(
-    groups: list[Row], centres: list[Point], segments: int
-) -> tuple[list[Point] | None, list[Point]]:
-    """The centres that drew users, and their groups' means. A lost centre restarts the search."""
-    means = [_rounded(group.centre) for group in groups]
-    divisible = [group for group in groups if group.varies]
-    if len(groups) < segments and divisible:
-        _, *outlier = max(group.farthest for group in divisible)
-        return None, [*means, tuple(outlier)]
-    return [centres[group["index"]] for group in groups], means
+def _groups(placed: DataFrame, earlier: Column) -> list[Row]:
+    """Per ``centre`` with users: their ``mean``, and how many ``moved`` there in this pass."""
+    moved = F.count_if(F.col("nearest.centre") != earlier.centre).alias("moved")
+    return sorted(placed.groupBy("nearest.centre").agg(_mean_point(), moved).collect())
 
 
-def _summarise(
-    users: DataFrame, centres: list[Point], earlier: list[Point], weights: Point
-) -> list[Row]:
-    """One pass over the users: a row for each centre that is nearest to some of them."""
+def _outlier(placed: DataFrame) -> Point | None:
+    """A new centre in place of a lost one: the farthest point of any group that can be divided."""
     point = F.struct(*AXES)
-    groups = (
-        users.withColumn("nearest", _nearest(centres, weights))
-        .select(*AXES, "nearest.*", _nearest(earlier, weights)["index"].alias("earlier"))
-        .groupBy("index")
-        .agg(
-            _centre(),
-            F.expr("count_if(index != earlier) AS moved"),
-            (F.min(point) < F.max(point)).alias("varies"),
-            F.max(F.struct("distance", *AXES)).alias("farthest"),
-        )
+    groups = placed.groupBy("nearest.centre").agg(
+        (F.min(point) < F.max(point)).alias("varies"),
+        F.max(F.struct("nearest.distance", *AXES)).alias("farthest"),
     )
-    return sorted(groups.collect())
+    candidates = [group.farthest for group in groups.collect() if group.varies]
+    return max(candidates)[1:] if candidates else None
 
 
 def _nearest(centres: list[Point], weights: Point) -> Column:
-    """The squared standardised ``distance`` to the nearest centre, and that centre's ``index``."""
+    """The squared standardised ``distance`` to the nearest ``centre``, and that centre's index."""
     candidates = []
     for index, centre in enumerate(centres):
         terms = (f"{w!r}D * pow({axis} - {x!r}D, 2)" for axis, x, w in zip(AXES, centre, weights))
-        candidates.append(f"struct({' + '.join(terms)} AS distance, {index} AS index)")
+        candidates.append(f"struct({' + '.join(terms)} AS distance, {index} AS centre)")
     return F.expr(f"array_min(array({', '.join(candidates)}))")
 
 
-def _centre() -> Column:
-    return F.array(*map(F.avg, AXES)).alias("centre")
+def _mean_point() -> Column:
+    return F.array(*map(F.avg, AXES)).alias("mean")
 
 
 def _rounded(values: list[float]) -> Point:

@@ -7,12 +7,12 @@ or product never lands in one task.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from splitmart.frames import drop_missing_keys, smallest_per_key
 from splitmart.functions.json_text import event_property, int_property
 from splitmart.functions.money import exact_total, total
 from splitmart.functions.times import event_date, week_start
 from splitmart.operators.cleaning import is_named
-from splitmart.operators.skew import lookup
-from splitmart.operators.tables import drop_missing_keys, smallest_per_key
+from splitmart.scaling.skew import lookup
 from splitmart.settings import Events
 
 

@@ -6,11 +6,11 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splitmart.frames import drop_missing_keys
 from splitmart.functions.text import strip
 from splitmart.operators.cleaning import attach_variant
 from splitmart.operators.metrics import TAIL_SHARES
-from splitmart.operators.ordering import number_rows
-from splitmart.operators.tables import drop_missing_keys
+from splitmart.scaling.ordering import number_rows
 
 # A theta sketch keeps the 2**14 smallest hashes: exact up to there, then within about 0.8%. Unlike
 # an HLL sketch, its estimate does not depend on the order of the rows.

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from splitmart.frames import any_of, drop_missing_keys
 from splitmart.functions.text import constant
 from splitmart.functions.times import duration_seconds
 from splitmart.operators.assignments import first_assignments
-from splitmart.operators.skew import lookup
-from splitmart.operators.tables import any_of, drop_missing_keys
+from splitmart.scaling.skew import lookup
 from splitmart.schemas import ASSIGNMENTS, PRODUCTS, SESSIONS, SOURCE_TABLES, USERS, Table
 from splitmart.settings import Landing
 from splitmart.sources.landing import (

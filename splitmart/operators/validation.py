@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from splitmart.frames import any_of, rows_from, union_batches
 from splitmart.functions.times import duration_seconds, since_epoch
 from splitmart.operators.constraints import flag_unknown, unknown_keys
-from splitmart.operators.ordering import running
-from splitmart.operators.sizing import measured
-from splitmart.operators.skew import lookup
-from splitmart.operators.tables import any_of, rows_from, union_batches
+from splitmart.scaling.ordering import running
+from splitmart.scaling.scratch import cut_lineage
+from splitmart.scaling.sizing import measured
+from splitmart.scaling.skew import lookup
 from splitmart.settings import Events
-from splitmart.sources.scratch import cut_lineage
 
 PURCHASE_FIELDS = ("price_paid", "quantity", "discount_amount")
 BOUNDS = ("session_start_ts", "session_end_ts")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from splitmart.operators import cleaning
-from splitmart.operators.ordering import preview
 from splitmart.plans.events.steps import store_clean_events
 from splitmart.plans.shop import Shop
+from splitmart.scaling.ordering import preview
 from splitmart.schemas import CLEAN_EVENT_COLUMNS
 from splitmart.settings import DEFAULTS, Settings
 from splitmart.sources.files import read_csv, write_csv
@@ -13,8 +13,9 @@ from splitmart.sources.files import read_csv, write_csv
 
 def clean_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the usable events by day, with clean names, variants and net revenue."""
-    stored = store_clean_events(Shop(spark, data_dir, settings))
-    return stored.select(*CLEAN_EVENT_COLUMNS, "received_ts")
+    shop = Shop(spark, data_dir, settings)
+    store_clean_events(shop)
+    return shop.lake.clean_events.read().select(*CLEAN_EVENT_COLUMNS, "received_ts")
 
 
 def export_events_csv(

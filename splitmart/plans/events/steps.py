@@ -9,38 +9,38 @@ from splitmart.functions.times import on_days
 from splitmart.operators.cleaning import attach_variant, clean_events
 from splitmart.operators.merging import first_deliveries, unseen_events
 from splitmart.plans.shop import Shop
+from splitmart.scaling.skew import lookup
 from splitmart.schemas import SESSIONS
-from splitmart.sources.files import append_to_days, read_like, replace_days, write_parquet
-from splitmart.sources.folders import Folder
+from splitmart.sources.files import read_like, write_parquet
 
 
-def store_clean_events(shop: Shop) -> DataFrame:
+def store_clean_events(shop: Shop) -> None:
     """Clean the source events, and replace their days in the clean event table."""
-    return replace_days(attach_variant(shop.events, shop.arms), shop.lake.clean_events)
+    shop.lake.clean_events.replace_days(attach_variant(shop.events, shop.arms))
 
 
-def store_sessions(shop: Shop) -> DataFrame:
+def store_sessions(shop: Shop) -> None:
     """Replace the staged sessions with those of the source table."""
-    return write_parquet(shop.sessions, shop.lake.staged(SESSIONS.feed))
+    write_parquet(shop.sessions, shop.lake.staged(SESSIONS.feed))
 
 
-def backfill(shop: Shop) -> DataFrame:
+def backfill(shop: Shop) -> None:
     """Clean the days of the backfill settings again with its aliases, and replace only those."""
     names, change = shop.settings.events, shop.settings.backfill
     raw = shop.raw_events.where(on_days(F.col("event_ts"), change.first_day, change.last_day))
-    clean = clean_events(
-        raw, shop.arms, replace(names, aliases={**names.aliases, **change.aliases})
-    )
-    return replace_days(clean, shop.lake.clean_events)
+    changed = replace(names, aliases={**names.aliases, **change.aliases})
+    shop.lake.clean_events.replace_days(clean_events(raw, shop.arms, changed))
 
 
-def merge_events(shop: Shop, arrivals: DataFrame) -> DataFrame:
-    """Add clean events, which arrived after all stored ones, to the table of unique events.
+def merge_events(shop: Shop, arrivals: DataFrame | None = None) -> None:
+    """Add the events that arrived since the last load to the table of unique events.
 
     A stored delivery is always the earlier one, so the merge only appends. After a stop, a rerun
     appends just what is still missing.
     """
-    path = shop.lake.unique_events
-    if not Folder(shop.spark, path).exists():
-        return append_to_days(first_deliveries(arrivals), path)
-    return append_to_days(unseen_events(arrivals, read_like(arrivals, path)), path)
+    table, arrivals = shop.lake.unique_events, arrivals or shop.later_events
+    if table.exists():
+        new = unseen_events(arrivals, read_like(arrivals, table.path))
+    else:
+        new = first_deliveries(arrivals)
+    table.append(lookup(new, shop.arms, ["user_id"], skewed_like=arrivals))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from splitmart.frames import union_batches
 from splitmart.operators import staging
-from splitmart.operators.tables import union_batches
-from splitmart.plans.concurrency import together
 from splitmart.plans.ingest.steps import STAGED_TABLES, clean_landed_events, stage_feed, stage_feeds
 from splitmart.plans.shop import Shop
+from splitmart.scaling.concurrency import together
 from splitmart.schemas import ASSIGNMENTS, CLEAN_EVENT_COLUMNS, EVENTS, PRODUCTS, SESSIONS, USERS
 from splitmart.settings import DEFAULTS, Settings
 from splitmart.sources.files import read_parquet, write_parquet
@@ -76,7 +76,8 @@ def clean_csv_events(
     """Turn landed events into the daily clean table, with variants from landed assignments."""
     shop = Shop(spark, data_dir, settings)
     stage_feed(shop, ASSIGNMENTS)
-    return clean_landed_events(shop).select("line_id", *CLEAN_EVENT_COLUMNS)
+    clean_landed_events(shop)
+    return shop.lake.clean_events.read().select("line_id", *CLEAN_EVENT_COLUMNS)
 
 
 def quarantine_csv_lines(

@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from splitmart.frames import union_batches
 from splitmart.operators import marts, metrics
 from splitmart.operators.assignments import variant_split
-from splitmart.operators.tables import union_batches
-from splitmart.plans.concurrency import together
 from splitmart.plans.events.steps import store_clean_events, store_sessions
 from splitmart.plans.marts import steps
 from splitmart.plans.shop import Shop
+from splitmart.scaling.concurrency import together
 from splitmart.schemas import EXPOSURE_MART
 from splitmart.settings import DEFAULTS, Settings
 from splitmart.sources.warehouse import Warehouse
@@ -23,7 +23,7 @@ def build_user_exposure(
     """Store the clean events, and replace the mart of each user's first product view."""
     shop = Shop(spark, data_dir, settings)
     store_clean_events(shop)
-    return steps.store_exposure(shop, steps.read_clean_events(shop))
+    return steps.store_exposure(shop, shop.lake.clean_events.read())
 
 
 def build_user_outcomes(

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitmart.errors import LoadError, MissingDataError
+from splitmart.frames import require_columns
 from splitmart.operators import marts
+from splitmart.operators.cleaning import is_named
 from splitmart.operators.merging import touched_rows
-from splitmart.operators.tables import require_columns
-from splitmart.plans.concurrency import together
 from splitmart.plans.shop import Shop
+from splitmart.scaling.concurrency import together
 from splitmart.schemas import EXPOSURE_MART, OUTCOME_MART, SESSIONS
 from splitmart.sources.files import read_parquet
 
@@ -34,32 +35,23 @@ def store_exposure(shop: Shop, events: DataFrame) -> DataFrame:
 
 def build_marts(shop: Shop) -> DataFrame:
     """Replace both marts from the stored clean events and staged sessions."""
-    events = read_clean_events(shop)
+    events = shop.lake.clean_events.read()
     sessions = read_parquet(shop.spark, shop.lake.staged(SESSIONS.feed))
     exposure = store_exposure(shop, events)
     return shop.lake.user_outcomes.replace(_outcomes(shop, events, sessions, exposure))
 
 
-def read_clean_events(shop: Shop) -> DataFrame:
-    """All Parquet files of the clean event table."""
-    try:
-        return read_parquet(shop.spark, shop.lake.clean_events)
-    except MissingDataError as error:
-        raise MissingDataError(f"no user is exposed: there are {error}") from error
-
-
 def build_marts_directly(shop: Shop, events: DataFrame) -> None:
     """Replace both marts from some of ``shop.events``, without storing those first."""
     exposure = shop.lake.user_exposure.replace(_exposure(shop, events))
     shop.lake.user_outcomes.replace(_outcomes(shop, events, shop.sessions, exposure))
 
 
-def refresh_marts(shop: Shop, arrivals: DataFrame) -> None:
-    """Recompute the users that newly arrived events belong to, and upsert them into both marts."""
-    candidates = shop.events.where(F.col("event_name") == shop.settings.experiment.exposure_event)
-    touched = touched_rows(
-        candidates.select("event_id", *marts.EVENT_COLUMNS), arrivals, ["user_id"]
-    )
+def refresh_marts(shop: Shop) -> None:
+    """Recompute the users with events since the last load, and upsert them into both marts."""
+    views = shop.events.where(is_named(shop.settings.experiment.exposure_event))
+    views = views.select("event_id", *marts.EVENT_COLUMNS)
+    touched = touched_rows(views, shop.later_events, ["user_id"])
     exposure = shop.lake.user_exposure.upsert(_exposure(shop, touched))
     shop.lake.user_outcomes.upsert(_outcomes(shop, shop.events, shop.sessions, exposure))
 

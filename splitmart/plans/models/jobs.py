@@ -8,9 +8,9 @@ from splitmart.operators import propensity, regression, segments
 from splitmart.plans.marts.steps import publish_outcomes
 from splitmart.plans.readouts.steps import analyse_regression
 from splitmart.plans.shop import Shop
+from splitmart.scaling.scratch import cut_lineage
 from splitmart.settings import DEFAULTS, Settings
 from splitmart.sources.files import write_parquet
-from splitmart.sources.scratch import cut_lineage
 
 log = logging.getLogger(__name__)
 

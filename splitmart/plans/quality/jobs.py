@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from splitmart.frames import union_batches
 from splitmart.operators import constraints, validation
-from splitmart.operators.tables import union_batches
 from splitmart.plans.quality.steps import load_source_tables
 from splitmart.plans.shop import Shop
 from splitmart.schemas import ASSIGNMENTS, SESSIONS, SOURCE_TABLES

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splitmart.frames import union_batches
 from splitmart.operators.constraints import classify_rows
-from splitmart.operators.tables import union_batches
-from splitmart.plans.concurrency import together
 from splitmart.plans.shop import Shop
+from splitmart.scaling.concurrency import together
 from splitmart.schemas import ASSIGNMENTS, EVENTS, PRODUCTS, SESSIONS, USERS, Table
 from splitmart.sources.files import write_parquet
 from splitmart.sources.warehouse import Warehouse

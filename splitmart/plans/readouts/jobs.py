@@ -8,8 +8,8 @@ from splitmart.plans.ingest.steps import clean_landed_events, stage_feeds
 from splitmart.plans.marts.steps import build_marts, publish_marts, publish_outcomes
 from splitmart.plans.readouts import steps
 from splitmart.plans.shop import Shop
+from splitmart.scaling.scratch import cut_lineage
 from splitmart.settings import DEFAULTS, Settings
-from splitmart.sources.scratch import cut_lineage
 
 
 def experiment_end_to_end(
@@ -22,9 +22,10 @@ def experiment_end_to_end(
     """
     shop = Shop(spark, data_dir, settings)
     stage_feeds(shop)
-    clean_event_rows = clean_landed_events(shop).agg(F.count("*")).scalar()
+    clean_landed_events(shop)
     build_marts(shop)
     publish_marts(shop)
+    clean_event_rows = shop.lake.clean_events.read().agg(F.count("*")).scalar()
     return steps.decide(shop).select(clean_event_rows.alias("clean_event_rows"), "*")
 
 

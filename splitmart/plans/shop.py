@@ -4,21 +4,23 @@ from collections.abc import Sequence
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from splitmart.frames import map_columns
+from splitmart.functions.times import instant
 from splitmart.operators import marts
 from splitmart.operators.assignments import first_assignments
 from splitmart.operators.cleaning import ARM_COLUMNS, normalize_events
 from splitmart.operators.purchases import purchase_ledger, purchase_outcomes
 from splitmart.operators.staging import stage_sessions
-from splitmart.operators.tables import map_columns
+from splitmart.scaling.scratch import scratch_folder
 from splitmart.schemas import ASSIGNMENTS, EVENTS, PRODUCTS, SESSIONS, SOURCE_TABLES, USERS, Table
 from splitmart.settings import DEFAULTS, Settings
 from splitmart.sources.files import read_parquet
 from splitmart.sources.folders import Folder
 from splitmart.sources.lake import Lake
 from splitmart.sources.landing_folder import read_landing_folder
-from splitmart.sources.scratch import scratch_folder
 from splitmart.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse
 
 
@@ -71,13 +73,26 @@ class Shop:
         """The lines of the landed CSV files, of at least the feeds that deliver ``tables``."""
         if Folder(self.spark, self.data_dir).holds("landing_lines.parquet"):
             return self._open("landing_lines")
-        return read_landing_folder(self.spark, self.data_dir, tables)
+        feeds = " ".join(table.feed for table in tables)
+        if feeds not in self._opened:
+            self._opened[feeds] = read_landing_folder(self.spark, self.data_dir, tables)
+        return self._opened[feeds]
 
     @cached_property
     def events(self) -> DataFrame:
         """Clean events without variants, which are cheaper to join after aggregating."""
         return normalize_events(self.raw_events, self.settings.events)
 
+    @property
+    def in_first_load(self) -> Column:
+        """Whether an event arrived before ``calendar.loaded_until``."""
+        return F.col("received_ts") < instant(self.settings.calendar.loaded_until)
+
+    @property
+    def later_events(self) -> DataFrame:
+        """The clean events that arrived since."""
+        return self.events.where(~self.in_first_load)
+
     @cached_property
     def sessions(self) -> DataFrame:
         """Staged sessions."""
@@ -86,9 +101,8 @@ class Shop:
     @cached_property
     def arms(self) -> DataFrame:
         """The variant and experiment of each assigned user."""
-        return first_assignments(self.assignment_log.drop("assignment_ts")).select(
-            "user_id", *ARM_COLUMNS
-        )
+        log = self.assignment_log.drop("assignment_ts")
+        return first_assignments(log).select("user_id", *ARM_COLUMNS)
 
     @cached_property
     def exposure(self) -> DataFrame:

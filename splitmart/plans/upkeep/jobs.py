@@ -1,18 +1,16 @@
 """Jobs that load a table and then bring it up to date with what came later."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitmart.functions.money import total
-from splitmart.functions.times import instant
-from splitmart.operators.cleaning import attach_variant
 from splitmart.operators.merging import refresh_states
-from splitmart.plans.concurrency import together
 from splitmart.plans.events.steps import backfill, merge_events, store_clean_events
 from splitmart.plans.ingest.steps import stage_feed
 from splitmart.plans.marts.steps import build_marts_directly, refresh_marts
 from splitmart.plans.shop import Shop
 from splitmart.plans.upkeep import steps
+from splitmart.scaling.concurrency import together
 from splitmart.schemas import ASSIGNMENTS, USERS
 from splitmart.settings import DEFAULTS, Settings
 
@@ -42,9 +40,10 @@ def merge_late_events(
 ) -> DataFrame:
     """Load early deliveries and merge later ones so that no event repeats; count both per day."""
     shop = Shop(spark, data_dir, settings)
-    early = _in_first_load(settings)
-    merge_events(shop, attach_variant(shop.events.where(early), shop.arms))
-    merged = merge_events(shop, attach_variant(shop.events.where(~early), shop.arms))
+    early = shop.in_first_load
+    merge_events(shop, shop.events.where(early))
+    merge_events(shop)
+    merged = shop.lake.unique_events.read()
     return merged.groupBy("dt").agg(
         F.count_if(early).alias("rows_before"),
         F.count_if(~early).alias("rows_added"),
@@ -59,8 +58,9 @@ def backfill_clean_events(
     """Store the clean events and redo a range of days with new aliases; count names per day."""
     shop = Shop(spark, data_dir, settings)
     store_clean_events(shop)
+    backfill(shop)
     return (
-        backfill(shop)
+        shop.lake.clean_events.read()
         .groupBy("dt", "event_name")
         .agg(F.count("*").alias("event_count"), F.count_distinct("user_id").alias("users"))
     )
@@ -71,12 +71,7 @@ def refresh_user_outcomes(
 ) -> DataFrame:
     """Build the marts from early deliveries, then recompute only the users with later ones."""
     shop = Shop(spark, data_dir, settings)
-    early = _in_first_load(settings)
-    build_marts_directly(shop, shop.events.where(early))
-    earlier, arrivals = shop.lake.user_exposure.read(), shop.events.where(~early)
-    refresh_marts(shop, arrivals)
-    return refresh_states(shop.lake.user_outcomes.read(), earlier, arrivals)
-
-
-def _in_first_load(settings: Settings) -> Column:
-    return F.col("received_ts") < instant(settings.calendar.loaded_until)
+    build_marts_directly(shop, shop.events.where(shop.in_first_load))
+    earlier = shop.lake.user_exposure.read()
+    refresh_marts(shop)
+    return refresh_states(shop.lake.user_outcomes.read(), earlier, shop.later_events)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from splitmart.frames import smallest_per_key
 from splitmart.operators.assignments import first_assignments
 from splitmart.operators.merging import (
     ASSIGNMENT_COLUMNS,
@@ -9,11 +10,10 @@ from splitmart.operators.merging import (
     assignment_changes,
     user_changes,
 )
-from splitmart.operators.tables import smallest_per_key
 from splitmart.plans.shop import Shop
+from splitmart.scaling.scratch import cut_lineage
 from splitmart.schemas import ASSIGNMENTS, USERS
 from splitmart.sources.files import read_parquet
-from splitmart.sources.scratch import cut_lineage
 
 
 def load_users(shop: Shop) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from splitmart.operators.sizing import shuffle_partitions
-from splitmart.operators.skew import hot_keys
-from splitmart.operators.tables import union_batches
-from splitmart.sources.scratch import cut_lineage
+from splitmart.frames import union_batches
+from splitmart.scaling.scratch import cut_lineage
+from splitmart.scaling.sizing import shuffle_partitions
+from splitmart.scaling.skew import hot_keys
 
 Order = Sequence[Column | str]
 
@@ -61,27 +61,25 @@ def running(
     combine: Callable[[str], Column],
     column: str,
     name: str,
-    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: ``column`` combined over the earlier rows of the same key, null on the first.
 
     ``combine`` is ``sum``, ``min`` or ``max``. An ordinary key takes one window. A hot key is cut
     into sorted slices, each of which starts with a row that sums up the slices before it.
-    Hot keys are looked for in ``skewed_like``, if given, as in ``lookup``.
     """
 
     def over_earlier(partition: Order, order: Order) -> Column:
         window = Window.partitionBy(*partition).orderBy(*order).rowsBetween(*_EARLIER_ROWS)
         return combine(column).over(window)
 
-    is_hot = hot_keys(skewed_like or rows, keys)
-    if is_hot is None:
+    hot = hot_keys(rows, keys)
+    if hot is None:
         return rows.withColumn(name, over_earlier(keys, order_by))
-    ordinary = rows.where(~is_hot).withColumn(name, over_earlier(keys, order_by))
+    ordinary = rows.where(~hot.is_hot).withColumn(name, over_earlier(keys, order_by))
 
     # The input partition breaks ties, so that even exact copies can fall into several slices.
     sliced = _sliced(
-        rows.where(is_hot)
+        rows.where(hot.is_hot)
         .withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(4 * shuffle_partitions(rows), *keys, *order_by, "_origin")
         .drop("_origin")
@@ -91,12 +89,12 @@ def running(
         .agg(combine(column).alias(column))
         .withColumns({column: over_earlier(keys, [_SLICE]), "_carried": F.lit(True)})
     )
-    hot = (
+    stitched = (
         union_batches(sliced, carried)
         .withColumn(name, over_earlier([*keys, _SLICE], [F.desc("_carried"), *order_by]))
         .where("_carried IS NULL")
     )
-    return ordinary.unionByName(hot.drop(_SLICE, "_carried"))
+    return ordinary.unionByName(stitched.drop(_SLICE, "_carried"))
 
 
 def next_occurrence(

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from splitmart.operators.sizing import measured
-from splitmart.operators.skew import lookup
-from splitmart.operators.tables import rows_from
+from splitmart.frames import rows_from
+from splitmart.scaling.sizing import measured
+from splitmart.scaling.skew import lookup
 
 SKETCH_ACCURACY = 10_000
 

@@ -4,8 +4,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from splitmart.sources.files import read_like
-from splitmart.sources.scratch import scratch_folder
+from splitmart.scaling.scratch import scratch_folder
 
 _UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
@@ -31,7 +30,7 @@ def measured(rows: DataFrame) -> DataFrame:
         return rows
     path = scratch_folder(rows.sparkSession, "measured")
     rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="none")
-    return read_like(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

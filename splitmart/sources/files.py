@@ -1,4 +1,4 @@
-"""Parquet and CSV tables. Each Parquet writer returns the table as it is then stored."""
+"""Reading and writing Parquet and CSV tables."""
 
 from uuid import uuid4
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from splitmart.errors import MissingDataError
+from splitmart.sources.folders import Folder
 
 # RFC 4180 with nothing trimmed.
 CSV_DIALECT = {
@@ -34,28 +35,45 @@ def read_parquet(spark: SparkSession, path: str, merge_schema: bool = False) ->
         raise
 
 
-def read_like(rows: DataFrame, *paths: str) -> DataFrame:
+def read_like(rows: DataFrame, path: str) -> DataFrame:
     """Read Parquet that is known to have the columns of ``rows``; it may hold no file."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(*paths).select(*rows.columns)
+    reader = rows.sparkSession.read.schema(rows.schema)
+    return reader.parquet(path, pathGlobFilter="*.parquet")
 
 
 def write_parquet(rows: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
-    """Replace the table at ``path``."""
+    """Replace the table at ``path``, and return it as stored."""
     rows.write.parquet(path, mode="overwrite", compression=compression)
     return read_like(rows, path)
 
 
-def replace_days(rows: DataFrame, path: str) -> DataFrame:
-    """Write one folder per ``dt``, replacing the days that occur in ``rows`` and no others."""
-    writer = by_day(rows).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="dt")
-    return read_like(rows, path)
+class DailyTable:
+    """A Parquet table with one folder per value of its column ``dt``."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._spark = spark
+        self._written: DataFrame | None = None
 
-def append_to_days(rows: DataFrame, path: str) -> DataFrame:
-    """Add files to the folders of the days that occur in ``rows``. No stored file changes."""
-    by_day(rows).write.parquet(path, mode="append", partitionBy="dt")
-    return read_like(rows, path)
+    def exists(self) -> bool:
+        return Folder(self._spark, self.path).exists()
+
+    def read(self) -> DataFrame:
+        """All rows. A table without files is an error, unless it was just written that way."""
+        if self._written is None:
+            return read_parquet(self._spark, self.path)
+        return read_like(self._written, self.path)
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Replace the days that occur in ``rows``, and no others."""
+        writer = by_day(rows).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy="dt")
+        self._written = rows
+
+    def append(self, rows: DataFrame) -> None:
+        """Add files to the days that occur in ``rows``. No stored file changes."""
+        by_day(rows).write.parquet(self.path, mode="append", partitionBy="dt")
+        self._written = rows
 
 
 def by_day(rows: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitmart.errors import MissingDataError
-from splitmart.operators.ordering import first_per_key
-from splitmart.operators.tables import union_batches
+from splitmart.frames import union_batches
+from splitmart.scaling.ordering import first_per_key
 from splitmart.sources.folders import Folder
 
 # After this many upserts the table is written out in full again, which keeps reads cheap.

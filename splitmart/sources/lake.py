@@ -4,6 +4,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from splitmart.sources.files import DailyTable
+from splitmart.sources.folders import Folder
 from splitmart.sources.keyed_table import KeyedTable
 
 
@@ -12,9 +14,9 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.clean_events = f"{self.root}/events/clean"
-        self.unique_events = f"{self.root}/events/unique"
+        self.root = Folder(spark, root).uri
+        self.clean_events = DailyTable(spark, f"{self.root}/events/clean")
+        self.unique_events = DailyTable(spark, f"{self.root}/events/unique")
         self.event_batches = f"{self.root}/events/batches"
         self.event_export = f"{self.root}/exports/events"
         self.quarantine = f"{self.root}/quarantine/lines"

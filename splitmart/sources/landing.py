@@ -9,12 +9,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from splitmart.frames import computed_once
 from splitmart.functions.casts import to_type
 from splitmart.functions.csv_text import split_fields, unescape
 from splitmart.functions.text import constant, renamed
-from splitmart.operators.sizing import measured
-from splitmart.operators.skew import lookup
-from splitmart.operators.tables import computed_once
+from splitmart.scaling.sizing import measured
+from splitmart.scaling.skew import lookup
 from splitmart.schemas import SOURCE_TABLES, Table
 from splitmart.settings import Landing
 

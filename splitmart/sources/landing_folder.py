@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from splitmart.errors import MissingDataError
-from splitmart.operators.sizing import measured
-from splitmart.operators.skew import lookup
-from splitmart.operators.tables import union_batches
+from splitmart.frames import union_batches
+from splitmart.scaling.scratch import scratch_folder
+from splitmart.scaling.sizing import measured
+from splitmart.scaling.skew import lookup
 from splitmart.schemas import SOURCE_TABLES, Table
 from splitmart.sources.files import write_parquet
 from splitmart.sources.folders import Folder
 from splitmart.sources.landing import FILE
-from splitmart.sources.scratch import scratch_folder
 
 # A line's id is made of its feed, the split of a file that it lies in, and its place in the split.
 IDS_PER_FEED = 2**60

@@ -5,6 +5,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from splitmart.settings import Publishing
+from splitmart.sources.files import read_parquet
 
 
 class Warehouse(Protocol):
@@ -42,7 +43,10 @@ class CatalogWarehouse:
         )
 
     def read(self, table: str, id_column: str = "user_id") -> DataFrame:
-        return self.spark.table(self.name_of(table))
+        if self.spark.catalog.tableExists(self.name_of(table)):
+            return self.spark.table(self.name_of(table))
+        # Without a metastore, the catalog forgets a table when its session ends.
+        return read_parquet(self.spark, f"{self.location}/{table}")
 
     def count(self, table: str) -> int:
         return self.read(table).count()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splitmart.frames import union_batches
 from splitmart.functions.times import interval
 from splitmart.operators import marts
 from splitmart.operators.cleaning import normalize_events
@@ -14,12 +15,11 @@ from splitmart.operators.journeys import (
 )
 from splitmart.operators.marts import EXPOSURE_ORDER
 from splitmart.operators.merging import touched_rows
-from splitmart.operators.ordering import first_per_key
-from splitmart.operators.tables import union_batches
 from splitmart.plans.shop import Shop
+from splitmart.scaling.ordering import first_per_key
+from splitmart.scaling.scratch import cut_lineage
 from splitmart.schemas import EXPOSURE_MART, OUTCOME_MART
 from splitmart.sources.keyed_table import KeyedTable
-from splitmart.sources.scratch import cut_lineage
 from splitmart.streaming.runtime import BatchLog, StreamingTable
 
 EXPOSURE = ["user_id", *EXPOSURE_ORDER]

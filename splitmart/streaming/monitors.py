@@ -5,17 +5,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from splitmart.frames import any_of, union_batches
 from splitmart.functions.money import exact_total
 from splitmart.functions.times import duration_seconds, hour_start, interval
 from splitmart.operators.cleaning import attach_variant, is_named, normalize_events
 from splitmart.operators.constraints import flag_unknown
-from splitmart.operators.tables import any_of, union_batches
 from splitmart.operators.validation import has_stray_purchase_fields, is_incomplete_purchase
-from splitmart.plans.concurrency import together
 from splitmart.plans.shop import Shop
+from splitmart.scaling.concurrency import together
+from splitmart.scaling.scratch import cut_lineage
 from splitmart.schemas import EVENTS
 from splitmart.sources.keyed_table import KeyedTable
-from splitmart.sources.scratch import cut_lineage
 from splitmart.streaming.runtime import BatchLog, StreamingTable
 
 ALLOWED_DELAY = timedelta(hours=2)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splitmart.frames import union_batches
 from splitmart.operators.cleaning import attach_variant, normalize_events
 from splitmart.operators.merging import (
     current_sessions,
@@ -11,11 +12,10 @@ from splitmart.operators.merging import (
     unseen_events,
 )
 from splitmart.operators.staging import stage_sessions
-from splitmart.operators.tables import union_batches
 from splitmart.plans.shop import Shop
+from splitmart.scaling.scratch import cut_lineage
 from splitmart.schemas import CLEAN_EVENT_COLUMNS, SESSIONS
 from splitmart.sources.keyed_table import KeyedTable
-from splitmart.sources.scratch import cut_lineage
 from splitmart.streaming.runtime import BatchLog, StreamingTable
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitmart.functions.times import since_epoch
-from splitmart.operators.sizing import estimated_bytes
+from splitmart.scaling.sizing import estimated_bytes
 from splitmart.sources.folders import Folder
 from splitmart.streaming.runtime import StreamingTable
 

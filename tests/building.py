@@ -48,6 +48,10 @@ def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
+def local(uri: str) -> Path:
+    return Path(uri.removeprefix("file:"))
+
+
 def arrow_table(name: str, rows: list) -> pa.Table:
     """A source table from tuples, or from dicts in which absent columns are null."""
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in COLUMNS[name].items()])

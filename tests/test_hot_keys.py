@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from splitmart.operators import ordering, skew
-from splitmart.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
-from splitmart.operators.sizing import is_small, measured
+from splitmart.scaling import ordering, skew
+from splitmart.scaling.quantiles import SKETCH_ACCURACY, exact_quantiles
+from splitmart.scaling.sizing import is_small, measured
 from splitmart.sources.files import write_parquet
 from tests.comparing import assert_rows, rows_of
 
@@ -44,9 +44,17 @@ def test_even_keys_are_not_salted(large):
 def test_hot_keys_are_found_from_a_part_of_the_files(large, tmp_path, monkeypatch):
     stored = write_parquet(skewed(large, 60_000).repartition(40), str(tmp_path / "rows"))
     monkeypatch.setattr(skew, "PROBE_FILE_BYTES", skew.estimated_bytes(stored) // 2)
-    assert 0 < skew._probe(stored).count() < 60_000
+    monkeypatch.setattr(skew, "PROBE_ROW_BYTES", skew.PROBE_FILE_BYTES // 2)
+    opened = next(skew._probes(stored)).select(F.input_file_name()).distinct()
+    assert 0 < opened.count() < 40
     for rows in (stored, stored.union(stored)):
-        assert_rows(rows.where(skew.hot_keys(rows, ["key"])).distinct(), [(7,), (None,)])
+        assert_rows(rows.where(skew.hot_keys(rows, ["key"]).is_hot).distinct(), [(7,), (None,)])
+
+
+def test_few_facts_are_looked_up_in_a_large_table(spark):
+    table = spark.range(5_000_000).selectExpr("id AS key", "id * 2 AS label")
+    facts = spark.range(-1, 2).toDF("key")
+    assert_rows(skew.lookup(facts, table, ["key"]), [(-1, None), (0, 0), (1, 2)])
 
 
 def test_a_digest_of_a_large_table_is_small_once_measured(spark):
@@ -65,6 +73,7 @@ def test_running_values_carry_across_slices(large, combine, fold):
         expected.append((key, time, value, fold(earlier[key]) if earlier[key] else None))
         earlier[key].append(value)
     table = large.createDataFrame(rows, "key int, time int, value int")
+    assert skew.hot_keys(table, ["key"])
     assert_rows(ordering.running(table, ["key"], [F.desc("time")], combine, "value", "x"), expected)
 
 

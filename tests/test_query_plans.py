@@ -49,7 +49,9 @@ def test_outcomes_read_only_the_columns_they_need(spark, small_dir, plan_of):
 
 
 def test_a_range_of_days_prunes_folders_and_row_groups(spark, unruly_dir, plan_of):
-    stored = store_clean_events(Shop(spark, unruly_dir))
+    shop = Shop(spark, unruly_dir)
+    store_clean_events(shop)
+    stored = shop.lake.clean_events.read()
     plan = plan_of(eligible_events(stored, "search", date(2023, 6, 1), date(2023, 6, 2)))
     assert re.search(r"PartitionFilters: .*dt#\d+ >= 2023-06-01", plan)
     assert re.search(r"PushedFilters: .*EqualTo\(event_name,search\).*LessThan\(event_ts", plan)

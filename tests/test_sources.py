@@ -11,12 +11,12 @@ import pytest
 
 from splitmart import DEFAULTS
 from splitmart.errors import MissingDataError, SettingsError
+from splitmart.scaling.scratch import shared_folder
 from splitmart.schemas import EVENTS, USERS
 from splitmart.sources import files, keyed_table
 from splitmart.sources.keyed_table import KeyedTable
 from splitmart.sources.landing import refused_files, typed_records
 from splitmart.sources.landing_folder import read_landing_folder
-from splitmart.sources.scratch import shared_folder
 from splitmart.sources.warehouse import CatalogWarehouse, JdbcWarehouse
 from tests.building import COLUMNS, landed
 from tests.comparing import assert_rows, rows_of
@@ -64,9 +64,12 @@ def test_writing_days_replaces_those_days_only(spark, tmp_path):
             [(label, date(2023, 6, n)) for n in numbers], "x string, dt date"
         )
 
-    files.replace_days(days("old", 1, 2), str(tmp_path))
-    stored = files.replace_days(days("new", 2, 3), str(tmp_path))
-    assert_rows(stored, days("old", 1).union(days("new", 2, 3)))
+    table = files.DailyTable(spark, str(tmp_path))
+    with pytest.raises(MissingDataError, match="no Parquet files"):
+        table.read()
+    table.replace_days(days("old", 1, 2))
+    table.replace_days(days("new", 2, 3))
+    assert_rows(table.read(), days("old", 1).union(days("new", 2, 3)))
     assert (tmp_path / "dt=2023-06-03").is_dir()
 
 

@@ -16,9 +16,10 @@ from splitmart.plans.marts import steps as mart_steps
 from splitmart.plans.shop import Shop
 from splitmart.plans.upkeep import steps as upkeep_steps
 from splitmart.schemas import SOURCE_TABLES
+from splitmart.sources.files import DailyTable
 from splitmart.sources.keyed_table import KeyedTable
 from splitmart.sources.warehouse import CatalogWarehouse
-from tests.building import assigned, at, event
+from tests.building import assigned, at, event, local
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, sql_rows
 
 VISIT = [
@@ -35,8 +36,8 @@ def stop(*_):
     raise Stop
 
 
-def stored_files(folder: str) -> set[Path]:
-    return set(Path(folder).rglob("*.parquet"))
+def stored_files(table: DailyTable) -> set[Path]:
+    return set(local(table.path).rglob("*.parquet"))
 
 
 def without_columns(folder: str, *columns: str) -> str:
@@ -79,7 +80,8 @@ def test_a_merge_touches_only_days_with_new_events(large, tables, kept):
     before = stored_files(first.lake.unique_events)
     arrivals = [event(1, 1, "view_product", at(days=5)), event(3, 1, "logout", at(days=2))]
     later = Shop(large, tables(shop_events=arrivals), kept)
-    assert event_steps.merge_events(later, later.events).count() == 3
+    event_steps.merge_events(later, later.events)
+    assert later.lake.unique_events.read().count() == 3
     after = stored_files(later.lake.unique_events)
     assert before < after and {file.parent.name for file in after - before} == {"dt=2023-06-03"}
 
@@ -89,19 +91,21 @@ def test_a_backfill_touches_only_its_days(spark, tables, kept):
     shop = Shop(spark, tables(shop_events=events), kept)
     event_steps.store_clean_events(shop)
     before = stored_files(shop.lake.clean_events)
-    names = dict(event_steps.backfill(shop).select("event_id", "event_name").collect())
+    event_steps.backfill(shop)
+    names = dict(shop.lake.clean_events.read().select("event_id", "event_name").collect())
     assert names == {-1: "pdp_view", 0: "view_product", 20: "view_product", 21: "pdp_view"}
     untouched = before & stored_files(shop.lake.clean_events)
     assert {file.parent.name for file in untouched} == {"dt=2023-05-31", "dt=2023-06-22"}
 
 
 def test_a_refresh_stopped_between_the_marts_can_run_again(spark, unruly_dir, kept, monkeypatch):
-    shop, late = Shop(spark, unruly_dir, kept), "received_ts >= '2023-06-05'"
-    mart_steps.build_marts_directly(shop, shop.events.where(f"NOT {late}"))
+    calendar = replace(kept.calendar, loaded_until=at(days=4))
+    shop = Shop(spark, unruly_dir, replace(kept, calendar=calendar))
+    mart_steps.build_marts_directly(shop, shop.events.where(shop.in_first_load))
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(shop.lake.user_outcomes, "upsert", stop)
-        mart_steps.refresh_marts(shop, shop.events.where(late))
-    mart_steps.refresh_marts(shop, shop.events.where(late))
+        mart_steps.refresh_marts(shop)
+    mart_steps.refresh_marts(shop)
     assert_matches_sql(shop.lake.user_exposure.read(), unruly_dir, "build_user_exposure")
     assert_matches_sql(shop.lake.user_outcomes.read(), unruly_dir, "build_user_outcomes")
 

@@ -7,17 +7,16 @@ user 6 is never exposed.
 
 from dataclasses import replace
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
 from splitmart import DEFAULTS
 from splitmart.operators import constraints, metrics, validation
-from splitmart.plans.marts.steps import read_clean_events
 from splitmart.plans.readouts.jobs import experiment_end_to_end
 from splitmart.plans.shop import Shop
 from splitmart.schemas import EVENTS, PRODUCTS, SESSIONS, USERS
 from splitmart.sources.landing import typed_records
+from tests.building import local
 from tests.comparing import assert_rows
 
 ASSIGNMENTS_CSV = """\
@@ -100,9 +99,9 @@ def test_the_decision(readout):
 
 
 def test_revenue_of_clean_events(shop):
-    revenue = dict(read_clean_events(shop).select("event_id", "net_revenue").collect())
+    revenue = dict(shop.lake.clean_events.read().select("event_id", "net_revenue").collect())
     assert revenue == dict.fromkeys(range(1, 17), 0) | {5: 65, 6: 20, 9: 50, 13: None}
-    assert Path(shop.lake.clean_events, "dt=2023-06-10").is_dir()
+    assert local(shop.lake.clean_events.path).joinpath("dt=2023-06-10").is_dir()
 
 
 def test_the_outcome_mart(shop):

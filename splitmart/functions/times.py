@@ -41,9 +41,9 @@ def add_days(ts: Column, days: int | Column) -> Column:
     return ts + (F.make_dt_interval(days) if isinstance(days, Column) else interval(days * DAY))
 
 
-def within_days(ts: Column, start: Column, days: int | Column) -> Column:
-    """Whether a time lies from ``start``, inclusive, to ``days`` later, exclusive."""
-    return (ts >= start) & (ts < add_days(start, days))
+def spans_days(elapsed: Column, least: int, below: int) -> Column:
+    """Whether an interval is at least ``least`` and less than ``below`` 24-hour days."""
+    return (elapsed >= interval(least * DAY)) & (elapsed < interval(below * DAY))
 
 
 def on_days(ts: Column, first: date, last: date) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from splitmart.frames import drop_missing_keys, require_columns, with_absent_columns
 from splitmart.functions.money import exact_total
-from splitmart.functions.times import add_days, within_days
+from splitmart.functions.times import add_days, spans_days
 from splitmart.operators.cleaning import ARM_COLUMNS, eligible_events, is_named
 from splitmart.scaling.ordering import first_of, first_per_key
 from splitmart.scaling.skew import lookup
@@ -86,9 +86,15 @@ def with_exposure(rows: DataFrame, exposure: DataFrame) -> DataFrame:
     return lookup(rows, exposure.drop(*shared), ["user_id"], "inner")
 
 
+def since_exposure(time_column: str = "event_ts") -> Column:
+    """The signed interval from the exposure to a time."""
+    return F.col(time_column) - F.col("exposure_ts")
+
+
 def in_window(days: int | Column, time_column: str = "event_ts") -> Column:
     """Whether a time lies from the exposure, inclusive, to ``days`` later, exclusive."""
-    return within_days(F.col(time_column), F.col("exposure_ts"), days)
+    time, start = F.col(time_column), F.col("exposure_ts")
+    return (time >= start) & (time < add_days(start, days))
 
 
 def in_exposure_session() -> Column:
@@ -141,10 +147,9 @@ def exposure_session_depth() -> Column:
     return F.count_if(in_exposure_session()).alias("events_in_exposure_session")
 
 
-def retained(day: int) -> Column:
+def retained(elapsed: Column, day: int) -> Column:
     """Aggregate: whether the user is active in the 24 hours that begin ``day`` days on."""
-    start = add_days(F.col("exposure_ts"), day)
-    return ever(within_days(F.col("event_ts"), start, 1)).alias("retained_7d")
+    return ever(spans_days(elapsed, day, day + 1)).alias("retained_7d")
 
 
 def bounce(depth: Column) -> Column:
@@ -158,17 +163,18 @@ def outcome_tallies(
     """Per exposure with events: flags, counts and exact revenue, which add up across batches."""
     require_columns(events, EVENT_COLUMNS, "clean events")
     events = with_absent_columns(events, {"net_revenue": AMOUNT})
-    counted = F.col("counted")
+    elapsed = F.col("elapsed")
+    counted = spans_days(elapsed, 0, experiment.outcome_window_days)
     return (
         with_exposure(events.select(*EVENT_COLUMNS, "net_revenue"), exposure)
-        .withColumn("counted", in_window(experiment.outcome_window_days))
+        .withColumn("elapsed", since_exposure())
         .groupBy(*exposure.columns)
         .agg(
             *funnel_flags(counted, names),
             window_revenue(counted),
             engagement(counted),
             exposure_session_depth(),
-            retained(experiment.retention_day),
+            retained(elapsed, experiment.retention_day),
         )
     )
 

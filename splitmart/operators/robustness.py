@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from splitmart.frames import rows_from, union_batches
 from splitmart.functions.text import hash_bucket
-from splitmart.functions.times import add_days, within_days
+from splitmart.functions.times import spans_days
 from splitmart.operators.assignments import variant_of
 from splitmart.operators.cleaning import is_named
 from splitmart.operators.inference import (
@@ -20,7 +20,7 @@ from splitmart.operators.inference import (
     mean_test,
     variance_of,
 )
-from splitmart.operators.marts import ever, with_arms, with_exposure
+from splitmart.operators.marts import ever, since_exposure, with_arms, with_exposure
 from splitmart.scaling.quantiles import exact_quantiles
 from splitmart.scaling.scratch import cut_lineage
 from splitmart.scaling.sizing import shuffle_partitions
@@ -40,13 +40,10 @@ def pre_period_adjusted_lift(
     This is CUPED (Deng, Xu, Kohavi and Walker, 2013): what a user did earlier cannot depend on the
     treatment, so taking its share out of the outcome removes noise and no effect.
     """
-    start = add_days(F.col("exposure_ts"), -lookback_days)
     after = F.expr("event_ts >= exposure_ts")
     per_user = (
         with_exposure(events.select("user_id", "event_ts", "event_name", "dt"), exposure)
-        .where(
-            within_days(F.col("event_ts"), start, lookback_days + experiment.outcome_window_days)
-        )
+        .where(spans_days(since_exposure(), -lookback_days, experiment.outcome_window_days))
         .groupBy("user_id", "dt")
         .agg(
             ever(~after).alias("before"),
@@ -128,42 +125,46 @@ def bootstrap_revenue_lift(
     therefore share one Poisson(n) draw, and the work grows with the distinct amounts. Draws are
     seeded by arm and amount, so they do not depend on partitioning or on retries.
     """
+    is_treated = (F.col("variant") == experiment.treatment).cast("int")
+    # Whole cents add up exactly, in any order.
     amounts = cut_lineage(
         in_arms(outcomes, experiment)
-        .groupBy((F.col("variant") == experiment.treatment).cast("int").alias("arm"), "revenue")
+        .groupBy(is_treated.alias("arm"), F.expr("rint(revenue * 100) AS cents"))
         .agg(F.count("*").alias("users"))
-        .withColumn("stream", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "arm", "revenue"), 1))
-    )
-
-    def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        users, revenue = np.zeros((2, replicates), np.int64), np.zeros((2, replicates))
-        for batch in batches:
-            for amount in batch.itertuples():
-                drawn = np.random.default_rng(amount.stream).poisson(amount.users, replicates)
-                users[amount.arm] += drawn
-                revenue[amount.arm] += drawn * np.rint(amount.revenue * 100)
-        for arm in (0, 1):
-            numbers = np.arange(1, replicates + 1)
-            yield pd.DataFrame(
-                {"replicate": numbers, "arm": arm, "users": users[arm], "cents": revenue[arm]}
-            )
-
-    # Whole cents add up exactly, in any order. Replicate 0 is the data as observed.
-    drawn = amounts.mapInPandas(resample, "replicate int, arm int, users bigint, cents double")
-    observed = amounts.selectExpr(
-        "0 AS replicate", "arm", "users", "users * rint(revenue * 100) AS cents"
     )
-    mean = "try_divide(sum(cents) FILTER (WHERE arm = {0}), sum(users) FILTER (WHERE arm = {0}))"
+    observed = amounts.selectExpr("0 AS replicate", "arm", "users", "users * cents AS cents")
     lifts = (
-        drawn.unionByName(observed)
+        observed.unionByName(_resample(amounts, replicates, seed))
+        .groupBy("replicate", "arm")
+        .agg(F.expr("try_divide(sum(cents), sum(users)) / 100 AS mean"))
         .groupBy("replicate")
-        .agg(F.expr(f"({mean.format(1)} - {mean.format(0)}) / 100 AS lift"))
+        .agg(F.expr("max(if(arm = 1, mean, NULL)) - max(if(arm = 0, mean, NULL)) AS lift"))
     )
     resampled = F.expr("if(replicate > 0, lift, NULL)")
     return lifts.agg(
         F.lit(replicates).alias("replicates"),
-        F.expr("max(lift) FILTER (WHERE replicate = 0) AS lift"),
+        F.expr("max(if(replicate = 0, lift, NULL)) AS lift"),
         F.round(F.stddev_samp(resampled), 9).alias("std_error"),
         F.percentile(resampled, experiment.alpha / 2).alias("ci_low"),
         F.percentile(resampled, 1 - experiment.alpha / 2).alias("ci_high"),
     )
+
+
+def _resample(amounts: DataFrame, replicates: int, seed: int) -> DataFrame:
+    """Each task's totals of drawn users and their cents, per arm and replicate from 1 on."""
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        users, cents = np.zeros((2, replicates), np.int64), np.zeros((2, replicates))
+        for batch in batches:
+            for amount in batch.itertuples():
+                drawn = np.random.default_rng(amount.seed).poisson(amount.users, replicates)
+                users[amount.arm] += drawn
+                cents[amount.arm] += drawn * amount.cents
+        numbers = np.arange(1, replicates + 1)
+        for arm in (0, 1):
+            totals = {"replicate": numbers, "arm": arm, "users": users[arm], "cents": cents[arm]}
+            yield pd.DataFrame(totals)
+
+    own_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "arm", "cents"), 1)
+    schema = "replicate int, arm int, users bigint, cents double"
+    return amounts.withColumn("seed", own_seed).mapInPandas(draw, schema)

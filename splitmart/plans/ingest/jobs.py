@@ -104,5 +104,5 @@ def union_event_batches(
     together(
         spark, store_landed, lambda: write_parquet(shop.raw_events, f"{folder}/batch_name=loaded")
     )
-    batches = read_parquet(spark, folder, merge_schema=True)
+    batches = read_parquet(spark, folder, mergeSchema=True)
     return batches.select("batch_name", *EVENTS.columns, "device_type")

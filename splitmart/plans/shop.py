@@ -158,5 +158,6 @@ class Shop:
 
     def _open(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = read_parquet(self.spark, f"{self.data_dir}/{name}.parquet")
+            path = f"{self.data_dir}/{name}.parquet"
+            self._opened[name] = read_parquet(self.spark, path, pathGlobFilter="*")
         return self._opened[name]

@@ -22,13 +22,10 @@ CSV_DIALECT = {
 CSV_ROWS_PER_FILE = 2_000_000
 
 
-def read_parquet(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
-    """Read all ``.parquet`` files at or under ``path``, and fail if there are none.
-
-    With ``merge_schema``, files may differ in their columns, which are matched by name.
-    """
+def read_parquet(spark: SparkSession, path: str, **options: object) -> DataFrame:
+    """Read all ``.parquet`` files at or under ``path``, and fail if there are none."""
     try:
-        return spark.read.parquet(path, pathGlobFilter="*.parquet", mergeSchema=merge_schema)
+        return spark.read.options(**{"pathGlobFilter": "*.parquet", **options}).parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise MissingDataError(f"no Parquet files under {path}") from error

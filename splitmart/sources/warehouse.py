@@ -1,5 +1,6 @@
 """Named SQL tables for analysts and dashboards, in Spark's catalog or behind JDBC."""
 
+import logging
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from splitmart.settings import Publishing
 from splitmart.sources.files import read_parquet
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse(Protocol):
     """A place where tables are published under a name."""
@@ -38,9 +41,9 @@ class CatalogWarehouse:
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :location",
             {"location": self.location},
         )
-        rows.write.saveAsTable(
-            self.name_of(table), format="parquet", mode="overwrite", path=f"{self.location}/{table}"
-        )
+        name, path = self.name_of(table), f"{self.location}/{table}"
+        rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=path)
+        log.info("SQL can query %s", name)
 
     def read(self, table: str, id_column: str = "user_id") -> DataFrame:
         if self.spark.catalog.tableExists(self.name_of(table)):

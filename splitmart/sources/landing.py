@@ -13,7 +13,7 @@ from splitmart.frames import computed_once
 from splitmart.functions.casts import to_type
 from splitmart.functions.csv_text import split_fields, unescape
 from splitmart.functions.text import constant, renamed
-from splitmart.scaling.sizing import measured
+from splitmart.scaling.sizing import is_small, measured
 from splitmart.scaling.skew import lookup
 from splitmart.schemas import SOURCE_TABLES, Table
 from splitmart.settings import Landing
@@ -34,10 +34,11 @@ def parse_lines(
     The status is ``header``, ``refused_file``, ``malformed`` or ``record``.
     """
     lines = lines_of(lines, tables)
-    split = computed_once(
-        lookup(lines, measured(_file_headers(lines, landing, tables)), FILE),
-        {"fields": split_fields(F.col("line"))},
-    )
+    headers = measured(_file_headers(lines, landing, tables))
+    if is_small(lines):
+        # A small table is read by one task, and yet parsing it can keep all cores busy.
+        lines = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "line_id")
+    split = computed_once(lookup(lines, headers, FILE), {"fields": split_fields(F.col("line"))})
     status = """CASE
         WHEN line_no = 1 THEN 'header'
         WHEN header IS NULL OR size(lacking) > 0 THEN 'refused_file'

@@ -84,5 +84,5 @@ def rows_from(variants: Iterable[Mapping[str, object]]) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """Whether some condition is true. The result is never null."""
-    return reduce(or_, conditions, F.lit(False)).eqNullSafe(True)
+    """The conditions joined by OR; false if there are none."""
+    return reduce(or_, conditions, F.lit(False))

@@ -91,22 +91,21 @@ def flag_unknown(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame
     """
     flagged = rows
     for key, parent in parents.items():
-        flag = f"unknown_{key}"
-        listed, lists_unknown = parent.select(key).distinct(), False
-        if not is_small(listed):
-            listed, lists_unknown = measured(unknown_keys(rows, parent, key).select(key)), True
-        listed = listed.withColumn(flag, F.lit(lists_unknown))
-        flagged = lookup(flagged, listed, [key], skewed_like=rows).withColumn(
-            flag, F.expr(f"{key} IS NOT NULL AND coalesce({flag}, {not lists_unknown})")
-        )
+        known = parent.select(key).distinct()
+        if is_small(known):
+            listed, is_unknown = known, f"listed IS NULL AND {key} IS NOT NULL"
+        else:
+            unknown = unknown_keys(rows, parent, key).select(key)
+            listed, is_unknown = measured(unknown), "listed IS NOT NULL"
+        marks = listed.selectExpr(key, "true AS listed")
+        marked = lookup(flagged, marks, [key], skewed_like=rows)
+        flagged = marked.withColumn(f"unknown_{key}", F.expr(is_unknown)).drop("listed")
     return flagged
 
 
 def orphan_rows(rows: DataFrame, table: Table, parent: DataFrame, key: str) -> DataFrame:
     """One row for each row whose ``key`` is set and not in ``parent``."""
-    ids = rows.select(
-        F.lit(table.name).alias("table_name"), F.col(table.row_id).alias("row_id"), key
-    )
+    ids = rows.select(*_identity(table), key)
     return flag_unknown(ids, {key: parent}).where(f"unknown_{key}").select(*ids.columns)
 
 
@@ -171,11 +170,9 @@ def _violations(rows: DataFrame, table: Table, checks: Mapping[str, Column]) ->
         {"column_name": name, "bad_value": F.col(name).cast("string"), "offends": offends}
         for name, offends in checks.items()
     )
-    return (
-        rows.where(any_of(checks.values()))
-        .select(
-            F.lit(table.name).alias("table_name"), F.col(table.row_id).alias("row_id"), findings
-        )
-        .where("offends")
-        .drop("offends")
-    )
+    offenders = rows.where(any_of(checks.values()))
+    return offenders.select(*_identity(table), findings).where("offends").drop("offends")
+
+
+def _identity(table: Table) -> list[Column]:
+    return [F.lit(table.name).alias("table_name"), F.col(table.row_id).alias("row_id")]

@@ -82,14 +82,12 @@ def abandoned_carts(
     # Set aside first, since the few relevant events are read several times.
     events = cut_lineage(product_events(events, names.add_to_cart, names.purchase))
     added, bought = "last_added_ts", "later_purchase_ts"
-    carts = events.where(is_named(names.add_to_cart)).groupBy(*JOURNEY).agg(
-        F.max("event_ts").alias(added)
-    )
+    additions = events.where(is_named(names.add_to_cart))
+    carts = additions.groupBy(*JOURNEY).agg(F.max("event_ts").alias(added))
     purchases = events.where(is_named(names.purchase)).withColumnRenamed("event_ts", bought)
     matched = next_occurrence(carts, purchases, ["user_id", "product_id"], added, bought)
-    abandoned = matched.where(
-        F.isnull(bought) | (F.col(bought) >= F.col(added) + interval(lifetime))
-    )
+    expiry = F.col(added) + interval(lifetime)
+    abandoned = matched.where(F.isnull(bought) | (F.col(bought) >= expiry))
     labelled = lookup(abandoned, arms.select("user_id", "variant"), ["user_id"], skewed_like=events)
     return labelled.select(*JOURNEY, "variant", added, bought)
 
@@ -98,19 +96,16 @@ def checkout_completion(
     events: DataFrame, names: Events, lifetime: timedelta = CHECKOUT_LIFETIME
 ) -> DataFrame:
     """Each distinct checkout, with the first purchase of its journey at most ``lifetime`` later."""
-    checkouts = product_events(events, names.begin_checkout).selectExpr(
-        *JOURNEY, "event_ts AS checkout_ts"
+    checkouts, purchases = (
+        product_events(events, name).select(*JOURNEY, F.col("event_ts").alias(time))
+        for name, time in ((names.begin_checkout, "checkout_ts"), (names.purchase, "next_ts"))
     )
-    purchases = product_events(events, names.purchase).withColumnRenamed("event_ts", "purchase_ts")
-    matched = next_occurrence(
-        checkouts.distinct(), purchases, JOURNEY, "checkout_ts", "purchase_ts"
-    )
-    in_time = F.col("purchase_ts") <= F.col("checkout_ts") + interval(lifetime)
-    return matched.withColumns(
-        {
-            "purchase_ts": F.when(in_time, F.col("purchase_ts")),
-            "completed": in_time.eqNullSafe(True),
-        }
+    matched = next_occurrence(checkouts.distinct(), purchases, JOURNEY, "checkout_ts", "next_ts")
+    in_time = F.col("next_ts") <= F.col("checkout_ts") + interval(lifetime)
+    return matched.select(
+        *checkouts.columns,
+        F.when(in_time, F.col("next_ts")).alias("purchase_ts"),
+        in_time.eqNullSafe(True).alias("completed"),
     )
 
 
@@ -121,9 +116,8 @@ def sessionize(events: DataFrame, timeout: timedelta = VISIT_TIMEOUT) -> DataFra
     Windows run over a user's slots, of which even the busiest account has only 48 a day.
     """
     slot = ["user_id", "slot"]
-    slotted = events.withColumn(
-        "slot", periods_between(instant(date.min), F.col("event_ts"), timeout)
-    )
+    slot_no = periods_between(instant(date.min), F.col("event_ts"), timeout)
+    slotted = events.withColumn("slot", slot_no)
     sessions_in_slots = slotted.groupBy(*slot, "session_id").agg(
         F.min("event_ts").alias("start_ts"),
         F.max("event_ts").alias("end_ts"),

@@ -1,16 +1,12 @@
 """Accounts that are connected through shared sessions."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitmart.operators.marts import with_arms
-from splitmart.scaling.scratch import scratch_folder
-from splitmart.scaling.sizing import measured
+from splitmart.scaling.sizing import measured, stored
 from splitmart.scaling.skew import lookup
 from splitmart.settings import Experiment
-from splitmart.sources.files import write_parquet
 
 
 def shared_session_links(events: DataFrame) -> DataFrame:
@@ -33,12 +29,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). They never add links, and the number of passes grows with the
     logarithm of a component's size.
     """
-    folder = scratch_folder(links.sparkSession, "links")
-    for step in count():
-        links = write_parquet(links, f"{folder}/{step}")
-        if _are_stars(links):
-            break
-        links = _small_star(write_parquet(_large_star(links), f"{folder}/{step}-large"))
+    links = stored(links)
+    while not _are_stars(links):
+        links = stored(_small_star(stored(_large_star(links))))
     nodes = links.selectExpr("explode(array(high, low)) AS node", "low AS component")
     return nodes.distinct()
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 MAX_FETCHED_CELLS = 10_000
 MAX_STEPS = 200
 TOLERANCE = 1e-9
-SINGULAR = 1e-13
+ROUNDING_NOISE = 1e-13
 
 Sums = Callable[[np.ndarray], np.ndarray]
 
@@ -101,23 +101,25 @@ def _maximise(sums_at: Sums, features: tuple[str, ...]) -> LogitFit:
     estimate, step, best = np.zeros(size), np.zeros(size), -np.inf
     for _ in range(MAX_STEPS):
         likelihood, gradient, information = np.split(sums_at(estimate + step), [1, size + 1])
-        if likelihood[0] < best - 1e-12 * abs(best):
+        if likelihood[0] < best - ROUNDING_NOISE * abs(best):
             step /= 2
             continue
         estimate, best = estimate + step, likelihood[0]
-        covariance = _inverse(information.reshape(size, size))
+        information = information.reshape(size, size)
+        covariance = _inverse(information)
         if covariance is None:
             break
-        step, std_errors = covariance @ gradient, np.sqrt(np.diag(covariance))
-        # While one extreme row dominates, steps are small but the estimate is not yet at rest.
-        if np.all(np.abs(step) <= TOLERANCE * np.abs(estimate) + 1e-13 * np.minimum(std_errors, 1)):
-            return LogitFit(features, estimate + step, std_errors)
+        step = covariance @ gradient
+        # A coefficient near zero is at rest once its step no longer moves a typical row.
+        typical = np.sqrt(np.diag(information) / information[0, 0])
+        if np.all(np.abs(step) <= TOLERANCE * np.abs(estimate) + ROUNDING_NOISE / typical):
+            return LogitFit(features, estimate + step, np.sqrt(np.diag(covariance)))
     return LogitFit(features)
 
 
 def _inverse(information: np.ndarray) -> np.ndarray | None:
     """The inverse, or None if the matrix is singular whatever the units of the features."""
     scale = np.sqrt(np.outer(np.diag(information), np.diag(information)))
-    if not np.all(scale > 0) or np.linalg.eigvalsh(information / scale)[0] < SINGULAR:
+    if not np.all(scale > 0) or np.linalg.eigvalsh(information / scale)[0] < ROUNDING_NOISE:
         return None
     return np.linalg.inv(information / scale) / scale

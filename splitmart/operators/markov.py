@@ -2,24 +2,26 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitmart.frames import rows_from
 from splitmart.operators.cleaning import is_named
 from splitmart.operators.inference import in_arms
-from splitmart.scaling.ordering import running
+from splitmart.scaling.ordering import number_rows, running
 from splitmart.scaling.scratch import cut_lineage
+from splitmart.scaling.sizing import stored
 from splitmart.scaling.skew import lookup
 from splitmart.settings import Events, Experiment
 
 PATH = ["user_id", "session_id"]
-STEP_ORDER = ["event_ts", "event_id", "event_name"]
+ORDER = ["event_ts", "event_id", "event_name"]
 STATE = ["variant", "event_name"]
 
-# A chain of up to this many event names is solved as one linear system, of at most 32 MB.
-MAX_DENSE_STATES = 2000
-TOLERANCE = 1e-12
+# The equations of this many event names are solved together, in a matrix of 32 MB.
+NAMES_PER_BLOCK = 2000
+TOLERANCE = 1e-11
+MAX_PASSES = 1000
 
 
 def count_transitions(
@@ -31,24 +33,22 @@ def count_transitions(
     all other steps, so one running maximum tells each event either its predecessor or that the
     path is over.
     """
-    step = F.struct(is_named(names.purchase).alias("bought"), *STEP_ORDER).alias("step")
-    steps = events.select(*PATH, step)
-    order = [f"step.{name}" for name in STEP_ORDER]
+    bought = is_named(names.purchase).alias("bought")
+    steps = events.select(*PATH, F.struct(bought, *ORDER).alias("step"))
     arrivals = (
-        running(steps, PATH, order, F.max, "step", "previous")
+        running(steps, PATH, [f"step.{name}" for name in ORDER], F.max, "step", "previous")
         .where("previous.bought IS NOT TRUE")
-        .groupBy(
-            "user_id", F.expr("previous.event_name AS source"), F.expr("step.event_name AS name")
-        )
+        .selectExpr("user_id", "previous.event_name AS source", "step.event_name AS name")
+        .groupBy("user_id", "source", "name")
         .count()
     )
     # Each event is first taken to exit, and a step that leaves from it takes that exit back.
-    count, source, name = F.col("count"), F.col("source"), F.col("name")
     entries = rows_from(
-        {"event_name": start, "target": target, "count": weight}
-        for start, target, weight in (
-            (name, None, count), (source, name, count), (source, None, -count)
-        )
+        [
+            {"event_name": F.col("name"), "target": None, "count": F.col("count")},
+            {"event_name": F.col("source"), "target": None, "count": -F.col("count")},
+            {"event_name": F.col("source"), "target": F.col("name"), "count": F.col("count")},
+        ]
     )
     variants = in_arms(arms, experiment).select("user_id", "variant")
     return (
@@ -63,55 +63,67 @@ def count_transitions(
 def purchase_probabilities(transitions: DataFrame, purchase: str) -> DataFrame:
     """Per arm and event name: its transitions, and the chance of reaching ``purchase`` from it.
 
-    Every observed path ends, so each chain is absorbing and its equations have one solution.
+    Every observed path ends, so each chain is absorbing and its equations have one solution. They
+    normally fit one block. With more names, each block is solved from the others' latest values,
+    until the chances of buying and of leaving add up to 1 everywhere.
     """
     transitions = cut_lineage(transitions)
-    if transitions.select("event_name").distinct().count() <= MAX_DENSE_STATES:
-        return _solve_directly(transitions, purchase)
-    return _solve_by_iteration(transitions, purchase)
-
-
-def _solve_directly(transitions: DataFrame, purchase: str) -> DataFrame:
-    def solve(chain: pd.DataFrame) -> pd.DataFrame:
-        source, states = pd.factorize(chain["event_name"], sort=True)
-        target, count = states.get_indexer(chain["target"]), chain["count"].to_numpy()
-        leaving = np.bincount(source, count)
-        system, inner = np.diag(leaving), target >= 0
-        system[source[inner], target[inner]] -= count[inner]
-        buying = np.bincount(source, count * (chain["target"] == purchase))
-        return pd.DataFrame(
-            {
-                "variant": chain["variant"].iloc[0],
-                "event_name": states,
-                "transitions": leaving.astype(np.int64),
-                "purchase_probability": np.linalg.solve(system, buying).clip(0, 1),
-            }
+    names = transitions.groupBy("event_name").agg(F.sum("count").alias("count"))
+    ends = {
+        "buys": F.col("target").eqNullSafe(purchase).cast("double"),
+        "leaves": F.isnull("target").cast("double"),
+    }
+    if names.count() <= NAMES_PER_BLOCK:
+        one_block = {"block": F.lit(0), "target_block": F.when(F.col("target") != purchase, 0)}
+        values = _solve_blocks(transitions.withColumns(one_block | ends))
+    else:
+        values = _solve_in_passes(_in_blocks(transitions, names), ends)
+    return values.select(*STATE, "transitions", F.col("buys").alias("purchase_probability"))
+
+
+def _in_blocks(transitions: DataFrame, names: DataFrame) -> DataFrame:
+    """Add the block of both ends. The frequent names share one, so few steps cross blocks."""
+    ranked = number_rows(names, [F.desc("count"), "event_name"], "rank")
+    blocks = stored(ranked.selectExpr("event_name", f"(rank - 1) div {NAMES_PER_BLOCK} AS block"))
+    sourced = lookup(transitions, blocks, ["event_name"])
+    return stored(lookup(sourced, blocks.toDF("target", "target_block"), ["target"]))
+
+
+def _solve_in_passes(links: DataFrame, ends: dict[str, Column]) -> DataFrame:
+    valued = links.withColumns(ends)
+    for _ in range(MAX_PASSES):
+        values = stored(_solve_blocks(valued))
+        if values.where(F.col("buys") + F.col("leaves") < 1 - TOLERANCE).isEmpty():
+            return values
+        ahead = values.selectExpr("variant", "event_name AS target", *ends)
+        valued = lookup(links, ahead, ["variant", "target"]).withColumns(
+            {name: F.coalesce(name, end) for name, end in ends.items()}
         )
+    raise RuntimeError(f"the purchase probabilities did not settle in {MAX_PASSES} passes")
 
-    schema = "variant string, event_name string, transitions bigint, purchase_probability double"
-    return transitions.groupBy("variant").applyInPandas(solve, schema)
 
+def _solve_blocks(links: DataFrame) -> DataFrame:
+    """The chances ``buys`` and ``leaves`` of each name, given those of targets in other blocks."""
 
-def _solve_by_iteration(transitions: DataFrame, purchase: str) -> DataFrame:
-    """Follow the chain step by step until the chances of buying and of leaving add up to 1."""
-    # Staying on a name changes nothing about where a visit ends, so only moves carry weight.
-    moves = F.expr("if(target <=> event_name, 0, count)")
-    bought = F.coalesce(
-        F.when(F.col("target") == purchase, 1.0), "purchase_probability", F.lit(0.0)
-    )
-    left = F.expr("if(target IS NULL, 1D, coalesce(exit_probability, 0D))")
-    followed = transitions.withColumns(
-        {"purchase_probability": F.lit(0.0), "exit_probability": F.lit(0.0)}
-    )
-    while True:
-        values = cut_lineage(
-            followed.groupBy(*STATE).agg(
-                F.sum("count").alias("transitions"),
-                (F.sum(moves * bought) / F.sum(moves)).alias("purchase_probability"),
-                (F.sum(moves * left) / F.sum(moves)).alias("exit_probability"),
-            )
+    def solve(block: pd.DataFrame) -> pd.DataFrame:
+        source, names = pd.factorize(block["event_name"], sort=True)
+        target, count = names.get_indexer(block["target"]), block["count"].to_numpy()
+        leaving, inside = np.bincount(source, count), target >= 0
+        system, known = np.diag(leaving), np.zeros((len(names), 2))
+        system[source[inside], target[inside]] -= count[inside]
+        known[source[~inside]] = block.loc[~inside, ["buys", "leaves"]]
+        values = pd.DataFrame(np.linalg.solve(system, known).clip(0, 1), columns=["buys", "leaves"])
+        variant = block["variant"].iloc[0]
+        return values.assign(variant=variant, event_name=names, transitions=leaving.astype("int64"))
+
+    schema = "variant string, event_name string, transitions bigint, buys double, leaves double"
+    return (
+        links.groupBy(*STATE, "block", F.expr("if(block = target_block, target, NULL) AS target"))
+        .agg(
+            F.sum("count").alias("count"),
+            F.expr("sum(count * buys) AS buys"),
+            F.expr("sum(count * leaves) AS leaves"),
         )
-        if values.where(f"purchase_probability + exit_probability < {1 - TOLERANCE}D").isEmpty():
-            return values.drop("exit_probability")
-        ahead = values.drop("transitions").withColumnRenamed("event_name", "target")
-        followed = lookup(transitions, ahead, ["variant", "target"])
+        .groupBy("variant", "block")
+        .applyInPandas(solve, schema)
+    )

@@ -36,6 +36,7 @@ MAX_VALUES = 500
 # The ridge penalty is a fixed prior on each weight, which more data comes to outweigh.
 PRIOR_PRECISION = 20.0
 
+FIRST_PRICE_BAND = 20
 DIGITS = 6
 FOLDS = 2
 
@@ -52,6 +53,7 @@ def exposure_traits(
     candidates = exposing_events(events, experiment.exposure_event, "product_id")
     exposure = first_per_key(candidates, ["user_id"], [*EXPOSURE_ORDER, "product_id"])
     earlier = F.expr("event_ts < exposure_ts")
+    in_time = in_window(experiment.outcome_window_days)
     history = (
         with_exposure(events.select("user_id", "event_ts", "event_name"), exposure)
         .groupBy("user_id", "exposure_ts", "product_id")
@@ -59,16 +61,14 @@ def exposure_traits(
             _band(F.count_if(earlier)).alias("activity_band"),
             ever(earlier & is_named(names.search)).alias("searched"),
             ever(earlier & is_named(*names.funnel)).alias("shopped"),
-            ever(
-                in_window(experiment.outcome_window_days) & is_named(names.purchase)
-            ).alias("purchased"),
+            ever(in_time & is_named(names.purchase)).alias("purchased"),
         )
     )
     catalogue = smallest_per_key(products, "product_id", ["category", "base_price"])
     return cut_lineage(
         with_arms(lookup(history, catalogue, ["product_id"]), arms)
         .join(smallest_per_key(users, "user_id", USER_TRAITS), "user_id", "left")
-        .withColumn("price_band", _band(F.col("base_price") / 20))
+        .withColumn("price_band", _band(F.col("base_price") / FIRST_PRICE_BAND))
         .selectExpr(
             *("user_id", "variant", "exposure_ts", "purchased"),
             *(f"coalesce(string({trait}), 'unknown') AS {trait}" for trait in TRAITS),
@@ -81,9 +81,8 @@ def purchase_propensity(traits: DataFrame, trained_until: datetime) -> DataFrame
     is_early = F.col("exposure_ts") < instant(trained_until)
     traits = traits.withColumn("shopper", F.concat_ws("/", "device_type", "is_new_user"))
     score = _train(traits.where(is_early), [*TRAITS, "shopper", "variant"])
-    return score(traits.where(~is_early), "probability").select(
-        "user_id", "purchased", "probability"
-    )
+    scored = score(traits.where(~is_early), "probability")
+    return scored.select("user_id", "purchased", "probability")
 
 
 def holdout_report(scores: DataFrame) -> DataFrame:
@@ -127,7 +126,7 @@ def rollout_ranking(traits: DataFrame, experiment: Experiment) -> DataFrame:
 
 
 def _band(amount: Column) -> Column:
-    """Bands that double in width."""
+    """The band from 0 to 4 of an amount. The first ends at 1, and each is twice as wide."""
     return F.least(F.floor(F.log2(F.greatest(amount, F.lit(0)) + 1)), F.lit(4))
 
 

@@ -1,8 +1,4 @@
-"""Dashboard reports on traffic, products and cohorts.
-
-Events are reduced to one row per user or product before they meet a dimension, so a hot account
-or product never lands in one task.
-"""
+"""Dashboard reports on traffic, products, searches and cohorts."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,7 +66,9 @@ def top_products_by_category(
 ) -> DataFrame:
     """The purchased products with the most revenue in each category."""
     counts = {
-        "view_count": names.view, "cart_count": names.add_to_cart, "purchase_count": names.purchase
+        "view_count": names.view,
+        "cart_count": names.add_to_cart,
+        "purchase_count": names.purchase,
     }
     best_first = Window.partitionBy("category").orderBy(F.desc("revenue"), "product_id")
     return (

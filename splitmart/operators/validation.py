@@ -110,10 +110,9 @@ def _breaches(events: DataFrame, sessions: DataFrame) -> DataFrame:
     tightest = sessions.groupBy("session_id").agg(
         F.max("session_start_ts").alias("start"), F.min("session_end_ts").alias("end")
     )
+    timed = events.select("event_id", "session_id", "event_ts")
     offenders = cut_lineage(
-        lookup(
-            events.select("event_id", "session_id", "event_ts"), tightest, ["session_id"], "inner"
-        )
+        lookup(timed, tightest, ["session_id"], "inner")
         .where("event_ts < start OR event_ts > end")
         .drop("start", "end")
     )
@@ -136,7 +135,6 @@ def _breaches(events: DataFrame, sessions: DataFrame) -> DataFrame:
         on_both_sides(offenders, 0, F.col("event_ts"), F.col("event_ts")),
         on_both_sides(reports, 1, F.col("session_start_ts"), end),
     ).where("at IS NOT NULL")
-    line = running(
-        line, ["session_id", "side"], ["at", "is_report", *BOUNDS], F.sum, "is_report", "passed"
-    )
-    return line.fillna(0, "passed")
+    outwards = ["at", "is_report", *BOUNDS]
+    swept = running(line, ["session_id", "side"], outwards, F.sum, "is_report", "passed")
+    return swept.fillna(0, "passed")

@@ -14,7 +14,6 @@ from splitmart.plans.shop import Shop
 from splitmart.scaling.concurrency import together
 from splitmart.schemas import EXPOSURE_MART
 from splitmart.settings import DEFAULTS, Settings
-from splitmart.sources.warehouse import Warehouse
 
 
 def build_user_exposure(
@@ -37,9 +36,10 @@ def build_user_outcomes(
 
 def publish_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build both marts and load them into the warehouse; return each user as published."""
-    warehouse = _published(Shop(spark, data_dir, settings))
-    sessions = warehouse.read(steps.EXPOSURE_TABLE).select("user_id", "exposure_session_id")
-    outcomes = warehouse.read(steps.OUTCOME_TABLE)
+    shop = Shop(spark, data_dir, settings)
+    steps.build_and_publish_marts(shop)
+    sessions = shop.warehouse.read(steps.EXPOSURE_TABLE).select("user_id", "exposure_session_id")
+    outcomes = shop.warehouse.read(steps.OUTCOME_TABLE)
     return outcomes.join(sessions, "user_id").select(*outcomes.columns, "exposure_session_id")
 
 
@@ -47,10 +47,11 @@ def verify_published_marts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish both marts, and read back their sizes and variant splits, which must agree."""
-    warehouse = _published(Shop(spark, data_dir, settings))
+    shop = Shop(spark, data_dir, settings)
+    steps.build_and_publish_marts(shop)
 
     def split_of(name: str) -> DataFrame:
-        split = variant_split(warehouse.read(name), numbered=True)
+        split = variant_split(shop.warehouse.read(name), numbered=True)
         return split.select(
             F.lit(name).alias("mart"),
             "variant",
@@ -116,9 +117,3 @@ def exposure_session_events(
     return marts.exposure_session_events(events, shop.exposure).select(
         *events.columns, "exposure_ts"
     )
-
-
-def _published(shop: Shop) -> Warehouse:
-    steps.build_marts_directly(shop, shop.events)
-    steps.publish_marts(shop)
-    return shop.warehouse

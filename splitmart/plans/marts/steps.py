@@ -1,7 +1,6 @@
 """Steps that store, refresh and publish the two marts."""
 
 import logging
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -61,16 +60,10 @@ def publish_marts(shop: Shop) -> None:
 
     Both marts are checked before either table is touched.
     """
-    conformed = {
+    tables = {
         EXPOSURE_TABLE: marts.conform_mart(shop.lake.user_exposure.read(), EXPOSURE_MART),
         OUTCOME_TABLE: marts.conform_mart(shop.lake.user_outcomes.read(), OUTCOME_MART),
     }
-    publish_tables(shop, conformed)
-
-
-def publish_tables(shop: Shop, tables: Mapping[str, DataFrame]) -> None:
-    """Publish stored tables that must have one row per user."""
-    warehouse = shop.warehouse
 
     def check(name: str) -> int:
         rows, users = tables[name].agg(F.count("*"), F.count_distinct("user_id")).first()
@@ -79,8 +72,8 @@ def publish_tables(shop: Shop, tables: Mapping[str, DataFrame]) -> None:
         return rows
 
     def load(name: str, expected: int) -> None:
-        warehouse.replace(name, tables[name])
-        if (found := warehouse.count(name)) != expected:
+        shop.warehouse.replace(name, tables[name])
+        if (found := shop.warehouse.count(name)) != expected:
             raise LoadError(f"{name} holds {found} rows after loading {expected}")
         log.info("published %s with %d rows", name, found)
 
@@ -88,10 +81,10 @@ def publish_tables(shop: Shop, tables: Mapping[str, DataFrame]) -> None:
     together(shop.spark, *(partial(load, name, size) for name, size in zip(tables, sizes)))
 
 
-def publish_outcomes(shop: Shop) -> None:
-    """Build, store and publish the outcome mart alone, straight from the source tables."""
-    stored = shop.lake.user_outcomes.replace(shop.outcome_mart.select(*OUTCOME_MART))
-    publish_tables(shop, {OUTCOME_TABLE: marts.conform_mart(stored, OUTCOME_MART)})
+def build_and_publish_marts(shop: Shop) -> None:
+    """Build both marts straight from the source tables, and publish them."""
+    build_marts_directly(shop, shop.events)
+    publish_marts(shop)
 
 
 def _exposure(shop: Shop, events: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from splitmart.operators import propensity, regression, segments
-from splitmart.plans.marts.steps import publish_outcomes
+from splitmart.plans.marts.steps import build_and_publish_marts
 from splitmart.plans.readouts.steps import analyse_regression
 from splitmart.plans.shop import Shop
 from splitmart.scaling.scratch import cut_lineage
@@ -18,9 +18,9 @@ log = logging.getLogger(__name__)
 def regression_analysis(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the outcome mart and regress purchase on treatment and engagement."""
+    """Publish the marts and regress purchase on treatment and engagement."""
     shop = Shop(spark, data_dir, settings)
-    publish_outcomes(shop)
+    build_and_publish_marts(shop)
     return analyse_regression(shop)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from splitmart.operators import breakdowns, inference, marts, regression, robustness
 from splitmart.plans.ingest.steps import clean_landed_events, stage_feeds
-from splitmart.plans.marts.steps import build_marts, publish_marts, publish_outcomes
+from splitmart.plans.marts.steps import build_and_publish_marts, build_marts, publish_marts
 from splitmart.plans.readouts import steps
 from splitmart.plans.shop import Shop
 from splitmart.scaling.scratch import cut_lineage
@@ -30,9 +30,9 @@ def experiment_end_to_end(
 
 
 def ab_analysis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish the outcome mart and test it for a change in conversion: lift, z-test, interval."""
+    """Publish the marts and test for a change in conversion: lift, z-test and interval."""
     shop = Shop(spark, data_dir, settings)
-    publish_outcomes(shop)
+    build_and_publish_marts(shop)
     return steps.analyse_conversion(shop)
 
 

@@ -29,6 +29,5 @@ def decide(shop: Shop) -> DataFrame:
         F.avg("avg_session_duration_seconds").alias("mean_session_seconds"),
         *(count.alias(name) for name, count in inference.arm_counts(experiment).items()),
     )
-    return inference.with_decision(
-        inference.conversion_test(totals, experiment.alpha), experiment.alpha
-    )
+    test = inference.conversion_test(totals, experiment.alpha)
+    return inference.with_decision(test, experiment.alpha)

@@ -117,9 +117,8 @@ class Shop:
     @cached_property
     def ledger(self) -> DataFrame:
         """The exposed users with their purchases."""
-        return purchase_ledger(
-            self.events, self.settings.events, self.settings.experiment.exposure_event
-        )
+        names, experiment = self.settings.events, self.settings.experiment
+        return purchase_ledger(self.events, names, experiment.exposure_event)
 
     @cached_property
     def conversions(self) -> DataFrame:

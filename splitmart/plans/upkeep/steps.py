@@ -16,16 +16,15 @@ from splitmart.schemas import ASSIGNMENTS, USERS
 from splitmart.sources.files import read_parquet
 
 
-def load_users(shop: Shop) -> DataFrame:
+def load_users(shop: Shop) -> None:
     """Start the current users afresh, with one row per user of the source table."""
-    return shop.lake.users.replace(smallest_per_key(shop.users, "user_id", USER_ATTRIBUTES))
+    shop.lake.users.replace(smallest_per_key(shop.users, "user_id", USER_ATTRIBUTES))
 
 
-def load_assignments(shop: Shop) -> DataFrame:
+def load_assignments(shop: Shop) -> None:
     """Start the current assignments afresh, with each user's first entry in the source log."""
-    return shop.lake.assignments.replace(
-        first_assignments(shop.assignment_log).select(*ASSIGNMENT_COLUMNS)
-    )
+    firsts = first_assignments(shop.assignment_log)
+    shop.lake.assignments.replace(firsts.select(*ASSIGNMENT_COLUMNS))
 
 
 def merge_users(shop: Shop) -> DataFrame:

@@ -21,18 +21,21 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= int(number) * _UNITS[unit]
 
 
-def measured(rows: DataFrame) -> DataFrame:
-    """Give a digest of a large table its true size, which the estimate would overstate.
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them in shared storage, where their true size shows.
 
-    The rows are stored without compression, so that their files are as large as they are.
+    The files are not compressed, so that they are as large as the rows are.
     """
-    if is_small(rows):
-        return rows
-    path = scratch_folder(rows.sparkSession, "measured")
+    path = scratch_folder(rows.sparkSession, "stored")
     rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="none")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Give a digest of a large table its true size, which the estimate would overstate."""
+    return rows if is_small(rows) else stored(rows)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

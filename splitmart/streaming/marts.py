@@ -41,7 +41,6 @@ class FirstExposure(StreamingTable):
 
     def __init__(self, shop: Shop):
         super().__init__(shop)
-        self.arms = cut_lineage(shop.arms)
         self.output = KeyedTable(self.spark, f"{self.folder}/table", ["user_id"])
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
@@ -49,9 +48,9 @@ class FirstExposure(StreamingTable):
         return marts.exposing_events(events, self.settings.experiment.exposure_event)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = touched_rows(
-            self.output.read(), batch, ["user_id"]
-        ) if batch_id else batch.limit(0)
+        stored = batch.limit(0)
+        if batch_id > 0:
+            stored = touched_rows(self.output.read(), batch, ["user_id"])
         changed = best_exposures(batch, stored).where("is_new").select(*EXPOSURE)
         self.output.upsert(marts.with_arms(changed, self.arms), batch_id)
 
@@ -70,7 +69,6 @@ class UserOutcomes(StreamingTable):
 
     def __init__(self, shop: Shop):
         super().__init__(shop)
-        self.arms = cut_lineage(shop.arms)
         self.history = BatchLog(self.spark, f"{self.folder}/history")
         self.output = KeyedTable(self.spark, f"{self.folder}/table", ["user_id"])
 
@@ -84,20 +82,23 @@ class UserOutcomes(StreamingTable):
         if batch_id == 0:
             tallies = self._tallies(arrived, first_per_key(candidates, ["user_id"], EXPOSURE_ORDER))
         else:
-            stored = cut_lineage(touched_rows(self.output.read(), arrived, ["user_id"]))
-            exposure = cut_lineage(best_exposures(candidates, stored))
-            earlier = touched_rows(
-                self.history.read(before=batch_id), exposure.where("is_new"), ["user_id"]
-            )
-            standing = stored.join(exposure.where("NOT is_new"), "user_id", "left_semi")
-            added = self._tallies(arrived.unionByName(earlier), exposure)
-            tallies = marts.add_tallies(union_batches(added, standing), EXPOSURE)
+            tallies = self._updated_tallies(arrived, candidates, self.history.read(before=batch_id))
         self.output.upsert(marts.with_arms(tallies, self.arms), batch_id)
 
     def read(self) -> DataFrame:
         outcomes = marts.event_outcomes(self.output.read())
         return outcomes.select(*(name for name in OUTCOME_MART if name in outcomes.columns))
 
+    def _updated_tallies(
+        self, arrived: DataFrame, candidates: DataFrame, history: DataFrame
+    ) -> DataFrame:
+        stored = cut_lineage(touched_rows(self.output.read(), arrived, ["user_id"]))
+        exposure = cut_lineage(best_exposures(candidates, stored))
+        recounted = touched_rows(history, exposure.where("is_new"), ["user_id"])
+        standing = stored.join(exposure.where("NOT is_new"), "user_id", "left_semi")
+        added = self._tallies(arrived.unionByName(recounted), exposure)
+        return marts.add_tallies(union_batches(added, standing), EXPOSURE)
+
     def _tallies(self, events: DataFrame, exposure: DataFrame) -> DataFrame:
         names, experiment = self.settings.events, self.settings.experiment
         return marts.outcome_tallies(events, exposure.select(*EXPOSURE), names, experiment)
@@ -115,9 +116,8 @@ class CheckoutCompletion(StreamingTable):
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         names = self.settings.events
-        return product_events(
-            normalize_events(arriving, names), names.begin_checkout, names.purchase
-        )
+        events = normalize_events(arriving, names)
+        return product_events(events, names.begin_checkout, names.purchase)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.history.append(batch, batch_id)

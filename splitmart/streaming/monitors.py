@@ -13,7 +13,6 @@ from splitmart.operators.constraints import flag_unknown
 from splitmart.operators.validation import has_stray_purchase_fields, is_incomplete_purchase
 from splitmart.plans.shop import Shop
 from splitmart.scaling.concurrency import together
-from splitmart.scaling.scratch import cut_lineage
 from splitmart.schemas import EVENTS
 from splitmart.sources.keyed_table import KeyedTable
 from splitmart.streaming.runtime import BatchLog, StreamingTable
@@ -43,7 +42,6 @@ class HourlyFunnel(StreamingTable):
 
     def __init__(self, shop: Shop):
         super().__init__(shop)
-        self.arms = cut_lineage(shop.arms)
         self.late_events = BatchLog(self.spark, f"{self.folder}/late_events")
         self.output = KeyedTable(self.spark, f"{self.folder}/table", ["hour_start", "variant"])
 
@@ -66,6 +64,7 @@ class HourlyFunnel(StreamingTable):
     def _hours(self, batch: DataFrame) -> DataFrame:
         on_time = ~F.col("is_late")
         steps = zip(("view", "cart", "checkout", "purchase"), self.settings.events.funnel)
+        funnel = [F.count_if(on_time & is_named(name)).alias(f"{s}_count") for s, name in steps]
         events = batch.select("user_id", "event_ts", "event_name", "net_revenue", "is_late")
         return (
             attach_variant(events, self.arms)
@@ -73,10 +72,7 @@ class HourlyFunnel(StreamingTable):
             .agg(
                 F.count_if(on_time).alias("on_time_events"),
                 F.count_if("is_late").alias("late_events"),
-                *(
-                    F.count_if(on_time & is_named(name)).alias(f"{step}_count")
-                    for step, name in steps
-                ),
+                *funnel,
                 exact_total(F.when(on_time, F.col("net_revenue"))).alias("revenue"),
             )
         )

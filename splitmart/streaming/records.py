@@ -13,7 +13,6 @@ from splitmart.operators.merging import (
 )
 from splitmart.operators.staging import stage_sessions
 from splitmart.plans.shop import Shop
-from splitmart.scaling.scratch import cut_lineage
 from splitmart.schemas import CLEAN_EVENT_COLUMNS, SESSIONS
 from splitmart.sources.keyed_table import KeyedTable
 from splitmart.streaming.runtime import BatchLog, StreamingTable
@@ -26,7 +25,6 @@ class CleanEvents(StreamingTable):
 
     def __init__(self, shop: Shop):
         super().__init__(shop)
-        self.arms = cut_lineage(shop.arms)
         self.output = BatchLog(self.spark, f"{self.folder}/table")
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
@@ -78,6 +76,5 @@ class CurrentSessions(StreamingTable):
         self.output.upsert(stage_sessions(current_sessions(reports)), batch_id)
 
     def read(self) -> DataFrame:
-        return self.output.read().select(
-            *SESSIONS.columns, "session_duration_seconds", "report_count"
-        )
+        columns = *SESSIONS.columns, "session_duration_seconds", "report_count"
+        return self.output.read().select(*columns)

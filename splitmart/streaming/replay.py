@@ -1,4 +1,4 @@
-"""Filling a streaming table from stored history, in the order in which that arrived."""
+"""Filling a streaming table from stored history, in the order of its arrival."""
 
 from math import ceil
 

@@ -1,6 +1,7 @@
 """What all streaming tables share: the file source, the checkpoint and append-only output."""
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,16 @@ class StreamingTable(ABC):
     source: Table = EVENTS
 
     def __init__(self, shop: Shop):
+        self.shop = shop
         self.spark = shop.spark
         self.settings = shop.settings
         self.folder = shop.lake.stream(self.name)
 
+    @cached_property
+    def arms(self) -> DataFrame:
+        """The users' variants, stored once for all batches. A restart picks up new assignments."""
+        return write_parquet(self.shop.arms, f"{self.folder}/arms")
+
     def prepare(self, arriving: DataFrame) -> DataFrame:
         """The row-by-row part of the job. It runs on the stream, where it can prune the scan."""
         return arriving
@@ -50,11 +57,14 @@ class StreamingTable(ABC):
         reader = reader.option("maxFileAge", "36500d")
         if max_bytes:
             reader = reader.option("maxBytesPerTrigger", max_bytes)
-        writer = self.prepare(reader.parquet(inbox)).writeStream.foreachBatch(self.apply)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(
-            availableNow=True
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            self.prepare(reader.parquet(inbox))
+            .writeStream.foreachBatch(self.apply)
+            .trigger(**trigger)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .start()
         )
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
 
 class BatchLog:

@@ -36,9 +36,9 @@ def test_purchase_chances_of_each_event(request, session, data):
     assert_rows(found, plain_markov(sql_rows(folder, "clean_events")))
 
 
-@pytest.mark.parametrize("dense_states", [0, 100])
-def test_large_and_small_chains_have_the_same_solution(spark, monkeypatch, dense_states):
-    monkeypatch.setattr(markov, "MAX_DENSE_STATES", dense_states)
+@pytest.mark.parametrize("block_size", [1, 2, 100])
+def test_large_and_small_chains_have_the_same_solution(spark, monkeypatch, block_size):
+    monkeypatch.setattr(markov, "NAMES_PER_BLOCK", block_size)
     counts = {
         "a": {"a": 50, "b": 1, None: 1},
         "b": {"a": 1, "purchase": 9999},

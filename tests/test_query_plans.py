@@ -57,6 +57,11 @@ def test_a_range_of_days_prunes_folders_and_row_groups(spark, unruly_dir, plan_o
     assert re.search(r"PushedFilters: .*EqualTo\(event_name,search\).*LessThan\(event_ts", plan)
 
 
+def test_audits_let_the_scan_skip_sound_row_groups(spark, small_dir, plan_of):
+    plan = plan_of(JOBS["range_violations"](spark, small_dir))
+    assert re.search(r"PushedFilters: .*LessThan\(price_paid,0", plan)
+
+
 def test_keys_are_counted_before_they_meet_their_parent(large, small_dir, plan_of):
     shop = Shop(large, small_dir)
     tree = plan_of(unknown_keys(shop.raw_events, shop.users, "user_id")).split("\n\n")[0]

@@ -85,6 +85,13 @@ def test_estimates_of_exactly_zero_converge(spark):
     assert fit(spark, rows * 11).fit.coefficients == approx([-math.log(2), 0, 0])
 
 
+def test_billions_of_users_with_a_vanishing_effect_converge(spark):
+    rows = [(t, x, 10**10, 10**8 * x + t) for t in (0, 1) for x in (3, 11)]
+    schema = "is_treatment int, events_in_window int, trials bigint, successes bigint"
+    found = logit.fit_logit(spark.createDataFrame(rows, schema), regression.FEATURES)
+    assert 0 < found.coefficients[1] < 1e-8
+
+
 def test_many_cells_are_summed_by_tasks(spark, monkeypatch):
     monkeypatch.setattr(logit, "MAX_FETCHED_CELLS", 3)
     rows = ordinary_users()

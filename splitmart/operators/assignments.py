@@ -58,7 +58,7 @@ def assign_variants(users: DataFrame, experiment: Experiment) -> DataFrame:
     )
 
 
-def flag_new_users(users: DataFrame, start: date, days: int = 30) -> DataFrame:
+def flag_new_users(users: DataFrame, start: date, days: int) -> DataFrame:
     """Mark the users who signed up no later than ``days`` after the midnight of ``start``."""
     in_cohort = F.col("signup_ts") <= add_days(instant(start), days)
     return drop_missing_keys(users, ["user_id"]).withColumn("in_new_cohort", in_cohort)

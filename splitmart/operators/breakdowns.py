@@ -24,15 +24,9 @@ from splitmart.scaling.scratch import cut_lineage
 from splitmart.scaling.skew import lookup
 from splitmart.settings import Events, Experiment
 
-SEGMENT_DIMENSIONS = ("country", "device_type", "is_new_user")
-WINDOW_LENGTHS = (1, 3, 7, 14, 28)
-
 
 def segment_lift(
-    outcomes: DataFrame,
-    users: DataFrame,
-    experiment: Experiment,
-    dimensions: Sequence[str] = SEGMENT_DIMENSIONS,
+    outcomes: DataFrame, users: DataFrame, experiment: Experiment, dimensions: Sequence[str]
 ) -> DataFrame:
     """The test within each value of each user attribute. Unknown values form a null segment."""
     segments = rows_from(
@@ -81,10 +75,7 @@ def cumulative_daily_lift(
 
 
 def outcome_window_sensitivity(
-    ledger: DataFrame,
-    arms: DataFrame,
-    experiment: Experiment,
-    lengths: Sequence[int] = WINDOW_LENGTHS,
+    ledger: DataFrame, arms: DataFrame, experiment: Experiment, lengths: Sequence[int]
 ) -> DataFrame:
     """The test and the revenue per user for several window lengths, from one pass."""
     users = ledger.groupBy("user_id").agg(

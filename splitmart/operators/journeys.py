@@ -16,10 +16,6 @@ from splitmart.settings import Events
 
 JOURNEY = ["user_id", "session_id", "product_id"]
 
-CART_LIFETIME = timedelta(hours=24)
-CHECKOUT_LIFETIME = timedelta(minutes=30)
-VISIT_TIMEOUT = timedelta(minutes=30)
-
 
 def product_events(events: DataFrame, *names: str) -> DataFrame:
     """The journey, name and time of the named events that concern a product."""
@@ -76,7 +72,7 @@ def ordered_session_funnel(events: DataFrame, arms: DataFrame, names: Events) ->
 
 
 def abandoned_carts(
-    events: DataFrame, arms: DataFrame, names: Events, lifetime: timedelta = CART_LIFETIME
+    events: DataFrame, arms: DataFrame, names: Events, lifetime: timedelta
 ) -> DataFrame:
     """Carts whose product the user does not buy, in any session, before ``lifetime`` is over."""
     # Set aside first, since the few relevant events are read several times.
@@ -92,9 +88,7 @@ def abandoned_carts(
     return labelled.select(*JOURNEY, "variant", added, bought)
 
 
-def checkout_completion(
-    events: DataFrame, names: Events, lifetime: timedelta = CHECKOUT_LIFETIME
-) -> DataFrame:
+def checkout_completion(events: DataFrame, names: Events, lifetime: timedelta) -> DataFrame:
     """Each distinct checkout, with the first purchase of its journey at most ``lifetime`` later."""
     checkouts, purchases = (
         product_events(events, name).select(*JOURNEY, F.col("event_ts").alias(time))
@@ -109,11 +103,11 @@ def checkout_completion(
     )
 
 
-def sessionize(events: DataFrame, timeout: timedelta = VISIT_TIMEOUT) -> DataFrame:
+def sessionize(events: DataFrame, timeout: timedelta) -> DataFrame:
     """Rebuild each user's visits, which end at pauses longer than ``timeout``.
 
     Time is cut into slots as long as the timeout, so the events of one slot always share a visit.
-    Windows run over a user's slots, of which even the busiest account has only 48 a day.
+    Windows run over a user's slots, whose number the calendar bounds however busy the user is.
     """
     slot = ["user_id", "slot"]
     slot_no = periods_between(instant(date.min), F.col("event_ts"), timeout)

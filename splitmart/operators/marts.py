@@ -102,7 +102,7 @@ def in_exposure_session() -> Column:
     return F.expr("session_id = exposure_session_id")
 
 
-def events_in_window(events: DataFrame, exposure: DataFrame, days: int | Column = 7) -> DataFrame:
+def events_in_window(events: DataFrame, exposure: DataFrame, days: int | Column) -> DataFrame:
     """The events in each user's outcome window."""
     return with_exposure(events, exposure).where(in_window(days))
 
@@ -112,7 +112,7 @@ def exposure_session_events(events: DataFrame, exposure: DataFrame) -> DataFrame
     return with_exposure(events, exposure).where(in_exposure_session())
 
 
-def sessions_in_window(sessions: DataFrame, exposure: DataFrame, days: int = 7) -> DataFrame:
+def sessions_in_window(sessions: DataFrame, exposure: DataFrame, days: int) -> DataFrame:
     """The sessions that start in each user's outcome window."""
     return with_exposure(sessions, exposure).where(in_window(days, "session_start_ts"))
 
@@ -199,7 +199,7 @@ def event_outcomes(tallies: DataFrame) -> DataFrame:
     )
 
 
-def user_session_duration(sessions: DataFrame, exposure: DataFrame, days: int = 7) -> DataFrame:
+def user_session_duration(sessions: DataFrame, exposure: DataFrame, days: int) -> DataFrame:
     """The mean length of the staged sessions that start in each user's window."""
     columns = {"session_start_ts": TIME, "session_duration_seconds": "double"}
     require_columns(sessions, ["user_id"], "staged sessions")

@@ -13,7 +13,6 @@ from splitmart.scaling.quantiles import exact_quantiles
 from splitmart.scaling.scratch import cut_lineage
 from splitmart.settings import Events, Metric
 
-ENGAGEMENT_BANDS = (1, 2, 4, 8, 16, 32, 64)
 TAIL_SHARES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 
@@ -27,9 +26,7 @@ def conversion_summary(outcomes: DataFrame, *by: Column | str) -> DataFrame:
     )
 
 
-def conversion_by_engagement(
-    outcomes: DataFrame, bands: Sequence[int] = ENGAGEMENT_BANDS
-) -> DataFrame:
+def conversion_by_engagement(outcomes: DataFrame, bands: Sequence[int]) -> DataFrame:
     """``conversion_summary`` per band of events in the window. The last band is open."""
     reached = [F.when(F.col("events_in_window") >= start, start) for start in sorted(bands)]
     return conversion_summary(outcomes, F.coalesce(*reversed(reached)).alias("band_start"))
@@ -86,7 +83,7 @@ def activity_diagnostics(events: DataFrame, exposure: DataFrame) -> DataFrame:
 
 
 def retention_curve(
-    events: DataFrame, exposure: DataFrame, arms: DataFrame, last_day: int = 28
+    events: DataFrame, exposure: DataFrame, arms: DataFrame, last_day: int
 ) -> DataFrame:
     """The share of exposed users who are active on each 24-hour day from their exposure."""
     day_no = periods_between(F.col("exposure_ts"), F.col("event_ts"), DAY).cast("int")

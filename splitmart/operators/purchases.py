@@ -47,7 +47,7 @@ def spending(days: int) -> dict[str, Column]:
     }
 
 
-def purchase_outcomes(ledger: DataFrame, days: int = 7) -> DataFrame:
+def purchase_outcomes(ledger: DataFrame, days: int) -> DataFrame:
     """Per exposed user: ``spending``, with ``purchased`` and ``revenue`` as in the outcome mart."""
     totals = [total.alias(name) for name, total in spending(days).items()]
     per_user = ledger.groupBy("user_id").agg(F.min("exposure_ts").alias("exposure_ts"), *totals)

@@ -33,7 +33,7 @@ def pre_period_adjusted_lift(
     arms: DataFrame,
     names: Events,
     experiment: Experiment,
-    lookback_days: int = 14,
+    lookback_days: int,
 ) -> DataFrame:
     """Lifts with and without adjustment for each user's active days before exposure.
 
@@ -81,9 +81,7 @@ def _adjustment(x: Column, y: Column, experiment: Experiment) -> dict[str, Colum
     }
 
 
-def capped_revenue_lift(
-    outcomes: DataFrame, experiment: Experiment, share: float = 0.99
-) -> DataFrame:
+def capped_revenue_lift(outcomes: DataFrame, experiment: Experiment, share: float) -> DataFrame:
     """Test revenue per user after capping it at an exact quantile of both arms together."""
     users = cut_lineage(in_arms(outcomes, experiment).select("variant", "revenue"))
     pooled = users.withColumn("pool", F.lit(0))
@@ -93,9 +91,7 @@ def capped_revenue_lift(
     return mean_test(users.agg(*(v.alias(name) for name, v in row.items())), experiment.alpha)
 
 
-def aa_test_calibration(
-    outcomes: DataFrame, experiment: Experiment, trials: int = 100
-) -> DataFrame:
+def aa_test_calibration(outcomes: DataFrame, experiment: Experiment, trials: int) -> DataFrame:
     """Split the control arm against itself many times. About ``alpha`` of the tests should fire."""
     even_split = dict.fromkeys(experiment.arms.values(), 0.5)
     every_trial = F.expr(f"explode(sequence(1, {trials})) AS trial")
@@ -117,7 +113,7 @@ def aa_test_calibration(
 
 
 def bootstrap_revenue_lift(
-    outcomes: DataFrame, experiment: Experiment, replicates: int = 1000, seed: int = 42
+    outcomes: DataFrame, experiment: Experiment, replicates: int, seed: int
 ) -> DataFrame:
     """The lift in revenue per user, with a percentile interval from a Poisson bootstrap.
 

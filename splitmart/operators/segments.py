@@ -20,7 +20,7 @@ MAX_PASSES = 100
 Point = tuple[float, ...]
 
 
-def engagement_segments(outcomes: DataFrame, segments: int = 5) -> DataFrame:
+def engagement_segments(outcomes: DataFrame, segments: int) -> DataFrame:
     """Each user's ``segment``, numbered from 1 by rising activity. Equal users share a segment."""
     logs = [f"log1p(greatest({name}, 0)) AS {axis}" for name, axis in zip(MEASURES, AXES)]
     users = cut_lineage(outcomes.selectExpr("user_id", *logs))

@@ -62,7 +62,7 @@ def category_revenue_rollup(
 
 
 def top_products_by_category(
-    events: DataFrame, products: DataFrame, names: Events, top: int = 10
+    events: DataFrame, products: DataFrame, names: Events, top: int
 ) -> DataFrame:
     """The purchased products with the most revenue in each category."""
     counts = {

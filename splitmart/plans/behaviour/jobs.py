@@ -28,7 +28,9 @@ def top_products_by_category(
 ) -> DataFrame:
     """Rank the ten products with the most revenue in each category."""
     shop = Shop(spark, data_dir, settings)
-    return shopping.top_products_by_category(shop.events, shop.products, settings.events)
+    return shopping.top_products_by_category(
+        shop.events, shop.products, settings.events, settings.analysis.top_products
+    )
 
 
 def weekly_cohort_retention(
@@ -64,14 +66,14 @@ def ordered_session_funnel(
 def abandoned_carts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the products that users put in the cart and did not buy within a day."""
     shop = Shop(spark, data_dir, settings)
-    return journeys.abandoned_carts(shop.events, shop.arms, settings.events)
+    return journeys.abandoned_carts(shop.events, shop.arms, settings.events, settings.timeouts.cart)
 
 
 def sessionize_events(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rebuild visits from pauses between events, to cross-check the logged session ids."""
-    return journeys.sessionize(Shop(spark, data_dir, settings).events)
+    return journeys.sessionize(Shop(spark, data_dir, settings).events, settings.timeouts.visit)
 
 
 def funnel_markov_conversion(

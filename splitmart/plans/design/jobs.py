@@ -48,9 +48,8 @@ def aa_test_calibration(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Test the control arm against itself a hundred times, to see the false-positive rate."""
-    return robustness.aa_test_calibration(
-        Shop(spark, data_dir, settings).conversions, settings.experiment
-    )
+    users = Shop(spark, data_dir, settings).conversions
+    return robustness.aa_test_calibration(users, settings.experiment, settings.analysis.aa_trials)
 
 
 def linked_user_clusters(

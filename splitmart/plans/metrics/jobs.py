@@ -42,13 +42,15 @@ def conversion_by_engagement(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show conversion and revenue per variant in bands of rising engagement."""
-    return metrics.conversion_by_engagement(Shop(spark, data_dir, settings).outcomes)
+    outcomes = Shop(spark, data_dir, settings).outcomes
+    return metrics.conversion_by_engagement(outcomes, settings.analysis.engagement_bands)
 
 
 def retention_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show per variant the share of users active on each of the 28 days after exposure."""
     shop = Shop(spark, data_dir, settings)
-    return metrics.retention_curve(shop.events, shop.exposure_times, shop.arms)
+    last_day = settings.analysis.retention_days
+    return metrics.retention_curve(shop.events, shop.exposure_times, shop.arms, last_day)
 
 
 def time_to_purchase(

@@ -65,7 +65,8 @@ def engagement_segments(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Group exposed users into five segments, from the least to the most active."""
-    return segments.engagement_segments(Shop(spark, data_dir, settings).outcome_mart)
+    outcomes = Shop(spark, data_dir, settings).outcome_mart
+    return segments.engagement_segments(outcomes, settings.analysis.engagement_segments)
 
 
 def _features(shop: Shop) -> DataFrame:

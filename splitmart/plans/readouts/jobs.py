@@ -40,18 +40,16 @@ def conversion_z_test(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run the two-proportion z-test straight from the source tables, writing nothing."""
-    return inference.two_proportion_z_test(
-        Shop(spark, data_dir, settings).conversions, settings.experiment
-    )
+    users = Shop(spark, data_dir, settings).conversions
+    return inference.two_proportion_z_test(users, settings.experiment)
 
 
 def conversion_lift_interval(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give the confidence interval of the lift straight from the source tables, writing nothing."""
-    return inference.confidence_interval(
-        Shop(spark, data_dir, settings).conversions, settings.experiment
-    )
+    users = Shop(spark, data_dir, settings).conversions
+    return inference.confidence_interval(users, settings.experiment)
 
 
 def experiment_readout(
@@ -77,7 +75,8 @@ def metric_lift_tests(
 def segment_lift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Repeat the conversion test by country, device and new-user mark."""
     shop = Shop(spark, data_dir, settings)
-    return breakdowns.segment_lift(shop.conversions, shop.users, settings.experiment)
+    dimensions = settings.analysis.segment_dimensions
+    return breakdowns.segment_lift(shop.conversions, shop.users, settings.experiment, dimensions)
 
 
 def cumulative_daily_lift(
@@ -93,7 +92,8 @@ def outcome_window_sensitivity(
 ) -> DataFrame:
     """Repeat the conversion test for windows of 1 to 28 days, to see if the choice matters."""
     shop = Shop(spark, data_dir, settings)
-    return breakdowns.outcome_window_sensitivity(shop.ledger, shop.arms, settings.experiment)
+    experiment, lengths = settings.experiment, settings.analysis.window_lengths
+    return breakdowns.outcome_window_sensitivity(shop.ledger, shop.arms, experiment, lengths)
 
 
 def multi_experiment_readout(
@@ -112,9 +112,10 @@ def pre_period_adjusted_lift(
 ) -> DataFrame:
     """Narrow the errors of the lifts by adjusting for each user's activity before exposure."""
     shop = Shop(spark, data_dir, settings)
-    exposure = marts.eligible_exposures(shop.events, settings.experiment)
+    experiment, lookback_days = settings.experiment, settings.analysis.lookback_days
+    exposure = marts.eligible_exposures(shop.events, experiment)
     return robustness.pre_period_adjusted_lift(
-        shop.events, exposure, shop.arms, settings.events, settings.experiment
+        shop.events, exposure, shop.arms, settings.events, experiment, lookback_days
     )
 
 
@@ -122,15 +123,14 @@ def capped_revenue_lift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Test revenue per user capped at its 99th percentile, so no one account can decide."""
-    return robustness.capped_revenue_lift(
-        Shop(spark, data_dir, settings).conversions, settings.experiment
-    )
+    users, share = Shop(spark, data_dir, settings).conversions, settings.analysis.revenue_cap_share
+    return robustness.capped_revenue_lift(users, settings.experiment, share)
 
 
 def bootstrap_revenue_lift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Resample users for an interval of the revenue lift, which is too skewed for a normal one."""
-    return robustness.bootstrap_revenue_lift(
-        Shop(spark, data_dir, settings).conversions, settings.experiment
-    )
+    users = Shop(spark, data_dir, settings).conversions
+    replicates, seed = settings.analysis.bootstrap_replicates, settings.analysis.seed
+    return robustness.bootstrap_revenue_lift(users, settings.experiment, replicates, seed)

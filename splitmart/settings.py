@@ -3,7 +3,7 @@
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, is_dataclass, replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from math import isclose
 from typing import Any
 
@@ -139,6 +139,33 @@ METRICS = (
 )
 
 
+@dataclass(frozen=True)
+class Analysis:
+    """The sizes and thresholds of the further reports and readouts."""
+
+    window_lengths: tuple[int, ...] = (1, 3, 7, 14, 28)
+    engagement_bands: tuple[int, ...] = (1, 2, 4, 8, 16, 32, 64)
+    segment_dimensions: tuple[str, ...] = ("country", "device_type", "is_new_user")
+    retention_days: int = 28
+    lookback_days: int = 14
+    revenue_cap_share: float = 0.99
+    aa_trials: int = 100
+    bootstrap_replicates: int = 1000
+    seed: int = 42
+    engagement_segments: int = 5
+    top_products: int = 10
+
+
+@dataclass(frozen=True)
+class Timeouts:
+    """How long visits, carts and checkouts stay open, and how long a delivery may take."""
+
+    visit: timedelta = timedelta(minutes=30)
+    cart: timedelta = timedelta(hours=24)
+    checkout: timedelta = timedelta(minutes=30)
+    delivery: timedelta = timedelta(hours=2)
+
+
 @dataclass(frozen=True)
 class Calendar:
     """Points in time that divide the data.
@@ -186,6 +213,8 @@ class Settings:
     events: Events = field(default_factory=Events)
     experiment: Experiment = field(default_factory=Experiment)
     metrics: tuple[Metric, ...] = METRICS
+    analysis: Analysis = field(default_factory=Analysis)
+    timeouts: Timeouts = field(default_factory=Timeouts)
     calendar: Calendar = field(default_factory=Calendar)
     backfill: Backfill = field(default_factory=Backfill)
     publishing: Publishing = field(default_factory=Publishing)
@@ -214,15 +243,21 @@ def _metric(values: Mapping[str, str]) -> Metric:
 def _override(section: Any, values: Mapping[str, Any]) -> Any:
     unknown = sorted(set(values) - {setting.name for setting in fields(section)})
     _require(not unknown, f"unknown settings: {', '.join(unknown)}")
-    changes = {}
-    for name, value in _frozen(values).items():
-        default = getattr(section, name)
-        kind = dict if is_dataclass(default) else str if default is None else type(default)
-        _require(type(value) is kind, f"the setting {name} must be of type {kind.__name__}")
-        changes[name] = _override(default, value) if is_dataclass(default) else value
+    changes = {name: _setting(name, getattr(section, name), values[name]) for name in values}
     return replace(section, **changes)
 
 
+def _setting(name: str, default: Any, value: Any) -> Any:
+    """A value from the file as the type of its default. Lengths of time are given in minutes."""
+    if is_dataclass(default) and isinstance(value, dict):
+        return _override(default, value)
+    if isinstance(default, timedelta) and isinstance(value, int | float):
+        return timedelta(minutes=value)
+    kind = str if default is None else type(default)
+    _require(type(_frozen(value)) is kind, f"the setting {name} must be of type {kind.__name__}")
+    return _frozen(value)
+
+
 def _frozen(value: Any) -> Any:
     """The value with tuples in place of lists."""
     if isinstance(value, dict):

@@ -7,12 +7,7 @@ from splitmart.frames import union_batches
 from splitmart.functions.times import interval
 from splitmart.operators import marts
 from splitmart.operators.cleaning import normalize_events
-from splitmart.operators.journeys import (
-    CHECKOUT_LIFETIME,
-    JOURNEY,
-    checkout_completion,
-    product_events,
-)
+from splitmart.operators.journeys import JOURNEY, checkout_completion, product_events
 from splitmart.operators.marts import EXPOSURE_ORDER
 from splitmart.operators.merging import touched_rows
 from splitmart.plans.shop import Shop
@@ -121,10 +116,11 @@ class CheckoutCompletion(StreamingTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.history.append(batch, batch_id)
+        names, lifetime = self.settings.events, self.settings.timeouts.checkout
         # Older checkouts cannot be completed by this batch, so their files need not be read.
-        horizon = arrived.agg(F.min("event_ts") - interval(CHECKOUT_LIFETIME)).scalar()
+        horizon = arrived.agg(F.min("event_ts") - interval(lifetime)).scalar()
         recent = self.history.read().where(F.col("event_ts") >= horizon)
-        matched = checkout_completion(touched_rows(recent, arrived, JOURNEY), self.settings.events)
+        matched = checkout_completion(touched_rows(recent, arrived, JOURNEY), names, lifetime)
         self.output.upsert(matched, batch_id)
 
     def read(self) -> DataFrame:

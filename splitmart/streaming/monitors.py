@@ -1,7 +1,5 @@
 """Hourly tables for watching a running experiment and the health of its feed."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +15,6 @@ from splitmart.schemas import EVENTS
 from splitmart.sources.keyed_table import KeyedTable
 from splitmart.streaming.runtime import BatchLog, StreamingTable
 
-ALLOWED_DELAY = timedelta(hours=2)
-
 
 def accumulate(table: KeyedTable, added: DataFrame, batch_id: int, **special: Column) -> None:
     """Upsert a batch's totals together with the stored ones: summed, or as ``special`` says."""
@@ -46,7 +42,8 @@ class HourlyFunnel(StreamingTable):
         self.output = KeyedTable(self.spark, f"{self.folder}/table", ["hour_start", "variant"])
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        is_late = F.col("received_ts") > F.col("event_ts") + interval(ALLOWED_DELAY)
+        deadline = F.col("event_ts") + interval(self.settings.timeouts.delivery)
+        is_late = F.col("received_ts") > deadline
         return normalize_events(arriving, self.settings.events).withColumn("is_late", is_late)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

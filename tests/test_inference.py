@@ -101,4 +101,5 @@ def test_the_bootstrap_does_not_depend_on_partitioning(spark, large, unruly_dir)
 
 def test_the_bootstrap_of_an_empty_arm_is_null(spark):
     users = outcomes(spark, control=(2, 5)).selectExpr("variant", "purchased * 9.5D AS revenue")
-    assert robustness.bootstrap_revenue_lift(users, EXPERIMENT).first() == (1000, *[None] * 4)
+    found = robustness.bootstrap_revenue_lift(users, EXPERIMENT, replicates=1000, seed=42)
+    assert found.first() == (1000, None, None, None, None)

@@ -127,4 +127,4 @@ def test_up_to_five_kinds_of_users_get_a_segment_each(spark, activity):
     schema = "user_id bigint, {} bigint, {} bigint, {} double".format(*segments.MEASURES)
     users = spark.createDataFrame([(u, n, 1, None) for u, n in enumerate(activity)], schema)
     expected = {user: sorted(set(activity)).index(n) + 1 for user, n in enumerate(activity)}
-    assert dict(segments.engagement_segments(users).collect()) == expected
+    assert dict(segments.engagement_segments(users, 5).collect()) == expected

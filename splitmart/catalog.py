@@ -41,8 +41,10 @@ def jobs_of(area: str) -> dict[str, Callable[..., DataFrame]]:
 JOBS = {name: job for area in AREAS for name, job in jobs_of(area).items()}
 
 REPORTING_STEPS = {
+    "summarise_conversion": readouts.summarise_conversion,
     "analyse_conversion": readouts.analyse_conversion,
     "analyse_regression": readouts.analyse_regression,
+    "summarise_regression": readouts.summarise_regression,
     "decide": readouts.decide,
 }
 

@@ -45,6 +45,12 @@ def stage_assignments(records: DataFrame, default_experiment: str) -> DataFrame:
     return first_assignments(named.drop("header"), "line_id")
 
 
+def as_source_table(records: DataFrame, table: Table) -> DataFrame:
+    """All records as rows of their table: logged in file order, and delivered without delay."""
+    log = {"assignment_seq": "line_id", "received_ts": "event_ts"}
+    return records.select(*(F.col(log.get(name, name)).alias(name) for name in table.columns))
+
+
 def has_column(name: str) -> Column:
     """On a typed record: whether its file has that column."""
     return F.array_contains("header", name)

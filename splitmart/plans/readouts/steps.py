@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitmart.operators import inference, regression
+from splitmart.operators import inference, metrics, regression
 from splitmart.plans.marts.steps import OUTCOME_TABLE
 from splitmart.plans.shop import Shop
 
 
+def summarise_conversion(shop: Shop) -> DataFrame:
+    """Report conversion and revenue per variant in the published outcomes."""
+    return metrics.conversion_summary(shop.warehouse.read(OUTCOME_TABLE))
+
+
 def analyse_conversion(shop: Shop) -> DataFrame:
     """Test the published outcomes for a change in conversion."""
     return inference.ab_test(shop.warehouse.read(OUTCOME_TABLE), shop.settings.experiment)
@@ -15,9 +20,12 @@ def analyse_conversion(shop: Shop) -> DataFrame:
 
 def analyse_regression(shop: Shop) -> DataFrame:
     """Regress purchase on treatment and engagement in the published outcomes."""
-    experiment = shop.settings.experiment
-    features = regression.regression_features(shop.warehouse.read(OUTCOME_TABLE), experiment)
-    return regression.logit_coefficients(regression.fit_purchase_model(features), experiment.alpha)
+    return regression.logit_coefficients(_purchase_model(shop), shop.settings.experiment.alpha)
+
+
+def summarise_regression(shop: Shop) -> DataFrame:
+    """Report how well that regression fits the published outcomes."""
+    return regression.logit_fit_stats(_purchase_model(shop))
 
 
 def decide(shop: Shop) -> DataFrame:
@@ -31,3 +39,8 @@ def decide(shop: Shop) -> DataFrame:
     )
     test = inference.conversion_test(totals, experiment.alpha)
     return inference.with_decision(test, experiment.alpha)
+
+
+def _purchase_model(shop: Shop) -> regression.PurchaseModel:
+    outcomes, experiment = shop.warehouse.read(OUTCOME_TABLE), shop.settings.experiment
+    return regression.fit_purchase_model(regression.regression_features(outcomes, experiment))

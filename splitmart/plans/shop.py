@@ -13,13 +13,14 @@ from splitmart.operators import marts
 from splitmart.operators.assignments import first_assignments
 from splitmart.operators.cleaning import ARM_COLUMNS, normalize_events
 from splitmart.operators.purchases import purchase_ledger, purchase_outcomes
-from splitmart.operators.staging import stage_sessions
+from splitmart.operators.staging import as_source_table, stage_sessions
 from splitmart.scaling.scratch import scratch_folder
 from splitmart.schemas import ASSIGNMENTS, EVENTS, PRODUCTS, SESSIONS, SOURCE_TABLES, USERS, Table
 from splitmart.settings import DEFAULTS, Settings
-from splitmart.sources.files import read_parquet
+from splitmart.sources.files import read_parquet, write_parquet
 from splitmart.sources.folders import Folder
 from splitmart.sources.lake import Lake
+from splitmart.sources.landing import typed_records
 from splitmart.sources.landing_folder import read_landing_folder
 from splitmart.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse
 
@@ -27,9 +28,9 @@ from splitmart.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehou
 class Shop:
     """The data of one shop for one run.
 
-    ``data_dir`` holds a ``<table>.parquet`` file or folder for each source table. Landed CSV files
-    lie in one subfolder per feed, or as lines in the table ``landing_lines``. Tables are opened on
-    first use. Derived tables are plans, of which Spark runs only what a job's columns need.
+    ``data_dir`` holds a ``<table>.parquet`` file or folder for each source table, landed CSV files,
+    or both. Tables are opened on first use. Derived tables are plans, of which Spark runs only what
+    a job's columns need.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
@@ -40,10 +41,11 @@ class Shop:
         self._opened: dict[str, DataFrame] = {}
 
     def source(self, table: Table) -> DataFrame:
-        """A source table, uncleaned, under its canonical column names."""
-        header_names = self.settings.landing.header_names
-        required = self.settings.landing.required_columns.get(table.feed, table.essential)
-        return map_columns(self._open(table.name), header_names, required, table.name)
+        """A source table, typed but uncleaned. Where there is no Parquet, its feed stands in."""
+        if table.name not in self._opened:
+            read = self._from_parquet if self._has_table(table.name) else self._from_feed
+            self._opened[table.name] = read(table)
+        return self._opened[table.name]
 
     @property
     def raw_events(self) -> DataFrame:
@@ -65,14 +67,14 @@ class Shop:
     def assignment_log(self) -> DataFrame:
         return self.source(ASSIGNMENTS)
 
-    @property
+    @cached_property
     def experiment_plans(self) -> DataFrame:
-        return self._open("experiment_plans")
+        return self._read("experiment_plans")
 
     def landed_lines(self, tables: Sequence[Table] = SOURCE_TABLES) -> DataFrame:
         """The lines of the landed CSV files, of at least the feeds that deliver ``tables``."""
-        if Folder(self.spark, self.data_dir).holds("landing_lines.parquet"):
-            return self._open("landing_lines")
+        if self._has_table("landing_lines"):
+            return self._landing_lines
         feeds = " ".join(table.feed for table in tables)
         if feeds not in self._opened:
             self._opened[feeds] = read_landing_folder(self.spark, self.data_dir, tables)
@@ -155,8 +157,22 @@ class Shop:
         trial = "" if self.settings.output_dir else f"_{self._run_id}"
         return CatalogWarehouse(self.spark, publishing.database + trial, self.lake.warehouse)
 
-    def _open(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            path = f"{self.data_dir}/{name}.parquet"
-            self._opened[name] = read_parquet(self.spark, path, pathGlobFilter="*")
-        return self._opened[name]
+    @cached_property
+    def _landing_lines(self) -> DataFrame:
+        return self._read("landing_lines")
+
+    def _from_parquet(self, table: Table) -> DataFrame:
+        landing = self.settings.landing
+        required = landing.required_columns.get(table.feed, table.essential)
+        return map_columns(self._read(table.name), landing.header_names, required, table.name)
+
+    def _from_feed(self, table: Table) -> DataFrame:
+        """Stored as Parquet, so that the text is parsed once however often a job scans it."""
+        records = typed_records(self.landed_lines([table]), table, self.settings.landing)
+        return write_parquet(as_source_table(records, table), scratch_folder(self.spark, "typed"))
+
+    def _has_table(self, name: str) -> bool:
+        return Folder(self.spark, self.data_dir).holds(f"{name}.parquet")
+
+    def _read(self, name: str) -> DataFrame:
+        return read_parquet(self.spark, f"{self.data_dir}/{name}.parquet", pathGlobFilter="*")

@@ -23,21 +23,21 @@ IDS_PER_SPLIT = 2**33
 def read_landing_folder(
     spark: SparkSession, folder: str, tables: Sequence[Table] = SOURCE_TABLES
 ) -> DataFrame:
-    """Number the lines of all CSV files under the subfolders named for the feeds or their tables.
+    """Number the lines of the CSV files of some feeds.
 
-    Files may be compressed. They are ordered by name, and ``line_id`` rises in that order. Large
-    files are read in parallel splits, whose line counts then give each line its ``line_no``.
+    A feed is a file or a subfolder, named for the feed or for its table. Files may be compressed.
+    They are ordered by path, and ``line_id`` rises in that order. Large files are read in parallel
+    splits, whose line counts then give each line its ``line_no``.
     """
-    present = Folder(spark, folder).names()
     feeds = [
         _read_feed(spark, f"{folder}/{name}", table)
+        for name in Folder(spark, folder).names()
         for table in tables
-        for name in (table.feed, table.name)
-        if name in present
+        if name.partition(".csv")[0] in (table.feed, table.name)
     ]
     if not feeds:
         wanted = ", ".join(table.feed for table in tables)
-        raise MissingDataError(f"{folder} has no folder for any of the feeds: {wanted}")
+        raise MissingDataError(f"{folder} holds no data of {wanted}")
     # Stored first, because positions are only the same for all readers of one scan.
     lines = write_parquet(union_batches(*feeds), scratch_folder(spark, "landed"))
 

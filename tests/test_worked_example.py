@@ -11,11 +11,11 @@ from datetime import datetime
 import pytest
 
 from splitmart import DEFAULTS
+from splitmart.catalog import STEPS
 from splitmart.operators import constraints, metrics, validation
 from splitmart.plans.readouts.jobs import experiment_end_to_end
 from splitmart.plans.shop import Shop
-from splitmart.schemas import EVENTS, PRODUCTS, SESSIONS, USERS
-from splitmart.sources.landing import typed_records
+from splitmart.schemas import EVENTS, OUTCOME_MART, PRODUCTS, SESSIONS, USERS
 from tests.building import local
 from tests.comparing import assert_rows
 
@@ -69,20 +69,20 @@ price_paid,quantity,discount_amount,properties
 """
 
 FILES = {
-    "users": "user_id\n1\n2\n3\n4\n5\n6\n",
-    "products": "product_id,price\n1,20\n2,50\n",
-    "experiment_assignments": ASSIGNMENTS_CSV,
-    "sessions": SESSIONS_CSV,
-    "events": EVENTS_CSV,
+    "users.csv": "user_id\n1\n2\n3\n4\n5\n6\n",
+    "products.csv": "product_id,price\n1,20\n2,50\n",
+    "experiment_assignments/may.csv": ASSIGNMENTS_CSV,
+    "sessions/june.csv": SESSIONS_CSV,
+    "events/june.csv": EVENTS_CSV,
 }
 
 
 @pytest.fixture(scope="module")
 def shop(spark, tmp_path_factory) -> Shop:
     folder = tmp_path_factory.mktemp("example")
-    for feed, text in FILES.items():
-        (folder / feed).mkdir()
-        (folder / feed / f"{feed}.csv").write_text(text)
+    for path, text in FILES.items():
+        (folder / path).parent.mkdir(exist_ok=True)
+        (folder / path).write_text(text)
     publishing = replace(DEFAULTS.publishing, database="example")
     settings = replace(DEFAULTS, output_dir=str(folder / "output"), publishing=publishing)
     return Shop(spark, str(folder), settings)
@@ -123,17 +123,23 @@ def test_the_published_mart_answers_sql(shop):
     assert_rows(metrics.conversion_summary(outcomes), expected)
 
 
+def test_jobs_on_source_tables_also_run_on_the_feeds(shop):
+    assert_rows(shop.outcome_mart.select(*OUTCOME_MART), shop.lake.user_outcomes.read())
+
+
+def test_the_published_mart_can_be_analysed_in_steps(shop):
+    assert STEPS["summarise_conversion"](shop).count() == 2
+    assert STEPS["analyse_conversion"](shop).first().lift == 0
+    assert not STEPS["summarise_regression"](shop).first().converged
+
+
 def test_staging_reports_the_variant_split(shop):
     split = shop.spark.read.parquet(shop.lake.report("variant_split"))
     assert dict(split.collect()) == {"control": 3, "treatment": 2}
 
 
 def test_each_audit_finds_its_events(shop):
-    lines = shop.landed_lines()
-    events, users, sessions, products = (
-        typed_records(lines, table, DEFAULTS.landing).checkpoint()
-        for table in (EVENTS, USERS, SESSIONS, PRODUCTS)
-    )
+    events, users, sessions, products = map(shop.source, (EVENTS, USERS, SESSIONS, PRODUCTS))
 
     def ids(found) -> list[int]:
         column = "row_id" if "row_id" in found.columns else "event_id"

@@ -9,7 +9,7 @@ from dataclasses import replace
 from splitmart.catalog import JOBS, REPORTING_STEPS, STEPS, STREAMS
 from splitmart.errors import SettingsError, SplitmartError
 from splitmart.plans.shop import Shop
-from splitmart.session import build_session
+from splitmart.session import build_session, fit_shuffles_to_input
 from splitmart.settings import DEFAULTS, load_settings
 from splitmart.sources.files import read_like
 
@@ -61,7 +61,9 @@ def _shop(options: Namespace, needs_output: bool) -> Shop:
     settings = replace(settings, output_dir=options.output or settings.output_dir)
     if needs_output and not settings.output_dir:
         raise SettingsError("give --output, or set output_dir, to say where the tables are kept")
-    return Shop(build_session(), options.data, settings)
+    spark = build_session()
+    fit_shuffles_to_input(spark, options.data)
+    return Shop(spark, options.data, settings)
 
 
 def _parser() -> ArgumentParser:

@@ -161,8 +161,8 @@ def classify_rows(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame
         .where("versions > 1")
     )
     row_class = "coalesce(row_class, if(serial != winner, 'duplicate', 'loaded')) AS row_class"
-    judged = lookup(screened, measured(repeated), table.primary_key)
-    return judged.selectExpr(*table.columns, row_class)
+    classed = lookup(screened, measured(repeated), table.primary_key)
+    return classed.selectExpr(*table.columns, row_class)
 
 
 def _violations(rows: DataFrame, table: Table, checks: Mapping[str, Column]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Who will buy, and whom the treatment would sway, judged at the moment of exposure."""
+"""Who will buy, and whom the treatment would sway, as seen at the moment of exposure."""
 
 from collections.abc import Callable, Sequence
 from datetime import datetime

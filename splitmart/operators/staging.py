@@ -108,5 +108,5 @@ def _with_reason(lines: DataFrame, landing: Landing, tables: list[Table]) -> Dat
     )
     reason = F.when(F.col("status") != "record", F.col("status")).when(lacks_key, "missing_key")
     data_lines = parse_lines(lines, landing, tables).where("status != 'header'")
-    judged = with_typed_fields(data_lines, keys, landing).withColumn("reason", reason)
-    return judged.select(*LINE_COLUMNS, "user_id")
+    classed = with_typed_fields(data_lines, keys, landing).withColumn("reason", reason)
+    return classed.select(*LINE_COLUMNS, "user_id")

@@ -5,7 +5,7 @@ WITH cells AS (
     FROM (
         SELECT line_id, feed, unnest(header) AS name, unnest(fields) AS field,
                generate_subscripts(header, 1) AS place
-        FROM {{judged_lines}}
+        FROM {{parsed_lines}}
         WHERE status = 'record'
     )
     QUALIFY row_number() OVER (PARTITION BY line_id, name ORDER BY place) = 1

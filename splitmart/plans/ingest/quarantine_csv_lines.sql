@@ -13,5 +13,5 @@ SELECT line_id, feed, file_name, line_no,
             WHEN lacks_key THEN 'missing_key'
             WHEN is_repeat THEN 'repeated_assignment' END AS reason,
        line
-FROM {{judged_lines}} LEFT JOIN records USING (line_id)
+FROM {{parsed_lines}} LEFT JOIN records USING (line_id)
 WHERE reason <> 'header'

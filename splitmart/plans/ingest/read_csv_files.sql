@@ -1,5 +1,5 @@
 SELECT feed, file_name, missing_columns,
        count(*) FILTER (status <> 'header') AS data_lines,
        count(*) FILTER (status = 'record') AS records
-FROM {{judged_lines}}
+FROM {{parsed_lines}}
 GROUP BY ALL

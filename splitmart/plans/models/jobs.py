@@ -27,7 +27,7 @@ def regression_analysis(
 def regression_fit_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Judge the purchase regression as a whole, by its likelihood and its mean prediction."""
+    """Rate the purchase regression as a whole, by its likelihood and its mean prediction."""
     features = _features(Shop(spark, data_dir, settings))
     return regression.logit_fit_stats(regression.fit_purchase_model(features))
 
@@ -43,7 +43,7 @@ def score_purchase_probability(
 def purchase_propensity_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Predict at exposure who will buy: train on earlier users, score and judge on later ones."""
+    """Predict at exposure who will buy: train on earlier users, score and test on later ones."""
     shop = Shop(spark, data_dir, settings)
     scores = propensity.purchase_propensity(_traits(shop), settings.calendar.trained_until)
     scores = write_parquet(scores, shop.lake.report("propensity/scores"))

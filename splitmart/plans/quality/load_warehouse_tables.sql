@@ -34,20 +34,20 @@ actions AS (
                     AND {{has_json_properties}}) IS NOT FALSE AS is_valid
     FROM shop_events
 ),
-judged AS (
+classed AS (
     SELECT 'shop_users' AS table_name, id::VARCHAR AS id, has_parents, is_valid FROM users
     UNION ALL SELECT 'shop_products', * FROM products
     UNION ALL SELECT 'shop_sessions', * FROM visits
     UNION ALL SELECT 'experiment_assignments', * FROM assignments
     UNION ALL SELECT 'shop_events', * FROM actions
 )
-SELECT table_name, count(judged.table_name) AS source_rows,
-       count(judged.table_name) FILTER (is_valid IS NOT TRUE) AS invalid_rows,
+SELECT table_name, count(classed.table_name) AS source_rows,
+       count(classed.table_name) FILTER (is_valid IS NOT TRUE) AS invalid_rows,
        count(*) FILTER (is_valid AND NOT has_parents) AS orphan_rows,
        count(*) FILTER (is_valid AND has_parents)
            - count(DISTINCT id) FILTER (is_valid AND has_parents) AS duplicate_rows,
        count(DISTINCT id) FILTER (is_valid AND has_parents) AS loaded_rows
 FROM unnest(['shop_users', 'shop_products', 'shop_sessions', 'experiment_assignments',
              'shop_events']) AS names(table_name)
-LEFT JOIN judged USING (table_name)
+LEFT JOIN classed USING (table_name)
 GROUP BY table_name

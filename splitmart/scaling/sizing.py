@@ -38,4 +38,6 @@ def measured(rows: DataFrame) -> DataFrame:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = rows.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or conf.get("spark.sql.shuffle.partitions"))

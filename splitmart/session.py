@@ -4,13 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from splitmart.sources.folders import Folder
+
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even if the aggregate after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hash, without sorting the events, where each partition of the other side is small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Jobs and stream batches repeat the same expressions, so compiled code is kept and shared.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -23,8 +23,19 @@ TUNING = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+INPUT_BYTES_PER_PARTITION = 512 * 2**20
+MAX_PARTITIONS = 100_000
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Under ``spark-submit``, leave ``master`` unset."""
     builder = SparkSession.builder.appName("splitmart").config(map={**TUNING, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def fit_shuffles_to_input(spark: SparkSession, data_dir: str) -> None:
+    """Choose enough shuffle partitions for each to fit in memory, unless a number was chosen."""
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        needed = min(Folder(spark, data_dir).size() // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
+        partitions = max(needed, spark.sparkContext.defaultParallelism)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)

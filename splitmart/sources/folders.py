@@ -28,6 +28,10 @@ class Folder:
             return []
         return sorted(child.getPath().getName() for child in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -31,7 +31,7 @@ def accumulate(table: KeyedTable, added: DataFrame, batch_id: int, **special: Co
 class HourlyFunnel(StreamingTable):
     """Funnel counts and revenue per hour and variant. Late events go to a side table instead.
 
-    Lateness is judged from each row's own two times, so it does not depend on the batches.
+    Lateness follows from each row's own two times, so it does not depend on the batches.
     """
 
     name = "hourly_funnel"

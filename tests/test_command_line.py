@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from splitmart import DEFAULTS, cli, load_settings
+from splitmart import DEFAULTS, cli, load_settings, session
 from splitmart.catalog import JOBS, STEPS, STREAMS
 from splitmart.errors import SettingsError
 from splitmart.settings import Metric
@@ -100,3 +100,14 @@ def test_steps_hand_over_through_the_output_folder(command, tables, tmp_path):
 def test_steps_need_an_output_folder(command, empty_dir):
     status, message = command("steps", "build_marts", "--data", empty_dir)
     assert status == 1 and "--output" in message
+
+
+def test_shuffles_grow_with_the_input_unless_a_number_was_chosen(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 10)
+    (tmp_path / "input").write_bytes(bytes(50_000))
+    fresh, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.fit_shuffles_to_input(fresh, str(tmp_path))
+    assert fresh.conf.get(setting) == "8"
+    fresh.conf.unset(setting)
+    session.fit_shuffles_to_input(fresh, str(tmp_path))
+    assert fresh.conf.get(setting) == "5000"

@@ -46,11 +46,6 @@ def spans_days(elapsed: Column, least: int, below: int) -> Column:
     return (elapsed >= interval(least * DAY)) & (elapsed < interval(below * DAY))
 
 
-def on_days(ts: Column, first: date, last: date) -> Column:
-    """Whether a time falls on one of the days, as a range that reaches the Parquet scan."""
-    return (ts >= instant(first)) & (ts < instant(last + DAY))
-
-
 def duration_seconds(start: Column, end: Column) -> Column:
     """Signed seconds from ``start`` to ``end``, with fractions."""
     return (end - start).cast("decimal(18,6)").cast("double")

@@ -14,7 +14,7 @@ from splitmart.frames import (
 from splitmart.functions.json_text import pack_properties
 from splitmart.functions.money import line_amount, net_revenue
 from splitmart.functions.text import normalize_event_name
-from splitmart.functions.times import clamp_to_session, event_date, on_days
+from splitmart.functions.times import clamp_to_session, event_date
 from splitmart.scaling.ordering import number_rows
 from splitmart.scaling.skew import lookup
 from splitmart.schemas import AMOUNT, EVENTS
@@ -80,9 +80,8 @@ def flag_events(events: DataFrame, names: Events) -> DataFrame:
 
 
 def eligible_events(events: DataFrame, name: str, first_day: date, last_day: date) -> DataFrame:
-    """The events of one name on a range of days. Both filters prune: folders, then row groups."""
-    on_time = F.col("dt").between(first_day, last_day)
-    return events.where(is_named(name) & on_time & on_days(F.col("event_ts"), first_day, last_day))
+    """The events of one name on a range of days. Of a daily table, only those days are read."""
+    return events.where(is_named(name) & F.col("dt").between(first_day, last_day))
 
 
 def price_order_lines(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What has to be written to bring a stored table up to date. Applied twice, it changes nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitmart.frames import any_of, drop_missing_keys, without_keys
@@ -55,11 +55,25 @@ def unseen_events(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """
     seen = stored.select("event_id")
     if not is_small(seen):
+        seen = reaching(seen, arrivals, event_id="event_id")
         suspects = arrivals.where(F.col("event_id") <= seen.agg(F.max("event_id")).scalar())
         seen = measured(touched_rows(seen, suspects, ["event_id"]))
     return without_keys(first_deliveries(arrivals), seen, "event_id")
 
 
+def reaching(history: DataFrame, arrivals: DataFrame, **bounds: Column | str) -> DataFrame:
+    """Let the scan of a large history skip what is too old to matter to the arrivals.
+
+    Each keyword names a column of the history and an expression on the arrivals. The result holds
+    at least the rows in which some such column reaches the lowest value of its expression. Use ids
+    and dates: Spark skips no Parquet data by a zone-less timestamp.
+    """
+    if is_small(history):
+        return history
+    lowest = arrivals.agg(*map(F.min, bounds.values())).first()
+    return history.where(any_of(F.col(name) >= value for name, value in zip(bounds, lowest)))
+
+
 def touched_rows(rows: DataFrame, arrivals: DataFrame, keys: list[str]) -> DataFrame:
     """The rows whose key occurs among the arrivals."""
     return lookup(rows, measured(arrivals.select(*keys).distinct()), keys, "left_semi")

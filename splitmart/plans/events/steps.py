@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitmart.functions.times import on_days
+from splitmart.functions.times import event_date
 from splitmart.operators.cleaning import attach_variant, clean_events
 from splitmart.operators.merging import first_deliveries, unseen_events
 from splitmart.plans.shop import Shop
@@ -27,7 +27,8 @@ def store_sessions(shop: Shop) -> None:
 def backfill(shop: Shop) -> None:
     """Clean the days of the backfill settings again with its aliases, and replace only those."""
     names, change = shop.settings.events, shop.settings.backfill
-    raw = shop.raw_events.where(on_days(F.col("event_ts"), change.first_day, change.last_day))
+    day = event_date(F.col("event_ts"))
+    raw = shop.raw_events.where(day.between(change.first_day, change.last_day))
     changed = replace(names, aliases={**names.aliases, **change.aliases})
     shop.lake.clean_events.replace_days(clean_events(raw, shop.arms, changed))
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitmart.frames import union_batches
-from splitmart.functions.times import interval
+from splitmart.functions.times import event_date, interval
 from splitmart.operators import marts
 from splitmart.operators.cleaning import normalize_events
 from splitmart.operators.journeys import JOURNEY, checkout_completion, product_events
 from splitmart.operators.marts import EXPOSURE_ORDER
-from splitmart.operators.merging import touched_rows
+from splitmart.operators.merging import reaching, touched_rows
 from splitmart.plans.shop import Shop
 from splitmart.scaling.ordering import first_per_key
 from splitmart.scaling.scratch import cut_lineage
@@ -69,7 +69,7 @@ class UserOutcomes(StreamingTable):
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         events = normalize_events(arriving, self.settings.events)
-        return events.select("event_id", *marts.EVENT_COLUMNS, "net_revenue")
+        return events.select("event_id", *marts.EVENT_COLUMNS, "net_revenue", "dt")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.history.append(batch, batch_id)
@@ -89,7 +89,10 @@ class UserOutcomes(StreamingTable):
     ) -> DataFrame:
         stored = cut_lineage(touched_rows(self.output.read(), arrived, ["user_id"]))
         exposure = cut_lineage(best_exposures(candidates, stored))
-        recounted = touched_rows(history, exposure.where("is_new"), ["user_id"])
+        moved = exposure.where("is_new")
+        first_day = event_date(F.col("exposure_ts"))
+        recent = reaching(history, moved, dt=first_day, session_id="exposure_session_id")
+        recounted = touched_rows(recent, moved, ["user_id"])
         standing = stored.join(exposure.where("NOT is_new"), "user_id", "left_semi")
         added = self._tallies(arrived.unionByName(recounted), exposure)
         return marts.add_tallies(union_batches(added, standing), EXPOSURE)
@@ -112,14 +115,14 @@ class CheckoutCompletion(StreamingTable):
     def prepare(self, arriving: DataFrame) -> DataFrame:
         names = self.settings.events
         events = normalize_events(arriving, names)
-        return product_events(events, names.begin_checkout, names.purchase)
+        steps = product_events(events, names.begin_checkout, names.purchase)
+        return steps.withColumn("dt", event_date(F.col("event_ts")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.history.append(batch, batch_id)
         names, lifetime = self.settings.events, self.settings.timeouts.checkout
-        # Older checkouts cannot be completed by this batch, so their files need not be read.
-        horizon = arrived.agg(F.min("event_ts") - interval(lifetime)).scalar()
-        recent = self.history.read().where(F.col("event_ts") >= horizon)
+        first_day = event_date(F.col("event_ts") - interval(lifetime))
+        recent = reaching(self.history.read(), arrived, dt=first_day)
         matched = checkout_completion(touched_rows(recent, arrived, JOURNEY), names, lifetime)
         self.output.upsert(matched, batch_id)
 

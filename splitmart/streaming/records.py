@@ -8,6 +8,7 @@ from splitmart.operators.cleaning import attach_variant, normalize_events
 from splitmart.operators.merging import (
     current_sessions,
     first_deliveries,
+    reaching,
     touched_rows,
     unseen_events,
 )
@@ -72,7 +73,8 @@ class CurrentSessions(StreamingTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         reports = batch
         if batch_id > 0:
-            reports = union_batches(batch, touched_rows(self.output.read(), batch, ["session_id"]))
+            recent = reaching(self.output.read(), batch, session_id="session_id")
+            reports = union_batches(batch, touched_rows(recent, batch, ["session_id"]))
         self.output.upsert(stage_sessions(current_sessions(reports)), batch_id)
 
     def read(self) -> DataFrame:

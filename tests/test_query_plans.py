@@ -8,8 +8,10 @@ import pytest
 from splitmart.catalog import JOBS
 from splitmart.operators.cleaning import eligible_events
 from splitmart.operators.constraints import unknown_keys
+from splitmart.operators.merging import reaching
 from splitmart.plans.events.steps import store_clean_events
 from splitmart.plans.shop import Shop
+from splitmart.sources.files import write_parquet
 
 
 @pytest.fixture
@@ -48,13 +50,13 @@ def test_outcomes_read_only_the_columns_they_need(spark, small_dir, plan_of):
     assert not re.search("properties|received_ts|product_id|assignment_ts", "".join(scans))
 
 
-def test_a_range_of_days_prunes_folders_and_row_groups(spark, unruly_dir, plan_of):
+def test_a_range_of_days_prunes_folders(spark, unruly_dir, plan_of):
     shop = Shop(spark, unruly_dir)
     store_clean_events(shop)
     stored = shop.lake.clean_events.read()
     plan = plan_of(eligible_events(stored, "search", date(2023, 6, 1), date(2023, 6, 2)))
     assert re.search(r"PartitionFilters: .*dt#\d+ >= 2023-06-01", plan)
-    assert re.search(r"PushedFilters: .*EqualTo\(event_name,search\).*LessThan\(event_ts", plan)
+    assert re.search(r"PushedFilters: .*EqualTo\(event_name,search\)", plan)
 
 
 def test_audits_let_the_scan_skip_sound_row_groups(spark, small_dir, plan_of):
@@ -62,6 +64,19 @@ def test_audits_let_the_scan_skip_sound_row_groups(spark, small_dir, plan_of):
     assert re.search(r"PushedFilters: .*LessThan\(price_paid,0", plan)
 
 
+def test_history_older_than_the_arrivals_is_not_read(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(20_000, numPartitions=20)
+    rows = rows.selectExpr("id", "date_add(DATE '2023-06-01', int(id div 1000)) AS dt")
+    history = write_parquet(rows, str(tmp_path))
+    recent = reaching(history, rows.where("id >= 19500"), id="id", dt="dt")
+    assert len(recent.collect()) == 1000
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1000
+
+
 def test_keys_are_counted_before_they_meet_their_parent(large, small_dir, plan_of):
     shop = Shop(large, small_dir)
     tree = plan_of(unknown_keys(shop.raw_events, shop.users, "user_id")).split("\n\n")[0]

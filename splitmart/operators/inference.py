@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitmart.frames import rows_from
-from splitmart.functions.normal import normal_interval, two_sided_p
+from splitmart.functions.normal import normal_interval, two_sided_p, z_critical
 from splitmart.settings import Experiment, Metric
 
 COUNT_COLUMNS = ("control_users", "control_buyers", "treatment_users", "treatment_buyers")
@@ -77,6 +77,24 @@ def confidence_interval(outcomes: DataFrame, experiment: Experiment) -> DataFram
     return ab_test(outcomes, experiment).select("lift", "ci_low", "ci_high")
 
 
+def power_analysis(outcomes: DataFrame, experiment: Experiment, power: float) -> DataFrame:
+    """What an undecided test could have found, and how many users would settle it.
+
+    ``detectable_lift`` is the smallest lift that arms of this size show with the chance ``power``.
+    ``required_users`` is the size of both arms together at which that holds for the observed lift.
+    """
+    z_total = z_critical(experiment.alpha) + z_critical(2 * (1 - power))
+    std_error = (F.col("ci_high") - F.col("lift")) / z_critical(experiment.alpha)
+    users, detectable = F.expr("control_users + treatment_users"), std_error * z_total
+    required = users * F.try_divide(detectable, "lift") ** 2
+    return ab_test(outcomes, experiment).select(
+        users.alias("users"),
+        "lift",
+        detectable.alias("detectable_lift"),
+        F.ceil(required).alias("required_users"),
+    )
+
+
 def is_significant(alpha: float) -> Column:
     """Whether ``p_value`` is below ``alpha``. A test without a result is not."""
     return (F.col("p_value") < alpha).eqNullSafe(True)

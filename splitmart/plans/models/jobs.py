@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from splitmart.operators import propensity, regression, segments
+from splitmart.operators import inference, propensity, regression, segments
 from splitmart.plans.marts.steps import build_and_publish_marts
 from splitmart.plans.readouts.steps import analyse_regression
 from splitmart.plans.shop import Shop
@@ -61,6 +61,14 @@ def targeted_rollout_uplift(
     return propensity.rollout_ranking(_traits(Shop(spark, data_dir, settings)), settings.experiment)
 
 
+def rollout_decile_lift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Test the observed lift in each tenth of the rollout ranking, to see if targeting pays."""
+    ranked = targeted_rollout_uplift(spark, data_dir, settings)
+    return inference.ab_test(ranked, settings.experiment, "rollout_decile")
+
+
 def engagement_segments(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

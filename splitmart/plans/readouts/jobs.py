@@ -64,6 +64,14 @@ def experiment_readout(
     )
 
 
+def conversion_power(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show the smallest lift that the test could find, and the users the observed one needs."""
+    users = Shop(spark, data_dir, settings).conversions
+    return inference.power_analysis(users, settings.experiment, settings.analysis.power)
+
+
 def metric_lift_tests(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -149,6 +149,7 @@ class Analysis:
     retention_days: int = 28
     lookback_days: int = 14
     revenue_cap_share: float = 0.99
+    power: float = 0.8
     aa_trials: int = 100
     bootstrap_replicates: int = 1000
     seed: int = 42

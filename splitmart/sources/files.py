@@ -90,7 +90,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
-    """Read CSV files that share one header, such as those of ``write_csv``, without loss."""
+    """Read the files of ``write_csv`` without loss. ``options`` adapt it to other dialects."""
     # Spark gives an unquoted empty field the null mark, and then nulls all text equal to the mark.
     # A mark that no text equals therefore keeps "" apart from null.
     lossless = {"nullValue": uuid4().hex, "multiLine": True, "lineSep": "\n", "mode": "FAILFAST"}

@@ -53,6 +53,14 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def jdbc_url(spark, tmp_path_factory) -> str:
+    """Derby, which comes with Spark and runs inside its process, without a server."""
+    log_file = tmp_path_factory.mktemp("derby") / "derby.log"
+    spark._jvm.System.setProperty("derby.stream.error.file", str(log_file))
+    return "jdbc:derby:memory:warehouse;create=true"
+
+
 @pytest.fixture
 def tables(tmp_path) -> Callable[..., str]:
     """Write source tables to a new folder, and return its path."""

@@ -38,6 +38,14 @@ def test_swapping_the_arms_negates_the_lift(spark):
     assert (one.decision, other.decision) == ("ship", "do_not_ship")
 
 
+def test_the_required_users_match_the_textbook_size(spark):
+    users = outcomes(spark, control=(100, 1000), treatment=(120, 1000))
+    found = inference.power_analysis(users, EXPERIMENT, power=0.8).first()
+    per_arm = (1.96 + 0.8416) ** 2 * (0.1 * 0.9 + 0.12 * 0.88) / 0.02**2
+    assert found.required_users == approx(2 * per_arm, rel=0.002)
+    assert found.detectable_lift > found.lift
+
+
 def test_a_stricter_level_widens_the_interval(spark):
     users = outcomes(spark, control=(10, 100), treatment=(30, 120))
     usual, strict = (

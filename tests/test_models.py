@@ -85,6 +85,14 @@ def test_rollout_ranks_first_the_users_whom_the_treatment_sways(spark, tables):
     assert {row.user_id for row in ranked[: len(mobile)]} == mobile
     assert ranked[0].uplift > 0.2 > 0.1 > ranked[-1].uplift
 
+    deciles = sorted(jobs.rollout_decile_lift(spark, tables(**shop)).collect())
+    for start, decile in zip(range(0, 3000, 300), deciles, strict=True):
+        control, treatment = (
+            np.mean([row.purchased for row in ranked[start : start + 300] if row.variant == arm])
+            for arm in ("control", "treatment")
+        )
+        assert decile.lift == pytest.approx(treatment - control)
+
 
 def test_models_score_users_with_odd_or_unknown_traits(large, unruly_dir):
     users = sql_rows(unruly_dir, "build_user_outcomes")

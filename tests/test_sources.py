@@ -157,13 +157,10 @@ def test_lines_of_split_and_compressed_files_are_numbered_in_order(spark, tmp_pa
 
 
 @pytest.fixture(params=["catalog", "jdbc"])
-def warehouse(request, spark, tmp_path):
+def warehouse(request, spark, tmp_path, jdbc_url):
     if request.param == "catalog":
         return CatalogWarehouse(spark, "sources_test", str(tmp_path))
-    # Derby comes with Spark and runs inside its process, without a server.
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url = "jdbc:derby:memory:sources_test;create=true"
-    return JdbcWarehouse(spark, replace(DEFAULTS.publishing, jdbc_url=url, connections=3))
+    return JdbcWarehouse(spark, replace(DEFAULTS.publishing, jdbc_url=jdbc_url, connections=3))
 
 
 def test_a_warehouse_table_is_replaced_and_read_back(spark, warehouse):

@@ -122,6 +122,12 @@ def test_a_mart_with_a_repeated_user_leaves_the_warehouse_as_it_was(spark, table
     assert shop.warehouse.count(mart_steps.EXPOSURE_TABLE) == 1
 
 
+@pytest.mark.parametrize("name", ["publish_marts", "ab_analysis", "load_warehouse_tables"])
+def test_publishing_over_jdbc(spark, small_dir, kept, jdbc_url, name):
+    settings = replace(kept, publishing=replace(kept.publishing, jdbc_url=jdbc_url, connections=2))
+    assert_matches_sql(JOBS[name](spark, small_dir, settings), small_dir, name)
+
+
 def test_a_load_that_loses_rows_fails(spark, tables, monkeypatch):
     monkeypatch.setattr(CatalogWarehouse, "count", lambda *_: 0)
     with pytest.raises(LoadError, match="holds 0 rows after loading 1"):

@@ -1,13 +1,13 @@
 """Operators that depend on the order of rows, none of which sorts a large group in one task."""
 
 from collections.abc import Callable, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from splitmart.frames import union_batches
+from splitmart.functions.text import constant
 from splitmart.scaling.scratch import cut_lineage
 from splitmart.scaling.sizing import shuffle_partitions
 from splitmart.scaling.skew import hot_keys
@@ -46,12 +46,15 @@ def preview(rows: DataFrame, order_by: Order, n: int = 5) -> DataFrame:
 
 def number_rows(rows: DataFrame, order_by: Order, name: str) -> DataFrame:
     """Number all rows from 1: each sorted slice counts on from the sizes of those before it."""
-    sliced = _sliced(rows.repartitionByRange(*order_by))
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    start = F.expr(f"array({', '.join(f'{offset}L' for offset in starts)})[{_SLICE}]")
-    within = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order_by))
-    return sliced.withColumn(name, start + within).drop(_SLICE)
+    place = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    sliced = cut_lineage(rows.orderBy(*order_by).withColumns(place))
+    slices = sorted(sliced.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect())
+    shifts, numbered = [0] * (slices[-1][0] + 1 if slices else 1), 0
+    for index, first_id, size in slices:
+        shifts[index] = numbered + 1 - first_id
+        numbered += size
+    shift = constant(shifts, "array<bigint>")[F.col(_SLICE)]
+    return sliced.withColumn(name, F.col(name) + shift).drop(_SLICE)
 
 
 def running(
@@ -78,11 +81,12 @@ def running(
     ordinary = rows.where(~hot.is_hot).withColumn(name, over_earlier(keys, order_by))
 
     # The input partition breaks ties, so that even exact copies can fall into several slices.
-    sliced = _sliced(
+    # Slices are stored, since a second evaluation could draw other bounds.
+    sliced = cut_lineage(
         rows.where(hot.is_hot)
         .withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(4 * shuffle_partitions(rows), *keys, *order_by, "_origin")
-        .drop("_origin")
+        .select(*rows.columns, F.spark_partition_id().alias(_SLICE))
     )
     carried = (
         sliced.groupBy(*keys, _SLICE)
@@ -111,8 +115,3 @@ def next_occurrence(
     backwards = [F.desc("_at"), F.desc("_mark")]
     passed = running(line, keys, backwards, F.min, "_mark", mark_time)
     return passed.where("_mark IS NULL").drop("_at", "_mark")
-
-
-def _sliced(ranged: DataFrame) -> DataFrame:
-    """Label rows with their range partition, and fix the labels, which a rerun could change."""
-    return cut_lineage(ranged.withColumn(_SLICE, F.spark_partition_id()))

@@ -53,7 +53,7 @@ def _steps(options: Namespace) -> None:
 
 def _follow(options: Namespace) -> None:
     table = STREAMS[options.stream](_shop(options, needs_output=True))
-    table.start(options.inbox, options.every, options.max_bytes).awaitTermination()
+    table.following(options.inbox, options.every, options.max_bytes).start().awaitTermination()
 
 
 def _shop(options: Namespace, needs_output: bool) -> Shop:

@@ -34,10 +34,16 @@ def is_json(text: Column) -> Column:
     for token, mark in ((_STRING, "s"), (_BARE, "v"), (_SPACE, "")):
         outline = F.regexp_replace(outline, token, mark)
     levels = F.sequence(F.lit(0), F.regexp_count(outline, F.lit(r"[\[{]")))
-    folded = F.aggregate(levels, outline, lambda rest, _: F.regexp_replace(rest, _INNERMOST, "v"))
+    folded = F.aggregate(levels, outline, lambda rest, _: _fold(rest))
     return text.rlike(_SHALLOW_OBJECT) | (text.rlike(_TOKENS) & folded.isin("s", "v"))
 
 
+def _fold(outline: Column) -> Column:
+    """Fold up one level. An outline that is stuck becomes empty, so later levels cost nothing."""
+    can_go_on = outline.rlike(rf"{_INNERMOST}|\A[sv]\z")
+    return F.when(can_go_on, F.regexp_replace(outline, _INNERMOST, "v")).otherwise("")
+
+
 def event_property(properties: Column, name: str) -> Column:
     """The top-level member ``name`` as text; the last one if the name repeats."""
     return F.when(is_json(properties), F.from_json(properties, f"`{name}` string")[name])

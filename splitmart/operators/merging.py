@@ -19,6 +19,7 @@ def user_changes(stored: DataFrame, staged: DataFrame) -> DataFrame:
 
     A null in the record leaves the stored value.
     """
+    # The complement reverses the order of the ids, and unlike negation it cannot overflow.
     records = staged.selectExpr(*USERS.columns, "~line_id AS age")
     old = stored.select("user_id", F.struct(*USER_ATTRIBUTES).alias("old"))
     pairs = first_per_key(records, ["user_id"], ["age"]).join(old, "user_id", "left")

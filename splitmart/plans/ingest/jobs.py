@@ -101,8 +101,9 @@ def union_event_batches(
         landed = records.select(*EVENTS.feed_columns, "extra_columns.device_type")
         return write_parquet(landed, f"{folder}/batch_name=landed")
 
-    together(
-        spark, store_landed, lambda: write_parquet(shop.raw_events, f"{folder}/batch_name=loaded")
-    )
+    def store_loaded() -> DataFrame:
+        return write_parquet(shop.raw_events, f"{folder}/batch_name=loaded")
+
+    together(spark, store_landed, store_loaded)
     batches = read_parquet(spark, folder, mergeSchema=True)
     return batches.select("batch_name", *EVENTS.columns, "device_type")

@@ -88,9 +88,8 @@ def outcome_window_events(
     """List the events that count toward each user's outcomes, to trace a number to its rows."""
     shop = Shop(spark, data_dir, settings)
     events = shop.events.select("user_id", "event_id", "event_ts", "event_name", "net_revenue")
-    counted = marts.events_in_window(
-        events, shop.exposure_times, settings.experiment.outcome_window_days
-    )
+    days = settings.experiment.outcome_window_days
+    counted = marts.events_in_window(events, shop.exposure_times, days)
     return counted.select(*events.columns, "exposure_ts")
 
 
@@ -103,9 +102,8 @@ def outcome_window_sessions(
         "user_id", "session_id", "session_start_ts", "session_duration_seconds"
     )
     days = settings.experiment.outcome_window_days
-    return marts.sessions_in_window(sessions, shop.exposure_times, days).select(
-        *sessions.columns, "exposure_ts"
-    )
+    counted = marts.sessions_in_window(sessions, shop.exposure_times, days)
+    return counted.select(*sessions.columns, "exposure_ts")
 
 
 def exposure_session_events(
@@ -114,6 +112,5 @@ def exposure_session_events(
     """List the events of each user's exposure session, which decide whether they bounced."""
     shop = Shop(spark, data_dir, settings)
     events = shop.events.select("user_id", "session_id", "event_id", "event_ts", "event_name")
-    return marts.exposure_session_events(events, shop.exposure).select(
-        *events.columns, "exposure_ts"
-    )
+    counted = marts.exposure_session_events(events, shop.exposure)
+    return counted.select(*events.columns, "exposure_ts")

@@ -23,15 +23,17 @@ def replay(table: StreamingTable, history: DataFrame, arrival: str) -> DataFrame
     spark = history.sparkSession
     waiting_path, inbox_path = f"{table.folder}/waiting", f"{table.folder}/inbox"
     waiting, inbox = Folder(spark, waiting_path), Folder(spark, inbox_path)
-    if inbox.exists():
-        table.start(inbox_path).awaitTermination()
-    else:
+    resuming = inbox.exists()
+    if not resuming:
         _split_by_arrival(history, arrival, waiting_path)
         inbox.create()
+    stream = table.following(inbox_path)
+    if resuming:
+        stream.start().awaitTermination()
     for name in waiting.names():
         if name.startswith("delivery="):
             waiting.hand_over(name, inbox)
-            table.start(inbox_path).awaitTermination()
+            stream.start().awaitTermination()
     return table.read()
 
 

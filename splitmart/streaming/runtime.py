@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from splitmart.plans.shop import Shop
 from splitmart.schemas import EVENTS, Table
@@ -44,10 +44,10 @@ class StreamingTable(ABC):
     def read(self) -> DataFrame:
         """The table as it stands."""
 
-    def start(
+    def following(
         self, inbox: str, every: str | None = None, max_bytes: int | None = None
-    ) -> StreamingQuery:
-        """Resume from the checkpoint.
+    ) -> DataStreamWriter:
+        """The stream, ready to start. Each start resumes from the checkpoint.
 
         The stream looks for files at an interval such as ``"1 minute"``, or without one takes the
         files that are there and ends. ``max_bytes`` bounds the input of a batch.
@@ -63,7 +63,6 @@ class StreamingTable(ABC):
             .writeStream.foreachBatch(self.apply)
             .trigger(**trigger)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .start()
         )
 
 

@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -97,6 +98,15 @@ def test_steps_hand_over_through_the_output_folder(command, tables, tmp_path):
     assert status == 0 and "|ship" in shown
 
 
+def test_a_stream_takes_the_files_in_its_inbox(spark, command, tables, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    folder = tables(shop_events=[event(1, 1, "search", at())] * 2)
+    shutil.copy(Path(folder, "shop_events.parquet"), tmp_path / "inbox")
+    places = "--inbox", tmp_path / "inbox", "--data", folder, "--output", tmp_path / "output"
+    assert command("follow", "unique_events", *places)[0] == 0
+    assert spark.read.parquet(str(tmp_path / "output/streams/unique_events/table")).count() == 1
+
+
 def test_steps_need_an_output_folder(command, empty_dir):
     status, message = command("steps", "build_marts", "--data", empty_dir)
     assert status == 1 and "--output" in message

@@ -23,6 +23,17 @@ STATEMENTS = {
 }
 
 
+def stopping_in_second_batch(apply):
+    """Fail after the batch is written, but before the checkpoint records it."""
+
+    def write_and_stop(*arguments):
+        apply(*arguments)
+        if arguments[-1] == 1:
+            raise RuntimeError("stopped on purpose")
+
+    return write_and_stop
+
+
 @pytest.fixture
 def inbox(tmp_path):
     (tmp_path / "inbox").mkdir()
@@ -41,21 +52,14 @@ def test_a_batch_that_was_written_but_not_recorded_counts_once(
     rows = rows.take(random.Random(7).sample(range(len(rows)), len(rows)))
     if name == "unique_events":
         rows = rows.sort_by("received_ts")
-    write = stopping.apply
-
-    def write_and_stop(batch, batch_id):
-        write(batch, batch_id)
-        if batch_id == 1:
-            raise RuntimeError("stopped on purpose")
-
-    stopping.apply = write_and_stop
+    stopping.apply = stopping_in_second_batch(stopping.apply)
     pq.write_table(rows.slice(0, len(rows) // 3), inbox / "first.parquet")
-    stopping.start(str(inbox)).awaitTermination()
+    stopping.following(str(inbox)).start().awaitTermination()
     pq.write_table(rows.slice(len(rows) // 3), inbox / "second.parquet")
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        stopping.start(str(inbox)).awaitTermination()
+        stopping.following(str(inbox)).start().awaitTermination()
 
-    table().start(str(inbox)).awaitTermination()
+    table().following(str(inbox)).start().awaitTermination()
     reader = table()
     assert_matches_sql(reader.read(), unruly_dir, STATEMENTS[name])
     if name == "hourly_funnel":
@@ -71,7 +75,7 @@ def test_a_late_view_moves_the_window_of_a_running_stream(spark, empty_dir, kept
         (event(3, 1, "logout", at(days=10)), [(at(days=8), 1, 3, 0)]),
         (event(4, 1, "view_product", at(days=1)), [(at(days=1), 0, 1, 1)]),
     ]
-    query = outcomes.start(str(inbox), every="100 milliseconds", max_bytes=10**6)
+    query = outcomes.following(str(inbox), every="100 milliseconds", max_bytes=10**6).start()
     try:
         for number, (row, expected) in enumerate(arrivals):
             pq.write_table(arrow_table("shop_events", [row]), inbox / "_incomplete")
@@ -83,7 +87,12 @@ def test_a_late_view_moves_the_window_of_a_running_stream(spark, empty_dir, kept
         query.stop()
 
 
-def test_a_finished_replay_adds_nothing_when_run_again(spark, unruly_dir, kept):
-    name = "stream_session_upserts"
-    JOBS[name](spark, unruly_dir, kept)
-    assert_matches_sql(JOBS[name](spark, unruly_dir, kept), unruly_dir, name)
+def test_a_stopped_replay_goes_on_and_a_finished_one_adds_nothing(
+    spark, unruly_dir, kept, monkeypatch
+):
+    name, table = "stream_session_upserts", STREAMS["current_sessions"]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(table, "apply", stopping_in_second_batch(table.apply))
+        JOBS[name](spark, unruly_dir, kept)
+    for _ in range(2):
+        assert_matches_sql(JOBS[name](spark, unruly_dir, kept), unruly_dir, name)

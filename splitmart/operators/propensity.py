@@ -23,6 +23,7 @@ from splitmart.operators.marts import (
 )
 from splitmart.scaling.ordering import first_per_key, number_rows
 from splitmart.scaling.scratch import cut_lineage
+from splitmart.scaling.sizing import measured
 from splitmart.scaling.skew import lookup
 from splitmart.settings import Events, Experiment
 
@@ -51,7 +52,8 @@ def exposure_traits(
 ) -> DataFrame:
     """Per exposed user, stored: ``TRAITS`` known at the exposure, the variant and ``purchased``."""
     candidates = exposing_events(events, experiment.exposure_event, "product_id")
-    exposure = first_per_key(candidates, ["user_id"], [*EXPOSURE_ORDER, "product_id"])
+    firsts = first_per_key(candidates, ["user_id"], [*EXPOSURE_ORDER, "product_id"])
+    exposure = measured(firsts.select("user_id", "exposure_ts", "product_id"))
     earlier = F.expr("event_ts < exposure_ts")
     in_time = in_window(experiment.outcome_window_days)
     history = (

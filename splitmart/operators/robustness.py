@@ -23,7 +23,7 @@ from splitmart.operators.inference import (
 from splitmart.operators.marts import ever, since_exposure, with_arms, with_exposure
 from splitmart.scaling.quantiles import exact_quantiles
 from splitmart.scaling.scratch import cut_lineage
-from splitmart.scaling.sizing import shuffle_partitions
+from splitmart.scaling.sizing import measured, shuffle_partitions
 from splitmart.settings import Events, Experiment
 
 
@@ -42,7 +42,7 @@ def pre_period_adjusted_lift(
     """
     after = F.expr("event_ts >= exposure_ts")
     per_user = (
-        with_exposure(events.select("user_id", "event_ts", "event_name", "dt"), exposure)
+        with_exposure(events.select("user_id", "event_ts", "event_name", "dt"), measured(exposure))
         .where(spans_days(since_exposure(), -lookback_days, experiment.outcome_window_days))
         .groupBy("user_id", "dt")
         .agg(

@@ -121,7 +121,7 @@ def pre_period_adjusted_lift(
     """Narrow the errors of the lifts by adjusting for each user's activity before exposure."""
     shop = Shop(spark, data_dir, settings)
     experiment, lookback_days = settings.experiment, settings.analysis.lookback_days
-    exposure = marts.eligible_exposures(shop.events, experiment)
+    exposure = marts.eligible_exposures(shop.events, experiment).select("user_id", "exposure_ts")
     return robustness.pre_period_adjusted_lift(
         shop.events, exposure, shop.arms, settings.events, experiment, lookback_days
     )

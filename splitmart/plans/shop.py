@@ -15,6 +15,7 @@ from splitmart.operators.cleaning import ARM_COLUMNS, normalize_events
 from splitmart.operators.purchases import purchase_ledger, purchase_outcomes
 from splitmart.operators.staging import as_source_table, stage_sessions
 from splitmart.scaling.scratch import scratch_folder
+from splitmart.scaling.sizing import measured
 from splitmart.schemas import ASSIGNMENTS, EVENTS, PRODUCTS, SESSIONS, SOURCE_TABLES, USERS, Table
 from splitmart.settings import DEFAULTS, Settings
 from splitmart.sources.files import read_parquet, write_parquet
@@ -29,8 +30,7 @@ class Shop:
     """The data of one shop for one run.
 
     ``data_dir`` holds a ``<table>.parquet`` file or folder for each source table, landed CSV files,
-    or both. Tables are opened on first use. Derived tables are plans, of which Spark runs only what
-    a job's columns need.
+    or both. Tables are opened or derived on first use, so a job pays only for what it touches.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
@@ -108,13 +108,14 @@ class Shop:
 
     @cached_property
     def exposure(self) -> DataFrame:
-        """The time and session of each user's exposure."""
-        return marts.build_user_exposure(self.events, self.settings.experiment.exposure_event)
+        """The time and session of each user's exposure, measured so that few can be broadcast."""
+        exposure_event = self.settings.experiment.exposure_event
+        return measured(marts.build_user_exposure(self.events, exposure_event))
 
     @cached_property
     def exposure_times(self) -> DataFrame:
         """The time of each user's exposure."""
-        return marts.exposure_times(self.events, self.settings.experiment.exposure_event)
+        return measured(marts.exposure_times(self.events, self.settings.experiment.exposure_event))
 
     @cached_property
     def ledger(self) -> DataFrame:

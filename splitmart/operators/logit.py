@@ -96,19 +96,19 @@ def _sum_in_tasks(cells: DataFrame, sums: Sums) -> np.ndarray:
 
 
 def _maximise(sums_at: Sums, features: tuple[str, ...]) -> LogitFit:
-    """Newton's method, halving any step that lowers the likelihood."""
+    """Newton's method, halving any step that lowers the likelihood or ends where it is flat."""
     size = len(features) + 1
     estimate, step, best = np.zeros(size), np.zeros(size), -np.inf
     for _ in range(MAX_STEPS):
         likelihood, gradient, information = np.split(sums_at(estimate + step), [1, size + 1])
-        if likelihood[0] < best - ROUNDING_NOISE * abs(best):
+        information = information.reshape(size, size)
+        covariance = _inverse(information)
+        if covariance is None or likelihood[0] < best - TOLERANCE * abs(best):
+            if not step.any():
+                break
             step /= 2
             continue
         estimate, best = estimate + step, likelihood[0]
-        information = information.reshape(size, size)
-        covariance = _inverse(information)
-        if covariance is None:
-            break
         step = covariance @ gradient
         # A coefficient near zero is at rest once its step no longer moves a typical row.
         typical = np.sqrt(np.diag(information) / information[0, 0])

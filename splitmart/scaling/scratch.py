@@ -1,24 +1,26 @@
 """Working space on the storage that the whole cluster shares, so it outlives any executor."""
 
 import tempfile
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from splitmart.errors import SettingsError
 
+# Concurrent steps must agree on one folder.
+_CHOOSING = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session can do without it."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="splitmart-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    with _CHOOSING:
+        if not context.getCheckpointDir():
+            if not named and context.master.partition("[")[0] != "local":
+                raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="splitmart-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str, run_id: str | None = None) -> str:

@@ -178,3 +178,16 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("conf", [{}, {"spark.checkpoint.dir": "hdfs:///shared/"}])
+def test_a_session_keeps_one_shared_folder(conf, tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]",
+        getCheckpointDir=lambda: chosen[-1],
+        setCheckpointDir=lambda folder: chosen.append(f"{folder}/own"),
+    )
+    first, second = (shared_folder(SimpleNamespace(sparkContext=context, conf=conf)) for _ in "12")
+    assert first == second and first.startswith("hdfs:///shared" if conf else str(tmp_path))

@@ -199,6 +199,14 @@ def event_outcomes(tallies: DataFrame) -> DataFrame:
     )
 
 
+def funnel_outcomes(events: DataFrame, exposure: DataFrame, names: Events, days: int) -> DataFrame:
+    """Only the ``funnel_flags`` of each exposure, for which few events have to be joined."""
+    steps = events.where(is_named(*names.funnel[1:])).select("user_id", "event_ts", "event_name")
+    reached = funnel_flags(in_window(days), names)
+    flags = with_exposure(steps, exposure).groupBy("user_id").agg(*reached)
+    return exposure.join(flags, "user_id", "left").fillna(0, flags.columns[1:])
+
+
 def user_session_duration(sessions: DataFrame, exposure: DataFrame, days: int) -> DataFrame:
     """The mean length of the staged sessions that start in each user's window."""
     columns = {"session_start_ts": TIME, "session_duration_seconds": "double"}

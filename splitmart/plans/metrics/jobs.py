@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from splitmart.operators import metrics, sketches
+from splitmart.operators import marts, metrics, sketches
 from splitmart.plans.shop import Shop
 from splitmart.settings import DEFAULTS, Settings
 
@@ -35,7 +35,10 @@ def funnel_progression(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show per variant how many users get from view to cart, checkout and purchase."""
-    return metrics.funnel_progression(Shop(spark, data_dir, settings).outcomes, settings.events)
+    shop = Shop(spark, data_dir, settings)
+    days = settings.experiment.outcome_window_days
+    flags = marts.funnel_outcomes(shop.events, shop.exposure_times, settings.events, days)
+    return metrics.funnel_progression(marts.with_arms(flags, shop.arms), settings.events)
 
 
 def conversion_by_engagement(

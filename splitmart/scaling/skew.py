@@ -8,7 +8,7 @@ from math import ceil
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, TimestampNTZType
 
 from splitmart.scaling.sizing import estimated_bytes, is_small, shuffle_partitions
 
@@ -78,8 +78,8 @@ def lookup(
     check is broadcast. Otherwise both sides are shuffled; the facts of each hot key are then
     spread over many tasks, and only the table's rows for those keys are copied to meet them.
 
-    Select the needed columns of ``facts`` first, since the salt reads them all. If they are costly
-    to compute, name the rows that they come from as ``skewed_like``, to find the hot keys there.
+    If ``facts`` are costly to compute, name the rows that they come from as ``skewed_like``, to
+    find the hot keys there.
     """
     keys = list(keys)
     if is_small(table):
@@ -92,10 +92,8 @@ def lookup(
     if hot is None:
         return facts.join(table, keys, how)
 
-    # The input partition parts exact copies. Unlike a random salt, it is the same in a retry.
-    values = [f"`{field.name}`" for field in facts.schema if isinstance(field.dataType, AtomicType)]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *values), hot.pieces)
-    salted = facts.withColumn(_SALT, F.when(hot.is_hot, salt).otherwise(0))
+    salt = F.pmod(_row_hash(facts), hot.pieces)
+    salted = facts.withColumn(_SALT, F.coalesce(F.when(hot.is_hot, salt), F.lit(0)))
 
     same_types = {key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys}
     every_salt = F.explode(F.sequence(F.lit(0), hot.pieces - 1))
@@ -103,6 +101,17 @@ def lookup(
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A number that differs among the rows of a key. Unlike a random one, it survives a retry.
+
+    Times are enough to tell rows apart, which leaves unused columns free to be pruned. The input
+    partition parts even exact copies.
+    """
+    times = [field for field in rows.schema if isinstance(field.dataType, TimestampNTZType)]
+    fields = times or [field for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return F.hash(F.spark_partition_id(), *(f"`{field.name}`" for field in fields))
+
+
 def _probes(rows: DataFrame) -> Iterator[DataFrame]:
     """Ever larger random parts of the rows. Of a very large scan, the first opens few files."""
     size = estimated_bytes(rows)

@@ -50,6 +50,11 @@ def test_outcomes_read_only_the_columns_they_need(spark, small_dir, plan_of):
     assert not re.search("properties|received_ts|product_id|assignment_ts", "".join(scans))
 
 
+def test_a_salted_join_reads_only_the_columns_in_use(large, unruly_dir, plan_of):
+    plan = plan_of(Shop(large, unruly_dir).outcomes.select("purchased"))
+    assert "_salt" in plan and "price_paid" not in plan
+
+
 def test_a_range_of_days_prunes_folders(spark, unruly_dir, plan_of):
     shop = Shop(spark, unruly_dir)
     store_clean_events(shop)

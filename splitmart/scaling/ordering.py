@@ -1,6 +1,6 @@
 """Operators that depend on the order of rows, none of which sorts a large group in one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,18 +67,31 @@ def running(
 ) -> DataFrame:
     """Add ``name``: ``column`` combined over the earlier rows of the same key, null on the first.
 
-    ``combine`` is ``sum``, ``min`` or ``max``. An ordinary key takes one window. A hot key is cut
-    into sorted slices, each of which starts with a row that sums up the slices before it.
+    ``combine`` is ``sum``, ``min`` or ``max``.
     """
+    return running_values(rows, keys, order_by, {name: (combine, column)})
 
-    def over_earlier(partition: Order, order: Order) -> Column:
+
+def running_values(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Order,
+    values: Mapping[str, tuple[Callable[[str], Column], str]],
+) -> DataFrame:
+    """``running`` for several values, each of a column of its own, in one sort.
+
+    An ordinary key takes one window. A hot key is cut into sorted slices, each of which starts with
+    a row that sums up the slices before it.
+    """
+
+    def over_earlier(partition: Order, order: Order) -> dict[str, Column]:
         window = Window.partitionBy(*partition).orderBy(*order).rowsBetween(*_EARLIER_ROWS)
-        return combine(column).over(window)
+        return {name: combine(column).over(window) for name, (combine, column) in values.items()}
 
     hot = hot_keys(rows, keys)
     if hot is None:
-        return rows.withColumn(name, over_earlier(keys, order_by))
-    ordinary = rows.where(~hot.is_hot).withColumn(name, over_earlier(keys, order_by))
+        return rows.withColumns(over_earlier(keys, order_by))
+    ordinary = rows.where(~hot.is_hot).withColumns(over_earlier(keys, order_by))
 
     # The input partition breaks ties, so that even exact copies can fall into several slices.
     # Slices are stored, since a second evaluation could draw other bounds.
@@ -88,14 +101,16 @@ def running(
         .repartitionByRange(4 * shuffle_partitions(rows), *keys, *order_by, "_origin")
         .select(*rows.columns, F.spark_partition_id().alias(_SLICE))
     )
+    earlier_slices = over_earlier(keys, [_SLICE])
     carried = (
         sliced.groupBy(*keys, _SLICE)
-        .agg(combine(column).alias(column))
-        .withColumns({column: over_earlier(keys, [_SLICE]), "_carried": F.lit(True)})
+        .agg(*(combine(column).alias(column) for combine, column in values.values()))
+        .withColumns({column: earlier_slices[name] for name, (_, column) in values.items()})
+        .withColumn("_carried", F.lit(True))
     )
     stitched = (
         union_batches(sliced, carried)
-        .withColumn(name, over_earlier([*keys, _SLICE], [F.desc("_carried"), *order_by]))
+        .withColumns(over_earlier([*keys, _SLICE], [F.desc("_carried"), *order_by]))
         .where("_carried IS NULL")
     )
     return ordinary.unionByName(stitched.drop(_SLICE, "_carried"))

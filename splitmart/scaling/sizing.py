@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame
 
 from splitmart.scaling.scratch import scratch_folder
+from splitmart.sources.folders import Folder
 
 _UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
@@ -16,19 +17,20 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
-    return estimated_bytes(rows) <= int(number) * _UNITS[unit]
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them in shared storage, where their true size shows.
+    """Compute the rows now and keep them in shared storage until the application ends.
 
-    The files are not compressed, so that they are as large as the rows are.
+    The files are compressed. If that makes too many rows look small enough to broadcast, they are
+    written once more without compression, so that their true size shows.
     """
-    path = scratch_folder(rows.sparkSession, "stored")
-    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="none")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    packed = _written(rows, {"compression": "zstd"})
+    row_bytes = packed._jdf.schema().defaultSize()
+    if is_small(packed) and packed.count() * row_bytes > _broadcast_limit(rows):
+        return _written(packed, {"compression": "none", "parquet.enable.dictionary": "false"})
+    return packed
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -41,3 +43,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     conf = rows.sparkSession.conf
     adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or conf.get("spark.sql.shuffle.partitions"))
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    return int(number) * _UNITS[unit]
+
+
+def _written(rows: DataFrame, options: dict[str, str]) -> DataFrame:
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "stored")
+    rows.write.options(**options).parquet(path)
+    Folder(spark, path).remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(path)

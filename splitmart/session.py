@@ -1,6 +1,7 @@
 """A Spark session tuned for these jobs. Results never depend on the tuning."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +40,16 @@ def fit_shuffles_to_input(spark: SparkSession, data_dir: str) -> None:
         needed = min(Folder(spark, data_dir).size() // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
         partitions = max(needed, spark.sparkContext.defaultParallelism)
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+@contextmanager
+def tuned(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings to the actions within the block, and then put the old ones back."""
+    before = {key: spark.conf.get(key) for key in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -35,6 +35,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends. Only for one that this run has made."""
+        self._files.deleteOnExit(self._path)
+
     def hand_over(self, name: str, target: "Folder") -> None:
         """Move the child ``name`` into another folder of the same file system."""
         source = self._to_path(self._path, name)

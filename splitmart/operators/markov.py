@@ -2,13 +2,13 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitmart.frames import rows_from
 from splitmart.operators.cleaning import is_named
 from splitmart.operators.inference import in_arms
-from splitmart.scaling.ordering import number_rows, running
+from splitmart.scaling.ordering import running
 from splitmart.scaling.scratch import cut_lineage
 from splitmart.scaling.sizing import stored
 from splitmart.scaling.skew import lookup
@@ -17,11 +17,10 @@ from splitmart.settings import Events, Experiment
 PATH = ["user_id", "session_id"]
 ORDER = ["event_ts", "event_id", "event_name"]
 STATE = ["variant", "event_name"]
+TARGET = ["variant", "target"]
 
 # The equations of this many event names are solved together, in a matrix of 32 MB.
 NAMES_PER_BLOCK = 2000
-TOLERANCE = 1e-11
-MAX_PASSES = 1000
 
 
 def count_transitions(
@@ -63,67 +62,82 @@ def count_transitions(
 def purchase_probabilities(transitions: DataFrame, purchase: str) -> DataFrame:
     """Per arm and event name: its transitions, and the chance of reaching ``purchase`` from it.
 
-    Every observed path ends, so each chain is absorbing and its equations have one solution. They
-    normally fit one block. With more names, each block is solved from the others' latest values,
-    until the chances of buying and of leaving add up to 1 everywhere.
+    Every observed path ends, so each chain is absorbing and its equations have one solution. It is
+    found by elimination, and so is exact for any number of names: each pass works out where some
+    states lead, and lets the steps into them skip ahead. Normally one pass takes all states.
     """
     transitions = cut_lineage(transitions)
-    names = transitions.groupBy("event_name").agg(F.sum("count").alias("count"))
-    ends = {
-        "buys": F.col("target").eqNullSafe(purchase).cast("double"),
-        "leaves": F.isnull("target").cast("double"),
-    }
-    if names.count() <= NAMES_PER_BLOCK:
-        one_block = {"block": F.lit(0), "target_block": F.when(F.col("target") != purchase, 0)}
-        values = _solve_blocks(transitions.withColumns(one_block | ends))
-    else:
-        values = _solve_in_passes(_in_blocks(transitions, names), ends)
-    return values.select(*STATE, "transitions", F.col("buys").alias("purchase_probability"))
-
-
-def _in_blocks(transitions: DataFrame, names: DataFrame) -> DataFrame:
-    """Add the block of both ends. The frequent names share one, so few steps cross blocks."""
-    ranked = number_rows(names, [F.desc("count"), "event_name"], "rank")
-    blocks = stored(ranked.selectExpr("event_name", f"(rank - 1) div {NAMES_PER_BLOCK} AS block"))
-    sourced = lookup(transitions, blocks, ["event_name"])
-    return stored(lookup(sourced, blocks.toDF("target", "target_block"), ["target"]))
-
-
-def _solve_in_passes(links: DataFrame, ends: dict[str, Column]) -> DataFrame:
-    valued = links.withColumns(ends)
-    for _ in range(MAX_PASSES):
-        values = stored(_solve_blocks(valued))
-        if values.where(F.col("buys") + F.col("leaves") < 1 - TOLERANCE).isEmpty():
-            return values
-        ahead = values.selectExpr("variant", "event_name AS target", *ends)
-        valued = lookup(links, ahead, ["variant", "target"]).withColumns(
-            {name: F.coalesce(name, end) for name, end in ends.items()}
-        )
-    raise RuntimeError(f"the purchase probabilities did not settle in {MAX_PASSES} passes")
-
-
-def _solve_blocks(links: DataFrame) -> DataFrame:
-    """The chances ``buys`` and ``leaves`` of each name, given those of targets in other blocks."""
+    links = transitions.where("count > 0").withColumn("count", F.col("count").cast("double"))
+    eliminated = []
+    while (excess := links.select("event_name").distinct().count() - NAMES_PER_BLOCK) > 0:
+        eliminated.append(stored(_exits_of_some_states(links, excess)))
+        links = stored(_skipping(links, eliminated[-1]))
+
+    is_purchase = F.col("target").eqNullSafe(purchase).cast("double")
+    buys = F.least(F.sum(F.col("chance") * F.col("buys")), F.lit(1.0)).alias("buys")
+    values = _block_exits(links).withColumn("buys", is_purchase).groupBy(*STATE).agg(buys)
+    for exits in reversed(eliminated):
+        values = stored(values)
+        ahead = lookup(exits, values.toDF(*TARGET, "buys"), TARGET)
+        solved = ahead.withColumn("buys", F.coalesce("buys", is_purchase)).groupBy(*STATE).agg(buys)
+        values = values.unionByName(solved)
+    totals = transitions.groupBy(*STATE).agg(F.sum("count").alias("transitions"))
+    return totals.join(values.withColumnRenamed("buys", "purchase_probability"), STATE)
+
+
+def _exits_of_some_states(links: DataFrame, excess: int) -> DataFrame:
+    """The ``chance`` with which each of some states leads to each ``target`` outside them.
+
+    States with fewer links than all their neighbours never lead to each other, so any number of
+    them can go at once; they are a third of a long chain. Where such states are few, the names are
+    densely linked, and a block of the least linked ones goes instead.
+    """
+    onward = links.where("NOT target <=> event_name")
+    ends = onward.selectExpr(
+        "variant", "stack(2, event_name, target, target, event_name) AS (event_name, target)"
+    )
+    rank = F.struct(F.count("*"), F.xxhash64("event_name"), "event_name").alias("rank")
+    states = ends.groupBy(*STATE).agg(rank).join(links.select(*STATE).distinct(), STATE)
+    states = stored(states)
+    neighbours = lookup(ends, states.toDF(*TARGET, "rank"), TARGET, "inner")
+    lowest = neighbours.groupBy(*STATE).agg(F.min("rank").alias("lowest"))
+    apart = stored(states.join(lowest, STATE, "left").where("lowest IS NULL OR rank < lowest"))
+    block_size = min(excess, NAMES_PER_BLOCK)
+    if 4 * apart.count() < block_size:
+        names = states.groupBy("event_name").agg(F.max("rank").alias("rank")).orderBy("rank")
+        block = stored(names.limit(block_size).select("event_name"))
+        return _block_exits(lookup(links, block, ["event_name"], "left_semi"))
+    totals = onward.groupBy(*STATE).agg(F.sum("count").alias("total")).join(apart, STATE)
+    return lookup(onward, totals, STATE, "inner").selectExpr(
+        *STATE, "target", "count / total AS chance"
+    )
+
+
+def _skipping(links: DataFrame, exits: DataFrame) -> DataFrame:
+    """The links among the other states, once those with ``exits`` are gone."""
+    remaining = lookup(links, exits.select(*STATE).distinct(), STATE, "left_anti")
+    return (
+        lookup(remaining, exits.toDF(*TARGET, "beyond", "chance"), TARGET, skewed_like=links)
+        .groupBy(*STATE, F.expr("if(chance IS NULL, target, beyond) AS target"))
+        .agg(F.expr("sum(count * coalesce(chance, 1)) AS count"))
+    )
+
+
+def _block_exits(links: DataFrame) -> DataFrame:
+    """For a block of names with all their links: the ``chance`` of each way out of the block."""
 
     def solve(block: pd.DataFrame) -> pd.DataFrame:
         source, names = pd.factorize(block["event_name"], sort=True)
         target, count = names.get_indexer(block["target"]), block["count"].to_numpy()
-        leaving, inside = np.bincount(source, count), target >= 0
-        system, known = np.diag(leaving), np.zeros((len(names), 2))
+        inside = target >= 0
+        way, ways_out = pd.factorize(block["target"][~inside], use_na_sentinel=False)
+        system, direct = np.diag(np.bincount(source, count)), np.zeros((len(names), len(ways_out)))
         system[source[inside], target[inside]] -= count[inside]
-        known[source[~inside]] = block.loc[~inside, ["buys", "leaves"]]
-        values = pd.DataFrame(np.linalg.solve(system, known).clip(0, 1), columns=["buys", "leaves"])
-        variant = block["variant"].iloc[0]
-        return values.assign(variant=variant, event_name=names, transitions=leaving.astype("int64"))
-
-    schema = "variant string, event_name string, transitions bigint, buys double, leaves double"
-    return (
-        links.groupBy(*STATE, "block", F.expr("if(block = target_block, target, NULL) AS target"))
-        .agg(
-            F.sum("count").alias("count"),
-            F.expr("sum(count * buys) AS buys"),
-            F.expr("sum(count * leaves) AS leaves"),
-        )
-        .groupBy("variant", "block")
-        .applyInPandas(solve, schema)
-    )
+        direct[source[~inside], way] = count[~inside]
+        chances = np.linalg.solve(system, direct)
+        rows, columns = np.nonzero(chances > 0)
+        exits = {"event_name": names[rows], "target": ways_out[columns]}
+        return pd.DataFrame(exits).assign(chance=chances[rows, columns], variant=block.variant[0])
+
+    schema = "variant string, event_name string, target string, chance double"
+    return links.groupBy("variant").applyInPandas(solve, schema)

@@ -30,11 +30,8 @@ from splitmart.settings import Events, Experiment
 USER_TRAITS = ("device_type", "is_new_user", "country")
 TRAITS = (*USER_TRAITS, "category", "price_band", "activity_band", "searched", "shopped")
 
-# Only trait values this common get a weight. Any other, or one never seen, counts for nothing.
-MIN_USERS_PER_VALUE = 20
-MAX_VALUES = 500
-
-# The ridge penalty is a fixed prior on each weight, which more data comes to outweigh.
+# Every trait value in the training data gets a weight. The ridge penalty is a fixed prior on each,
+# which shrinks rare values and which more data comes to outweigh.
 PRIOR_PRECISION = 20.0
 
 FIRST_PRICE_BAND = 20
@@ -135,15 +132,14 @@ def _band(amount: Column) -> Column:
 def _train(users: DataFrame, inputs: Sequence[str]) -> Callable[[DataFrame, str], DataFrame]:
     """Fit a ridge logistic regression; the result adds its probability under a given name."""
     size, buyers = users.selectExpr("count(*)", "count_if(purchased = 1)").first()
-    if buyers in (0, size) or size < MIN_USERS_PER_VALUE:
+    if buyers in (0, size):
         return lambda rows, name: rows.withColumn(name, F.lit((buyers + 1) / (size + 2)))
 
     pairs = ", ".join(f"'{name}=' || {name}" for name in inputs)
     values = F.expr(f"array_compact(array('everyone', {pairs}))")
     examples = users.select(values.alias("values"), F.col("purchased").alias("label"))
-    encoder = CountVectorizer(
-        inputCol="values", outputCol="features", minDF=MIN_USERS_PER_VALUE, vocabSize=MAX_VALUES
-    ).fit(examples)
+    every_value = CountVectorizer(inputCol="values", outputCol="features", vocabSize=2**31 - 1)
+    encoder = every_value.fit(examples)
     # Users who look alike are one weighted example, so the iterations do not grow with the users.
     model = LogisticRegression(
         weightCol="count", regParam=PRIOR_PRECISION / size, standardization=False, tol=1e-4

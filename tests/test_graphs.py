@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from splitmart.operators import linkage, markov
@@ -53,6 +54,36 @@ def test_large_and_small_chains_have_the_same_solution(spark, monkeypatch, block
     assert_rows(found.drop("variant"), expected)
 
 
+def solved_densely(spark, *paths: list[str]) -> tuple:
+    """The chances that Spark finds for some paths, and those of one dense system."""
+    steps = Counter(step for path in paths for step in zip(path, path[1:]))
+    names = {name: number for number, name in enumerate({name for name, _ in steps})}
+    system, buying, leaving = np.zeros((len(names),) * 2), np.zeros(len(names)), Counter()
+    for (name, target), count in steps.items():
+        leaving[name] += count
+        system[names[name], names[name]] += count
+        buying[names[name]] += count * (target == "purchase")
+        if target in names:
+            system[names[name], names[target]] -= count
+    chances = np.linalg.solve(system, buying).tolist()
+    rows = [("control", *step, count) for step, count in steps.items()]
+    schema = "variant string, event_name string, target string, count bigint"
+    found = markov.purchase_probabilities(spark.createDataFrame(rows, schema), "purchase")
+    return found.drop("variant"), [(name, leaving[name], chances[n]) for name, n in names.items()]
+
+
+def test_one_session_with_thousands_of_names_is_solved_exactly(spark):
+    junk = [f"name{n}" for n in random.Random(1).sample(range(5000), 5000)]
+    detours = [junk[1000], None], [junk[4000], junk[10], None]
+    assert_rows(*solved_densely(spark, [*junk, "purchase"], *detours))
+
+
+def test_densely_linked_names_are_eliminated_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(markov, "NAMES_PER_BLOCK", 12)
+    walk = random.Random(2).choices([f"name{n}" for n in range(30)], k=9000)
+    assert_rows(*solved_densely(spark, [*walk[:6000], "purchase"], [*walk[6000:], None]))
+
+
 def test_a_long_chain_and_a_hub_are_one_component_each(spark):
     chain = random.Random(6).sample(range(-20, 60), 80)
     pairs = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 400)), (2000, 2001)]

@@ -6,8 +6,10 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from splitmart.operators import segments
+from splitmart import DEFAULTS
+from splitmart.operators import propensity, segments
 from splitmart.plans.models import jobs
 from splitmart.plans.shop import Shop
 from tests.building import assigned, at, event
@@ -94,6 +96,20 @@ def test_rollout_ranks_first_the_users_whom_the_treatment_sways(spark, tables):
         assert decile.lift == pytest.approx(treatment - control)
 
 
+def test_an_effect_in_the_rarest_of_many_countries_ranks_first(spark):
+    rows = []
+    for country in range(240):
+        for n in range(40 if country >= 200 else 80):
+            treated = n % 2
+            bought = n // 2 % 10 < (9 if treated and country >= 200 else 1)
+            rows.append((len(rows), ("control", "treatment")[treated], int(bought), str(country)))
+    schema = "user_id long, variant string, purchased int, country string"
+    users = spark.createDataFrame(rows, schema)
+    alike = {name: F.lit("same") for name in propensity.TRAITS if name != "country"}
+    ranked = propensity.rollout_ranking(users.withColumns(alike), DEFAULTS.experiment)
+    assert min(row.user_id for row in ranked.where("rollout_rank <= 1600").collect()) == 200 * 80
+
+
 def test_models_score_users_with_odd_or_unknown_traits(large, unruly_dir):
     users = sql_rows(unruly_dir, "build_user_outcomes")
     ranked = jobs.targeted_rollout_uplift(large, unruly_dir).collect()

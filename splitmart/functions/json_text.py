@@ -1,8 +1,13 @@
 """Checking, reading and writing the JSON properties of events."""
 
+import json
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from splitmart.functions.binding import let
+
 # The tokens of RFC 8259. Possessive quantifiers keep matching linear and off the JVM stack.
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _STRING = f'"{_STRING_BODY}"'
@@ -10,8 +15,18 @@ _BARE = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|nul
 _SPACE = r"[ \t\n\r]"
 _TOKENS = rf"\A(?:{_SPACE}++|{_STRING}|{_BARE}|[\[\]{{}}:,])*+\z"
 
-# In an outline, s stands for a string and v for any other complete value.
-_INNERMOST = r"\[(?:[sv](?:,[sv])*+)?\]|\{(?:s:[sv](?:,s:[sv])*+)?\}"
+# The steps to an outline, in which v is a value without parts and ; comes between two members.
+_OUTLINE = (
+    (_STRING, "s"),
+    (_BARE, "v"),
+    (_SPACE, ""),
+    (r"\[\]|\{\}", "v"),
+    (",s:", ";"),
+    (r"\{s:", "<"),
+    ("s", "v"),
+)
+_WELL_ORDERED = r"\A[\[<]*+v[\]}]*+(?:[,;][\[<]*+v[\]}]*+)*+\z"
+_UP_TO_A_BRACKET = rf'\G(?:[^"\[\]{{}}]++|{_STRING})*+[\[\]{{}}]'
 
 
 def _object_of(value: str) -> str:
@@ -28,35 +43,113 @@ def is_json(text: Column) -> Column:
 
     Spark's JSON functions cannot decide this: they ignore text after the value, and either accept
     single quotes or refuse repeated names. The usual shallow object is recognised in one match.
-    Other texts are reduced to an outline, whose innermost containers fold up until one is left.
+    Other texts are reduced to an outline, whose tokens must be in order and whose brackets must
+    match. A separator counts as closing its container and opening it again.
     """
+
+    def is_sound(outline: Column) -> Column:
+        brackets = F.translate(outline, "<v", "{")
+        for separator, pair in ((",", "]["), (";", "}{")):
+            brackets = F.replace(brackets, F.lit(separator), F.lit(pair))
+        return outline.rlike(_WELL_ORDERED) & let(F.split(brackets, ""), _brackets_match)
+
     outline = text
-    for token, mark in ((_STRING, "s"), (_BARE, "v"), (_SPACE, "")):
+    for token, mark in _OUTLINE:
         outline = F.regexp_replace(outline, token, mark)
-    levels = F.sequence(F.lit(0), F.regexp_count(outline, F.lit(r"[\[{]")))
-    folded = F.aggregate(levels, outline, lambda rest, _: _fold(rest))
-    return text.rlike(_SHALLOW_OBJECT) | (text.rlike(_TOKENS) & folded.isin("s", "v"))
+    return text.rlike(_SHALLOW_OBJECT) | (text.rlike(_TOKENS) & let(outline, is_sound))
 
 
-def _fold(outline: Column) -> Column:
-    """Fold up one level. An outline that is stuck becomes empty, so later levels cost nothing."""
-    can_go_on = outline.rlike(rf"{_INNERMOST}|\A[sv]\z")
-    return F.when(can_go_on, F.regexp_replace(outline, _INNERMOST, "v")).otherwise("")
+def event_property(properties: Column, name: str) -> Column:
+    """The top-level member ``name`` as text, unless it is null, an array or an object."""
 
+    def as_text(value: Column) -> Column:
+        return F.when(value.rlike(r"\A[-0-9tf]"), value).otherwise(_decoded(value))
 
-def event_property(properties: Column, name: str) -> Column:
-    """The top-level member ``name`` as text; the last one if the name repeats."""
-    return F.when(is_json(properties), F.from_json(properties, f"`{name}` string")[name])
+    return let(_member(properties, name), as_text)
+
+
+def string_property(properties: Column, name: str) -> Column:
+    """The top-level member ``name``, if it is a string."""
+    return let(_member(properties, name), _decoded)
 
 
 def int_property(properties: Column, name: str) -> Column:
     """The top-level member ``name``, if it is an unquoted whole number that fits an int."""
-    # Parsing drops the quotes of "7", so every string gets a leading mark to tell it from 7.
-    marked = F.regexp_replace(properties, f'"({_STRING_BODY})"', '"_$1"')
-    member = F.from_json(marked, f"`_{name}` string")[f"_{name}"]
-    return F.when(is_json(properties), member.try_cast("int"))
+    return _member(properties, name).try_cast("int")
 
 
 def pack_properties(*members: Column | str) -> Column:
     """A compact JSON object of the named columns, in order, without the null ones."""
     return F.to_json(F.struct(*members), {"ignoreNullFields": "true"})
+
+
+def _member(properties: Column, name: str) -> Column:
+    """The JSON text of the last top-level member ``name`` of a valid object.
+
+    Spark's parser is not asked, as it gives up on an object with a deep or long member.
+    """
+
+    def spellings(char: str) -> str:
+        units = char.encode("utf-16-be").hex(" ", 2).split()
+        escaped = "".join(rf"\\u(?i:{unit})" for unit in units)
+        return f"(?:{re.escape(json.dumps(char, ensure_ascii=False)[1:-1])}|{escaped})"
+
+    colon, value = f"{_SPACE}*+:{_SPACE}*+", f"{_SCALAR}|{_object_of(_SCALAR)}"
+    member = f'"{"".join(map(spellings, name))}"{colon}({value})|{_STRING}{colon}(?:{value})'
+    shallow = F.when(properties.rlike(_SHALLOW_OBJECT), properties).when(
+        is_json(properties), _flattened(properties)
+    )
+    members = rf"\A{_SPACE}*+\{{(?:{_SPACE}*+(?:{member}){_SPACE}*+[,}}])*+"
+    return F.regexp_extract(shallow, members, 1)
+
+
+def _decoded(value: Column) -> Column:
+    """The text that a JSON string stands for, or null for any other value."""
+    unescaped = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")
+    plain = F.when(value.contains("\\"), F.get(unescaped, 0)).otherwise(F.btrim(value, F.lit('"')))
+    return F.when(value.startswith('"'), plain)
+
+
+def _flattened(text: Column) -> Column:
+    """Valid JSON with null in place of each array or object within the outermost one."""
+
+    def joined(stretches: Column) -> Column:
+        def blanked(opening: Column) -> Column:
+            return F.concat(F.btrim(stretches[opening["at"]], F.lit("[{")), F.lit("null"))
+
+        brackets = F.transform(stretches, lambda stretch: F.substring(stretch, -1, 1))
+        inner = F.filter(_depths(brackets, "[{"), lambda opening: opening["depth"] == 1)
+        first, last = F.get(stretches, 0), F.get(stretches, F.size(stretches) - 1)
+        return F.concat_ws("", first, F.transform(inner, blanked), last)
+
+    return let(F.regexp_extract_all(text, F.lit(_UP_TO_A_BRACKET), 0), joined)
+
+
+def _brackets_match(brackets: Column) -> Column:
+    """Sorted by depth and place, the opening and the closing brackets must pair off."""
+
+    def is_pair(opening: Column, closing: Column) -> Column:
+        alike = (opening["depth"] == closing["depth"]) & (opening["square"] == closing["square"])
+        return (alike & (opening["at"] < closing["at"])).eqNullSafe(True)
+
+    both = (F.sort_array(_depths(brackets, kinds)) for kinds in ("[{", "]}"))
+    return ~F.array_contains(F.zip_with(*both, is_pair), False)
+
+
+def _depths(brackets: Column, kinds: str) -> Column:
+    """The opening or the closing brackets, each with the ``depth`` outside it.
+
+    A bracket's place among all and among its own kind tell how many of each came before it, so no
+    running count is needed.
+    """
+
+    def placed(bracket: Column, at: Column) -> Column:
+        found = F.struct(at.alias("at"), (bracket == kinds[0]).alias("square"))
+        return F.when(bracket.isin(*kinds), found)
+
+    def with_depth(found: Column, like_it: Column) -> Column:
+        surplus = like_it - (found["at"] - like_it)
+        depth = surplus if kinds == "[{" else -surplus - 1
+        return F.struct(depth.alias("depth"), *(found[n].alias(n) for n in ("at", "square")))
+
+    return F.transform(F.array_compact(F.transform(brackets, placed)), with_depth)

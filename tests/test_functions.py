@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from splitmart import DEFAULTS
 from splitmart.functions import casts, times
 from splitmart.functions.csv_text import split_fields, unescape
-from splitmart.functions.json_text import event_property, int_property, is_json
+from splitmart.functions.json_text import event_property, int_property, is_json, string_property
 from splitmart.functions.normal import two_sided_p, z_critical
 from splitmart.functions.text import WHITE_SPACE, normalize_event_name, strip
 
@@ -111,7 +111,7 @@ def test_json_check_agrees_with_a_strict_parser(spark):
 
 
 def test_json_of_any_length_and_depth(spark):
-    texts = ['"' + "\\n" * 50_000 + '"', "[" * 1500 + "]" * 1500, json.dumps([1] * 50_000)]
+    texts = ['"' + "\\n" * 50_000 + '"', "[" * 100_000 + "]" * 100_000, json.dumps([1] * 50_000)]
     assert evaluate(spark, is_json, [*texts, *(text[:-1] for text in texts), None]) == (
         [True] * 3 + [False] * 3 + [None]
     )
@@ -126,6 +126,19 @@ def test_an_int_property_is_an_unquoted_top_level_integer(spark):
     check(spark, lambda text: event_property(text, "n"), {'{"n": "é"}': "é", '{"n": "a"}}': None})
 
 
+def test_a_member_is_read_beside_deep_and_long_ones(spark):
+    deep, long = '[{"n": "]",  "m": ' * 2500 + "1" + "}]" * 2500, "9" * 5000
+    texts = [f'{{"a": {member}, "n": 5}}' for member in (deep, long)]
+    texts.append(f' {{"n": 5, "b": [], "c": {deep} }} ')
+    assert evaluate(spark, lambda text: int_property(text, "n"), texts) == [5] * 3
+
+
+def test_a_string_property_is_decoded_and_nothing_else_counts(spark):
+    cases = {r'{"n": "a\"é\n"}': 'a"é\n', '{"n": ""}': "", '{"n": 1, "n": " b"}': " b"}
+    others = ['{"n": 7}', '{"n": "a", "n": null}', '{"n": ["a"]}', '["n", "a"]', '"n"', "{}", ""]
+    check(spark, lambda text: string_property(text, "n"), cases | dict.fromkeys(others))
+
+
 def test_csv_lines_split_like_the_standard_library(spark):
     def fields_of(line: str) -> list[str] | None:
         fields = next(csv.reader([line])) or [""]

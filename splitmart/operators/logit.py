@@ -1,8 +1,11 @@
-"""Unpenalised logistic regression with standard errors.
+"""Unpenalised logistic regression on a 0/1 group flag and further features, with standard errors.
 
 Spark first reduces the rows to cells: one per distinct combination of features, with its numbers
 of trials and successes. The cells hold all that the likelihood depends on. Newton's method then
-needs three sums over them per step, which tasks compute unless there are only a few cells.
+needs a few sums over them per step, which tasks compute unless there are only a few cells.
+
+Each group is fitted with an intercept of its own, and its sums carry a logarithmic scale. The
+maximum is therefore found even where all chances of a group lie beyond double precision.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -21,6 +24,9 @@ ROUNDING_NOISE = 1e-13
 
 Sums = Callable[[np.ndarray], np.ndarray]
 
+# The sums of a group: of the misfit of its successes, of that of its failures, and of its weights.
+_UP, _DOWN, _WEIGHT = range(3)
+
 
 @dataclass(frozen=True)
 class LogitFit:
@@ -58,68 +64,118 @@ def count_cells(rows: DataFrame, label: str, features: Sequence[str]) -> DataFra
 
 
 def fit_logit(cells: DataFrame, features: Sequence[str]) -> LogitFit:
-    """Fit the model to ``count_cells``, which are read many times and so should be stored."""
+    """Fit the model to ``count_cells``, which are read many times and so should be stored.
+
+    The first feature is the group flag.
+    """
     cells = cells.select(
         *(F.col(name).cast("double") for name in ("trials", "successes", *features))
     )
     fetched = cells.limit(MAX_FETCHED_CELLS + 1).toArrow()
     if fetched.num_rows <= MAX_FETCHED_CELLS:
         block = fetched.to_pandas().to_numpy()
-        return _maximise(lambda estimate: _sums_at(estimate)(block), tuple(features))
-    return _maximise(lambda estimate: _sum_in_tasks(cells, _sums_at(estimate)), tuple(features))
+        return _maximise(lambda estimate: _sums_at(estimate)(block)[None], tuple(features))
+    return _maximise(lambda estimate: _sums_of_tasks(cells, _sums_at(estimate)), tuple(features))
 
 
 def _sums_at(estimate: np.ndarray) -> Sums:
-    """A function from a block of cells to its log-likelihood, gradient and information, flat."""
+    """A function from a block of cells to its sums, given both intercepts and the slopes.
+
+    It gives the log-likelihood, then the logarithmic scale of each of the six sums, and then each
+    sum's weighted products of the features, among which a 1 takes the place of the flag.
+    """
 
     def sums(block: np.ndarray) -> np.ndarray:
-        successes, failures = block[:, 1], block[:, 0] - block[:, 1]
-        design = np.column_stack([np.ones(len(block)), block[:, 2:]])
-        log_odds = design @ estimate
-        # Both chances come from logarithms, so neither is lost when the other is nearly 1.
+        trials, successes, group = block[:, 0], block[:, 1], block[:, 2].astype(int)
+        design = np.column_stack([np.ones(len(block)), block[:, 3:]])
+        log_odds = estimate[group] + block[:, 3:] @ estimate[2:]
         log_p, log_q = -np.logaddexp(0, -log_odds), -np.logaddexp(0, log_odds)
-        p, q = np.exp(log_p), np.exp(log_q)
-        gradient = design.T @ (successes * q - failures * p)
-        information = (design.T * (block[:, 0] * p * q)) @ design
-        return np.hstack([successes @ log_p + failures @ log_q, gradient, information.ravel()])
+        counts = np.stack([successes, trials - successes, trials]) * (group == [[[0]], [[1]]])
+        logs = np.where(counts > 0, [log_q, log_p, log_p + log_q], -np.inf)
+        scales = logs.max(axis=2, initial=-1e300)
+        weights = counts * np.exp(logs - scales[..., None])
+        products = np.einsum("gkn,ni,nj->gkij", weights, design, design)
+        likelihood = successes @ log_p + (trials - successes) @ log_q
+        return np.hstack([likelihood, scales.ravel(), products.ravel()])
 
     return sums
 
 
-def _sum_in_tasks(cells: DataFrame, sums: Sums) -> np.ndarray:
-    def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.atleast_1d(sum((sums(batch.to_numpy()) for batch in batches), 0.0))
-        yield pd.DataFrame({"entry": np.arange(len(totals)), "total": totals})
+def _sums_of_tasks(cells: DataFrame, sums: Sums) -> np.ndarray:
+    """One row of sums for each Arrow batch of cells."""
 
-    totals = cells.mapInPandas(per_task, "entry int, total double").groupBy("entry").sum("total")
-    return np.array([total for _, total in sorted(totals.collect())])
+    def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"sums": [sums(batch.to_numpy())]})
+
+    batches = cells.mapInPandas(per_batch, "sums array<double>")
+    return np.array([row.sums for row in batches.collect()])
 
 
 def _maximise(sums_at: Sums, features: tuple[str, ...]) -> LogitFit:
     """Newton's method, halving any step that lowers the likelihood or ends where it is flat."""
-    size = len(features) + 1
-    estimate, step, best = np.zeros(size), np.zeros(size), -np.inf
+    estimate, step, best = np.zeros(len(features) + 1), np.zeros(len(features) + 1), -np.inf
     for _ in range(MAX_STEPS):
-        likelihood, gradient, information = np.split(sums_at(estimate + step), [1, size + 1])
-        information = information.reshape(size, size)
-        covariance = _inverse(information)
-        if covariance is None or likelihood[0] < best - TOLERANCE * abs(best):
+        here = _Neighbourhood(sums_at(estimate + step), len(features))
+        if here.covariance is None or here.likelihood < best - TOLERANCE * abs(best):
             if not step.any():
                 break
             step /= 2
             continue
-        estimate, best = estimate + step, likelihood[0]
-        step = covariance @ gradient
-        # A coefficient near zero is at rest once its step no longer moves a typical row.
-        typical = np.sqrt(np.diag(information) / information[0, 0])
-        if np.all(np.abs(step) <= TOLERANCE * np.abs(estimate) + ROUNDING_NOISE / typical):
-            return LogitFit(features, estimate + step, np.sqrt(np.diag(covariance)))
+        estimate, best, step = estimate + step, here.likelihood, here.step()
+        # A coefficient near zero is at rest once its step no longer moves typical log odds.
+        noise = ROUNDING_NOISE / np.hstack([1, 1, here.spreads])
+        if np.all(np.abs(step) <= TOLERANCE * np.abs(estimate) + noise):
+            control, treated, *slopes = estimate + step
+            coefficients = np.array([control, treated - control, *slopes])
+            return LogitFit(features, coefficients, here.errors())
     return LogitFit(features)
 
 
+class _Neighbourhood:
+    """The likelihood around one estimate. The slopes are solved with the intercepts eliminated."""
+
+    def __init__(self, blocks: np.ndarray, size: int):
+        scales = blocks[:, 1:7].reshape(-1, 2, 3)
+        self.likelihood, largest = blocks[:, 0].sum(), scales.max(axis=0)
+        products = blocks[:, 7:].reshape(-1, 2, 3, size, size)
+        products = np.einsum("bgk,bgkij->gkij", np.exp(scales - largest), products)
+        self.covariance = None
+        if (totals := products[..., 0, 0]).all():
+            self._logs = largest + np.log(totals)
+            self._means = products[..., 0, 1:] / totals[..., None]
+            self._centres, weights = self._means[:, _WEIGHT], np.exp(self._logs[:, _WEIGHT])
+            squares = products[:, _WEIGHT, 1:, 1:] / totals[:, _WEIGHT, None, None]
+            spread = squares - np.einsum("gi,gj->gij", self._centres, self._centres)
+            information = np.einsum("g,gij->ij", weights, spread)
+            self.covariance = _inverse(information)
+            self.spreads = np.sqrt(np.abs(np.diag(information)) / max(weights.sum(), 1e-300))
+
+    def step(self) -> np.ndarray:
+        up, down, weight = self._logs.T
+        pulls = np.exp(self._logs)[..., None] * (self._means - self._centres[:, None])
+        slopes = self.covariance @ (pulls[:, _UP] - pulls[:, _DOWN]).sum(axis=0)
+        # Where a group is fitted almost perfectly, Newton's steps would only creep. There its two
+        # misfits change by opposite factors, and their logarithms tell the whole distance.
+        in_tail = np.maximum(up, down) < np.log(1e-3)
+        newton = (np.exp(up) - np.exp(down)) / np.maximum(np.exp(weight), ROUNDING_NOISE)
+        intercepts = np.where(in_tail, (up - down) / 2, newton)
+        return np.hstack([intercepts - self._centres @ slopes, slopes])
+
+    def errors(self) -> np.ndarray:
+        """Of the first intercept, of the difference of the two, and of the slopes."""
+        with np.errstate(over="ignore"):
+            alone = np.hypot.accumulate(np.exp(-self._logs[:, _WEIGHT] / 2))
+        levers = np.stack([self._centres[0], self._centres[1] - self._centres[0]])
+        through_slopes = np.sqrt(np.einsum("gi,ij,gj->g", levers, self.covariance, levers))
+        return np.hstack([np.hypot(alone, through_slopes), np.sqrt(np.diag(self.covariance))])
+
+
 def _inverse(information: np.ndarray) -> np.ndarray | None:
     """The inverse, or None if the matrix is singular whatever the units of the features."""
+    if not np.all(np.diag(information) > ROUNDING_NOISE):
+        return None
     scale = np.sqrt(np.outer(np.diag(information), np.diag(information)))
-    if not np.all(scale > 0) or np.linalg.eigvalsh(information / scale)[0] < ROUNDING_NOISE:
+    if np.linalg.eigvalsh(information / scale).min(initial=1) < ROUNDING_NOISE:
         return None
     return np.linalg.inv(information / scale) / scale

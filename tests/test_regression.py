@@ -78,6 +78,16 @@ def test_an_extreme_account_does_not_derail_the_fit(spark, events, bought):
     assert found.std_errors == approx(errors, rel=1e-7, abs=0)
 
 
+@pytest.mark.parametrize("events, effect", [(200, -83.97), (500, -208.78), (5000, -2080.9)])
+@pytest.mark.parametrize("arm", [0, 1])
+def test_an_arm_whose_only_buyer_is_extreme_is_fitted_to_the_end(spark, events, effect, arm):
+    rows = [(arm, events, 1)]
+    for count, users, buyers in (1, 40, 1), (2, 30, 3), (3, 20, 6), (5, 10, 6), (8, 10, 9):
+        rows += [(1 - arm, count, int(n < buyers)) for n in range(users)]
+        rows += [(arm, count, 0)] * users
+    assert fit(spark, rows).fit.coefficients[1] == approx(effect * (2 * arm - 1), rel=1e-4)
+
+
 def test_estimates_of_exactly_zero_converge(spark):
     rows = [
         (treated, events, label) for treated in (0, 1) for events in (1, 7) for label in (0, 0, 1)

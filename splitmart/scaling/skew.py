@@ -1,28 +1,26 @@
 """Joins that stay balanced when one key, such as a shared guest account, holds most rows."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from contextlib import suppress
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, log2
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, TimestampNTZType
 
 from splitmart.scaling.sizing import estimated_bytes, is_small, shuffle_partitions
 
-# To find hot keys, about this much of a table's files is read, and this much of that is counted.
-PROBE_FILE_BYTES = 64 * 2**30
-PROBE_ROW_BYTES = 32 * 2**20
+# To find hot keys, rows are drawn from all files: about this much of the table, and at least this
+# much for each shuffle partition.
+PROBE_BYTES = 32 * 2**20
+PROBE_BYTES_PER_PARTITION = 16 * 2**10
 
 # A probe with fewer rows shows that the table was overestimated, and is repeated more widely.
 MIN_PROBE_ROWS = 2000
+WIDER_PROBE_SHARE = 1 / 2000
 
-# Any key beyond this many holds under 0.1% of the rows, and takes the ordinary route.
-MAX_HOT_KEYS = 1000
-
-# A hot key is cut into this many pieces for each shuffle partition that it would fill.
+# A hot key is cut into at least this many pieces for each shuffle partition that it would fill.
 PIECES_PER_PARTITION = 16
 
 _SALT = "_salt"
@@ -45,24 +43,25 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     if is_small(rows):
         return None
     fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    partitions = shuffle_partitions(rows)
     for probe in _probes(rows):
-        counts = probe.selectExpr(f"{fingerprint} AS key").rollup("key").count()
-        heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+        counts = probe.selectExpr(f"{fingerprint} AS key").rollup("key").count().where("count > 1")
+        # Besides the total, no more keys than this can fill half a partition each.
+        heaviest = dict(counts.orderBy(F.desc("count")).take(2 * partitions + 1))
         probed = heaviest.pop(None, 0)
         if probed >= MIN_PROBE_ROWS:
             break
 
-    partition = probed / shuffle_partitions(rows)
-    pieces = {
-        f"{key}L": ceil(PIECES_PER_PARTITION * count / partition)
-        for key, count in heaviest.items()
-        if count > max(partition / 2, 1)
-    }
-    if not pieces:
+    # Keys are listed by size class, since Spark searches a set at once but a map entry by entry.
+    classes = defaultdict(list)
+    for key, count in heaviest.items():
+        if (filled := count * partitions / probed) > 1 / 2:
+            classes[2 ** ceil(log2(PIECES_PER_PARTITION * filled))].append(f"{key}L")
+    if not classes:
         return None
-    is_hot = f"{fingerprint} IN ({', '.join(pieces)})"
-    entries = ", ".join(f"{key}, {count}" for key, count in pieces.items())
-    return HotKeys(F.expr(is_hot), F.expr(f"if({is_hot}, map({entries})[{fingerprint}], 1)"))
+    tests = {pieces: f"{fingerprint} IN ({', '.join(own)})" for pieces, own in classes.items()}
+    cases = " ".join(f"WHEN {test} THEN {pieces}" for pieces, test in tests.items())
+    return HotKeys(F.expr(" OR ".join(tests.values())), F.expr(f"CASE {cases} ELSE 1 END"))
 
 
 def lookup(
@@ -113,14 +112,9 @@ def _row_hash(rows: DataFrame) -> Column:
 
 
 def _probes(rows: DataFrame) -> Iterator[DataFrame]:
-    """Ever larger random parts of the rows. Of a very large scan, the first opens few files."""
-    size = estimated_bytes(rows)
-    if size > PROBE_FILE_BYTES:
-        # After an aggregate, a union or a checkpoint, rows no longer know their file.
-        with suppress(AnalysisException):
-            file = rows.metadataColumn("_metadata")["file_path"]
-            is_drawn = F.pmod(F.xxhash64(file), F.lit(2**20)) < 2**20 * PROBE_FILE_BYTES / size
-            yield rows.where(is_drawn).sample(PROBE_ROW_BYTES / PROBE_FILE_BYTES, seed=0)
-    if size > PROBE_ROW_BYTES:
-        yield rows.sample(PROBE_ROW_BYTES / min(size, PROBE_FILE_BYTES), seed=0)
+    """Ever larger random parts of the rows, each drawn evenly from the whole table."""
+    wanted = max(PROBE_BYTES, PROBE_BYTES_PER_PARTITION * shuffle_partitions(rows))
+    share = wanted / max(estimated_bytes(rows), wanted)
+    for fraction in sorted({share, max(share, WIDER_PROBE_SHARE)} - {1}):
+        yield rows.sample(fraction, seed=0)
     yield rows

@@ -41,14 +41,30 @@ def test_even_keys_are_not_salted(large):
     assert skew.hot_keys(large.range(5000), ["id"]) is None
 
 
-def test_hot_keys_are_found_from_a_part_of_the_files(large, tmp_path, monkeypatch):
-    stored = write_parquet(skewed(large, 60_000).repartition(40), str(tmp_path / "rows"))
-    monkeypatch.setattr(skew, "PROBE_FILE_BYTES", skew.estimated_bytes(stored) // 2)
-    monkeypatch.setattr(skew, "PROBE_ROW_BYTES", skew.PROBE_FILE_BYTES // 2)
-    opened = next(skew._probes(stored)).select(F.input_file_name()).distinct()
-    assert 0 < opened.count() < 40
+def test_a_hot_key_that_lies_in_one_file_of_many_is_found(large, tmp_path, monkeypatch):
+    path = str(tmp_path / "rows")
+    write_parquet(skewed(large, 60_000).repartition(40), path)
+    large.range(10_000, numPartitions=1).selectExpr("-1L AS key").write.mode("append").parquet(path)
+    stored = large.read.parquet(path)
+    monkeypatch.setattr(skew, "PROBE_BYTES", skew.estimated_bytes(stored) // 10)
+    monkeypatch.setattr(skew, "PROBE_BYTES_PER_PARTITION", 1)
+    assert next(skew._probes(stored)).count() < 10_000
     for rows in (stored, stored.union(stored)):
-        assert_rows(rows.where(skew.hot_keys(rows, ["key"]).is_hot).distinct(), [(7,), (None,)])
+        hot = rows.where(skew.hot_keys(rows, ["key"]).is_hot).distinct()
+        assert_rows(hot, [(-1,), (7,), (None,)])
+
+
+def test_any_number_of_keys_can_be_hot(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    rows = session.range(60_000).selectExpr("if(id < 45000, id % 1500, id) AS key")
+    hot = skew.hot_keys(rows, ["key"])
+    assert_rows(rows.groupBy(hot.pieces).agg(F.count_distinct("key")), [(16, 1500), (1, 15_000)])
+
+
+def test_many_rows_that_compress_well_are_not_taken_for_small(spark):
+    assert not is_small(measured(spark.range(3_000_000).selectExpr("id % 2 AS flag")))
 
 
 def test_few_facts_are_looked_up_in_a_large_table(spark):

@@ -1,7 +1,5 @@
 """Ways to sharpen a readout, and to check that it does not rest on luck or on a few accounts."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -26,6 +24,9 @@ from splitmart.scaling.scratch import cut_lineage
 from splitmart.scaling.sizing import measured, shuffle_partitions
 from splitmart.settings import Events, Experiment
 
+# The size of the matrix of random counts that the bootstrap draws at once.
+DRAWS_PER_BLOCK = 2_000_000
+
 
 def pre_period_adjusted_lift(
     events: DataFrame,
@@ -71,13 +72,14 @@ def _adjustment(x: Column, y: Column, experiment: Experiment) -> dict[str, Colum
     arms = [F.when(F.col("variant") == label, x) for label in experiment.arms.values()]
     shared = sum(F.try_divide(F.covar_samp(arm_x, y), F.count(arm_x)) for arm_x in arms)
     variance = raw["std_error"] ** 2 - 2 * theta * shared + (theta * imbalance["std_error"]) ** 2
+    is_rounding_noise = variance <= 1e-13 * raw["std_error"] ** 2
     return {
         "users": F.count("*"),
         "theta": theta,
         "raw_lift": raw["lift"],
         "raw_std_error": raw["std_error"],
         "adjusted_lift": raw["lift"] - theta * imbalance["lift"],
-        "adjusted_std_error": F.sqrt(F.abs(variance)),
+        "adjusted_std_error": F.when(is_rounding_noise, 0.0).otherwise(F.sqrt(variance)),
     }
 
 
@@ -147,20 +149,19 @@ def bootstrap_revenue_lift(
 
 
 def _resample(amounts: DataFrame, replicates: int, seed: int) -> DataFrame:
-    """Each task's totals of drawn users and their cents, per arm and replicate from 1 on."""
-
-    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        users, cents = np.zeros((2, replicates), np.int64), np.zeros((2, replicates))
-        for batch in batches:
-            for amount in batch.itertuples():
-                drawn = np.random.default_rng(amount.seed).poisson(amount.users, replicates)
-                users[amount.arm] += drawn
-                cents[amount.arm] += drawn * amount.cents
-        numbers = np.arange(1, replicates + 1)
-        for arm in (0, 1):
-            totals = {"replicate": numbers, "arm": arm, "users": users[arm], "cents": cents[arm]}
-            yield pd.DataFrame(totals)
-
-    own_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "arm", "cents"), 1)
+    """The drawn users and their cents, per block of amounts and replicate from 1 on.
+
+    A hash deals the amounts into blocks and seeds each, so reruns agree on any cluster.
+    """
+
+    def draw(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("cents")
+        chance = np.random.default_rng([seed % 2**32, *map(int, key)])
+        drawn = chance.poisson(block["users"], (replicates, len(block)))
+        totals = {"users": drawn.sum(axis=1), "cents": drawn @ block["cents"].to_numpy()}
+        return pd.DataFrame({"replicate": np.arange(1, replicates + 1), "arm": key[0], **totals})
+
+    n_blocks = amounts.count() * replicates // DRAWS_PER_BLOCK + 1
+    blocks = amounts.withColumn("block", F.pmod(F.xxhash64("cents"), F.lit(n_blocks)))
     schema = "replicate int, arm int, users bigint, cents double"
-    return amounts.withColumn("seed", own_seed).mapInPandas(draw, schema)
+    return blocks.groupBy("arm", "block").applyInPandas(draw, schema)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitmart.frames import drop_missing_keys
@@ -22,6 +22,9 @@ QUANTILE_ACCURACY = 2000
 # The sketches of all input tasks are merged by this many tasks before the last merge.
 MERGE_TASKS = 256
 
+# A block of full sketches takes 4 MB.
+SKETCHES_PER_BLOCK = 32
+
 
 def active_users(events: DataFrame) -> DataFrame:
     """For each day with events, the distinct users of the day, week and month that end with it."""
@@ -92,7 +95,8 @@ def heavy_hitters(
 def experiment_overlap(log: DataFrame) -> DataFrame:
     """For each pair of experiments, the users of each and of both.
 
-    Only one sketch per experiment is paired up, however many users or entries there are.
+    Each experiment has one sketch, however many users it has. Blocks of sketches meet each other,
+    so a sketch is copied once per block and not once per pair.
     """
     sketches = (
         drop_missing_keys(log, ["user_id", "experiment_name"])
@@ -100,15 +104,25 @@ def experiment_overlap(log: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg("user_id", THETA_BITS).alias("sketch"))
         .withColumn("users", F.theta_sketch_estimate("sketch"))
     )
-    numbered = number_rows(sketches, ["experiment"], "position")
-    first, second = (
-        numbered.select("position", *(F.col(c).alias(f"{c}_{side}") for c in sketches.columns))
-        for side in "ab"
-    )
-    earlier = F.expr("explode(sequence(1, position - 1))")
-    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    pairs = first.join(second.where("position > 1").withColumn("position", earlier), "position")
-    return pairs.select(
-        *("experiment_a", "experiment_b", "users_a", "users_b"),
-        F.least(shared, "users_a", "users_b").alias("shared_users"),
+    blocks = (
+        number_rows(sketches, ["experiment"], "position")
+        .groupBy(F.expr(f"(position - 1) DIV {SKETCHES_PER_BLOCK} AS block"))
+        .agg(F.collect_list(F.struct(*sketches.columns)).alias("firsts"))
     )
+    later = blocks.selectExpr("explode(sequence(0, block)) AS block", "firsts AS seconds")
+
+    def pairs_with(a: Column) -> Column:
+        def pair(b: Column) -> Column:
+            shared = F.theta_sketch_estimate(F.theta_intersection(a["sketch"], b["sketch"]))
+            return F.struct(
+                a["experiment"].alias("experiment_a"),
+                b["experiment"].alias("experiment_b"),
+                a["users"].alias("users_a"),
+                b["users"].alias("users_b"),
+                F.least(shared, a["users"], b["users"]).alias("shared_users"),
+            )
+
+        return F.transform(F.filter("seconds", lambda b: a["experiment"] < b["experiment"]), pair)
+
+    pairs = F.flatten(F.transform("firsts", pairs_with))
+    return blocks.join(later, "block").select(F.inline(pairs))

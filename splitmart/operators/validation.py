@@ -3,18 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitmart.frames import any_of, rows_from, union_batches
+from splitmart.frames import any_of, rows_from, union_batches, without_keys
+from splitmart.functions.money import exact_total
 from splitmart.functions.times import duration_seconds, since_epoch
-from splitmart.operators.constraints import flag_unknown, unknown_keys
+from splitmart.operators.constraints import flag_unknown
 from splitmart.scaling.ordering import running
 from splitmart.scaling.scratch import cut_lineage
-from splitmart.scaling.sizing import measured
+from splitmart.scaling.sizing import measured, stored
 from splitmart.scaling.skew import lookup
 from splitmart.settings import Events
 
 PURCHASE_FIELDS = ("price_paid", "quantity", "discount_amount")
 BOUNDS = ("session_start_ts", "session_end_ts")
 
+_IS_OUTSIDE = "event_ts < start OR event_ts > end"
+
 
 def is_incomplete_purchase(names: Events) -> Column:
     """Whether a raw event is a purchase that lacks its price, quantity or discount."""
@@ -56,7 +59,9 @@ def orphan_events(
 
 def events_outside_session(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each event with each report of its session whose bounds it lies strictly outside."""
-    line = _breaches(events, sessions)
+    timed = events.select("event_id", "session_id", "event_ts")
+    offenders = _with_bounds(timed, sessions, "inner").where(_IS_OUTSIDE).select(*timed.columns)
+    line = _breaches(cut_lineage(offenders), sessions)
     position = ["session_id", "side", "rank"]
     reports = line.where("is_report = 1").selectExpr("*", "passed + 1 AS rank")
     breaches = line.where("is_report = 0 AND passed > 0").selectExpr(
@@ -73,26 +78,46 @@ def events_outside_session(events: DataFrame, sessions: DataFrame) -> DataFrame:
 def quality_report(
     events: DataFrame, users: DataFrame, sessions: DataFrame, products: DataFrame, names: Events
 ) -> DataFrame:
-    """The number of violations of each check of this module, and the size of each table."""
+    """The number of violations of each check of this module, and the size of each table.
+
+    One pass over the events counts them by user, by product, and by session and time if offending.
+    """
 
     def tally(rows: DataFrame, **counts: Column) -> DataFrame:
         return rows.agg(rows_from({"check_name": k, "row_count": n} for k, n in counts.items()))
 
-    rows, counted = F.count("*"), F.expr("coalesce(sum(count), 0)")
-    with_product = events.where("product_id IS NOT NULL")
+    flags = {
+        "incomplete_purchases": is_incomplete_purchase(names),
+        "stray_purchase_fields": has_stray_purchase_fields(names),
+    }
+    keys = "session_id", "user_id", "product_id", "event_ts"
+    slim = events.withColumns(flags).select(*keys, *flags)
+    groups = f"""stack(3,
+        'user', bigint(user_id), NULL,
+        if(product_id IS NULL, NULL, 'product'), bigint(product_id), NULL,
+        if({_IS_OUTSIDE}, 'session', NULL), bigint(session_id), event_ts) AS (kind, id, at)"""
+    digest = stored(
+        _with_bounds(slim, sessions, "left")
+        .selectExpr(groups, "reports IS NULL AS bad_session_refs", *flags)
+        .where("kind IS NOT NULL")
+        .groupBy("kind", "id", F.col("at").alias("event_ts"))
+        .agg(
+            F.count("*").alias("event_rows"),
+            *(F.count_if(name).alias(name) for name in ("bad_session_refs", *flags)),
+        )
+    )
+    by_user, by_product, offenders = (
+        digest.where(F.col("kind") == kind).withColumnRenamed("id", f"{kind}_id")
+        for kind in ("user", "product", "session")
+    )
+    rows, counted = F.count("*"), exact_total("event_rows")
     return union_batches(
-        tally(unknown_keys(events, users, "user_id"), bad_user_refs=counted),
-        tally(unknown_keys(events, sessions, "session_id"), bad_session_refs=counted),
-        tally(unknown_keys(with_product, products, "product_id"), bad_product_refs=counted),
-        tally(
-            _breaches(events, sessions).where("is_report = 0"),
-            events_outside_session=F.expr("coalesce(sum(passed), 0)"),
-        ),
+        tally(by_user, **{name: exact_total(name) for name in digest.columns[3:]}),
+        tally(without_keys(by_user, users, "user_id"), bad_user_refs=counted),
+        tally(without_keys(by_product, products, "product_id"), bad_product_refs=counted),
         tally(
-            events,
-            incomplete_purchases=F.count_if(is_incomplete_purchase(names)),
-            stray_purchase_fields=F.count_if(has_stray_purchase_fields(names)),
-            event_rows=rows,
+            _breaches(offenders, sessions).where("is_report = 0"),
+            events_outside_session=exact_total(F.col("passed") * F.col("event_rows")),
         ),
         tally(users, user_rows=rows),
         tally(products, product_rows=rows),
@@ -100,22 +125,23 @@ def quality_report(
     )
 
 
-def _breaches(events: DataFrame, sessions: DataFrame) -> DataFrame:
+def _with_bounds(events: DataFrame, sessions: DataFrame, how: str) -> DataFrame:
+    """Join the number of ``reports`` of each event's session, and their tightest bounds."""
+    tightest = sessions.groupBy("session_id").agg(
+        F.count("*").alias("reports"),
+        F.max("session_start_ts").alias("start"),
+        F.min("session_end_ts").alias("end"),
+    )
+    return lookup(events, tightest, ["session_id"], how)
+
+
+def _breaches(offenders: DataFrame, sessions: DataFrame) -> DataFrame:
     """Offending events and their sessions' reports, on one line per session and ``side``.
 
     Each line runs from the inside of the session outwards, and ``passed`` counts the reports
     before a row. An event breaks exactly the reports that it has passed. A session with very many
     events and reports thus costs a sort, where a join would compare each event with each report.
     """
-    tightest = sessions.groupBy("session_id").agg(
-        F.max("session_start_ts").alias("start"), F.min("session_end_ts").alias("end")
-    )
-    timed = events.select("event_id", "session_id", "event_ts")
-    offenders = cut_lineage(
-        lookup(timed, tightest, ["session_id"], "inner")
-        .where("event_ts < start OR event_ts > end")
-        .drop("start", "end")
-    )
     affected = measured(offenders.select("session_id").distinct())
     reports = lookup(sessions.select("session_id", *BOUNDS), affected, ["session_id"], "left_semi")
 

@@ -8,6 +8,7 @@ from splitmart.functions.json_text import event_property, int_property
 from splitmart.functions.money import exact_total, total
 from splitmart.functions.times import event_date, week_start
 from splitmart.operators.cleaning import is_named
+from splitmart.scaling.sizing import stored
 from splitmart.scaling.skew import lookup
 from splitmart.settings import Events
 
@@ -86,6 +87,41 @@ def top_products_by_category(
     )
 
 
+def related_products(events: DataFrame, names: Events, top: int) -> DataFrame:
+    """For each viewed product, the ``top`` others that most visits viewed as well.
+
+    Products that only one visit viewed tie with each other, so only the lowest of them can rank.
+    A crawler's visit through countless such pages is therefore not paired with itself.
+    """
+    visit = ["user_id", "session_id"]
+    viewed = drop_missing_keys(events.where(is_named(names.view)), ["product_id"])
+    views = stored(viewed.select(*visit, "product_id").distinct())
+    reach = stored(views.groupBy("product_id").agg(F.count("*").alias("product_visits")))
+    others = lookup(views, reach, ["product_id"]).withColumnsRenamed(
+        {"product_id": "related_id", "product_visits": "related_visits"}
+    )
+    lowest_first = F.row_number().over(Window.partitionBy(*visit).orderBy("related_id"))
+    rare = others.where("related_visits = 1").withColumn("place", lowest_first)
+    candidates = others.where("related_visits > 1").unionByName(
+        rare.where(F.col("place") <= top + 1).drop("place")
+    )
+    most_first = Window.partitionBy("product_id").orderBy(F.desc("shared_visits"), "related_id")
+    n_visits = views.select(*visit).distinct().agg(F.count("*")).scalar()
+    ranked = (
+        lookup(views, candidates, visit, "inner")
+        .where("product_id != related_id")
+        .groupBy("product_id", "related_id", "related_visits")
+        .agg(F.count("*").alias("shared_visits"))
+        .withColumn("related_rank", F.row_number().over(most_first))
+        .where(F.col("related_rank") <= top)
+    )
+    return ranked.join(reach, "product_id").select(
+        *("product_id", "related_id", "related_rank"),
+        *("shared_visits", "product_visits", "related_visits"),
+        (F.expr("shared_visits / product_visits / related_visits") * n_visits).alias("affinity"),
+    )
+
+
 def weekly_cohort_retention(events: DataFrame, users: DataFrame) -> DataFrame:
     """For each signup week, the share of its users who are active in it and in each later week."""
     members = smallest_per_key(users, "user_id", ["signup_ts"]).select(

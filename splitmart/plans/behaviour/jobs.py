@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from splitmart.operators import journeys, markov, shopping, sketches
+from splitmart.operators import attribution, journeys, markov, shopping, sketches
 from splitmart.plans.shop import Shop
 from splitmart.settings import DEFAULTS, Settings
 
@@ -33,6 +33,14 @@ def top_products_by_category(
     )
 
 
+def related_products(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find for each product the ten others that are most often viewed in the same visit."""
+    events = Shop(spark, data_dir, settings).events
+    return shopping.related_products(events, settings.events, settings.analysis.top_products)
+
+
 def weekly_cohort_retention(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -55,6 +63,14 @@ def referrer_conversion(
     return shopping.referrer_conversion(Shop(spark, data_dir, settings).events, settings.events)
 
 
+def purchase_attribution(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Share out purchases and revenue among the referrers of the buyer's visits that week."""
+    events, days = Shop(spark, data_dir, settings).events, settings.analysis.attribution_days
+    return attribution.purchase_attribution(events, settings.events, days)
+
+
 def ordered_session_funnel(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

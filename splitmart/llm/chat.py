@@ -131,7 +131,8 @@ def validate_conversations(formatted: DataFrame) -> DataFrame:
 
 def _segments(template: Template, role: Column, begin: Column) -> Column:
     def of_role(field: str, otherwise: Column) -> Column:
-        listed = (F.when(role == name, getattr(spec, field)) for name, spec in template.roles.items())
+        specs = template.roles.items()
+        listed = (F.when(role == name, getattr(spec, field)) for name, spec in specs)
         return F.coalesce(*listed, otherwise)
 
     def segment(text: Column, loss: Column) -> Column:

@@ -36,14 +36,9 @@ def keyed_bytes(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("doc"), whole_text().cast("binary").alias("text"))
 
 
-def plain_texts(docs: DataFrame) -> DataFrame:
+def plain_texts(docs: DataFrame, *more: Column) -> DataFrame:
     """``doc_id`` and a ``text`` that Python can decode."""
-    return docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, even if a loop in the body refers to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"), *more)
 
 
 def bounded_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitmart.frames import computed_once, union_batches
-from splitmart.llm.corpus import document_key, let, whole_text
+from splitmart.functions.binding import let
+from splitmart.llm.corpus import document_key, whole_text
 from splitmart.scaling.ordering import running
 from splitmart.scaling.sizing import stored
 from splitmart.scaling.skew import lookup

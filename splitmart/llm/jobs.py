@@ -112,7 +112,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write all documents as packed token ids to ``path``, by default to a new scratch folder."""
-    sequences = pack_documents(read_table(spark, data_dir, "documents"), load_vocabulary(VOCABULARY))
+    docs = read_table(spark, data_dir, "documents")
+    sequences = pack_documents(docs, load_vocabulary(VOCABULARY))
     return write_sequences(sequences, path or scratch_folder(spark, "sequences"))
 
 

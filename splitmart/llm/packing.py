@@ -92,7 +92,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding(
-            "corpus", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+            "bpe", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
         )
 
         def pieces(rows: Iterable[dict]) -> Iterator[Piece]:

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitmart.llm.corpus import bounded_sample, map_documents, plain_texts, whole_text
+from splitmart.llm.corpus import bounded_sample, map_documents, plain_texts
 from splitmart.llm.personal_patterns import pattern_spans
 from splitmart.llm.redaction import redacted
 from splitmart.llm.skip_chain import Field, Graph
@@ -111,7 +111,7 @@ def train_field(
     count as such, and the rest are latent. Without rows, the result is the prior.
     """
     marked = F.col(annotations) if annotations else F.lit(None)
-    rows = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"), marked.alias("spans"))
+    rows = plain_texts(docs, marked.alias("spans"))
     short = rows.where(F.octet_length("text") <= longest_text)
     sample = bounded_sample(short, sample_size, seed).collect()
 

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitmart.llm.corpus import WORD, let, whole_text
+from splitmart.functions.binding import let
+from splitmart.llm.corpus import WORD, whole_text
 
 # The most frequent function words of English, German, French and Spanish.
 STOP_WORDS = tuple(

@@ -8,19 +8,12 @@ part are cut ever finer. Equal pieces are always counted, never paired or gather
 from collections.abc import Iterator
 from math import ceil, sqrt
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitmart.frames import union_batches
-from splitmart.llm.corpus import (
-    arrow_batch,
-    arrow_schema,
-    chunks,
-    keyed_bytes,
-    map_documents,
-)
+from splitmart.llm.corpus import arrow_batch, arrow_schema, chunks, keyed_bytes, map_documents
 from splitmart.llm.suffix_index import DOC, MERGING, Sampling, SuffixIndex
 from splitmart.scaling.scratch import scratch_folder
 from splitmart.scaling.sizing import shuffle_partitions, stored

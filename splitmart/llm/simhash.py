@@ -65,7 +65,8 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     """
     words = text.lower().split()
     runs = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(HASH_SEED)), "<u8")
+    shingles = map(b" ".join, runs)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
     votes = np.zeros(BITS, np.int64)
     for start in range(0, len(hashes), _VOTES_AT_ONCE):
         bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))

@@ -1,6 +1,6 @@
 """A growing corpus as a logarithmic family of sparse suffix arrays (Bentley and Saxe, 1980).
 
-A *window* is a string of ``min_bytes`` bytes. Each window chooses, by its content alone, an *anchor*
+A *window* is a string of ``min_bytes`` bytes. Each chooses, by its content alone, an *anchor*
 within it, and neighbouring windows mostly choose the same. Only suffixes at anchors are indexed,
 ordered by their first ``depth`` bytes. These lie within the window, so equal windows have equal
 entries, and the windows of an entry without a match occur nowhere else.

@@ -26,7 +26,8 @@ def read_back(formatted, conv_id) -> list[tuple[str, str]]:
 
 def test_segments_worked_by_hand(spark):
     rows = [(1, 7, "assistant", "a\\b</s>"), (1, 2, "user", "[INST] hi")]
-    roles = {**INSTRUCT.roles, "assistant": replace(INSTRUCT.roles["assistant"], learn_closing=True)}
+    assistant = replace(INSTRUCT.roles["assistant"], learn_closing=True)
+    roles = {**INSTRUCT.roles, "assistant": assistant}
     formatted = format_turns(turns(spark, rows), replace(INSTRUCT, roles=roles)).collect()
     assert segments_of(formatted, 1) == [
         ("<s>[INST]", False),
@@ -83,7 +84,8 @@ def test_odd_rows_and_empty_tables(spark):
         (None, None, None, None),
     ]
     formatted = format_turns(with_clashing_columns(turns(spark, rows))).collect()
-    assert read_back(formatted, 1) == [("", "z"), *(("user", text) for text in ("", "b", "b", long))]
+    of_user = [("user", text) for text in ("", "b", "b", long)]
+    assert read_back(formatted, 1) == [("", "z"), *of_user]
     assert read_back(formatted, None) == [("", "")]
     assert validate_conversations(format_turns(turns(spark, []))).isEmpty()
 

@@ -82,7 +82,8 @@ def test_each_source_of_a_sample_comes_within_half_a_document(spark, sample_dir)
 
 
 def test_odd_rows_and_empty_tables(spark):
-    docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (1, prose(1), "rare"), (2, "", "nil")]))
+    rows = [*ODD_ROWS, (1, prose(1), "rare"), (2, "", "nil")]
+    docs = with_clashing_columns(documents(spark, rows))
     mix = mix_sources(docs, rotating_weights)
     targets = dict(mix.sources.select("source", "target").collect())
     assert targets == {"nil": 0, "rare": 360, None: 40_360}

@@ -70,12 +70,13 @@ def test_odd_rows_lose_no_token_and_only_long_ones_are_cut(large, vocabulary, en
 
 @pytest.mark.parametrize("char", ["a", " "])
 def test_an_endless_run_comes_back_whole(spark, vocabulary, encoding, char):
-    found = sorted(segments_of(pack_documents(documents(spark, [(1, char * 1_100_000)]), vocabulary)))
+    docs = documents(spark, [(1, char * 1_100_000)])
+    found = sorted(segments_of(pack_documents(docs, vocabulary)))
     assert encoding.decode([token for *_, ids in found for token in ids][:-1]) == char * 1_100_000
 
 
 def test_partitioning_does_not_change_a_byte(spark, large, vocabulary):
     rows = [(n, prose(n, 10 + n % 50)) for n in range(200)]
     one, other = documents(spark, rows), documents(large, reversed(rows)).repartition(3)
-    packed = [sorted(pack_documents(docs, vocabulary, 256, 9000).collect()) for docs in (one, other)]
+    packed = [sorted(pack_documents(d, vocabulary, 256, 9000).collect()) for d in (one, other)]
     assert packed[0] == packed[1]

@@ -77,7 +77,8 @@ def test_messages_give_the_exact_marginals_of_a_tree_and_close_ones_of_a_loop():
 def test_a_name_is_carried_to_all_its_mentions(field):
     filler = prose(1, 500)
     text = f"Quorvin left. {filler} Ask Dr. Ilsabet Quorvin {filler}" + " and Quorvin" * 30
-    assert Counter(labelled(text, field)) == {("name", "Quorvin"): 31, ("name", "Ilsabet Quorvin"): 1}
+    names = Counter(labelled(text, field))
+    assert names == {("name", "Quorvin"): 31, ("name", "Ilsabet Quorvin"): 1}
     assert labelled(text.replace("Dr. ", "old "), field) == []
 
 

@@ -19,7 +19,8 @@ def test_only_a_pair_table_can_learn_an_interaction():
     truth = (features[1] > 0.5) ^ (features[3] > 0.5)
 
     def held_out_accuracy(n_pairs: int) -> float:
-        model = fit_additive_model(features[:, :4000], truth[:4000] * 1.0, Boosting(n_pairs=n_pairs))
+        boosting = Boosting(n_pairs=n_pairs)
+        model = fit_additive_model(features[:, :4000], truth[:4000] * 1.0, boosting)
         assert [term for term in model.tables if len(term) == 2] == [(1, 3)] * n_pairs
         return np.mean((model.probabilities(features[:, 4000:]) > 0.5) == truth[4000:])
 

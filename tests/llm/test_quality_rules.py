@@ -46,15 +46,17 @@ def test_each_kind_of_junk_fails_its_rule(spark):
 
 def test_the_thresholds_are_a_table(spark):
     docs = documents(spark, [(1, "one two"), (2, "one two three")])
-    assert [row.doc_id for row in apply_rules(docs, [Rule("n_words", most=2)]).collect() if row.kept] == [1]
+    judged = apply_rules(docs, [Rule("n_words", most=2)]).collect()
+    assert [row.doc_id for row in judged if row.kept] == [1]
     assert all(row.kept for row in apply_rules(docs, []).collect())
 
 
 def test_odd_rows_and_empty_tables(spark):
     judged = apply_rules(with_clashing_columns(documents(spark, ODD_ROWS)))
     assert len(judged.columns) == len(set(judged.columns))
-    assert Counter((row.doc_id, row.n_words, row.kept, row.row) for row in judged.collect()) == Counter(
-        (doc_id, len((text or "").split()), len(text or "") > 10, "clash") for doc_id, text in ODD_ROWS
+    texts = [(doc_id, text or "") for doc_id, text in ODD_ROWS]
+    assert Counter(judged.select("doc_id", "n_words", "kept", "row").collect()) == Counter(
+        (doc_id, len(text.split()), len(text) > 10, "clash") for doc_id, text in texts
     )
     assert apply_rules(documents(spark, [])).isEmpty()
 

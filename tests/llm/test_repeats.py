@@ -41,7 +41,8 @@ def test_equal_windows_choose_the_same_anchor():
             assert first == covered
             covered += n_windows
             for start in range(first, covered):
-                assert offsets.setdefault(text[start : start + 12], anchor - start) == anchor - start
+                window = text[start : start + 12]
+                assert offsets.setdefault(window, anchor - start) == anchor - start
     assert covered == len(text) - 11 and set(offsets.values()) == set(range(sampling.reach))
 
 
@@ -68,7 +69,10 @@ def test_edges_runs_hot_passages_and_odd_rows(large):
         (5, "y" * 401),
         (6, "é" + "ha " * 100_000 + "!"),
         (7, prose(904, 40_000)[-900:-300]),
-        *((n, f"{prose(n, 40)} {prose(1, 70)[n % 60 :]} {prose(-n - 999, 40)}") for n in range(10, 200)),
+        *(
+            (n, f"{prose(n, 40)} {prose(1, 70)[n % 60 :]} {prose(-n - 999, 40)}")
+            for n in range(10, 200)
+        ),
     ]
     removed = deduplicate_substrings(with_clashing_columns(documents(large, rows)), n_batches=2)
     assert outcome(removed) == brute_force(rows, 400)

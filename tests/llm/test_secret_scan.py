@@ -17,8 +17,12 @@ GUESSER = Guesser()
 
 
 def plain_spans(text: str) -> list[tuple]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    name = "(?ai)(password|passwd|secret|token|api_?key)"
+    kinds = [
+        ("assign", name + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, shortest in kinds
@@ -83,10 +87,12 @@ def test_hard_values_are_added_and_placeholders_are_not(text, added):
 
 def test_the_certain_spans_equal_the_plain_patterns():
     chance, kinds = random.Random(0), Counter()
-    parts = [*"==: \"'é😀\u212a", "ToKen", "api_key", "ſecret", "AKIA", "0A1B2C3D", "0123456789ab", "x"]
+    parts = [*"==: \"'é😀K", "ToKen", "api_key", "ſecret"]
+    parts += ["AKIA", "0A1B2C3D", "0123456789ab", "x"]
     for _ in range(10_000):
         text = "".join(chance.choices(parts, k=12))
-        assert [span[:3] for span in secret_spans(text, GUESSER, 32) if span[3]] == plain_spans(text)
+        certain = [span[:3] for span in secret_spans(text, GUESSER, 32) if span[3]]
+        assert certain == plain_spans(text)
         kinds.update(kind for kind, *_ in plain_spans(text))
     assert len(kinds) == 3
 

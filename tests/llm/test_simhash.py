@@ -80,7 +80,8 @@ def test_odd_rows_and_a_large_group_of_copies(large):
     assert groups == {10: 300, 901: 4, 904: 1, 905: 2, 906: 2, None: 1}
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([10, 901, 904, 905, 906, 906, None])
+    leaders = [10, 901, 904, 905, 906, 906, None]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(leaders)
 
 
 def test_no_documents_give_no_groups(spark):

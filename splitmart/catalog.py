@@ -10,6 +10,7 @@ from splitmart.plans.events import steps as events
 from splitmart.plans.ingest import steps as ingest
 from splitmart.plans.marts import steps as marts
 from splitmart.plans.readouts import steps as readouts
+from splitmart.plans.upkeep import corrections
 from splitmart.plans.upkeep import steps as upkeep
 from splitmart.streaming.runtime import StreamingTable
 
@@ -51,9 +52,11 @@ REPORTING_STEPS = {
 STEPS = {
     "stage_feeds": ingest.stage_feeds,
     "clean_landed_events": ingest.clean_landed_events,
+    "ingest_feeds": ingest.ingest_feeds,
     "store_clean_events": events.store_clean_events,
     "store_sessions": events.store_sessions,
     "backfill": events.backfill,
+    "compact_events": events.compact_events,
     "merge_events": events.merge_events,
     "build_marts": marts.build_marts,
     "refresh_marts": marts.refresh_marts,
@@ -62,6 +65,8 @@ STEPS = {
     "merge_users": upkeep.merge_users,
     "load_assignments": upkeep.load_assignments,
     "merge_assignments": upkeep.merge_assignments,
+    "load_current_tables": corrections.load_current_tables,
+    "apply_landed_files": corrections.apply_landed_files,
     **REPORTING_STEPS,
 }
 

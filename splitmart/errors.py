@@ -19,3 +19,7 @@ class MissingDataError(SplitmartError):
 
 class LoadError(SplitmartError):
     """A table cannot be published, or did not arrive whole."""
+
+
+class NoExposureError(MissingDataError):
+    """No event exposes a user, as when the exposure event is misspelt."""

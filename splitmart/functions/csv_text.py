@@ -13,6 +13,7 @@ _BARE_TEXT = r'[^",]*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _TEXT_AND_COMMA = f'"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?,'
+_OPEN_FIELD = f'"{_QUOTED_TEXT}'
 
 
 def split_fields(line: Column) -> Column:
@@ -24,3 +25,18 @@ def split_fields(line: Column) -> Column:
 def unescape(field: Column) -> Column:
     """The text that one of ``split_fields`` stands for: its inner quotes are still doubled."""
     return F.replace(field, F.lit('""'), F.lit('"'))
+
+
+def opens_a_field(line: Column) -> Column:
+    """Whether a line that begins a record is sound, and ends within a quoted field."""
+    return line.contains('"') & line.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
+
+
+def keeps_a_field_open(line: Column) -> Column:
+    """Whether a line that begins within a quoted field is sound, and ends within one."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}(?:",(?:{_FIELD},)*+{_OPEN_FIELD})?\z')
+
+
+def closes_a_record(line: Column) -> Column:
+    """Whether a line that begins within a quoted field is sound, and ends its record."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from splitmart.frames import rows_from, smallest_per_key, union_batches
 from splitmart.functions.money import total
+from splitmart.functions.normal import two_sided_p
 from splitmart.functions.times import event_date
 from splitmart.operators.assignments import arms_per_experiment
 from splitmart.operators.cleaning import is_named
@@ -16,11 +17,13 @@ from splitmart.operators.inference import (
     arm_counts,
     conversion_test,
     in_arms,
+    mean_difference,
     with_decision,
 )
 from splitmart.operators.marts import events_in_window, with_arms
 from splitmart.operators.purchases import spending
 from splitmart.scaling.scratch import cut_lineage
+from splitmart.scaling.sizing import measured
 from splitmart.scaling.skew import lookup
 from splitmart.settings import Events, Experiment
 
@@ -107,6 +110,59 @@ def multi_experiment_readout(
 
     ``experiment`` supplies only the arm labels and the significance level.
     """
+    counts = (
+        _planned_conversions(events, in_arms(arms_per_experiment(log), experiment), plans, names)
+        .groupBy("experiment_name")
+        .agg(*(count.alias(name) for name, count in arm_counts(experiment).items()))
+    )
+    planned = plans.select("experiment_name").join(counts, "experiment_name", "left")
+    tests = conversion_test(planned.fillna(0, list(COUNT_COLUMNS)), experiment.alpha)
+    return with_decision(tests, experiment.alpha)
+
+
+def experiment_interactions(
+    events: DataFrame, log: DataFrame, plans: DataFrame, names: Events, experiment: Experiment
+) -> DataFrame:
+    """Per ordered pair of planned experiments: the first one's lift in each arm of the other.
+
+    The ``interaction`` is the difference of the two lifts. A user has one row per plan at most, so
+    the pairs do not grow with the log.
+    """
+    pair = ["experiment_name", "other_experiment"]
+    planned = plans.select("experiment_name")
+    arms = measured(in_arms(arms_per_experiment(log), experiment).join(planned, pair[:1], "semi"))
+    others = arms.withColumnsRenamed({"experiment_name": pair[1], "variant": "other_arm"})
+    lifts = {
+        arm: mean_difference(F.when(F.col("other_arm") == label, F.col("purchased")), experiment)
+        for arm, label in experiment.arms.items()
+    }
+    tests = (
+        _planned_conversions(events, arms, plans, names)
+        .join(others, "user_id")
+        .groupBy(*pair)
+        .agg(
+            F.count("*").alias("users"),
+            *(lift["lift"].alias(f"lift_in_{arm}") for arm, lift in lifts.items()),
+            (lifts["treatment"]["lift"] - lifts["control"]["lift"]).alias("interaction"),
+            F.hypot(*(lift["std_error"] for lift in lifts.values())).alias("std_error"),
+        )
+    )
+    return (
+        planned.agg(F.collect_list("experiment_name").alias("plans"))
+        .selectExpr(*(f"explode(plans) AS {name}" for name in pair))
+        .where("experiment_name != other_experiment")
+        .join(tests, pair, "left")
+        .fillna(0, "users")
+        .withColumn("z_score", F.try_divide("interaction", "std_error"))
+        .withColumn("p_value", two_sided_p("z_score"))
+        .drop("z_score")
+    )
+
+
+def _planned_conversions(
+    events: DataFrame, arms: DataFrame, plans: DataFrame, names: Events
+) -> DataFrame:
+    """Per planned experiment, each user of ``arms`` that it exposed, and whether they bought."""
     member = ["experiment_name", "user_id"]
     rules = plans.withColumnRenamed("eligibility_event", "event_name")
     activity = events.select("user_id", "event_name", "event_ts", "dt")
@@ -116,18 +172,11 @@ def multi_experiment_readout(
         .groupBy(*member)
         .agg(F.min("event_ts").alias("exposure_ts"), F.min("outcome_window_days").alias("days"))
     )
-    members = cut_lineage(exposure.join(in_arms(arms_per_experiment(log), experiment), member))
+    members = cut_lineage(exposure.join(arms, member))
     purchases = events.where(is_named(names.purchase)).select("user_id", "event_ts")
     buyers = (
         events_in_window(purchases, members.drop("variant"), F.col("days"))
         .groupBy(*member)
         .agg(F.lit(1).alias("purchased"))
     )
-    counts = (
-        members.join(buyers, member, "left")
-        .groupBy("experiment_name")
-        .agg(*(count.alias(name) for name, count in arm_counts(experiment).items()))
-    )
-    planned = plans.select("experiment_name").join(counts, "experiment_name", "left")
-    tests = conversion_test(planned.fillna(0, list(COUNT_COLUMNS)), experiment.alpha)
-    return with_decision(tests, experiment.alpha)
+    return members.join(buyers, member, "left").fillna(0, "purchased")

@@ -17,7 +17,7 @@ from splitmart.functions.text import normalize_event_name
 from splitmart.functions.times import clamp_to_session, event_date
 from splitmart.scaling.ordering import number_rows
 from splitmart.scaling.skew import lookup
-from splitmart.schemas import AMOUNT, EVENTS
+from splitmart.schemas import AMOUNT, CLEAN_EVENT_COLUMNS, EVENTS, ID, TIME
 from splitmart.settings import Events
 
 ARM_COLUMNS = ("variant", "experiment_id")
@@ -61,11 +61,11 @@ def attach_variant(rows: DataFrame, arms: DataFrame, default: str | None = None)
     return labelled if default is None else labelled.fillna(default, "variant")
 
 
-def clean_events(
-    raw: DataFrame, arms: DataFrame, names: Events, reports_discount: Column | None = None
-) -> DataFrame:
-    """The clean event table: ``normalize_events`` with each user's variant and experiment."""
-    return attach_variant(normalize_events(raw, names, reports_discount).drop("header"), arms)
+def as_clean_table(events: DataFrame, arms: DataFrame) -> DataFrame:
+    """Normalised events with each user's arm, and with the same columns from any source."""
+    provenance = {"received_ts": TIME, "line_id": ID, "extra_columns": "map<string, string>"}
+    rows = with_absent_columns(attach_variant(events, arms), provenance)
+    return rows.select(*dict.fromkeys([*CLEAN_EVENT_COLUMNS, *provenance, *rows.columns]))
 
 
 def is_named(*names: str) -> Column:

@@ -80,6 +80,11 @@ def touched_rows(rows: DataFrame, arrivals: DataFrame, keys: list[str]) -> DataF
     return lookup(rows, measured(arrivals.select(*keys).distinct()), keys, "left_semi")
 
 
+def rows_of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of some distinct users. If those are stored and few, no row is shuffled."""
+    return lookup(rows, users, ["user_id"], "left_semi")
+
+
 def refresh_states(outcomes: DataFrame, earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Add ``refresh_state``: what a refresh did to each user, given the ``earlier`` exposures."""
     state = """CASE

@@ -4,12 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitmart.frames import any_of, drop_missing_keys
-from splitmart.functions.text import constant
+from splitmart.functions.text import constant, normalize_event_name
 from splitmart.functions.times import duration_seconds
 from splitmart.operators.assignments import first_assignments
+from splitmart.operators.cleaning import normalize_events
 from splitmart.scaling.skew import lookup
-from splitmart.schemas import ASSIGNMENTS, PRODUCTS, SESSIONS, SOURCE_TABLES, USERS, Table
-from splitmart.settings import Landing
+from splitmart.schemas import (
+    ASSIGNMENTS,
+    EVENTS,
+    MONEY,
+    PRODUCTS,
+    SESSIONS,
+    SOURCE_TABLES,
+    USERS,
+    Table,
+)
+from splitmart.settings import Events, Landing, Settings
 from splitmart.sources.landing import (
     field_named,
     field_value,
@@ -40,13 +50,29 @@ def stage_sessions(records: DataFrame) -> DataFrame:
 
 def stage_assignments(records: DataFrame, default_experiment: str) -> DataFrame:
     """Each user's first record. A file without an experiment column is for the default one."""
-    experiment = F.when(has_column("experiment_name"), F.col("experiment_name"))
-    named = records.withColumn("experiment_name", experiment.otherwise(default_experiment))
+    named = _with_experiment(records, default_experiment)
     return first_assignments(named.drop("header"), "line_id")
 
 
-def as_source_table(records: DataFrame, table: Table) -> DataFrame:
-    """All records as rows of their table: logged in file order, and delivered without delay."""
+def clean_records(records: DataFrame, names: Events) -> DataFrame:
+    """Event records as clean events without variants, delivered without delay."""
+    delivered = records.withColumn("received_ts", F.col("event_ts"))
+    return normalize_events(delivered, names, has_column("discount_amount")).drop("header")
+
+
+def as_source_table(records: DataFrame, table: Table, settings: Settings) -> DataFrame:
+    """All records as rows of their table: logged in file order, and delivered without delay.
+
+    A table cannot say that a file lacked a column. So its assignments name the default experiment,
+    and its purchases have a discount of 0, where staging and cleaning would take them to.
+    """
+    if table is ASSIGNMENTS:
+        records = _with_experiment(records, settings.experiment.name)
+    if table is EVENTS:
+        name = normalize_event_name(F.col("event_type"), settings.events.aliases)
+        undiscounted = (name == settings.events.purchase) & ~has_column("discount_amount")
+        discount = F.when(undiscounted, F.lit(0).cast(MONEY)).otherwise(F.col("discount_amount"))
+        records = records.withColumn("discount_amount", discount)
     log = {"assignment_seq": "line_id", "received_ts": "event_ts"}
     return records.select(*(F.col(log.get(name, name)).alias(name) for name in table.columns))
 
@@ -100,6 +126,11 @@ def left_out_lines(lines: DataFrame, landing: Landing) -> DataFrame:
     )
 
 
+def _with_experiment(records: DataFrame, default: str) -> DataFrame:
+    experiment = F.when(has_column("experiment_name"), F.col("experiment_name"))
+    return records.withColumn("experiment_name", experiment.otherwise(default))
+
+
 def _with_reason(lines: DataFrame, landing: Landing, tables: list[Table]) -> DataFrame:
     """The data lines of some feeds, with the ``reason`` that a line shows by itself, if any."""
     keys = {name: table.columns[name] for table in tables for name in table.essential}

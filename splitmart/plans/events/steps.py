@@ -5,18 +5,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitmart.functions.times import event_date
-from splitmart.operators.cleaning import attach_variant, clean_events
+from splitmart.operators.cleaning import as_clean_table
 from splitmart.operators.merging import first_deliveries, unseen_events
 from splitmart.plans.shop import Shop
 from splitmart.scaling.skew import lookup
 from splitmart.schemas import SESSIONS
+from splitmart.sources.compaction import compact
 from splitmart.sources.files import read_like, write_parquet
 
 
 def store_clean_events(shop: Shop) -> None:
     """Clean the source events, and replace their days in the clean event table."""
-    shop.lake.clean_events.replace_days(attach_variant(shop.events, shop.arms))
+    events = shop.events_to_store(shop.settings.events)
+    shop.lake.clean_events.replace_days(as_clean_table(events, shop.arms))
 
 
 def store_sessions(shop: Shop) -> None:
@@ -27,10 +28,14 @@ def store_sessions(shop: Shop) -> None:
 def backfill(shop: Shop) -> None:
     """Clean the days of the backfill settings again with its aliases, and replace only those."""
     names, change = shop.settings.events, shop.settings.backfill
-    day = event_date(F.col("event_ts"))
-    raw = shop.raw_events.where(day.between(change.first_day, change.last_day))
-    changed = replace(names, aliases={**names.aliases, **change.aliases})
-    shop.lake.clean_events.replace_days(clean_events(raw, shop.arms, changed))
+    events = shop.events_to_store(replace(names, aliases={**names.aliases, **change.aliases}))
+    redone = events.where(F.col("dt").between(change.first_day, change.last_day))
+    shop.lake.clean_events.replace_days(as_clean_table(redone, shop.arms))
+
+
+def compact_events(shop: Shop) -> None:
+    """Rewrite the changed days of the clean event table as few files, sorted by user and time."""
+    compact(shop.lake.clean_events, ["user_id", "event_ts"], shop.settings.target_file_bytes)
 
 
 def merge_events(shop: Shop, arrivals: DataFrame | None = None) -> None:
@@ -39,9 +44,11 @@ def merge_events(shop: Shop, arrivals: DataFrame | None = None) -> None:
     A stored delivery is always the earlier one, so the merge only appends. After a stop, a rerun
     appends just what is still missing.
     """
-    table, arrivals = shop.lake.unique_events, arrivals or shop.later_events
+    table, mark = shop.lake.unique_events, shop.lake.load_mark("unique_events")
+    arrivals = arrivals or shop.events_since(mark)
     if table.exists():
         new = unseen_events(arrivals, read_like(arrivals, table.path))
     else:
         new = first_deliveries(arrivals)
     table.append(lookup(new, shop.arms, ["user_id"], skewed_like=arrivals))
+    mark.advance(arrivals.agg(F.max("received_ts")).first()[0])

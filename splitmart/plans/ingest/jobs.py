@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from splitmart.frames import union_batches
 from splitmart.operators import staging
-from splitmart.plans.ingest.steps import STAGED_TABLES, clean_landed_events, stage_feed, stage_feeds
+from splitmart.plans.ingest.steps import STAGED_TABLES, ingest_feeds, stage_feed, stage_feeds
 from splitmart.plans.shop import Shop
 from splitmart.scaling.concurrency import together
 from splitmart.schemas import ASSIGNMENTS, CLEAN_EVENT_COLUMNS, EVENTS, PRODUCTS, SESSIONS, USERS
 from splitmart.settings import DEFAULTS, Settings
 from splitmart.sources.files import read_parquet, write_parquet
-from splitmart.sources.landing import file_report, typed_records
+from splitmart.sources.landing import file_report, parse_lines, typed_records
 
 
 def read_csv_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read each landed file by its own header; list its lines, records and missing columns."""
-    return file_report(Shop(spark, data_dir, settings).landed_lines(), settings.landing)
+    lines = Shop(spark, data_dir, settings).landed_lines()
+    return file_report(parse_lines(lines, settings.landing), settings.landing)
 
 
 def coerce_csv_values(
@@ -56,9 +57,8 @@ def stage_all_feeds(spark: SparkSession, data_dir: str, settings: Settings = DEF
         rows.agg(F.lit(table.feed).alias("feed"), F.count("*").alias("staged_rows"))
         for table, rows in zip(STAGED_TABLES, stage_feeds(shop))
     ]
-    files = file_report(shop.landed_lines(STAGED_TABLES), settings.landing, STAGED_TABLES)
     return (
-        union_batches(files, *stored)
+        union_batches(shop.landed(STAGED_TABLES).files(), *stored)
         .groupBy("feed")
         .agg(
             F.count("file_name").alias("file_count"),
@@ -74,10 +74,8 @@ def clean_csv_events(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Turn landed events into the daily clean table, with variants from landed assignments."""
-    shop = Shop(spark, data_dir, settings)
-    stage_feed(shop, ASSIGNMENTS)
-    clean_landed_events(shop)
-    return shop.lake.clean_events.read().select("line_id", *CLEAN_EVENT_COLUMNS)
+    stored = ingest_feeds(Shop(spark, data_dir, settings), [ASSIGNMENTS])
+    return stored[EVENTS.feed].select("line_id", *CLEAN_EVENT_COLUMNS)
 
 
 def quarantine_csv_lines(

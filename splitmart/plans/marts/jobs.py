@@ -38,9 +38,7 @@ def publish_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """Build both marts and load them into the warehouse; return each user as published."""
     shop = Shop(spark, data_dir, settings)
     steps.build_and_publish_marts(shop)
-    sessions = shop.warehouse.read(steps.EXPOSURE_TABLE).select("user_id", "exposure_session_id")
-    outcomes = shop.warehouse.read(steps.OUTCOME_TABLE)
-    return outcomes.join(sessions, "user_id").select(*outcomes.columns, "exposure_session_id")
+    return steps.published_users(shop)
 
 
 def verify_published_marts(

@@ -6,13 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitmart.errors import LoadError, MissingDataError
+from splitmart.errors import LoadError, NoExposureError
 from splitmart.frames import require_columns
 from splitmart.operators import marts
-from splitmart.operators.cleaning import is_named
-from splitmart.operators.merging import touched_rows
+from splitmart.operators.assignments import first_assignments
+from splitmart.operators.merging import rows_of_users
 from splitmart.plans.shop import Shop
 from splitmart.scaling.concurrency import together
+from splitmart.scaling.sizing import measured, stored
 from splitmart.schemas import EXPOSURE_MART, OUTCOME_MART, SESSIONS
 from splitmart.sources.files import read_parquet
 
@@ -29,6 +30,7 @@ def store_exposure(shop: Shop, events: DataFrame) -> DataFrame:
     _require_exposed_users(shop, events)
     exposure = marts.build_user_exposure(events, experiment.exposure_event)
     exposure = marts.attach_experiment(exposure, events, experiment.name)
+    shop.lake.load_mark("marts").forget()
     return shop.lake.user_exposure.replace(exposure.select(*EXPOSURE_MART))
 
 
@@ -42,17 +44,40 @@ def build_marts(shop: Shop) -> DataFrame:
 
 def build_marts_directly(shop: Shop, events: DataFrame) -> None:
     """Replace both marts from some of ``shop.events``, without storing those first."""
-    exposure = shop.lake.user_exposure.replace(_exposure(shop, events))
+    shop.lake.load_mark("marts").forget()
+    exposure = shop.lake.user_exposure.replace(_exposure(shop, events, shop.arms))
     shop.lake.user_outcomes.replace(_outcomes(shop, events, shop.sessions, exposure))
 
 
 def refresh_marts(shop: Shop) -> None:
     """Recompute the users with events since the last load, and upsert them into both marts."""
-    views = shop.events.where(is_named(shop.settings.experiment.exposure_event))
-    views = views.select("event_id", *marts.EVENT_COLUMNS)
-    touched = touched_rows(views, shop.later_events, ["user_id"])
-    exposure = shop.lake.user_exposure.upsert(_exposure(shop, touched))
-    shop.lake.user_outcomes.upsert(_outcomes(shop, shop.events, shop.sessions, exposure))
+    mark = shop.lake.load_mark("marts")
+    latest = F.max("received_ts").alias("received_ts")
+    touched = stored(shop.events_since(mark).groupBy("user_id").agg(latest))
+    recompute_users(shop, touched.select("user_id"), shop.events, shop.sessions)
+    mark.advance(touched.agg(latest).first()[0])
+
+
+def recompute_users(
+    shop: Shop,
+    users: DataFrame,
+    events: DataFrame,
+    sessions: DataFrame,
+    arms: DataFrame | None = None,
+) -> DataFrame:
+    """Upsert some users into both marts, and return the exposures of those who have one.
+
+    Each table is scanned once, and only the rows of these users go any further.
+    """
+    slim = events.select("event_id", *marts.EVENT_COLUMNS, "net_revenue")
+    own = measured(rows_of_users(slim, users))
+    if arms is None:
+        arms = first_assignments(rows_of_users(shop.assignment_log.drop("assignment_ts"), users))
+    else:
+        arms = rows_of_users(arms, users)
+    exposure = shop.lake.user_exposure.upsert(_exposure(shop, own, arms))
+    shop.lake.user_outcomes.upsert(_outcomes(shop, own, sessions, exposure))
+    return exposure
 
 
 def publish_marts(shop: Shop) -> None:
@@ -78,18 +103,38 @@ def publish_marts(shop: Shop) -> None:
         log.info("published %s with %d rows", name, found)
 
     sizes = together(shop.spark, *(partial(check, name) for name in tables))
+    if not all(sizes):
+        raise NoExposureError("no user is exposed, so the published marts stay as they are")
     together(shop.spark, *(partial(load, name, size) for name, size in zip(tables, sizes)))
 
 
 def build_and_publish_marts(shop: Shop) -> None:
-    """Build both marts straight from the source tables, and publish them."""
+    """Build both marts from the source tables, and publish them. Fail if nobody is exposed."""
+    _require_exposed_users(shop, shop.events)
     build_marts_directly(shop, shop.events)
     publish_marts(shop)
 
 
-def _exposure(shop: Shop, events: DataFrame) -> DataFrame:
+def published_users(shop: Shop) -> DataFrame:
+    """Each user's outcomes and exposure session, as the warehouse holds them."""
+    sessions = shop.warehouse.read(EXPOSURE_TABLE).select("user_id", "exposure_session_id")
+    outcomes = shop.warehouse.read(OUTCOME_TABLE)
+    return outcomes.join(sessions, "user_id").select(*outcomes.columns, "exposure_session_id")
+
+
+def freshly_published_outcomes(shop: Shop) -> DataFrame:
+    """Publish the marts and read the outcomes back. If nobody is exposed, replace nothing."""
+    try:
+        build_and_publish_marts(shop)
+    except NoExposureError as error:
+        log.warning("nothing is published: %s", error)
+        return marts.conform_mart(shop.outcome_mart, OUTCOME_MART).limit(0)
+    return shop.warehouse.read(OUTCOME_TABLE)
+
+
+def _exposure(shop: Shop, events: DataFrame, arms: DataFrame) -> DataFrame:
     exposure = marts.build_user_exposure(events, shop.settings.experiment.exposure_event)
-    return marts.with_arms(exposure, shop.arms).select(*EXPOSURE_MART)
+    return marts.with_arms(exposure, arms).select(*EXPOSURE_MART)
 
 
 def _outcomes(shop: Shop, events: DataFrame, sessions: DataFrame, exposure: DataFrame) -> DataFrame:
@@ -101,4 +146,4 @@ def _outcomes(shop: Shop, events: DataFrame, sessions: DataFrame, exposure: Data
 def _require_exposed_users(shop: Shop, events: DataFrame) -> None:
     name = shop.settings.experiment.exposure_event
     if marts.exposing_events(events, name).isEmpty():
-        raise MissingDataError(f"no user is exposed: the clean events hold no {name} event")
+        raise NoExposureError(f"no user is exposed: the clean events hold no {name} event")

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from splitmart.operators import inference, propensity, regression, segments
-from splitmart.plans.marts.steps import build_and_publish_marts
+from splitmart.plans.marts.steps import freshly_published_outcomes
 from splitmart.plans.readouts.steps import analyse_regression
 from splitmart.plans.shop import Shop
 from splitmart.scaling.scratch import cut_lineage
@@ -20,8 +20,7 @@ def regression_analysis(
 ) -> DataFrame:
     """Publish the marts and regress purchase on treatment and engagement."""
     shop = Shop(spark, data_dir, settings)
-    build_and_publish_marts(shop)
-    return analyse_regression(shop)
+    return analyse_regression(shop, freshly_published_outcomes(shop))
 
 
 def regression_fit_summary(

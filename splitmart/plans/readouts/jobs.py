@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitmart.operators import breakdowns, inference, marts, regression, robustness
-from splitmart.plans.ingest.steps import clean_landed_events, stage_feeds
-from splitmart.plans.marts.steps import build_and_publish_marts, build_marts, publish_marts
+from splitmart.plans.ingest.steps import ingest_feeds
+from splitmart.plans.marts.steps import build_marts, freshly_published_outcomes, publish_marts
 from splitmart.plans.readouts import steps
 from splitmart.plans.shop import Shop
 from splitmart.scaling.scratch import cut_lineage
@@ -21,8 +21,7 @@ def experiment_end_to_end(
     stopped anywhere can be started again.
     """
     shop = Shop(spark, data_dir, settings)
-    stage_feeds(shop)
-    clean_landed_events(shop)
+    ingest_feeds(shop)
     build_marts(shop)
     publish_marts(shop)
     clean_event_rows = shop.lake.clean_events.read().agg(F.count("*")).scalar()
@@ -31,15 +30,14 @@ def experiment_end_to_end(
 
 def ab_analysis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the marts and test for a change in conversion: lift, z-test and interval."""
-    shop = Shop(spark, data_dir, settings)
-    build_and_publish_marts(shop)
-    return steps.analyse_conversion(shop)
+    outcomes = freshly_published_outcomes(Shop(spark, data_dir, settings))
+    return inference.ab_test(outcomes, settings.experiment)
 
 
 def conversion_z_test(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Run the two-proportion z-test straight from the source tables, writing nothing."""
+    """Run the two-proportion z-test from the source tables, replacing no table."""
     users = Shop(spark, data_dir, settings).conversions
     return inference.two_proportion_z_test(users, settings.experiment)
 
@@ -47,7 +45,7 @@ def conversion_z_test(
 def conversion_lift_interval(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give the confidence interval of the lift straight from the source tables, writing nothing."""
+    """Give the confidence interval of the lift from the source tables, replacing no table."""
     users = Shop(spark, data_dir, settings).conversions
     return inference.confidence_interval(users, settings.experiment)
 
@@ -115,6 +113,17 @@ def multi_experiment_readout(
     )
 
 
+def experiment_interactions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Test whether each experiment's lift depends on the user's arm in each other experiment."""
+    shop = Shop(spark, data_dir, settings)
+    log, plans = shop.assignment_log, shop.experiment_plans
+    return breakdowns.experiment_interactions(
+        shop.events, log, plans, settings.events, settings.experiment
+    )
+
+
 def pre_period_adjusted_lift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

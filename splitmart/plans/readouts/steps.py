@@ -18,9 +18,10 @@ def analyse_conversion(shop: Shop) -> DataFrame:
     return inference.ab_test(shop.warehouse.read(OUTCOME_TABLE), shop.settings.experiment)
 
 
-def analyse_regression(shop: Shop) -> DataFrame:
+def analyse_regression(shop: Shop, outcomes: DataFrame | None = None) -> DataFrame:
     """Regress purchase on treatment and engagement in the published outcomes."""
-    return regression.logit_coefficients(_purchase_model(shop), shop.settings.experiment.alpha)
+    model = _purchase_model(shop, outcomes)
+    return regression.logit_coefficients(model, shop.settings.experiment.alpha)
 
 
 def summarise_regression(shop: Shop) -> DataFrame:
@@ -41,6 +42,6 @@ def decide(shop: Shop) -> DataFrame:
     return inference.with_decision(test, experiment.alpha)
 
 
-def _purchase_model(shop: Shop) -> regression.PurchaseModel:
-    outcomes, experiment = shop.warehouse.read(OUTCOME_TABLE), shop.settings.experiment
+def _purchase_model(shop: Shop, outcomes: DataFrame | None = None) -> regression.PurchaseModel:
+    outcomes, experiment = outcomes or shop.warehouse.read(OUTCOME_TABLE), shop.settings.experiment
     return regression.fit_purchase_model(regression.regression_features(outcomes, experiment))

@@ -13,15 +13,16 @@ from splitmart.operators import marts
 from splitmart.operators.assignments import first_assignments
 from splitmart.operators.cleaning import ARM_COLUMNS, normalize_events
 from splitmart.operators.purchases import purchase_ledger, purchase_outcomes
-from splitmart.operators.staging import as_source_table, stage_sessions
+from splitmart.operators.staging import as_source_table, clean_records, stage_sessions
 from splitmart.scaling.scratch import scratch_folder
 from splitmart.scaling.sizing import measured
 from splitmart.schemas import ASSIGNMENTS, EVENTS, PRODUCTS, SESSIONS, SOURCE_TABLES, USERS, Table
-from splitmart.settings import DEFAULTS, Settings
-from splitmart.sources.files import read_parquet, write_parquet
+from splitmart.settings import DEFAULTS, Events, Settings
+from splitmart.sources.files import read_parquet
 from splitmart.sources.folders import Folder
+from splitmart.sources.journal import LoadMark
 from splitmart.sources.lake import Lake
-from splitmart.sources.landing import typed_records
+from splitmart.sources.landing import LandedFeeds
 from splitmart.sources.landing_folder import read_landing_folder
 from splitmart.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse
 
@@ -39,6 +40,7 @@ class Shop:
         self.settings = settings
         self._run_id = uuid4().hex
         self._opened: dict[str, DataFrame] = {}
+        self._feeds: dict[str, LandedFeeds] = {}
 
     def source(self, table: Table) -> DataFrame:
         """A source table, typed but uncleaned. Where there is no Parquet, its feed stands in."""
@@ -73,12 +75,24 @@ class Shop:
 
     def landed_lines(self, tables: Sequence[Table] = SOURCE_TABLES) -> DataFrame:
         """The lines of the landed CSV files, of at least the feeds that deliver ``tables``."""
-        if self._has_table("landing_lines"):
+        paths = self.settings.landing.input_paths
+        if not paths and self._has_table("landing_lines"):
             return self._landing_lines
-        feeds = " ".join(table.feed for table in tables)
-        if feeds not in self._opened:
-            self._opened[feeds] = read_landing_folder(self.spark, self.data_dir, tables)
-        return self._opened[feeds]
+        return read_landing_folder(self.spark, self.data_dir, tables, paths)
+
+    def landed(self, tables: Sequence[Table]) -> LandedFeeds:
+        """The feeds that deliver ``tables``, parsed once however often a job reads them."""
+        name = " ".join(table.feed for table in tables)
+        if name not in self._feeds:
+            lines = self.landed_lines(tables)
+            self._feeds[name] = LandedFeeds(lines, self.settings.landing, tables)
+        return self._feeds[name]
+
+    def events_to_store(self, names: Events) -> DataFrame:
+        """The source events cleaned by ``names``, with all that their source says about them."""
+        if self._has_table(EVENTS.name):
+            return normalize_events(self.raw_events, names)
+        return clean_records(self.landed([EVENTS]).records(EVENTS), names)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -95,6 +109,11 @@ class Shop:
         """The clean events that arrived since."""
         return self.events.where(~self.in_first_load)
 
+    def events_since(self, mark: LoadMark) -> DataFrame:
+        """The clean events that a table may lack: from its mark on, or else ``later_events``."""
+        start = mark.read() or self.settings.calendar.loaded_until
+        return self.events.where(F.col("received_ts") >= instant(start))
+
     @cached_property
     def sessions(self) -> DataFrame:
         """Staged sessions."""
@@ -148,7 +167,7 @@ class Shop:
     @cached_property
     def lake(self) -> Lake:
         root = self.settings.output_dir or scratch_folder(self.spark, "run", self._run_id)
-        return Lake(self.spark, root)
+        return Lake(self.spark, root, self.settings.landing.output_paths)
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -165,12 +184,11 @@ class Shop:
     def _from_parquet(self, table: Table) -> DataFrame:
         landing = self.settings.landing
         required = landing.required_columns.get(table.feed, table.essential)
-        return map_columns(self._read(table.name), landing.header_names, required, table.name)
+        names = landing.names_of(table.feed)
+        return map_columns(self._read(table.name), names, required, table.name)
 
     def _from_feed(self, table: Table) -> DataFrame:
-        """Stored as Parquet, so that the text is parsed once however often a job scans it."""
-        records = typed_records(self.landed_lines([table]), table, self.settings.landing)
-        return write_parquet(as_source_table(records, table), scratch_folder(self.spark, "typed"))
+        return as_source_table(self.landed([table]).records(table), table, self.settings)
 
     def _has_table(self, name: str) -> bool:
         return Folder(self.spark, self.data_dir).holds(f"{name}.parquet")

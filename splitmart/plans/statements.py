@@ -20,5 +20,9 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """The self-contained SQL of the query ``name``."""
-    text = _files()[name].read_text(encoding="utf-8")
+    return expanded(_files()[name].read_text(encoding="utf-8"))
+
+
+def expanded(text: str) -> str:
+    """SQL with the queries that it names written out."""
     return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{statement(part[1])})", text)

@@ -7,9 +7,9 @@ from splitmart.functions.money import total
 from splitmart.operators.merging import refresh_states
 from splitmart.plans.events.steps import backfill, merge_events, store_clean_events
 from splitmart.plans.ingest.steps import stage_feed
-from splitmart.plans.marts.steps import build_marts_directly, refresh_marts
+from splitmart.plans.marts.steps import build_marts_directly, published_users, refresh_marts
 from splitmart.plans.shop import Shop
-from splitmart.plans.upkeep import steps
+from splitmart.plans.upkeep import corrections, steps
 from splitmart.scaling.concurrency import together
 from splitmart.schemas import ASSIGNMENTS, USERS
 from splitmart.settings import DEFAULTS, Settings
@@ -75,3 +75,16 @@ def refresh_user_outcomes(
     earlier = shop.lake.user_exposure.read()
     refresh_marts(shop)
     return refresh_states(shop.lake.user_outcomes.read(), earlier, shop.later_events)
+
+
+def apply_landed_batch(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Load the source tables, apply the landed files with their corrections, and publish."""
+    shop = Shop(spark, data_dir, settings)
+    corrections.load_current_tables(shop)
+    earlier = shop.lake.user_exposure.read().selectExpr("user_id", "false AS newly_exposed")
+    corrections.apply_landed_files(shop)
+    published = published_users(shop)
+    marked = published.join(earlier, "user_id", "left").fillna(True, "newly_exposed")
+    return marked.select(*published.columns, "newly_exposed")

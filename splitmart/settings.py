@@ -46,13 +46,32 @@ def _require(holds: bool, message: str) -> None:
 
 @dataclass(frozen=True)
 class Landing:
-    """How landed CSV files are read. ``timestamp_formats`` are tried after ISO 8601."""
+    """How landed CSV files are read. ``timestamp_formats`` are tried after ISO 8601.
+
+    A feed's entry in ``feed_header_names`` adds to the shared ``header_names`` and overrides them.
+    Those in ``input_paths`` and ``output_paths`` say where its files land and where its staged
+    or clean table goes; a relative path starts from the data folder or the output folder.
+    """
 
     header_names: Mapping[str, str] = field(default_factory=HEADER_NAMES.copy)
+    feed_header_names: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    input_paths: Mapping[str, str] = field(default_factory=dict)
+    output_paths: Mapping[str, str] = field(default_factory=dict)
     required_columns: Mapping[str, tuple[str, ...]] = field(default_factory=REQUIRED_COLUMNS.copy)
     missing_marks: tuple[str, ...] = ("", "NA", "NaN", "null", "NULL")
     timestamp_formats: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        named = {*self.feed_header_names, *self.input_paths, *self.output_paths}
+        unknown = sorted(named - set(REQUIRED_COLUMNS))
+        _require(not unknown, f"unknown feeds: {', '.join(unknown)}")
+        outputs = {path.strip("/.") for path in self.output_paths.values()} - {""}
+        _require(len(outputs) == len(self.output_paths), "each feed needs its own output path")
+
+    def names_of(self, feed: str) -> dict[str, str]:
+        """The column that each source header of a feed stands for."""
+        return {**self.header_names, **self.feed_header_names.get(feed, {})}
+
 
 @dataclass(frozen=True)
 class Events:
@@ -155,6 +174,7 @@ class Analysis:
     seed: int = 42
     engagement_segments: int = 5
     top_products: int = 10
+    attribution_days: int = 7
 
 
 @dataclass(frozen=True)
@@ -210,6 +230,7 @@ class Settings:
     """
 
     output_dir: str | None = None
+    target_file_bytes: int = 128 * 2**20
     landing: Landing = field(default_factory=Landing)
     events: Events = field(default_factory=Events)
     experiment: Experiment = field(default_factory=Experiment)

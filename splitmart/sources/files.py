@@ -1,5 +1,7 @@
 """Reading and writing Parquet and CSV tables."""
 
+from collections.abc import Iterable, Sequence
+from datetime import date
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
@@ -8,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from splitmart.errors import MissingDataError
 from splitmart.sources.folders import Folder
+from splitmart.sources.journal import Journal
 
 # RFC 4180 with nothing trimmed.
 CSV_DIALECT = {
@@ -55,23 +58,70 @@ class DailyTable:
     def exists(self) -> bool:
         return Folder(self._spark, self.path).exists()
 
+    def has_days(self) -> bool:
+        return any(name.startswith("dt=") for name in Folder(self._spark, self.path).names())
+
     def read(self) -> DataFrame:
         """All rows. A table without files is an error, unless it was just written that way."""
         if self._written is None:
             return read_parquet(self._spark, self.path)
         return read_like(self._written, self.path)
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows``, and no others."""
-        writer = by_day(rows).write.option("partitionOverwriteMode", "dynamic")
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self.finish_rewrite()
+        writer = by_day(rows).write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path, mode="overwrite", partitionBy="dt")
         self._written = rows
 
+    def replace_days(self, rows: DataFrame) -> None:
+        """Replace the days that occur in ``rows``, and no others."""
+        self.finish_rewrite()
+        self._write_days(by_day(rows))
+
     def append(self, rows: DataFrame) -> None:
         """Add files to the days that occur in ``rows``. No stored file changes."""
+        self.finish_rewrite()
         by_day(rows).write.parquet(self.path, mode="append", partitionBy="dt")
         self._written = rows
 
+    def rewrite_days(
+        self, days: Iterable[date], rows: DataFrame, n_files: int = 0, order: Sequence[str] = ()
+    ) -> None:
+        """Replace ``days`` by ``rows``, which may come from the table itself and leave a day empty.
+
+        The rows are first kept beside the table, so that ``finish_rewrite`` can make up for a stop.
+        With ``n_files``, their ``file_no`` deals them into that many files, each in ``order``.
+        """
+        rows.write.parquet(f"{self.path}.rewrite/rows", mode="overwrite")
+        self.journal("rewrite").append(days=list(map(str, days)), n_files=n_files, order=order)
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Complete a rewrite that was stopped, if any. Call it before reading for another."""
+        journal = self.journal("rewrite")
+        if not (plan := journal.last()):
+            return
+        rows = self._spark.read.parquet(f"{self.path}.rewrite/rows")
+        if plan["n_files"]:
+            dealt = rows.repartitionById(plan["n_files"], "file_no").drop("file_no")
+            self._write_days(dealt.sortWithinPartitions("dt", *plan["order"]))
+        else:
+            self._write_days(by_day(rows))
+        filled = {str(row.dt) for row in rows.select("dt").distinct().collect()}
+        for day in set(plan["days"]) - filled:
+            write_parquet(rows.drop("dt", "file_no").limit(0), f"{self.path}/dt={day}")
+        journal.append()
+
+    def journal(self, purpose: str) -> Journal:
+        """Notes about the table, kept beside it."""
+        return Journal(self._spark, f"{self.path}.{purpose}/journal")
+
+    def _write_days(self, rows: DataFrame) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy="dt")
+        self._written = rows
+
 
 def by_day(rows: DataFrame) -> DataFrame:
     """Gather rows for well-sized files: small days share a task and large days are split."""

@@ -1,5 +1,8 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
+import re
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +38,15 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._to_path(self._path, name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._files.create(self._to_path(self._path, name))) as stream:
+            stream.write(text.encode())
+
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends. Only for one that this run has made."""
         self._files.deleteOnExit(self._path)
@@ -44,3 +56,8 @@ class Folder:
         source = self._to_path(self._path, name)
         if not self._files.rename(source, self._to_path(target._path, name)):
             raise OSError(f"could not move {source} to {target._path}")
+
+
+def resolved(root: str, path: str) -> str:
+    """A path within ``root``, unless it is absolute or has a scheme."""
+    return path if re.match(r"/|[\w+.-]+:/", path) else f"{root}/{path}"

@@ -10,12 +10,13 @@ from splitmart.frames import union_batches
 from splitmart.scaling.ordering import first_per_key
 from splitmart.sources.folders import Folder
 
-# After this many upserts the table is written out in full again, which keeps reads cheap.
+# After this many upserts they are folded into one, which keeps reads cheap. The whole table is
+# written again only once they reach this share of its size, so that cost follows the changes.
 MAX_PENDING_CHANGES = 16
+REWRITE_SHARE = 0.25
 
-# Of two folders with the same number, the full one sorts last and includes the other.
-_CHANGES = "changes"
-_FULL = "full"
+# Of folders with the same number, each kind sorts after those that it includes.
+_CHANGES, _DELETIONS, _FOLDED, _FULL = "changes", "deletions", "folded", "full"
 
 
 class KeyedTable:
@@ -39,7 +40,13 @@ class KeyedTable:
         live = self._live_folders()
         if not live:
             raise MissingDataError(f"no table has been written under {self.path}")
-        return self._current([self._read_folder(name) for name in live])
+        base = self._read_folder(live[0])
+        if len(live) == 1:
+            return base
+        changed = union_batches(*(self._read_folder(name) for name in live[1:]))
+        changed_keys = changed.select(F.struct(*self.keys).alias("_key"))
+        kept = base.join(changed_keys, F.struct(*self.keys) == F.col("_key"), "left_anti")
+        return kept.unionByName(self._latest(live[1:]))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -58,37 +65,50 @@ class KeyedTable:
         if version is not None and version <= last:
             return rows.limit(0)
         if len(live) > MAX_PENDING_CHANGES:
-            self._write(self.read(), last, _FULL)
+            self._fold(live)
         return self._write(rows, version or last + 1, _CHANGES)
 
+    def delete(self, rows: DataFrame) -> None:
+        """Take out some of the table's own rows."""
+        if not rows.isEmpty():
+            self._write(rows, _number(self._live_folders()[-1]) + 1, _DELETIONS)
+
     def superseded(self) -> list[str]:
         """Folders that no new reader needs, for a retention job to remove."""
         live = self._live_folders()
-        return [f"{self.path}/{name}" for name in self._folder.names() if live and name < live[0]]
+        older = (name for name in self._folder.names() if live and name < live[-1])
+        return [f"{self.path}/{name}" for name in older if name not in live]
 
     def _live_folders(self) -> list[str]:
-        """The last full write and the changes since, oldest first."""
+        """The last full write and the changes since that no fold includes, oldest first."""
         live = []
         for name in reversed(self._folder.names()):
-            if self._folder.holds(f"{name}/_SUCCESS"):
+            is_folded_in = live and live[0].endswith(_FOLDED) and not name.endswith(_FULL)
+            if not is_folded_in and self._folder.holds(f"{name}/_SUCCESS"):
                 live.insert(0, name)
                 if name.endswith(_FULL):
                     break
         return live
 
-    def _current(self, layers: Sequence[DataFrame]) -> DataFrame:
-        base, *changes = layers
-        if not changes:
-            return base
-        aged = union_batches(
-            *(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(changes)))
-        )
-        latest = changes[0]
-        if len(changes) > 1:
-            latest = first_per_key(aged, self.keys, ["_age"]).drop("_age")
-        changed_keys = aged.select(F.struct(*self.keys).alias("_key"))
-        kept = base.join(changed_keys, F.struct(*self.keys) == F.col("_key"), "left_anti")
-        return kept.unionByName(latest)
+    def _fold(self, live: list[str]) -> None:
+        base_size, *sizes = (Folder(self._spark, f"{self.path}/{name}").size() for name in live)
+        if sum(sizes) >= REWRITE_SHARE * base_size or any(n.endswith(_DELETIONS) for n in live):
+            self._write(self.read(), _number(live[-1]), _FULL)
+        else:
+            self._write(self._latest(live[1:]), _number(live[-1]), _FOLDED)
+
+    def _latest(self, changes: Sequence[str]) -> DataFrame:
+        """The last row that some folders, oldest first, hold of each key, unless it is deleted."""
+        layers = [
+            self._read_folder(name).withColumns(
+                {"_age": F.lit(age), "_deleted": F.lit(name.endswith(_DELETIONS))}
+            )
+            for age, name in enumerate(reversed(changes))
+        ]
+        latest = union_batches(*layers)
+        if len(layers) > 1:
+            latest = first_per_key(latest, self.keys, ["_age"])
+        return latest.where("NOT _deleted").select(*self._schema.names)
 
     def _read_folder(self, name: str) -> DataFrame:
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read

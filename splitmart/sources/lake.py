@@ -1,21 +1,26 @@
 """Where each stored table lives under the output folder."""
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 from splitmart.sources.files import DailyTable
-from splitmart.sources.folders import Folder
+from splitmart.sources.folders import Folder, resolved
+from splitmart.sources.journal import LoadMark
 from splitmart.sources.keyed_table import KeyedTable
 
 
 class Lake:
-    """The layout of one output folder."""
+    """The layout of one output folder. ``feed_paths`` moves the tables of single feeds."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, feed_paths: Mapping[str, str]):
         self.spark = spark
         self.root = Folder(spark, root).uri
-        self.clean_events = DailyTable(spark, f"{self.root}/events/clean")
+        self._feed_paths = {"events": "events/clean", **feed_paths}
+        self.clean_events = DailyTable(spark, self.staged("events"))
+        self.current_events = DailyTable(spark, f"{self.root}/current/events")
+        self.current_sessions = DailyTable(spark, f"{self.root}/current/sessions")
         self.unique_events = DailyTable(spark, f"{self.root}/events/unique")
         self.event_batches = f"{self.root}/events/batches"
         self.event_export = f"{self.root}/exports/events"
@@ -23,7 +28,10 @@ class Lake:
         self.warehouse = f"{self.root}/warehouse"
 
     def staged(self, feed: str) -> str:
-        return f"{self.root}/staged/{feed}"
+        return resolved(self.root, self._feed_paths.get(feed, f"staged/{feed}"))
+
+    def load_mark(self, table_name: str) -> LoadMark:
+        return LoadMark(self.spark, f"{self.root}/progress/{table_name}")
 
     def report(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
@@ -53,5 +61,14 @@ class Lake:
     def user_outcomes(self) -> KeyedTable:
         return self._by_user("marts/user_outcomes")
 
+    @cached_property
+    def stale_users(self) -> KeyedTable:
+        """The users whose mart rows a merge that is under way has still to recompute."""
+        return self._by_user("progress/stale_users")
+
+    @cached_property
+    def applied_files(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/progress/applied_files", ["feed", "file_name"])
+
     def _by_user(self, folder: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{folder}", ["user_id"])

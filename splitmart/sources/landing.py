@@ -9,11 +9,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitmart.frames import computed_once
+from splitmart.frames import computed_once, union_batches
 from splitmart.functions.casts import to_type
 from splitmart.functions.csv_text import split_fields, unescape
-from splitmart.functions.text import constant, renamed
-from splitmart.scaling.sizing import is_small, measured
+from splitmart.functions.text import constant
+from splitmart.scaling.sizing import is_small, measured, stored
 from splitmart.scaling.skew import lookup
 from splitmart.schemas import SOURCE_TABLES, Table
 from splitmart.settings import Landing
@@ -21,20 +21,55 @@ from splitmart.settings import Landing
 FILE = ["feed", "file_name"]
 
 
+class LandedFeeds:
+    """The lines of some feeds. Each is parsed once, when its feed is first asked for."""
+
+    def __init__(self, lines: DataFrame, landing: Landing, tables: Sequence[Table]):
+        self._lines, self._landing, self._tables = lines, landing, tables
+        self._headers = measured(_file_headers(lines_of(lines, tables), landing, tables))
+        self._typed: dict[str, DataFrame] = {}
+
+    def records(self, table: Table) -> DataFrame:
+        """The ``typed_records`` of a feed."""
+        return _records(self._parsed(table), table)
+
+    def malformed(self, table: Table) -> DataFrame:
+        """The lines of a feed with broken quoting or the wrong number of fields."""
+        return self._parsed(table).where("status = 'malformed'").select(*FILE, "line_no", "line")
+
+    def refused(self, table: Table) -> DataFrame:
+        """The ``refused_files`` of a feed."""
+        return refused_files(self._parsed(table), self._landing, [table])
+
+    def files(self) -> DataFrame:
+        """The ``file_report`` of all feeds."""
+        parsed = (self._parsed(table).select(*FILE, "lacking", "status") for table in self._tables)
+        return file_report(union_batches(*parsed), self._landing, self._tables)
+
+    def _parsed(self, table: Table) -> DataFrame:
+        if table.feed not in self._typed:
+            parsed = parse_lines(self._lines, self._landing, [table], self._headers)
+            self._typed[table.feed] = stored(_typed_lines(parsed, table, self._landing))
+        return self._typed[table.feed]
+
+
 def lines_of(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """The lines of the feeds that deliver ``tables``."""
     return lines.where(F.col("feed").isin([table.feed for table in tables]))
 
 
 def parse_lines(
-    lines: DataFrame, landing: Landing, tables: Sequence[Table] = SOURCE_TABLES
+    lines: DataFrame,
+    landing: Landing,
+    tables: Sequence[Table] = SOURCE_TABLES,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """Split the lines of some feeds, and give each line its file's ``header`` and a ``status``.
 
     The status is ``header``, ``refused_file``, ``malformed`` or ``record``.
     """
     lines = lines_of(lines, tables)
-    headers = measured(_file_headers(lines, landing, tables))
+    headers = headers or measured(_file_headers(lines, landing, tables))
     if is_small(lines):
         # A small table is read by one task, and yet parsing it can keep all cores busy.
         lines = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "line_id")
@@ -48,30 +83,20 @@ def parse_lines(
 
 
 def file_report(
-    lines: DataFrame, landing: Landing, tables: Sequence[Table] = SOURCE_TABLES
+    parsed: DataFrame, landing: Landing, tables: Sequence[Table] = SOURCE_TABLES
 ) -> DataFrame:
-    """Per file: the required columns that it lacks, its data lines and its records."""
-    counts = (
-        parse_lines(lines, landing, tables)
-        .groupBy(*FILE, "lacking")
-        .agg(
-            F.expr("count_if(status != 'header') AS data_lines"),
-            F.expr("count_if(status = 'record') AS records"),
-        )
+    """Per file of parsed lines: the required columns that it lacks, its data lines and records."""
+    counts = parsed.groupBy(*FILE, "lacking").agg(
+        F.expr("count_if(status != 'header') AS data_lines"),
+        F.expr("count_if(status = 'record') AS records"),
     )
     return counts.select(*FILE, _missing_columns(landing, tables), "data_lines", "records")
 
 
-def refused_files(lines: DataFrame, landing: Landing, tables: Sequence[Table]) -> DataFrame:
-    """The files that lack a required column. No data line is split to find them."""
-    lines = lines_of(lines, tables)
-    return (
-        lines.select(*FILE)
-        .distinct()
-        .join(_file_headers(lines, landing, tables), FILE, "left")
-        .select(*FILE, _missing_columns(landing, tables))
-        .dropna(subset="missing_columns")
-    )
+def refused_files(parsed: DataFrame, landing: Landing, tables: Sequence[Table]) -> DataFrame:
+    """The files of parsed lines that lack a required column."""
+    files = parsed.where("status IN ('header', 'refused_file')").select(*FILE, "lacking").distinct()
+    return files.select(*FILE, _missing_columns(landing, tables)).dropna(subset="missing_columns")
 
 
 def typed_records(lines: DataFrame, table: Table, landing: Landing) -> DataFrame:
@@ -81,16 +106,7 @@ def typed_records(lines: DataFrame, table: Table, landing: Landing) -> DataFrame
     file has. Columns unknown to the table go as text into the map ``extra_columns``, so a file
     with a new column cannot change the schema of a stored table.
     """
-    declared = table.feed_columns
-    records = parse_lines(lines, landing, [table]).where("status = 'record'")
-    unknown = F.col("unknown")
-    extras = F.transform(unknown, lambda name: field_value(field_named(name), "string", landing))
-    return with_typed_fields(records, declared, landing).select(
-        "line_id",
-        *declared,
-        F.when(F.size(unknown) > 0, F.map_from_arrays(unknown, extras)).alias("extra_columns"),
-        "header",
-    )
+    return _records(_typed_lines(parse_lines(lines, landing, [table]), table, landing), table)
 
 
 def with_typed_fields(parsed: DataFrame, types: Mapping[str, str], landing: Landing) -> DataFrame:
@@ -118,13 +134,31 @@ def field_value(field: Column, kind: str, landing: Landing) -> Column:
     return F.when(~is_missing(field, landing), value)
 
 
+def _typed_lines(parsed: DataFrame, table: Table, landing: Landing) -> DataFrame:
+    """Parsed lines with typed columns in place of their text, which only malformed ones keep."""
+    unknown = F.col("unknown")
+    extras = F.transform(unknown, lambda name: field_value(field_named(name), "string", landing))
+    return with_typed_fields(parsed, table.feed_columns, landing).select(
+        *("line_id", *FILE, "line_no", "status", "header", "lacking", *table.feed_columns),
+        F.when(F.size(unknown) > 0, F.map_from_arrays(unknown, extras)).alias("extra_columns"),
+        F.expr("if(status = 'malformed', line, NULL) AS line"),
+    )
+
+
+def _records(typed: DataFrame, table: Table) -> DataFrame:
+    records = typed.where("status = 'record'")
+    return records.select("line_id", *table.feed_columns, "extra_columns", "header")
+
+
 def _file_headers(lines: DataFrame, landing: Landing, tables: Sequence[Table]) -> DataFrame:
     """Per file: its column names, the required ones ``lacking`` and the ``unknown`` ones."""
     first_lines = (
         lines.where("line_no = 1").groupBy(*FILE).agg(F.min_by("line", "line_id").alias("line"))
     )
+    by_feed = {table.feed: landing.names_of(table.feed) for table in tables}
+    names = constant(by_feed, "map<string, map<string, string>>")[F.col("feed")]
     header = F.transform(
-        split_fields(F.col("line")), lambda name: renamed(unescape(name), landing.header_names)
+        split_fields(F.col("line")), lambda name: F.coalesce(names[unescape(name)], unescape(name))
     )
     declared = _per_feed({table.feed: list(table.feed_columns) for table in tables})
     return first_lines.select(*FILE, header.alias("header")).withColumns(

@@ -1,18 +1,18 @@
 """Turning a folder of CSV files into the table of lines that the landing jobs read."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from splitmart.errors import MissingDataError
 from splitmart.frames import union_batches
-from splitmart.scaling.scratch import scratch_folder
-from splitmart.scaling.sizing import measured
+from splitmart.functions.csv_text import closes_a_record, keeps_a_field_open, opens_a_field
+from splitmart.scaling.ordering import running
+from splitmart.scaling.sizing import measured, stored
 from splitmart.scaling.skew import lookup
 from splitmart.schemas import SOURCE_TABLES, Table
-from splitmart.sources.files import write_parquet
-from splitmart.sources.folders import Folder
+from splitmart.sources.folders import Folder, resolved
 from splitmart.sources.landing import FILE
 
 # A line's id is made of its feed, the split of a file that it lies in, and its place in the split.
@@ -21,26 +21,45 @@ IDS_PER_SPLIT = 2**33
 
 
 def read_landing_folder(
-    spark: SparkSession, folder: str, tables: Sequence[Table] = SOURCE_TABLES
+    spark: SparkSession,
+    folder: str,
+    tables: Sequence[Table] = SOURCE_TABLES,
+    paths: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Number the lines of the CSV files of some feeds.
+    """Number the lines of the CSV files of some feeds, with each record on one ``line``.
 
-    A feed is a file or a subfolder, named for the feed or for its table. Files may be compressed.
-    They are ordered by path, and ``line_id`` rises in that order. Large files are read in parallel
-    splits, whose line counts then give each line its ``line_no``.
+    A feed is a file or a folder: the one in ``paths``, or else one named for the feed or for its
+    table. Files may be compressed. They are ordered by path, and ``line_id`` rises in that order.
+    A record with line breaks in a quoted field has the numbers of its first line.
     """
     feeds = [
-        _read_feed(spark, f"{folder}/{name}", table)
-        for name in Folder(spark, folder).names()
+        _read_feed(spark, path, table)
         for table in tables
-        if name.partition(".csv")[0] in (table.feed, table.name)
+        for path in _paths_of(spark, folder, table, (paths or {}).get(table.feed))
     ]
     if not feeds:
         wanted = ", ".join(table.feed for table in tables)
         raise MissingDataError(f"{folder} holds no data of {wanted}")
     # Stored first, because positions are only the same for all readers of one scan.
-    lines = write_parquet(union_batches(*feeds), scratch_folder(spark, "landed"))
+    scanned = stored(union_batches(*feeds))
+    lines = _numbered(scanned)
+    if not scanned.where("opens").isEmpty():
+        lines = _with_whole_records(lines)
+    return lines.withColumn("line", F.regexp_replace("line", r"\r\z", "")).drop("opens")
 
+
+def _paths_of(spark: SparkSession, folder: str, table: Table, named: str | None) -> list[str]:
+    if named is None:
+        names = Folder(spark, folder).names()
+        own = (name for name in names if name.partition(".csv")[0] in (table.feed, table.name))
+        return [f"{folder}/{name}" for name in own]
+    if not Folder(spark, path := resolved(folder, named)).exists():
+        raise MissingDataError(f"the input path of {table.feed} does not exist: {path}")
+    return [path]
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Large files are read in parallel splits, whose line counts give each line its numbers."""
     split = [*FILE, "split_start"]
     splits = lines.groupBy(*split).agg(
         F.min("position").alias("first_position"), F.count("*").alias("lines")
@@ -57,15 +76,66 @@ def read_landing_folder(
         *FILE,
         (F.col("lines_before") + offset + 1).alias("line_no"),
         "line",
+        "opens",
+    )
+
+
+def _with_whole_records(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record that is properly closed. Any other line stands alone."""
+    parts = stored(_continued_lines(lines))
+    closed = parts.where("closes").select("record_id")
+    parts = measured(lookup(parts, closed, ["record_id"], "left_semi").drop("closes"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]
+    joined = (
+        lines.join(parts, "line_id")
+        .groupBy("record_id", *FILE)
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line"))
+        .withColumnRenamed("record_id", "line_id")
+    )
+    return union_batches(lines.join(parts, "line_id", "left_anti"), joined)
+
+
+def _continued_lines(lines: DataFrame) -> DataFrame:
+    """The lines of records that span several: their ``record_id``, and which of them ``closes``.
+
+    Whether a line ends within quotes depends on whether it began so. Each line thus keeps that
+    state, swaps it, or sets it, and the state anywhere follows from the last line that set it and
+    the swaps since. A line that cannot go on an open field starts afresh, so that a stray quote
+    harms no other record.
+    """
+
+    def with_earlier(rows: DataFrame, combine: Callable, value: str, name: str) -> DataFrame:
+        valued = rows.withColumn("value", F.expr(value))
+        return running(valued, ["file"], ["line_id"], combine, "value", name)
+
+    marks = lines.select(
+        F.xxhash64(*FILE).alias("file"),
+        "line_id",
+        "opens",
+        keeps_a_field_open(F.col("line")).alias("goes_on"),
+        closes_a_record(F.col("line")).alias("closes"),
+    ).withColumn("stays_open", F.expr("goes_on OR (opens AND NOT closes)"))
+    swapped = with_earlier(measured(marks), F.sum, "int(opens AND NOT stays_open)", "swaps")
+    odd = "(coalesce(swaps, 0) % 2 = 1)"
+    setting = f"if(opens = stays_open, struct(line_id, opens != {odd} AS state), NULL)"
+    placed = (
+        with_earlier(swapped, F.max, setting, "setting")
+        .withColumn("within", F.expr(f"(setting.state <=> true) != {odd} AND (goes_on OR closes)"))
+        .where("within OR opens")
+    )
+    return with_earlier(placed, F.max, "if(within, NULL, line_id)", "first_id").selectExpr(
+        "line_id", "if(within, first_id, line_id) AS record_id", "within AND closes AS closes"
     )
 
 
 def _read_feed(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    return spark.read.text(path, pathGlobFilter="*.csv*", recursiveFileLookup=True).select(
+    text = spark.read.text(path, lineSep="\n", pathGlobFilter="*.csv*", recursiveFileLookup=True)
+    return text.select(
         F.lit(table.feed).alias("feed"),
         F.lit(SOURCE_TABLES.index(table)).alias("feed_no"),
         F.col("_metadata.file_path").alias("file_name", metadata={}),
         F.col("_metadata.file_block_start").alias("split_start", metadata={}),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
+        opens_a_field(F.col("value")).alias("opens"),
     )

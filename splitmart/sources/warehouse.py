@@ -3,13 +3,16 @@
 import logging
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from splitmart.settings import Publishing
 from splitmart.sources.files import read_parquet
 
 log = logging.getLogger(__name__)
 
+# A hash that needs only the arithmetic of standard SQL.
+_PRIME, _MULTIPLIER = 10_007, 6_151
+
 
 class Warehouse(Protocol):
     """A place where tables are published under a name."""
@@ -74,16 +77,17 @@ class JdbcWarehouse:
         rows.write.format("jdbc").options(dbtable=table, **self._options).mode("overwrite").save()
 
     def read(self, table: str, id_column: str = "user_id") -> DataFrame:
-        low, high = self._ask(f'SELECT min("{id_column}") lo, max("{id_column}") hi FROM {table}')
-        ranges = {"partitionColumn": id_column, "lowerBound": low or 0, "upperBound": high or 0}
-        return self._reader().options(dbtable=table, **ranges).load()
+        slices = id_slices(f'"{id_column}"', self.publishing.connections)
+        options = {name: str(value) for name, value in self._options.items()}
+        url = options.pop("url")
+        return self.spark.read.jdbc(url, table, predicates=slices, properties=options)
 
     def count(self, table: str) -> int:
-        return self._ask(f"SELECT count(*) row_count FROM {table}")[0]
+        query = f"SELECT count(*) row_count FROM {table}"
+        return self.spark.read.load(format="jdbc", query=query, **self._options).collect()[0][0]
 
-    def _ask(self, query: str) -> tuple:
-        """One row that the database works out itself."""
-        return tuple(self._reader().option("query", query).load().collect()[0])
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self._options)
+def id_slices(column: str, n: int) -> list[str]:
+    """SQL conditions that deal rows into ``n`` even slices, however their ids cluster or stride."""
+    scrambled = f"MOD(ABS(MOD({column}, {_PRIME})) * {_MULTIPLIER}, {_PRIME})"
+    return [f"COALESCE(MOD({scrambled}, {n}), 0) = {number}" for number in range(n)]

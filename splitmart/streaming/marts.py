@@ -9,10 +9,10 @@ from splitmart.operators import marts
 from splitmart.operators.cleaning import normalize_events
 from splitmart.operators.journeys import JOURNEY, checkout_completion, product_events
 from splitmart.operators.marts import EXPOSURE_ORDER
-from splitmart.operators.merging import reaching, touched_rows
+from splitmart.operators.merging import reaching, rows_of_users, touched_rows
 from splitmart.plans.shop import Shop
 from splitmart.scaling.ordering import first_per_key
-from splitmart.scaling.scratch import cut_lineage
+from splitmart.scaling.sizing import measured, stored
 from splitmart.schemas import EXPOSURE_MART, OUTCOME_MART
 from splitmart.sources.keyed_table import KeyedTable
 from splitmart.streaming.runtime import BatchLog, StreamingTable
@@ -20,11 +20,16 @@ from splitmart.streaming.runtime import BatchLog, StreamingTable
 EXPOSURE = ["user_id", *EXPOSURE_ORDER]
 
 
-def best_exposures(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+def users_of(batch: DataFrame) -> DataFrame:
+    """The users of a batch, measured so that stored tables can be cut down to them unshuffled."""
+    return measured(batch.select("user_id").distinct())
+
+
+def best_exposures(candidates: DataFrame, known: DataFrame) -> DataFrame:
     """Each user's first exposure, with ``is_new`` set if it is not the stored one."""
     both = union_batches(
         candidates.select(*EXPOSURE, F.lit(True).alias("is_new")),
-        stored.select(*EXPOSURE, F.lit(False).alias("is_new")),
+        known.select(*EXPOSURE, F.lit(False).alias("is_new")),
     )
     return first_per_key(both, ["user_id"], [*EXPOSURE_ORDER, "is_new"])
 
@@ -43,11 +48,11 @@ class FirstExposure(StreamingTable):
         return marts.exposing_events(events, self.settings.experiment.exposure_event)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = batch.limit(0)
+        users, known = users_of(batch), batch.limit(0)
         if batch_id > 0:
-            stored = touched_rows(self.output.read(), batch, ["user_id"])
-        changed = best_exposures(batch, stored).where("is_new").select(*EXPOSURE)
-        self.output.upsert(marts.with_arms(changed, self.arms), batch_id)
+            known = rows_of_users(self.output.read(), users)
+        changed = best_exposures(batch, known).where("is_new").select(*EXPOSURE)
+        self.output.upsert(marts.with_arms(changed, rows_of_users(self.arms, users)), batch_id)
 
     def read(self) -> DataFrame:
         return self.output.read().select(*EXPOSURE_MART)
@@ -74,26 +79,28 @@ class UserOutcomes(StreamingTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.history.append(batch, batch_id)
         candidates = marts.exposing_events(arrived, self.settings.experiment.exposure_event)
+        users = users_of(arrived)
         if batch_id == 0:
             tallies = self._tallies(arrived, first_per_key(candidates, ["user_id"], EXPOSURE_ORDER))
         else:
-            tallies = self._updated_tallies(arrived, candidates, self.history.read(before=batch_id))
-        self.output.upsert(marts.with_arms(tallies, self.arms), batch_id)
+            known = stored(rows_of_users(self.output.read(), users))
+            history = self.history.read(before=batch_id)
+            tallies = self._updated_tallies(arrived, candidates, known, history)
+        self.output.upsert(marts.with_arms(tallies, rows_of_users(self.arms, users)), batch_id)
 
     def read(self) -> DataFrame:
         outcomes = marts.event_outcomes(self.output.read())
         return outcomes.select(*(name for name in OUTCOME_MART if name in outcomes.columns))
 
     def _updated_tallies(
-        self, arrived: DataFrame, candidates: DataFrame, history: DataFrame
+        self, arrived: DataFrame, candidates: DataFrame, known: DataFrame, history: DataFrame
     ) -> DataFrame:
-        stored = cut_lineage(touched_rows(self.output.read(), arrived, ["user_id"]))
-        exposure = cut_lineage(best_exposures(candidates, stored))
+        exposure = stored(best_exposures(candidates, known))
         moved = exposure.where("is_new")
         first_day = event_date(F.col("exposure_ts"))
         recent = reaching(history, moved, dt=first_day, session_id="exposure_session_id")
-        recounted = touched_rows(recent, moved, ["user_id"])
-        standing = stored.join(exposure.where("NOT is_new"), "user_id", "left_semi")
+        recounted = rows_of_users(recent, moved.select("user_id"))
+        standing = known.join(exposure.where("NOT is_new"), "user_id", "left_semi")
         added = self._tallies(arrived.unionByName(recounted), exposure)
         return marts.add_tallies(union_batches(added, standing), EXPOSURE)
 

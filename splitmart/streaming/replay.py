@@ -2,12 +2,14 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from splitmart.errors import LoadError
 from splitmart.functions.times import since_epoch
 from splitmart.scaling.sizing import estimated_bytes
 from splitmart.sources.folders import Folder
+from splitmart.sources.journal import Journal
 from splitmart.streaming.runtime import StreamingTable
 
 MIN_DELIVERIES = 3
@@ -17,34 +19,62 @@ BYTES_PER_DELIVERY = 2**40
 def replay(table: StreamingTable, history: DataFrame, arrival: str) -> DataFrame:
     """Feed ``history`` to the stream in spans of its ``arrival`` time, and return the table.
 
-    The history is split once. Each span is then moved into the inbox while the stream is at rest,
-    and becomes one batch. A replay that was stopped goes on where it was.
+    Each row is split off once. Each span is then moved into the inbox while the stream is at rest,
+    and becomes one batch. A replay that was stopped goes on where it was, and a later one adds the
+    rows that have arrived since. It fails if the rows already replayed have changed.
     """
-    spark = history.sparkSession
-    waiting_path, inbox_path = f"{table.folder}/waiting", f"{table.folder}/inbox"
-    waiting, inbox = Folder(spark, waiting_path), Folder(spark, inbox_path)
-    resuming = inbox.exists()
-    if not resuming:
-        _split_by_arrival(history, arrival, waiting_path)
-        inbox.create()
-    stream = table.following(inbox_path)
-    if resuming:
+    spark, inbox_path = history.sparkSession, f"{table.folder}/inbox"
+    journal, inbox = Journal(spark, f"{table.folder}/replayed"), Folder(spark, inbox_path)
+    inbox.create()
+    stream, earlier = table.following(inbox_path), journal.last()
+
+    def deliver(load: int) -> None:
+        waiting = Folder(spark, f"{table.folder}/waiting/{load}")
+        for name in waiting.names():
+            if name.startswith("delivery="):
+                waiting.hand_over(name, inbox)
+                stream.start().awaitTermination()
+
+    micros = (since_epoch(F.col(arrival)).cast("decimal(18,6)") * 10**6).cast("bigint")
+    is_new = _is_new(micros, earlier)
+    row_hash = F.xxhash64(*history.columns).cast("decimal(28,0)")
+    found = history.agg(
+        F.min(F.when(is_new, micros)).alias("first"),
+        F.max(micros).alias("last"),
+        F.sum(F.when(~is_new, row_hash)).cast("string").alias("earlier_digest"),
+        F.sum(row_hash).cast("string").alias("digest"),
+    ).first()
+    if found.earlier_digest != earlier.get("digest"):
+        raise LoadError(
+            f"the source rows that were replayed into {table.folder} have changed; "
+            "replay them into a new output folder"
+        )
+    if earlier:
         stream.start().awaitTermination()
-    for name in waiting.names():
-        if name.startswith("delivery="):
-            waiting.hand_over(name, inbox)
-            stream.start().awaitTermination()
+        deliver(earlier["load"])
+    if not earlier or found.digest != earlier["digest"]:
+        load = earlier.get("load", 0) + 1
+        path = f"{table.folder}/waiting/{load}"
+        _split(history.where(is_new), micros, (found.first, found.last), load, path)
+        journal.append(load=load, last=found.last, digest=found.digest)
+        deliver(load)
     return table.read()
 
 
-def _split_by_arrival(history: DataFrame, arrival: str, path: str) -> None:
+def _is_new(micros: Column, earlier: dict) -> Column:
+    """Whether a row arrived after all that an earlier replay has seen."""
+    if earlier.get("digest") is None:
+        return F.lit(True)
+    return micros.isNotNull() & (earlier["last"] is None or micros > earlier["last"])
+
+
+def _split(rows: DataFrame, micros: Column, bounds: tuple, load: int, path: str) -> None:
     """Write one folder per equal span of time. Rows without a time go into the first."""
-    seconds = since_epoch(F.col(arrival)).cast("bigint")
-    first, last = history.agg(F.min(seconds), F.max(seconds)).first()
+    first, last = bounds
     if first is None:
-        history.write.parquet(f"{path}/delivery=000000", mode="overwrite")
+        rows.write.parquet(f"{path}/delivery={load}-000000", mode="overwrite")
         return
-    spans = max(MIN_DELIVERIES, ceil(estimated_bytes(history) / BYTES_PER_DELIVERY))
-    span = F.coalesce(F.floor((seconds - first) * spans / (last - first + 1)), F.lit(0))
-    spanned = history.withColumn("delivery", F.lpad(span.cast("string"), 6, "0"))
+    spans = max(MIN_DELIVERIES, ceil(estimated_bytes(rows) / BYTES_PER_DELIVERY))
+    span = F.coalesce(F.floor((micros - first) / (last - first + 1) * spans), F.lit(0))
+    spanned = rows.withColumn("delivery", F.format_string(f"{load}-%06d", span))
     spanned.write.parquet(path, mode="overwrite", partitionBy="delivery")

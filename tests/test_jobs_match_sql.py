@@ -15,7 +15,14 @@ from tests.comparing import assert_matches_sql
 NAMES = [name for name in JOBS if has_statement(name)]
 
 # Without events, these jobs stop with an error instead.
-NEED_EXPOSURES = {"build_user_exposure", "build_user_outcomes", "experiment_end_to_end"}
+NEED_EXPOSURES = {
+    "build_user_exposure",
+    "build_user_outcomes",
+    "publish_marts",
+    "verify_published_marts",
+    "apply_landed_batch",
+    "experiment_end_to_end",
+}
 
 CASES = [
     *((data, name) for data in ("sample", "unruly") for name in NAMES),

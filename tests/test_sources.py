@@ -15,9 +15,9 @@ from splitmart.scaling.scratch import shared_folder
 from splitmart.schemas import EVENTS, USERS
 from splitmart.sources import files, keyed_table
 from splitmart.sources.keyed_table import KeyedTable
-from splitmart.sources.landing import refused_files, typed_records
+from splitmart.sources.landing import parse_lines, refused_files, typed_records
 from splitmart.sources.landing_folder import read_landing_folder
-from splitmart.sources.warehouse import CatalogWarehouse, JdbcWarehouse
+from splitmart.sources.warehouse import CatalogWarehouse, JdbcWarehouse, id_slices
 from tests.building import COLUMNS, landed
 from tests.comparing import assert_rows, rows_of
 
@@ -114,6 +114,25 @@ class TestKeyedTable:
         superseded = {Path(folder).name for folder in table().superseded()}
         assert len(needed) == len(superseded) == 3 and not needed & superseded
 
+    def test_small_changes_are_folded_without_rewriting_the_table(
+        self, spark, table, rows, monkeypatch
+    ):
+        monkeypatch.setattr(keyed_table, "MAX_PENDING_CHANGES", 2)
+        table().replace(spark.range(20_000).selectExpr("int(id) key", "md5(string(id)) value"))
+        for version in range(1, 6):
+            table().upsert(rows({version: "new", 0: str(version)}))
+        changed = table().read().where("length(value) < 32")
+        assert dict(changed.collect()) == {0: "5"} | dict.fromkeys(range(1, 6), "new")
+        needed = {Path(file).parent.name.lstrip("0") for file in table().read().inputFiles()}
+        assert needed == {"-full", "4-folded", "5-changes"} and table().read().count() == 20_000
+
+    def test_a_deleted_key_is_gone_until_it_is_written_again(self, table, rows):
+        table().replace(rows({1: "a", 2: "a", 3: "a"}))
+        table().delete(table().read().where("key < 3"))
+        assert rows_of(table().read()) == [(3, "a")]
+        table().upsert(rows({2: "b"}))
+        assert dict(table().read().collect()) == {2: "b", 3: "a"}
+
     def test_reading_an_unwritten_table_fails(self, table):
         with pytest.raises(MissingDataError):
             table().read()
@@ -138,7 +157,8 @@ def test_header_names_and_required_columns_come_from_settings(spark):
         required_columns={"users": ("user_id", "country")},
     )
     texts = {"users-1": "account,country\n1,US", "users-2": "UID\n2", "users-3": "account\n3"}
-    refused = refused_files(lines_table(spark, texts), landing, [USERS]).drop("feed")
+    parsed = parse_lines(lines_table(spark, texts), landing, [USERS])
+    refused = refused_files(parsed, landing, [USERS]).drop("feed")
     assert dict(refused.collect()) == {"users-2": "country,user_id", "users-3": "country"}
 
 
@@ -156,6 +176,38 @@ def test_lines_of_split_and_compressed_files_are_numbered_in_order(spark, tmp_pa
         read_landing_folder(session, str(tmp_path), [EVENTS])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_with_line_breaks_are_read_whole_across_splits(spark, tmp_path, line_end):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1" if line_end == "\n" else "10m")
+    # Made-up texts with lines that look like a header, a record or the end of a field.
+    parts = [*'",\n\ra', "\ncountry,user_id,device_type\n", '\nUS,1,"mobile"\n']
+    texts = ["".join(chosen) for chosen in product(parts, repeat=4)]
+    rows = [(text, number, texts[-number]) for number, text in enumerate(texts)]
+    with (tmp_path / "users.csv").open("w", newline="") as file:
+        writer = csv.writer(file, lineterminator=line_end)
+        writer.writerows([("country", "user_id", "device_type"), *rows])
+    records = typed_records(read_landing_folder(session, str(tmp_path)), USERS, DEFAULTS.landing)
+    assert_rows(records.select("country", "user_id", "device_type"), rows)
+
+
+def test_a_stray_quote_or_a_cut_line_harms_no_other_record(spark, tmp_path):
+    # Deliberately damaged lines, made up for this test.
+    lines = ["user_id,country", '1,U"S', '2,"cut', "3,DE", '4,"A\nB"', '5,"cut', "6,FR"]
+    (tmp_path / "users.csv").write_text("\n".join(lines))
+    found = read_landing_folder(spark, str(tmp_path)).orderBy("line_id").select("line_no", "line")
+    assert rows_of(found) == list(zip([1, 2, 3, 4, 5, 7, 8], lines))
+
+
+def test_database_reads_divide_clustered_and_strided_ids_evenly(spark, sample_dir):
+    known = spark.read.parquet(f"{sample_dir}/shop_users.parquet")
+    strided = spark.range(-80_000, 80_000, 16).toDF("user_id")
+    for users in (known, strided):
+        sizes = users.selectExpr(*map("count_if({})".format, id_slices("user_id", 16))).first()
+        assert sum(sizes) == users.count() and max(sizes) < 1.3 * sum(sizes) / 16
+
+
 @pytest.fixture(params=["catalog", "jdbc"])
 def warehouse(request, spark, tmp_path, jdbc_url):
     if request.param == "catalog":

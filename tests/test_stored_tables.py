@@ -141,6 +141,33 @@ def test_marts_need_an_exposed_user(spark, tables, monkeypatch, events):
         JOBS["build_user_outcomes"](spark, tables(shop_events=events))
 
 
+def test_a_misspelt_exposure_event_leaves_the_marts_as_they_were(spark, tables, kept):
+    folder = tables(shop_events=VISIT)
+    JOBS["publish_marts"](spark, folder, kept)
+    misspelt = replace(kept, experiment=replace(kept.experiment, exposure_event="view_prodct"))
+    with pytest.raises(MissingDataError, match="view_prodct"):
+        JOBS["publish_marts"](spark, folder, misspelt)
+    assert JOBS["ab_analysis"](spark, folder, misspelt).first().lift is None
+    assert JOBS["regression_analysis"](spark, folder, misspelt).first().coefficient is None
+    shop = Shop(spark, folder, kept)
+    assert shop.warehouse.count(mart_steps.OUTCOME_TABLE) == 1
+    assert shop.lake.user_outcomes.read().count() == 1
+
+
+def test_each_refresh_starts_where_the_last_one_ended(spark, tables, kept):
+    views = [event(day, day, "view_product", at(days=day)) for day in (1, 40, 41, 42)]
+    first = Shop(spark, tables(shop_events=views[:3]), kept)
+    mart_steps.build_marts_directly(first, first.events.where(first.in_first_load))
+    mart_steps.refresh_marts(first)
+    event_steps.merge_events(first)
+    later = Shop(spark, tables(shop_events=views), kept)
+    for table in ("marts", "unique_events"):
+        assert_rows(later.events_since(later.lake.load_mark(table)).select("user_id"), [[41], [42]])
+    mart_steps.refresh_marts(later)
+    assert later.lake.user_outcomes.read().count() == 4
+    assert later.lake.load_mark("marts").read() == at(days=42)
+
+
 def test_missing_columns_are_named(spark, tables):
     folder = without_columns(tables(shop_events=VISIT), "user_id", "event_type")
     with pytest.raises(MissingColumnsError, match="event_type, user_id"):

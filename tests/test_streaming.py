@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from splitmart.catalog import JOBS, STREAMS
+from splitmart.errors import LoadError
 from splitmart.plans.shop import Shop
 from tests.building import arrow_table, at, event
 from tests.comparing import assert_matches_sql, rows_of, sql_rows
@@ -96,3 +97,16 @@ def test_a_stopped_replay_goes_on_and_a_finished_one_adds_nothing(
         JOBS[name](spark, unruly_dir, kept)
     for _ in range(2):
         assert_matches_sql(JOBS[name](spark, unruly_dir, kept), unruly_dir, name)
+
+
+def test_a_later_replay_adds_new_arrivals_and_refuses_a_changed_past(spark, tables, kept):
+    def replayed(*hours: int) -> list[int]:
+        events = [event(hour, 1, "search", at(hours=hour)) for hour in hours]
+        result = JOBS["stream_dedupe_events"](spark, tables(shop_events=events), kept)
+        return sorted(row.event_id for row in result.collect())
+
+    assert replayed(2) == [2]
+    assert replayed(2, 3, 3) == [2, 3]
+    for changed in ((1, 2, 3, 3), (2, 3, 4), ()):
+        with pytest.raises(LoadError, match="have changed"):
+            replayed(*changed)

@@ -1,8 +1,6 @@
-"""How many rows whole jobs read and shuffle, by the metrics of all their stages."""
+"""How many rows whole jobs read and shuffle."""
 
 from collections import Counter
-from collections.abc import Callable
-from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +10,7 @@ from splitmart.plans.marts.steps import build_marts_directly, refresh_marts
 from splitmart.plans.shop import Shop
 from splitmart.sources import landing
 from tests.building import arrow_table, assigned, at, event, write_tables
+from tests.measuring import work_of
 
 USERS, EVENTS_EACH = 10_000, 12
 
@@ -36,22 +35,6 @@ def frugal(spark):
     return session
 
 
-def work_of(spark, action: Callable[[], object]) -> Counter:
-    context, group = spark.sparkContext, uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        action()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    scala, tracker, work = context._jsc.sc(), context.statusTracker(), Counter()
-    scala.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    for stage in map(scala.statusStore().lastStageAttempt, stages):
-        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
-    return work
-
-
 def test_a_refresh_of_few_users_shuffles_far_less_than_a_rebuild(frugal, busy_dir):
     shop = Shop(frugal, busy_dir)
     rebuild = work_of(frugal, lambda: build_marts_directly(shop, shop.events))

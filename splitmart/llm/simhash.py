@@ -5,9 +5,8 @@ most one bit differs. Distinct segment values are therefore joined on their vari
 left open, and only the fingerprints behind equal or neighbouring values are compared.
 """
 
-import random
-from collections.abc import Iterable, Iterator
-from itertools import count, repeat
+from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,6 @@ from splitmart.errors import SettingsError
 from splitmart.frames import union_batches
 from splitmart.llm.corpus import document_key, keyed_bytes, map_documents
 from splitmart.operators.linkage import connected_components
-from splitmart.scaling.ordering import first_per_key
 from splitmart.scaling.sizing import stored
 from splitmart.scaling.skew import lookup
 
@@ -53,7 +51,7 @@ def drop_near_duplicates(
     leaders = _with_leaders(docs, shingle_words, max_distance, bucket_limit).select("leader")
     rows = docs.select(document_key().alias("leader"), F.struct("*").alias("row"))
     tie_break = F.xxhash64(F.col("row").withField("text", F.lit("")).cast("string"))
-    unique = first_per_key(rows.withColumn("tie", tie_break), ["leader"], ["tie"])
+    unique = rows.groupBy("leader").agg(F.min_by("row", tie_break).alias("row"))
     return unique.join(leaders.distinct(), "leader").select("row.*")
 
 
@@ -76,8 +74,8 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:
     """``high``-``low`` links that connect the distinct fingerprints as all near pairs would."""
-    if not 0 <= max_distance < BITS or bucket_limit < 2 ** (min(max_distance, 7) + 3):
-        raise SettingsError("the bit distance is out of range, or the bucket limit too low for it")
+    if max_distance < 0 or bucket_limit < 2 ** (max_distance + 1):
+        raise SettingsError("the bucket limit must be at least 2 ** (max_distance + 1)")
     members = _bucket_members(fingerprints, n_segments=max_distance // 2 + 1)
     buckets = (
         union_batches(*_bounded_buckets(members, max_distance, bucket_limit))
@@ -129,7 +127,7 @@ def _bucket_members(fingerprints: DataFrame, n_segments: int) -> DataFrame:
         F.struct(
             F.lit(low).alias("low_bit"),
             F.lit(end - 1).alias("high_bit"),
-            F.col("fingerprint").bitwiseAND(_mask(range(low, end))).alias("value"),
+            F.expr(f"fingerprint & (-1L >>> {BITS - end + low} << {low})").alias("value"),
         )
         for low, end in zip(edges, edges[1:])
     ]
@@ -162,27 +160,32 @@ def _bucket_members(fingerprints: DataFrame, n_segments: int) -> DataFrame:
 def _bounded_buckets(members: DataFrame, max_distance: int, limit: int) -> Iterator[DataFrame]:
     """The members of the buckets that hold a pair, with crowded buckets split until they fit.
 
-    A split deals the bits into ``max_distance + 1`` hands. A near pair agrees in a whole hand, so
-    it meets again in that hand's bucket.
+    A split deals the bits that vary within a bucket into ``max_distance + 1`` hands. A near pair
+    agrees in a whole hand, so it meets again in that hand's bucket, where fewer bits vary.
     """
-    for depth in count():
-        sizes = stored(
+    n_hands = max_distance + 1
+    varying = f"filter(sequence(0, {BITS - 1}), bit -> getbit(varying, bit) = 1)"
+    dealt = f"""transform(sequence(0, {max_distance}), hand -> aggregate(
+        filter({varying}, (bit, n) -> n % {n_hands} = hand),
+        0L, (mask, bit) -> mask | (1L << bit)))"""
+    while True:
+        buckets = stored(
             members.groupBy("bucket")
             .agg(
-                F.expr("min(side) < max(side) AND min(fingerprint) < max(fingerprint) AS paired"),
-                (F.count("*") > limit).alias("crowded"),
+                F.expr("min(side) < max(side) AS two_sided"),
+                F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"),
+                F.count("*").alias("size"),
             )
-            .where("paired")
+            .where("two_sided AND varying != 0")
+            .selectExpr("bucket", f"if(size > {limit}, {dealt}, NULL) AS hands")
         )
-        sized = lookup(members, sizes, ["bucket"], "inner")
-        yield sized.where("NOT crowded")
-        if sizes.where("crowded").isEmpty():
+        placed = lookup(members, buckets, ["bucket"], "inner")
+        yield placed.where("hands IS NULL")
+        if buckets.where("hands IS NOT NULL").isEmpty():
             return
-        deck, n_hands = random.Random(depth).sample(range(BITS), BITS), max_distance + 1
-        hands = [_mask(deck[hand::n_hands]) for hand in range(n_hands)]
-        keys = [F.xxhash64("bucket", hand, F.col("fingerprint").bitwiseAND(hand)) for hand in hands]
-        finer = F.explode(F.array(*keys)).alias("bucket")
-        members = stored(sized.where("crowded").select(finer, "side", "fingerprint"))
+        finer = "xxhash64(bucket, hand, fingerprint & hand) AS bucket"
+        split = placed.withColumn("hand", F.explode("hands"))
+        members = stored(split.selectExpr(finer, "side", "fingerprint"))
 
 
 def _spanning_links(left: np.ndarray, right: np.ndarray, max_distance: int) -> np.ndarray:
@@ -195,7 +198,3 @@ def _spanning_links(left: np.ndarray, right: np.ndarray, max_distance: int) -> n
     while (lowest[ends[0]] != lowest[ends[1]]).any():
         np.minimum.at(lowest, ends.ravel(), lowest[ends[::-1]].ravel())
     return np.stack([nodes, lowest])[:, nodes != lowest]
-
-
-def _mask(bits: Iterable[int]) -> Column:
-    return F.lit(int(np.uint64(sum(1 << bit for bit in bits)).view(np.int64))).cast("long")

@@ -36,7 +36,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("clash") for name in CLASHING})
+    unsortable = {"extra.map": F.create_map(F.lit("a"), F.lit(1))}
+    return rows.withColumns({name: F.lit("clash") for name in CLASHING} | unsortable)
 
 
 # Nulls, empty and blank texts, a very long one, repeated rows and a repeated id.

@@ -56,14 +56,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the ``documents`` under ``sf_dir`` through all stages, and return the sequences.
 
-    Each stage is written as Parquet under ``output_dir``, by default a new folder in shared
-    storage, and read again by the next. A rerun replaces what an earlier one wrote there.
+    Each stage is written as Parquet under ``output_dir``, and read again by the next. That folder
+    must be new; by default one is made in shared storage.
     """
     output_dir = output_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{output_dir}/{name}", mode="overwrite")
+        result.write.parquet(f"{output_dir}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
     return docs
 

@@ -9,7 +9,6 @@ A level is a table that is bucketed and sorted by those bytes. Spark therefore s
 against the levels, and merges levels, bucket by bucket and without shuffling them.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from uuid import uuid4
@@ -21,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitmart.frames import union_batches
-from splitmart.llm.corpus import chunks, keyed_bytes
+from splitmart.llm.corpus import chunks, keyed_bytes, local_table
 from splitmart.session import tuned
 from splitmart.sources.folders import Folder
+from splitmart.sources.journal import Journal
 
 DOC = "doc struct<doc_id: long, text_hash: long>"
 
@@ -85,59 +85,53 @@ class SuffixIndex:
     """The index under ``path``, which a later run with the same parameters can open and extend.
 
     After ``n`` batches it has one level for each set bit of ``n``, and no entry is in two levels.
-    A batch counts once its level is written, so a failed ``add`` is simply repeated. Merged levels
-    stay on disk; ``superseded`` lists them. Choose ``buckets`` for the size that it will reach.
+    A batch counts once a journal lists it, so a failed ``add`` is simply repeated. No file is ever
+    changed or removed. Choose ``buckets`` for the size that the index will reach.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, buckets: int, sampling: Sampling = Sampling()
     ):
         self.spark, self.buckets, self.sampling = spark, buckets, sampling
-        self.path = Folder(spark, f"{path}/{sampling.min_bytes}-{sampling.depth}-{buckets}").uri
-
-    @property
-    def n_batches(self) -> int:
-        folder = Folder(self.spark, self.path)
-        found = (re.fullmatch(r"level-(\d+)", name) for name in folder.names())
-        return max((int(m[1]) for m in found if m and folder.holds(f"{m[0]}/_SUCCESS")), default=0)
+        self.path = Folder(spark, path).uri
+        self._journal = Journal(spark, f"{self.path}/journal")
+        layout = [buckets, sampling.min_bytes, sampling.depth]
+        self._state = self._journal.last() or {"layout": layout, "levels": [], "matches": []}
+        if self._state["layout"] != layout:
+            raise ValueError(f"buckets, min_bytes and depth were {self._state['layout']} in {path}")
 
     def levels(self) -> dict[int, str]:
-        """The folder of each level by its number of batches. It is named after the last of them."""
-        total = self.n_batches
-        sizes = (1 << bit for bit in range(total.bit_length()) if total >> bit & 1)
-        return {size: f"level-{total - total % size}" for size in sizes}
+        """The folder of each level, by the number of batches in it."""
+        return dict(self._state["levels"])
 
     def superseded(self) -> list[str]:
-        """The paths of the arrays and levels that have been merged into others."""
-        names = set(Folder(self.spark, self.path).names()) - set(self.levels().values())
-        return [f"{self.path}/{name}" for name in sorted(names) if not name.startswith("matched-")]
+        """The folders that have been merged into others, for a retention job to remove."""
+        needed = {"journal", *self.levels().values(), *self._state["matches"]}
+        names = Folder(self.spark, self.path).names()
+        return [f"{self.path}/{name}" for name in names if name not in needed]
 
     def add(self, docs: DataFrame) -> None:
-        """Index a batch, record which older entries it matches, and merge levels of equal size."""
-        number, levels = self.n_batches + 1, self.levels()
+        """Give a batch its suffix array, scan it against the levels, and merge equal ones."""
+        levels, matches, size = self.levels(), self._state["matches"], 1
         array = self._suffix_array(docs).repartition(self.buckets, "prefix")
         with tuned(self.spark, MERGING):
             if levels:
-                self._write(array, f"array-{number}")
-                array = self._read(f"array-{number}")
-                older = {size: self._read(name) for size, name in levels.items()}
-                matched = [
-                    level.where("copies = 1").join(array.hint("merge"), "prefix", "left_semi")
-                    for level in older.values()
-                ]
-                self._write(union_batches(*matched), f"matched-{number}")
-                for level in older.values():
-                    array = array.join(level.hint("merge"), "prefix", "left_anti")
-                size = 1
-                while size in older:
-                    array, size = array.unionByName(older[size]), 2 * size
-            self._write(array, f"level-{number}")
+                array, matched = _merge_scan(
+                    self._read(self._write(array, "array")), list(map(self._read, levels.values()))
+                )
+                matches = [*matches, self._write(matched, "matches")]
+            while size in levels:
+                array, size = array.unionByName(self._read(levels.pop(size))), 2 * size
+            levels[size] = self._write(array, f"level-{size}")
+        state = self._state | {"levels": list(levels.items()), "matches": matches}
+        self._journal.append(**state)
+        self._state = state
 
     def unmatched(self) -> DataFrame:
         """The ``doc``, ``start`` and ``n_windows`` of the entries that no other suffix matches."""
         levels = [self._read(name) for name in self.levels().values()]
-        singles = union_batches(*levels or [self.spark.createDataFrame([], ENTRIES)])
-        if matched := [self._read(f"matched-{n}") for n in range(2, self.n_batches + 1)]:
+        singles = union_batches(*levels or [local_table(self.spark, [], ENTRIES)])
+        if matched := [self._read(name) for name in self._state["matches"]]:
             singles = singles.join(union_batches(*matched).hint("merge"), "prefix", "left_anti")
         return singles.where("copies = 1").select("doc", "start", "n_windows")
 
@@ -171,12 +165,13 @@ class SuffixIndex:
 
     # Spark learns of buckets only through its catalog, so each table is named there for a moment.
 
-    def _write(self, entries: DataFrame, name: str) -> None:
-        table = f"suffixes_{uuid4().hex}"
+    def _write(self, entries: DataFrame, kind: str) -> str:
+        table, name = f"suffixes_{uuid4().hex}", f"{kind}-{uuid4().hex}"
         entries.write.bucketBy(self.buckets, "prefix").sortBy("prefix").saveAsTable(
-            table, "parquet", "overwrite", path=f"{self.path}/{name}", compression="zstd"
+            table, "parquet", path=f"{self.path}/{name}", compression="zstd"
         )
         self.spark.sql(f"DROP TABLE {table}")
+        return name
 
     def _read(self, name: str) -> DataFrame:
         table, location = f"suffixes_{uuid4().hex}", f"{self.path}/{name}".replace("'", r"\'")
@@ -189,6 +184,15 @@ class SuffixIndex:
         return entries
 
 
+def _merge_scan(array: DataFrame, levels: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The entries of a new array that no level has, and the single older ones that it matches."""
+    new, matched = array, []
+    for level in levels:
+        matched.append(level.where("copies = 1").join(array.hint("merge"), "prefix", "left_semi"))
+        new = new.join(level.hint("merge"), "prefix", "left_anti")
+    return new, union_batches(*matched)
+
+
 def _entry_batch(docs: pa.Array, found: list[tuple]) -> pa.RecordBatch:
     heads, rows, starts, lengths = map(np.concatenate, zip(*found))
     buffers = [None, pa.py_buffer(np.ascontiguousarray(heads))]

@@ -10,6 +10,7 @@ from splitmart.llm.jobs import repeated_passage_report
 from splitmart.llm.repeats import deduplicate_substrings, remove_repeats
 from splitmart.llm.suffix_index import Sampling, SuffixIndex
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.measuring import work_of
 
 
 def brute_force(rows, length: int) -> Counter:
@@ -55,7 +56,16 @@ def test_a_growing_index_merges_like_a_binary_counter_and_stays_exact(large, tmp
         index.add(documents(large, rows[batch::5]))
         assert set(index.levels()) == sizes
     assert outcome(remove_repeats(documents(large, rows), index)) == brute_force(rows, 30)
-    assert not any(path.endswith(("level-4", "level-5")) for path in index.superseded())
+    assert not any(path.endswith(tuple(index.levels().values())) for path in index.superseded())
+    with pytest.raises(ValueError, match="buckets"):
+        SuffixIndex(large, str(tmp_path), 4, sampling)
+
+
+def test_a_new_batch_never_shuffles_the_levels(large, tmp_path):
+    index = SuffixIndex(large, str(tmp_path), 4)
+    index.add(documents(large, [(1, prose(1, 40_000))]))
+    work = work_of(large, lambda: index.add(documents(large, [(2, prose(2))])))
+    assert work["shuffled"] < 20 < 1000 < work["read"] and set(index.levels()) == {2}
 
 
 def test_edges_runs_hot_passages_and_odd_rows(large):

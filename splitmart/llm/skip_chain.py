@@ -92,9 +92,15 @@ def propagate(
 
     The number of rounds is fixed, so a document's result does not depend on its neighbours.
     """
-    kinds, strengths = graph.edges[:, 0], graph.strengths
-    factors = np.exp(np.ascontiguousarray(couplings.transpose(1, 2, 0)[:, :, kinds]) * strengths)
-    linked, ends = np.unique(graph.edges[:, 1:].T, return_inverse=True)
+    # Edges of one kind and strength lie together, and share one matrix of factors.
+    order = np.lexsort((graph.strengths, graph.edges[:, 0]))
+    kinds, strengths = graph.edges[order, 0], graph.strengths[order]
+    firsts = np.flatnonzero(np.diff([kinds, strengths], prepend=-1).any(axis=0))
+    groups = [
+        (slice(first, end), np.exp(strengths[first] * couplings[kinds[first]]))
+        for first, end in zip(firsts, [*firsts[1:], len(order)])
+    ]
+    linked, ends = np.unique(graph.edges[order, 1:].T, return_inverse=True)
     ends, own = ends.reshape(2, -1), scores[linked].T
 
     def beliefs() -> np.ndarray:
@@ -104,14 +110,18 @@ def propagate(
     received = np.zeros((scores.shape[1], *ends.shape))
     for _ in range(ROUNDS):
         one, other = _softmax(beliefs().take(ends, axis=1) - received).swapaxes(0, 1)
-        received[:, 0] = np.log(np.einsum("abe,be->ae", factors, other))
-        received[:, 1] = np.log(np.einsum("abe,ae->be", factors, one))
-
-    joint = factors * one[:, None] * other
-    pairs = (joint * (strengths / joint.sum(axis=(0, 1)))) @ np.eye(len(couplings))[kinds]
+        for edges, factors in groups:
+            received[:, 0, edges] = factors @ other[:, edges]
+            received[:, 1, edges] = factors.T @ one[:, edges]
+        np.log(received, out=received)
+
+    pairs = np.zeros_like(couplings)
+    for edges, factors in groups:
+        scaled = one[:, edges] / (one[:, edges] * (factors @ other[:, edges])).sum(axis=0)
+        pairs[kinds[edges.start]] += strengths[edges.start] * factors * (scaled @ other[:, edges].T)
     final = scores.T.copy()
     final[:, linked] = beliefs()
-    return _softmax(final).T, pairs.transpose(2, 0, 1)
+    return _softmax(final).T, pairs
 
 
 def _scores(weights: np.ndarray, ids: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from splitmart.operators.cleaning import is_named
 from splitmart.operators.marts import with_arms
 from splitmart.scaling.ordering import next_occurrence
 from splitmart.scaling.scratch import cut_lineage
+from splitmart.scaling.sizing import measured
 from splitmart.scaling.skew import lookup
 from splitmart.settings import Events
 
@@ -112,10 +113,12 @@ def sessionize(events: DataFrame, timeout: timedelta) -> DataFrame:
     slot = ["user_id", "slot"]
     slot_no = periods_between(instant(date.min), F.col("event_ts"), timeout)
     slotted = events.withColumn("slot", slot_no)
-    sessions_in_slots = slotted.groupBy(*slot, "session_id").agg(
-        F.min("event_ts").alias("start_ts"),
-        F.max("event_ts").alias("end_ts"),
-        F.count("*").alias("event_count"),
+    sessions_in_slots = measured(
+        slotted.groupBy(*slot, "session_id").agg(
+            F.min("event_ts").alias("start_ts"),
+            F.max("event_ts").alias("end_ts"),
+            F.count("*").alias("event_count"),
+        )
     )
     span = [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")]
     in_order = Window.partitionBy("user_id").orderBy("slot")
@@ -127,7 +130,7 @@ def sessionize(events: DataFrame, timeout: timedelta) -> DataFrame:
         .select(*slot, F.sum("opens").over(in_order).alias("visit_no"))
     )
     return (
-        lookup(sessions_in_slots, visit_numbers, slot, "inner", skewed_like=slotted)
+        lookup(sessions_in_slots, visit_numbers, slot, "inner")
         .groupBy("user_id", "visit_no")
         .agg(
             *span,

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ROUNDS = 8
+SWEEPS = 8
 
 # The score that rules a label out.
 IMPOSSIBLE = -60.0
@@ -90,7 +90,7 @@ def propagate(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sum-product messages: the nodes' marginals, and the expected label pairs per kind of edge.
 
-    The number of rounds is fixed, so a document's result does not depend on its neighbours.
+    The number of sweeps is fixed, so a document's result does not depend on its neighbours.
     """
     # Edges of one kind and strength lie together, and share one matrix of factors.
     order = np.lexsort((graph.strengths, graph.edges[:, 0]))
@@ -108,7 +108,7 @@ def propagate(
 
     # By label, end and edge: the logarithm of the message that this end gets from the other.
     received = np.zeros((scores.shape[1], *ends.shape))
-    for _ in range(ROUNDS):
+    for _ in range(SWEEPS):
         one, other = _softmax(beliefs().take(ends, axis=1) - received).swapaxes(0, 1)
         for edges, factors in groups:
             received[:, 0, edges] = factors @ other[:, edges]

@@ -9,7 +9,7 @@ from splitmart.functions.times import duration_seconds, since_epoch
 from splitmart.operators.constraints import flag_unknown
 from splitmart.scaling.ordering import running
 from splitmart.scaling.scratch import cut_lineage
-from splitmart.scaling.sizing import measured, stored
+from splitmart.scaling.sizing import measured, set_aside
 from splitmart.scaling.skew import lookup
 from splitmart.settings import Events
 
@@ -96,7 +96,7 @@ def quality_report(
         'user', bigint(user_id), NULL,
         if(product_id IS NULL, NULL, 'product'), bigint(product_id), NULL,
         if({_IS_OUTSIDE}, 'session', NULL), bigint(session_id), event_ts) AS (kind, id, at)"""
-    digest = stored(
+    digest = set_aside(
         _with_bounds(slim, sessions, "left")
         .selectExpr(groups, "reports IS NULL AS bad_session_refs", *flags)
         .where("kind IS NOT NULL")

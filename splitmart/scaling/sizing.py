@@ -20,13 +20,17 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
+def set_aside(rows: DataFrame) -> DataFrame:
+    """Compute the rows now, and keep them in shared storage until the application ends."""
+    return _written(rows, {"compression": "zstd"})
+
+
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them in shared storage until the application ends.
+    """``set_aside`` for rows that may be broadcast, so that their true size must show.
 
-    The files are compressed. If that makes too many rows look small enough to broadcast, they are
-    written once more without compression, so that their true size shows.
+    If compression makes too many rows look small enough, they are written once more without it.
     """
-    packed = _written(rows, {"compression": "zstd"})
+    packed = set_aside(rows)
     row_bytes = packed._jdf.schema().defaultSize()
     if is_small(packed) and packed.count() * row_bytes > _broadcast_limit(rows):
         return _written(packed, {"compression": "none", "parquet.enable.dictionary": "false"})

@@ -13,7 +13,8 @@ from splitmart.frames import computed_once, union_batches
 from splitmart.functions.casts import to_type
 from splitmart.functions.csv_text import split_fields, unescape
 from splitmart.functions.text import constant
-from splitmart.scaling.sizing import is_small, measured, stored
+from splitmart.scaling.scratch import cut_lineage
+from splitmart.scaling.sizing import is_small, measured, set_aside
 from splitmart.scaling.skew import lookup
 from splitmart.schemas import SOURCE_TABLES, Table
 from splitmart.settings import Landing
@@ -49,7 +50,8 @@ class LandedFeeds:
     def _parsed(self, table: Table) -> DataFrame:
         if table.feed not in self._typed:
             parsed = parse_lines(self._lines, self._landing, [table], self._headers)
-            self._typed[table.feed] = stored(_typed_lines(parsed, table, self._landing))
+            keep = cut_lineage if is_small(self._lines) else set_aside
+            self._typed[table.feed] = keep(_typed_lines(parsed, table, self._landing))
         return self._typed[table.feed]
 
 

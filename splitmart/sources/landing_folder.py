@@ -9,7 +9,7 @@ from splitmart.errors import MissingDataError
 from splitmart.frames import union_batches
 from splitmart.functions.csv_text import closes_a_record, keeps_a_field_open, opens_a_field
 from splitmart.scaling.ordering import running
-from splitmart.scaling.sizing import measured, stored
+from splitmart.scaling.sizing import measured, set_aside, stored
 from splitmart.scaling.skew import lookup
 from splitmart.schemas import SOURCE_TABLES, Table
 from splitmart.sources.folders import Folder, resolved
@@ -41,7 +41,7 @@ def read_landing_folder(
         wanted = ", ".join(table.feed for table in tables)
         raise MissingDataError(f"{folder} holds no data of {wanted}")
     # Stored first, because positions are only the same for all readers of one scan.
-    scanned = stored(union_batches(*feeds))
+    scanned = set_aside(union_batches(*feeds))
     lines = _numbered(scanned)
     if not scanned.where("opens").isEmpty():
         lines = _with_whole_records(lines)

@@ -72,7 +72,8 @@ class Sampling:
         """Per window, the leftmost place with the lowest hash: a sliding minimum in two sweeps."""
         reach, n_places = self.reach, count + self.reach - 1
         words = np.ndarray(n_places + self.depth - 8, "<u8", text, first, strides=1)
-        hashes = words[:n_places] * _MIXERS[0] + words[self.depth - 8 :] * _MIXERS[1]
+        # Without the complement, every place in a run of zero bytes would be an anchor.
+        hashes = ~words[:n_places] * _MIXERS[0] + words[self.depth - 8 :] * _MIXERS[1]
         ranked = np.arange(-(-n_places // reach) * reach, dtype=np.uint64)
         ranked[:n_places] |= hashes & ~_POSITION
         blocks = ranked.reshape(-1, reach)

@@ -7,7 +7,7 @@ table stays empty.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from splitmart.llm.corpus import read_table
+from splitmart.llm.corpus import read_documents, read_table
 from splitmart.llm.decontamination import drop_contaminated
 from splitmart.llm.jobs import MAX_BIT_DISTANCE, SHINGLE_WORDS, VOCABULARY, rotating_weights
 from splitmart.llm.mixing import mix_sources
@@ -60,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     must be new; by default one is made in shared storage.
     """
     output_dir = output_dir or scratch_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{output_dir}/{name}")

@@ -10,16 +10,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from splitmart.scaling.sizing import estimated_bytes
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 # A task turns this much text at a time into Python objects, besides one longer document.
 CHUNK_BYTES = 2**20
 
+_SMALLEST_SPLIT = 4 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``. One that is too small to be split is dealt to all cores."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if estimated_bytes(docs) < cores * _SMALLEST_SPLIT else docs
+
+
 def whole_text() -> Column:
     """The column ``text``, with null as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -6,7 +6,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitmart.llm.corpus import read_table
+from splitmart.llm.corpus import read_documents, read_table
 from splitmart.llm.decontamination import flag_contaminated
 from splitmart.llm.mixing import mix_sources
 from splitmart.llm.packing import load_vocabulary, pack_documents, write_sequences
@@ -34,7 +34,7 @@ def rotating_weights(sources: Sequence[Source]) -> dict[Source, int]:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many words of each document a mix of the corpus's own size takes."""
-    mix = mix_sources(read_table(spark, data_dir, "documents"), rotating_weights)
+    mix = mix_sources(read_documents(spark, data_dir), rotating_weights)
     # Within a struct, a null source matches itself.
     key = F.struct("source").alias("key")
     documents = mix.documents.select("doc_id", "size", "taken", key)
@@ -45,7 +45,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the lowest id among its near copies."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE).withColumn(
         "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     )
@@ -53,20 +53,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that hold an item of the benchmark."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     return flag_contaminated(docs, benchmark)
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data in each document, and count what the checked patterns find."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     found = find_personal_data(docs, train_field(docs))
     return _span_report(found, ("email", "ip", "card", "phone"))
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets in each document, with the guess cost of its weakest credential."""
-    found = find_secrets(read_table(spark, data_dir, "documents"))
+    found = find_secrets(read_documents(spark, data_dir))
     weakest = F.array_min("spans.guess_bits").alias("weakest_guess_bits")
     return _span_report(found, ("assign", "access", "hex"), weakest)
 
@@ -74,7 +74,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by the quality rules; too short or repetitive is the base failure."""
     base_failed = "(n_words < 50 OR 100 * n_repeat_words > 50 * n_words)"
-    return apply_rules(read_table(spark, data_dir, "documents")).selectExpr(
+    return apply_rules(read_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "n_words",
         "word_chars",
@@ -89,7 +89,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what is left of each document without the 400-byte strings that occur twice."""
-    return deduplicate_substrings(read_table(spark, data_dir, "documents")).selectExpr(
+    return deduplicate_substrings(read_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
@@ -100,7 +100,7 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for quality, with a fifth of the labels held out from training."""
-    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
     return score_quality(docs, train_quality_model(docs, labels.where(~held_out))).select(
         "doc_id",
@@ -112,7 +112,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write all documents as packed token ids to ``path``, by default to a new scratch folder."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     sequences = pack_documents(docs, load_vocabulary(VOCABULARY))
     return write_sequences(sequences, path or scratch_folder(spark, "sequences"))
 

@@ -113,7 +113,7 @@ def train_field(
     marked = F.col(annotations) if annotations else F.lit(None)
     rows = plain_texts(docs, marked.alias("spans"))
     short = rows.where(F.octet_length("text") <= longest_text)
-    sample = bounded_sample(short, sample_size, seed).collect()
+    sample = bounded_sample(short, docs.count(), sample_size, seed).collect()
 
     prior, tokens = prior_field(), _tokenised([row.text for row in sample])
     if annotations:

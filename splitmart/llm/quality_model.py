@@ -29,7 +29,7 @@ def train_quality_model(
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
     )
-    chosen = F.broadcast(bounded_sample(known, sample_size, seed))
+    chosen = F.broadcast(bounded_sample(known, known.count(), sample_size, seed))
     measured = _with_features(docs.select("doc_id", "text").join(chosen, "doc_id"), "label")
     # One row per id keeps the bound even if documents repeat.
     example = F.min(F.array("label", *FEATURES))

@@ -51,11 +51,11 @@ def plain_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"), *more)
 
 
-def bounded_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    """The ``size`` rows with the lowest seeded hash of ``doc_id``, in that order."""
+def bounded_sample(rows: DataFrame, n_rows: int, size: int, seed: int) -> DataFrame:
+    """At most ``size`` of about ``n_rows`` rows, in the order of a seeded hash of ``doc_id``."""
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2**40))
     # A generous first cut keeps every partition from sending its own best rows.
-    share = (2 * size + 100) / max(rows.count(), 1)
+    share = (2 * size + 100) / max(n_rows, 1)
     return rows.where(draw <= share * 2**40).orderBy(draw, *rows.columns).limit(size)
 
 

@@ -11,9 +11,10 @@ from splitmart.llm.corpus import read_documents, read_table
 from splitmart.llm.decontamination import drop_contaminated
 from splitmart.llm.jobs import MAX_BIT_DISTANCE, SHINGLE_WORDS, VOCABULARY, rotating_weights
 from splitmart.llm.mixing import mix_sources
-from splitmart.llm.packing import load_vocabulary, pack_documents
+from splitmart.llm.packing import pack_documents
 from splitmart.llm.quality_rules import apply_rules
 from splitmart.llm.simhash import drop_near_duplicates
+from splitmart.llm.token_ids import load_vocabulary
 from splitmart.scaling.scratch import scratch_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from splitmart.llm.corpus import read_documents, read_table
 from splitmart.llm.decontamination import flag_contaminated
 from splitmart.llm.mixing import mix_sources
-from splitmart.llm.packing import load_vocabulary, pack_documents, write_sequences
+from splitmart.llm.packing import pack_documents, write_sequences
 from splitmart.llm.personal_data import find_personal_data, train_field
 from splitmart.llm.quality_model import score_quality, train_quality_model
 from splitmart.llm.quality_rules import apply_rules
@@ -17,6 +17,7 @@ from splitmart.llm.quota_flow import Source
 from splitmart.llm.repeats import deduplicate_substrings
 from splitmart.llm.secret_scan import find_secrets
 from splitmart.llm.simhash import near_duplicates
+from splitmart.llm.token_ids import load_vocabulary
 from splitmart.scaling.scratch import scratch_folder
 from splitmart.scaling.skew import lookup
 

@@ -4,29 +4,21 @@ Follows Ding et al., "Fewer Truncations Improve Language Modeling" (2024): only
 than a sequence is cut, and a segment tree over the free capacities finds each piece's best fit.
 """
 
-import base64
-import os
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
 from itertools import accumulate, batched, groupby
 from math import ceil
 from operator import itemgetter
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitmart.errors import SettingsError
 from splitmart.llm.corpus import arrow_batch, arrow_schema, chunks, plain_texts
+from splitmart.llm.token_ids import Vocabulary, shared_encoder
 from splitmart.scaling.sizing import shuffle_partitions
 
-# How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 SEQUENCES = (
     "shard long, sequence long, n_tokens int, doc_ids array<long>, parts array<int>, "
     "cu_seqlens array<int>, input_ids binary, position_ids binary, dtype string"
@@ -34,21 +26,8 @@ SEQUENCES = (
 
 _SEQUENCES_PER_BATCH = 256
 
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """A byte-level BPE vocabulary. The id after its last ends documents and pads sequences."""
-
-    ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
-
-
-def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
-    """Read a ``.tiktoken`` rank file from ``folder``, by default from ``TOKENIZER_DIR``."""
-    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
-        raise SettingsError("name the folder of the vocabulary, or set TOKENIZER_DIR")
-    pairs = map(bytes.split, Path(folder, name).read_bytes().splitlines())
-    return Vocabulary({base64.b64decode(token): int(rank) for token, rank in pairs})
+# Bytes of text. The more, the smaller is the share of distinct words that must be merged.
+_ENCODED_AT_ONCE = 12 * 2**20
 
 
 class Piece(NamedTuple):
@@ -86,25 +65,27 @@ def pack_documents(
         .repartitionById(min(n_shards, shuffle_partitions(docs)), F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "draw", "doc_id")
     )
-    end_id = max(vocabulary.ranks.values()) + 1
+    end_id = vocabulary.end_id
     dtype = "<u2" if max(end_id, length) < 2**16 else "<u4"
     schema = arrow_schema(SEQUENCES)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding(
-            "bpe", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
-        )
+        encoder, ending = shared_encoder(vocabulary, dtype), np.array([end_id], dtype)
 
-        def pieces(rows: Iterable[dict]) -> Iterator[Piece]:
-            for row in rows:
-                ids = np.concatenate([*_encoded(encoding, row["text"]), [end_id]]).astype(dtype)
+        def encoded(chunk: pa.RecordBatch) -> Iterator[tuple]:
+            keys = (chunk[name].to_pylist() for name in ("shard", "doc_id"))
+            return zip(*keys, encoder.encode(chunk["text"]))
+
+        def pieces(rows: Iterable[tuple]) -> Iterator[Piece]:
+            for _, doc_id, text_ids in rows:
+                ids = np.concatenate([text_ids, ending])
                 for part, start in enumerate(range(0, len(ids), length)):
-                    yield Piece(row["doc_id"], part, ids[start : start + length])
+                    yield Piece(doc_id, part, ids[start : start + length])
 
-        all_rows = (row for chunk in chunks(batches) for row in chunk.to_pylist())
+        all_rows = (row for chunk in chunks(batches, _ENCODED_AT_ONCE) for row in encoded(chunk))
         sequences = (
             (shard, number, *_laid_out(segments, length, end_id), dtype)
-            for shard, rows in groupby(all_rows, itemgetter("shard"))
+            for shard, rows in groupby(all_rows, itemgetter(0))
             for number, segments in enumerate(_packed(pieces(rows), length, 2 * shard_bytes))
         )
         for some in batched(sequences, _SEQUENCES_PER_BATCH):
@@ -172,20 +153,6 @@ class _Rooms:
             self._largest[node] = max(self._largest[2 * node], self._largest[2 * node + 1])
 
 
-def _encoded(encoding: tiktoken.Encoding, text: str, stretch: int = 2**15) -> Iterator[np.ndarray]:
-    """A text's ids in stretches, as the encoder cannot take an endless run of like characters.
-
-    Cuts lie just before a blank, where tokens part anyway, unless a whole stretch has none.
-    """
-    start = 0
-    while start < len(text):
-        end = start + stretch
-        if end < len(text):
-            end = start + (len(text[start:end].rpartition(" ")[0].rstrip()) or stretch)
-        yield encoding.encode_to_numpy(text[start:end], disallowed_special=())
-        start = end
-
-
 def _packed(pieces: Iterable[Piece], length: int, pool_tokens: int) -> Iterator[list[Piece]]:
     """The segments of each sequence. At most ``pool_tokens`` wait in memory for their place."""
 

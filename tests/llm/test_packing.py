@@ -2,11 +2,15 @@ import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from splitmart.llm.jobs import VOCABULARY, packed_sequences
-from splitmart.llm.packing import as_matrices, best_fit_decreasing, load_vocabulary, pack_documents
+from splitmart.llm.packing import as_matrices, best_fit_decreasing, pack_documents
+from splitmart.llm.token_ids import load_vocabulary, shared_encoder
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashing_columns
 
 END = 50256
@@ -47,6 +51,14 @@ def test_the_tree_fills_bins_like_a_linear_search(capacity):
     assert sorted(item for items in bins for item in items) == list(range(400))
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(texts=st.lists(st.text("   \n\t\x1c\x85\xa0\u2003\u3000'slé1.…語😀", max_size=24), max_size=6))
+def test_merging_distinct_words_gives_the_ids_of_whole_texts(vocabulary, encoding, texts):
+    batch = pa.array(["sliced off ", *texts]).slice(1)
+    found = shared_encoder(vocabulary, "<u2").encode(batch)
+    assert [ids.tolist() for ids in found] == [encoding.encode_ordinary(text) for text in texts]
+
+
 def test_a_written_sample_decodes_to_its_texts(spark, sample_dir, encoding, tmp_path):
     sequences = packed_sequences(spark, sample_dir, str(tmp_path / "packed"))
     tokens = defaultdict(list)

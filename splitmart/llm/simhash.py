@@ -49,7 +49,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of ``near_duplicates``: the lowest id, with all its columns."""
     leaders = _with_leaders(docs, shingle_words, max_distance, bucket_limit).select("leader")
-    rows = docs.select(document_key().alias("leader"), F.struct("*").alias("row"))
+    # With keys of exactly one type, the join reuses the grouping's shuffle and texts move once.
+    key = document_key().cast(leaders.schema["leader"].dataType)
+    rows = docs.select(key.alias("leader"), F.struct("*").alias("row"))
     tie_break = F.xxhash64(F.col("row").withField("text", F.lit("")).cast("string"))
     unique = rows.groupBy("leader").agg(F.min_by("row", tie_break).alias("row"))
     return unique.join(leaders.distinct(), "leader").select("row.*")

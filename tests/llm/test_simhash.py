@@ -84,5 +84,11 @@ def test_odd_rows_and_a_large_group_of_copies(large):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(leaders)
 
 
+def test_dropping_copies_shuffles_the_rows_once_and_the_leaders_once(large):
+    kept = drop_near_duplicates(documents(large, [(1, prose(1))]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(\S*leader", plan)) == 2
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()

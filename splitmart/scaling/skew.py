@@ -94,7 +94,8 @@ def lookup(
     salt = F.pmod(_row_hash(facts), hot.pieces)
     salted = facts.withColumn(_SALT, F.coalesce(F.when(hot.is_hot, salt), F.lit(0)))
 
-    same_types = {key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys}
+    fields = facts.schema.toNullable()
+    same_types = {key: F.col(key).try_cast(fields[key].dataType) for key in keys}
     every_salt = F.explode(F.sequence(F.lit(0), hot.pieces - 1))
     copied = table.withColumns(same_types).withColumn(_SALT, every_salt)
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)

@@ -123,3 +123,10 @@ def test_quantiles_are_exact_in_large_tied_and_tiny_groups(spark):
     found = exact_quantiles(spark.createDataFrame(rows, "g string, x double"), ["g"], "x", shares)
     quantiles = list(shares.values())
     assert_rows(found, [(g, *np.quantile(x, quantiles).tolist()) for g, x in groups.items()])
+
+
+def test_a_hot_struct_key_meets_a_table_whose_fields_may_be_null(large):
+    facts = large.range(300).selectExpr("struct(if(id < 200, 0L, id) AS id) AS key")
+    table = large.range(250).selectExpr("struct(nullif(id, 1L) AS id) AS key", "id AS value")
+    joined = skew.lookup(facts, table, ["key"], "inner")
+    assert sorted(row.value for row in joined.collect()) == [0] * 200 + list(range(200, 250))

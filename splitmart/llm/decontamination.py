@@ -3,7 +3,7 @@
 Documents are read through windows about as long as the benchmark's items. Each window's SimHash
 looks up the items' windows in a multi-index of Hamming blocks (Norouzi et al., "Fast Search in
 Hamming Space with Multi-Index Hashing", 2012). A hit aligns an item with a passage, and their
-weighted shingles decide. The corpus is never shuffled.
+weighted shingles decide. The corpus is not shuffled, unless long items hit many documents.
 """
 
 from collections import defaultdict
@@ -26,6 +26,10 @@ from splitmart.session import tuned
 # Longer windows would make the generated code too large for the JVM to compile.
 WINDOWS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32)
 
+# The hits on one copy grow with its item, and each is compared with the whole item. Beyond this
+# length, it pays to drop repeated alignments first and then to fetch their texts again.
+LONG_ITEM_WORDS = 512
+
 BLOCKS = 4
 BLOCK_BITS = 16
 
@@ -61,13 +65,12 @@ def benchmark_passages(
     A benchmark whose index exceeds ``broadcast_bytes`` is taken in parts, with one pass for each.
     """
     items = _prepared_items(benchmark, matching)
-    parts = items.groupBy("part").agg(F.sort_array(F.collect_set("window"))).collect()
-    texts = docs.select(document_key().alias("doc"), _words().alias("words"))
+    parts = items.groupBy("part").agg(F.sort_array(F.collect_set("window")), F.max(F.size("words")))
+    texts, found = docs.select(document_key().alias("doc"), "text"), []
     with tuned(docs.sparkSession, _SCANNING):
-        found = [
-            stored(verified_passages(texts, items.where(F.col("part") == part), windows, matching))
-            for part, windows in parts or [(0, WINDOWS[-1:])]
-        ]
+        for part, windows, longest_item in parts.collect() or [(0, WINDOWS[-1:], 0)]:
+            of_part = items.where(F.col("part") == part)
+            found.append(stored(verified_passages(texts, of_part, windows, longest_item, matching)))
     return union_batches(*found)
 
 
@@ -143,7 +146,7 @@ def within_radius(probes: DataFrame, entries: DataFrame, radius: int) -> DataFra
     """Join rows of equal ``window`` whose ``fingerprint`` differs in at most ``radius`` bits.
 
     Some block then differs in at most ``radius // BLOCKS`` bits, so the entries are indexed under
-    all such variants. A pair comes once for each such block. The entries are broadcast.
+    all such variants. A pair comes once, by the first such block. The entries are broadcast.
     """
 
     def block_keys() -> Column:
@@ -160,33 +163,44 @@ def within_radius(probes: DataFrame, entries: DataFrame, radius: int) -> DataFra
         .withColumn("_key", F.col("_key").bitwiseXOR(F.col("_flip")))
         .withColumnRenamed("fingerprint", "_entry")
     )
+    close_blocks = " ".join(
+        f"WHEN bit_count((fingerprint ^ _entry) & {(2**BLOCK_BITS - 1) << block * BLOCK_BITS}L)"
+        f" <= {radius // BLOCKS} THEN {block}L"
+        for block in range(BLOCKS - 1)
+    )
     return (
         probes.withColumn("_key", block_keys())
         .join(F.broadcast(index), "_key")
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("_entry"))) <= radius)
+        .where(f"bit_count(fingerprint ^ _entry) <= {radius}")
+        .where(f"(_key >> {BLOCK_BITS}) % {BLOCKS} = CASE {close_blocks} ELSE {BLOCKS - 1}L END")
         .drop("_key", "_flip", "_entry", "window")
     )
 
 
 def verified_passages(
-    texts: DataFrame, items: DataFrame, windows: Sequence[int], matching: Matching
+    texts: DataFrame,
+    items: DataFrame,
+    windows: Sequence[int],
+    longest_item: int,
+    matching: Matching,
 ) -> DataFrame:
-    """One pass over each ``doc`` and its ``words``, for one part of the prepared items."""
+    """One pass over each ``doc`` and its ``text``, for one part of the prepared items."""
     strides = [
         F.struct(F.lit(window).alias("window"), F.lit(_stride(window)).alias("stride"))
         for window in windows
     ]
-    probes = _hashed(texts).select("*", F.inline(F.array(*strides)))
+    hashed = _hashed(texts.select("doc", _words().alias("words")))
+    probes = hashed.select("*", F.inline(F.array(*strides)))
     entries = _hashed(items).select("item", "hashes", "window", F.lit(1).alias("stride"))
     hits = within_radius(
         _fingerprinted(probes, "start", max(windows)),
         _fingerprinted(entries, "item_start", max(windows)),
         matching.radius,
-    )
+    ).withColumn("first_word", F.greatest(F.col("start") - F.col("item_start"), F.lit(0)))
+    if longest_item > LONG_ITEM_WORDS:
+        hits = _distinct_alignments(hits, texts)
     details = items.select("item", "item_id", F.size("words").alias("n_words"), "weighted")
-    aligned = hits.join(F.broadcast(details), "item").withColumn(
-        "first_word", F.greatest(F.col("start") - F.col("item_start"), F.lit(0))
-    )
+    aligned = hits.join(F.broadcast(details), "item")
     # Only the passage may leave the generated code; the whole text would be copied for each hit.
     passage = F.slice("words", F.col("first_word") + 1, F.col("n_words"))
     passages = computed_once(aligned, {"passage": passage})
@@ -201,6 +215,17 @@ def verified_passages(
     )
 
 
+def _distinct_alignments(hits: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each ``item`` and ``first_word`` of a ``doc`` once, with the document's ``words``."""
+    alignments = hits.select("doc", "item", "first_word").distinct()
+    listed = F.collect_list(F.struct("item", "first_word")).alias("alignments")
+    suspects = lookup(texts, stored(alignments.groupBy("doc").agg(listed)), ["doc"], "inner")
+    # Sorting keeps this step out of generated code, which would hold all rows of a text at once.
+    return suspects.withColumn("words", _words()).select(
+        "doc", "words", F.inline(F.array_sort("alignments"))
+    )
+
+
 def _prepared_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The distinct items with their ``window``, their ``weighted`` shingles and their ``part``."""
     items = (
@@ -264,10 +289,13 @@ def _fingerprinted(rows: DataFrame, start: str, longest: int) -> DataFrame:
 
 def _shingles(words: Column, length: int) -> Column:
     """The distinct shingles. Fewer words than a shingle make one."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
-    return F.array_distinct(
-        F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, length)))
-    )
+
+    # Within a lambda, ``slice`` would copy the whole array for each shingle.
+    def shingle(start: Column) -> Column:
+        return F.concat_ws(" ", *(F.get(words, start + offset) for offset in range(length)))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - length, F.lit(0)))
+    return F.array_distinct(F.transform(starts, shingle))
 
 
 def _weighted_jaccard(shingles: Column) -> Column:

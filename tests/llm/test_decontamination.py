@@ -40,8 +40,8 @@ def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark, radiu
     rows = [(n, 8, centre ^ mask) for n, mask in enumerate(masks)] + [(-1, 12, centre)]
     probes = local_table(spark, rows, "n int, window int, fingerprint long")
     entries = local_table(spark, [(8, centre)], "window int, fingerprint long")
-    found = {row.n for row in within_radius(probes, entries, radius).collect()}
-    assert found == {n for n, mask in enumerate(masks) if mask.bit_count() <= radius}
+    found = sorted(row.n for row in within_radius(probes, entries, radius).collect())
+    assert found == [n for n, mask in enumerate(masks) if mask.bit_count() <= radius]
 
 
 def test_copies_of_every_length_are_found_at_every_offset_in_several_passes(large):
@@ -76,6 +76,22 @@ def test_the_weighted_shingles_decide(spark):
     )
 
 
+def test_a_very_long_item_is_found_whole_and_edited(large):
+    words = prose(1, 8000).split()
+    rows = [
+        (1, " ".join([prose(2, 13), *words, prose(3)])),
+        (2, " ".join([*words[:10], "changed", *words[11:4000], "changed", *words[4001:]])),
+        (3, " ".join([*words[:4000], prose(4, 4000)])),
+        *ODD_ROWS,
+    ]
+    items = [(7, " ".join(words)), (8, prose(905)), (9, prose(908))]
+    found = benchmark_passages(documents(large, rows), benchmark(large, items)).collect()
+    assert {(r.doc.doc_id, r.item_id, r.first_word): r.similarity for r in found} == pytest.approx(
+        {(1, 7, 13): 1.0, (2, 7, 0): 7986 / 8006, (905, 8, 0): 1.0, (None, 9, 0): 1.0}
+    )
+    assert len(found) == 4
+
+
 def test_odd_rows_and_empty_tables(spark):
     tail = " ".join(prose(904, 40_000).split()[-20:])
     items = [(1, None), (2, " . "), (None, prose(905)), (3, prose(908)), (3, prose(908)), (4, tail)]

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import duckdb
@@ -23,6 +24,20 @@ def test_counts_worked_by_hand(spark):
     assert {row.text: row[1:] for row in found} == expected
 
 
+def test_repeat_words_equal_a_plain_count(spark):
+    def repeat_words(words: list[str]) -> int:
+        windows = list(zip(words, words[1:], words[2:]))
+        seen = Counter(windows)
+        return len({at + n for at, run in enumerate(windows) if seen[run] > 1 for n in range(3)})
+
+    chance = random.Random(0)
+    texts = [" ".join(chance.choices("abcé", k=n % 40)) for n in range(400)]
+    # So many distinct windows that some of them share their short hash.
+    texts.append(" ".join(map(str, range(300_000))))
+    found = apply_rules(documents(spark, enumerate(texts))).select("doc_id", "n_repeat_words")
+    assert dict(found.collect()) == {n: repeat_words(text.split()) for n, text in enumerate(texts)}
+
+
 def test_each_kind_of_junk_fails_its_rule(spark):
     # Deliberately corrupted texts, made up for this test.
     words = prose(1).split()

@@ -2,14 +2,15 @@
 
 Neighbouring tokens are chained. Skip edges tie all mentions of a token, however far apart, and tie
 an email address to the names in it. A name that is plain in one place is thus found everywhere.
-Plain lower-case words are never personal data, which keeps the graph small.
+Every word is a node, whatever its case.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Container, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ Span = tuple[str, int, int]
 
 KINDS = ("email", "ip", "card", "phone", "id", "name", "handle")
 LABELS = ("none", *KINDS)
-NEXT, SAME, NAMED_IN = range(3)
+NEXT, SAME, NAMED_IN, NEXT_UNLIKE = range(4)
 
 # Words that announce personal data, and those that may stand between such a word and the data.
 CUES = {
@@ -35,13 +36,38 @@ CUES = {
     "handle": "user username login handle",
 }
 _CUE_WORDS = frozenset(f"word {cue}" for cues in CUES.values() for cue in cues.split())
-_FILLERS = frozenset("is number no at me ist est es".split())
+_COPULAS = frozenset("is ist est es".split())
+_FILLERS = _COPULAS | frozenset("number no at me".split())
+
+# What joins a cue to the next word. A lower-case word needs a clearer cue than others do, as in
+# "user: jsmith" against "the user clicked".
+_JOINTS = ("", ".", ":", " is")
+_TITLES = "mr mrs dr prof dear herr frau monsieur madame señor señora".split()
+_FULL_NAME_CUES = ("name:", "name is")
+_LOWER_CUES = {
+    "name": (*_FULL_NAME_CUES, *_TITLES, "mr.", "mrs.", "ms.", "dr.", "prof."),
+    "handle": ("username", "username is", *(f"{cue}:" for cue in CUES["handle"].split())),
+}
+
+# In lower case these have a shape of their own, and "will" is no mention of "Will".
+_COMMON_WORDS = _FILLERS.union(
+    *(cues.split() for cues in CUES.values()),
+    """
+    a an the this that these those my your his her its our their i you he she it we they and or but
+    if as of to in on by for from with about not also so very just still now too all any some who
+    which what when how are was were be been has have had do does did will would can could may must
+    should required optional invalid unknown missing wrong empty field hello hi please sir friends
+    info contact support sales admin mail email office help team news service
+    der die das den dem ein eine und oder nicht mit von zu im auf für hat war
+    le la les un une et ou de des du en pas pour avec dans que qui el los las y o una con por del
+    """.split(),
+)
 
 # The log odds that a token of some shape has a label, before context and training.
 _UNLIKELY = -12.0
 _SHAPE_ODDS = {
-    "name": {"Aa": -4, "Aa-Aa": -4, "AaAa": -4},
-    "handle": {"@a": 2, "@a9": 2, "@a_a": 2, "a9": -5, "a.9": -5, "a.a": -5, "a_a": -5},
+    "name": {"Aa": -4, "Aa-Aa": -4, "AaAa": -4, "a": -6.5, "a-a": -6.5},
+    "handle": {"@a": 2, "@a9": 2, "@a_a": 2, "a9": -5, "a.9": -5, "a.a": -5, "a_a": -5, "a": -6},
     "card": {"9999": -3, "9999-9999-9999-9999": 2, **{"9" * n: 2 for n in range(15, 20)}},
     "phone": {
         **{"+9": -2, "+99": -2, "(999)": -2, "999": -3, "9999": -4, "999-9999": -1},
@@ -50,14 +76,16 @@ _SHAPE_ODDS = {
     "id": {"999-99-9999": 2, "999999999": -5, "A9": -5},
 }
 
-_TOKEN = re.compile(
-    r"(?<![\w.%+@-])(?![a-zß-ÿ]++(?![\w@]|[.%+-]\w))"
-    r"(?:\([0-9]+\)|[+@]?\w++(?:[.%+@-]\w++)*+)"
-)
+_TOKEN = re.compile(r"(?<![\w.%+@-])([+@]?\w++(?:[.%+@-]\w++)*+|\([0-9]+\))")
+_MARKED, _LOWER, _COMMON = range(3)
+_STYLES = {"shape a": _LOWER, "shape a-a": _LOWER, "shape common": _COMMON}
 _CONTEXT_CHARS = 32
 _PHRASE_TOKENS = 4
 _FEATURES_PER_TOKEN, _FEATURES_OF_SPELLING = 5, 3
 
+# Whole texts are gathered into a graph until it has this size, so that it stays in the CPU's cache.
+_GRAPH_CHARS = 50_000
+
 
 @dataclass(frozen=True)
 class _Tokens:
@@ -135,12 +163,15 @@ def prior_field() -> Field:
         for cue in cues.split():
             odds.update({(f"after {cue}", kind): 7, (f"second after {cue}", kind): 2.5})
             odds[f"word {cue}", "name"] = -12
+    for kind, cues in _LOWER_CUES.items():
+        odds.update({(f"lower after {cue}", kind): 9 for cue in cues})
+    odds.update({(f"lower second after {cue}", "name"): 7 for cue in _FULL_NAME_CUES})
     rows = {name: row for row, name in enumerate(sorted({name for name, _ in odds}), start=1)}
     weights = np.zeros((len(rows) + 1, len(LABELS)))
     for (name, kind), lift in odds.items():
         weights[rows[name], LABELS.index(kind)] = lift
 
-    couplings = np.zeros((3, len(LABELS), len(LABELS)))
+    couplings = np.zeros((4, len(LABELS), len(LABELS)))
     couplings[SAME] = 8.0 * (np.eye(len(LABELS)) - 1)
     for edge, one, other, lift in (
         (NEXT, "name", "name", 3.5),
@@ -155,7 +186,19 @@ def prior_field() -> Field:
 
 def label_texts(texts: Sequence[str], field: Field) -> Iterator[list[tuple]]:
     """The spans of each text. Neighbouring tokens of one label make one span."""
-    tokens, certain = _tokenised(texts), [pattern_spans(text) for text in texts]
+    cues = {word.strip(".:") for name in field.rows if "after " in name for word in name.split()}
+    first, size = 0, 0
+    for beyond, text in enumerate(texts, start=1):
+        size += len(text)
+        if size >= _GRAPH_CHARS or beyond == len(texts):
+            yield from _labelled_together(texts[first:beyond], field, cues)
+            first, size = beyond, 0
+
+
+def _labelled_together(
+    texts: Sequence[str], field: Field, cues: Container[str]
+) -> Iterator[list[tuple]]:
+    tokens, certain = _tokenised(texts, cues), [pattern_spans(text) for text in texts]
     allowed = tokens.allowed(certain)
     labels = field.marginals(tokens.graph, allowed).argmax(axis=1) * allowed.all(axis=1)
     for first, beyond, text, known in zip(tokens.firsts, tokens.firsts[1:], texts, certain):
@@ -169,48 +212,103 @@ def label_texts(texts: Sequence[str], field: Field) -> Iterator[list[tuple]]:
         yield sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))
 
 
-def _tokenised(texts: Sequence[str]) -> _Tokens:
-    features, bounds, edges, hubs, firsts = [], [], [], [], [0]
-    describe = cache(_describe)
+def _tokenised(texts: Sequence[str], cues: Container[str] | None = None) -> _Tokens:
+    """Given the ``cues`` that a field has weights for, other contexts need not be spelled out."""
+    tokens, gaps, bounds, firsts = [], [], [np.empty(0, np.intp)], [0]
     for text in texts:
-        first_mention: dict[str, int] = {}
-        addresses, previous_end, phrase_room = [], -2, 0
-        for node, match in enumerate(_TOKEN.finditer(text), start=len(bounds)):
-            token, (start, end) = match[0], match.span()
-            shape, word = describe(token)
-            if follows := start == previous_end + 1 and text[previous_end] == " ":
-                edges.append((NEXT, node - 1, node))
-            # The tokens of a short phrase, such as a full name, have the context of its first.
-            if not (follows and phrase_room):
-                context, phrase_room = _context(text, start), _PHRASE_TOKENS
-            previous_end, phrase_room = end, 0 if word in _CUE_WORDS else phrase_room - 1
-            features.append(("token", shape, word, *context))
-            bounds.append((start, end))
-            hubs.append(hub := first_mention.setdefault(word, node))
-            if hub != node:
-                edges.append((SAME, hub, node))
-            elif "@" in token:
-                addresses.append((node, token.partition("@")[0].lower()))
-        for node, local_part in addresses:
+        pieces = _TOKEN.split(text)[:-1]
+        gaps += pieces[::2]
+        tokens += pieces[1::2]
+        bounds.append(np.fromiter(map(len, pieces), np.intp, len(pieces)).cumsum())
+        firsts.append(len(tokens))
+    bounds = np.concatenate(bounds).reshape(-1, 2)
+    text_of = np.repeat(np.arange(len(texts)), np.diff(firsts))
+    (spelling, spellings), (gap, gaps) = _numbered(tokens), _numbered(gaps)
+    described = [_describe(token) for token in spellings]
+    shape, shapes = _numbered([shape for shape, _ in described])
+    word, words = _numbered([word for _, word in described])
+    shape, word = shape[spelling], word[spelling]
+    style = _each(lambda name: _STYLES.get(name, _MARKED), shapes, np.intp)[shape]
+
+    follows = _each(" ".__eq__, gaps)[gap] & (np.diff(text_of, prepend=-1) == 0)
+    alike = follows & (style == np.roll(style, 1))
+    mentioned = text_of * len(words) + word
+    _, first_mentions, group = np.unique(mentioned, return_index=True, return_inverse=True)
+    hubs, nodes = first_mentions[group], np.arange(len(tokens))
+    edges = [
+        np.stack([np.where(alike, NEXT, NEXT_UNLIKE), nodes - 1, nodes], axis=1)[follows],
+        np.stack([np.full_like(nodes, SAME), hubs, nodes], axis=1)[hubs != nodes],
+    ]
+    addresses = nodes[_each(lambda token: "@" in token[1:], spellings)[spelling] & (hubs == nodes)]
+    if len(addresses):
+        numbers, known = dict(zip(words, count())), mentioned[first_mentions]
+        for node in addresses:
+            local_part = tokens[node].partition("@")[0].lower()
             for part in dict.fromkeys([local_part, *re.findall("[a-z]{3,}", local_part)]):
-                if (named := first_mention.get(f"word {part}")) is not None:
-                    edges.append((NAMED_IN, node, named))
-        firsts.append(len(bounds))
-    graph = _shared(features, np.array(edges, np.intp).reshape(-1, 3), np.array(hubs, np.intp))
-    return _Tokens(graph, np.array(bounds, np.intp).reshape(-1, 2), firsts)
+                if (number := numbers.get(f"word {part}")) is not None:
+                    key = text_of[node] * len(words) + number
+                    for named in first_mentions[slice(*known.searchsorted([key, key + 1]))]:
+                        edges.append([(NAMED_IN, node, named)])
+
+    # The tokens of a short phrase, such as a full name, have the context of its first.
+    goes_on = alike & ~np.roll(_each(_CUE_WORDS.__contains__, words)[word], 1)
+    opener = np.maximum.accumulate(np.where(goes_on & (style == _MARKED), 0, nodes))
+    opener = nodes - (nodes - opener) % _PHRASE_TOKENS
+    joint = _each(_joint, gaps, np.intp)[gap]
+    bare = [name.partition(" ")[2] for name in words]
+    nearest, second = _contexts(word, bare, joint, bounds[:, 0], text_of)[:, opener]
+    # A cue reaches a second lower-case word only through the first.
+    second[(style != _MARKED) & ~goes_on] = -1
+
+    weighed = np.ones(len(bare), bool) if cues is None else _each(cues.__contains__, bare)
+    names, features = [], []
+    for column, of_column in (
+        (np.zeros_like(nodes), ["token"]),
+        (shape, shapes),
+        (word, words),
+        _context_features("after", nearest, style, bare, weighed),
+        _context_features("second after", second, style, bare, weighed),
+    ):
+        features.append(column + len(names))
+        names += of_column
+    edges = np.concatenate(edges)
+    values, strengths = _shared(edges, hubs, style == _MARKED)
+    # A missing context is no evidence; it would add up over the mentions of a token.
+    values[:, _FEATURES_OF_SPELLING:] = np.stack([nearest, second], axis=1) >= 0
+    graph = Graph(np.stack(features, axis=1), values, edges, strengths, names)
+    return _Tokens(graph, bounds, firsts)
 
 
-def _shared(features: list[tuple], edges: np.ndarray, hubs: np.ndarray) -> Graph:
-    """Let the mentions of a token share its potentials, so that repetition alone is no evidence."""
-    share = 1 / np.bincount(hubs)[hubs]
+def _numbered(values: list[str]) -> tuple[np.ndarray, list[str]]:
+    """Each value's place among the distinct ones, and those."""
+    places = dict(zip(dict.fromkeys(values), count()))
+    return _each(places.__getitem__, values, np.intp), list(places)
+
+
+def _each(measure: Callable[[str], int], values: list[str], dtype: type = bool) -> np.ndarray:
+    return np.fromiter(map(measure, values), dtype, len(values))
+
+
+def _shared(edges: np.ndarray, hubs: np.ndarray, marked: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Let the mentions of a token share its potentials, so that repetition alone is no evidence.
+
+    Mentions that are ``marked``, by a capital or a sign, speak for the spelling of all the others.
+    """
+    n_marked = np.bincount(hubs, marked)[hubs]
+    share = 1 / np.where(marked, n_marked, np.bincount(hubs)[hubs])
     values = np.ones((len(hubs), _FEATURES_PER_TOKEN))
-    values[:, :_FEATURES_OF_SPELLING] = share[:, None]
-    strengths = np.where(edges[:, 0] == NEXT, share[edges[:, 1:]].min(axis=1), 1)
-    return Graph(features, values, edges, strengths)
+    values[:, :_FEATURES_OF_SPELLING] = (share * (marked | (n_marked == 0)))[:, None]
+    chained = np.isin(edges[:, 0], (NEXT, NEXT_UNLIKE))
+    return values, np.where(chained, np.minimum(share[edges[:, 1]], share[edges[:, 2]]), 1)
 
 
+@lru_cache(2**17)
 def _describe(token: str) -> tuple[str, str]:
     """A token's shape, and the word under which similar tokens count as its mentions."""
+    if token in _COMMON_WORDS:
+        return "shape common", f"common {token}"
+    if token.isalpha() and token.islower():
+        return "shape a", f"word {token}"
     shape = "".join(
         "9" if char.isdigit() else "A" if char.isupper() else "a" if char.isalpha() else char
         for char in token
@@ -223,13 +321,37 @@ def _describe(token: str) -> tuple[str, str]:
     return f"shape {shape}", f"word {token.lower().lstrip('@')}"
 
 
-def _context(text: str, start: int) -> tuple[str, str]:
-    """The features of the two words before a token."""
-    nearest = []
-    for word in reversed(text[max(start - _CONTEXT_CHARS, 0) : start].lower().split()):
-        if (word := word.strip(".:")) not in _FILLERS:
-            nearest.append(word)
-            if len(nearest) == 2:
-                break
-    nearest += ["", ""]
-    return f"after {nearest[0]}", f"second after {nearest[1]}"
+def _joint(gap: str) -> int:
+    """The place in ``_JOINTS`` of the text between two tokens, or -1 if it parts them."""
+    marks = "".join(gap.split())
+    return -1 if marks.strip(".:") else _JOINTS.index(marks[-1:])
+
+
+def _contexts(
+    word: np.ndarray, bare: list[str], joint: np.ndarray, starts: np.ndarray, text_of: np.ndarray
+) -> np.ndarray:
+    """The two words before each token, each as one number with the joint after it, or else -1."""
+    nodes = np.arange(len(word))
+    filler, copula = (_each(among.__contains__, bare)[word] for among in (_FILLERS, _COPULAS))
+    previous = np.maximum.accumulate(np.where(np.roll(filler, 1), -1, nodes - 1))
+    floor = np.maximum.accumulate(np.where(joint < 0, nodes, 0))
+    cue = word * len(_JOINTS) + np.roll(np.where(copula, _JOINTS.index(" is"), joint), -1)
+    before = np.stack([previous, np.where(previous < 0, -1, previous[previous])])
+    near = (text_of[before] == text_of) & (starts - starts[before] <= _CONTEXT_CHARS)
+    return np.where(near & (before >= floor), cue[before], -1)
+
+
+def _context_features(
+    place: str, cues: np.ndarray, style: np.ndarray, bare: list[str], weighed: np.ndarray
+) -> tuple[np.ndarray, list[str]]:
+    """Each token's feature for one of its ``_contexts``, and the names of those features."""
+    named = (cues >= 0) & weighed[cues // len(_JOINTS)]
+    keys, places = np.unique((2 * cues + (style != _MARKED))[named], return_inverse=True)
+    features = np.full_like(cues, len(keys))
+    features[named] = places
+    parts = (part.tolist() for part in (keys % 2, *np.divmod(keys // 2, len(_JOINTS))))
+    names = [
+        f"lower {place} {bare[word]}{_JOINTS[joint]}" if lower else f"{place} {bare[word]}"
+        for lower, word, joint in zip(*parts)
+    ]
+    return features, [*names, "unknown"]

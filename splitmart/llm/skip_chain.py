@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 
@@ -13,15 +14,17 @@ IMPOSSIBLE = -60.0
 
 @dataclass(frozen=True)
 class Graph:
-    """Nodes with equally many named ``features`` and their ``values``, and typed ``edges``.
+    """Nodes with equally many ``features`` and their ``values``, and typed ``edges``.
 
+    A feature is given by its place in ``names``.
     An edge is a row of its kind, one node and the other node. Its scores count ``strengths`` times.
     """
 
-    features: Sequence[Sequence[str]]
+    features: np.ndarray
     values: np.ndarray
     edges: np.ndarray
     strengths: np.ndarray
+    names: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,7 @@ class Field:
         The lasso keeps weak hints at zero, since they would add up over a long document.
         """
         rows = dict(self.rows)
-        for name in sorted({name for node in graph.features for name in node}):
+        for name in sorted(graph.names):
             rows.setdefault(name, len(rows) + 1)
         prior = np.pad(self.weights, ((0, len(rows) - len(self.rows)), (0, 0)))
         field = Field(rows, prior.copy(), self.couplings.copy())
@@ -70,19 +73,22 @@ class Field:
 
         uses = per_feature(np.ones(len(ids)))[:, None] + 5
         edge_uses = np.bincount(graph.edges[:, 0], minlength=len(couplings))[:, None, None] + 5
+        nodes, latent, held_pairs = _latent_part(graph, allowed, couplings)
+        told = allowed.astype(float)
         for _ in range(steps):
             scores = _scores(weights, ids, graph.values)
-            told, told_pairs = propagate(scores + IMPOSSIBLE * ~allowed, graph, couplings)
-            free, free_pairs = propagate(scores, graph, couplings)
+            held = scores[nodes] + IMPOSSIBLE * ~allowed[nodes]
+            told[nodes], told_pairs = propagate(held, latent, couplings)
+            free, free_pairs = propagate(scores.astype(np.float32), graph, couplings)
             gradient = np.stack([per_feature(label) for label in (told - free).T], axis=1)
             move(weights, prior, gradient / uses)
-            move(couplings, self.couplings, (told_pairs - free_pairs) / edge_uses)
-        return field
+            move(couplings, self.couplings, (held_pairs + told_pairs - free_pairs) / edge_uses)
+        used = {name: row for name, row in rows.items() if weights[row].any()}
+        return Field(dict(zip(used, count(1))), weights[[0, *used.values()]], couplings)
 
     def _feature_rows(self, graph: Graph) -> np.ndarray:
         row_of = self.rows.get
-        ids = [row_of(name, 0) for node in graph.features for name in node]
-        return np.array(ids, np.intp).reshape(graph.values.shape)
+        return np.array([row_of(name, 0) for name in graph.names], np.intp)[graph.features]
 
 
 def propagate(
@@ -97,38 +103,58 @@ def propagate(
     kinds, strengths = graph.edges[order, 0], graph.strengths[order]
     firsts = np.flatnonzero(np.diff([kinds, strengths], prepend=-1).any(axis=0))
     groups = [
-        (slice(first, end), np.exp(strengths[first] * couplings[kinds[first]]))
+        (slice(first, end), np.exp(strengths[first] * couplings[kinds[first]], dtype=scores.dtype))
         for first, end in zip(firsts, [*firsts[1:], len(order)])
     ]
-    linked, ends = np.unique(graph.edges[order, 1:].T, return_inverse=True)
-    ends, own = ends.reshape(2, -1), scores[linked].T
+    ends, own = graph.edges[order, 1:].T.copy(), scores.T.copy()
 
     def beliefs() -> np.ndarray:
-        return own + [np.bincount(ends.ravel(), of.ravel(), len(linked)) for of in received]
+        totals = own.copy()
+        for total, of_label in zip(totals, received):
+            total += np.bincount(ends.ravel(), of_label.ravel(), len(total))
+        return totals
 
     # By label, end and edge: the logarithm of the message that this end gets from the other.
-    received = np.zeros((scores.shape[1], *ends.shape))
+    received = np.zeros((scores.shape[1], *ends.shape), scores.dtype)
+    messages, sent = np.ones_like(received), np.empty_like(received)
+    one, other = sent.swapaxes(0, 1)
     for _ in range(SWEEPS):
-        one, other = _softmax(beliefs().take(ends, axis=1) - received).swapaxes(0, 1)
+        _softmax(beliefs()).take(ends, axis=1, out=sent, mode="clip")
+        sent /= messages
         for edges, factors in groups:
-            received[:, 0, edges] = factors @ other[:, edges]
-            received[:, 1, edges] = factors.T @ one[:, edges]
-        np.log(received, out=received)
+            np.matmul(factors, other[:, edges], out=messages[:, 0, edges])
+            np.matmul(factors.T, one[:, edges], out=messages[:, 1, edges])
+        np.log(messages, out=received)
 
     pairs = np.zeros_like(couplings)
     for edges, factors in groups:
         scaled = one[:, edges] / (one[:, edges] * (factors @ other[:, edges])).sum(axis=0)
         pairs[kinds[edges.start]] += strengths[edges.start] * factors * (scaled @ other[:, edges].T)
-    final = scores.T.copy()
-    final[:, linked] = beliefs()
-    return _softmax(final).T, pairs
+    return _softmax(beliefs()).T, pairs
+
+
+def _latent_part(
+    graph: Graph, allowed: np.ndarray, couplings: np.ndarray
+) -> tuple[np.ndarray, Graph, np.ndarray]:
+    """The latent nodes with their neighbours, their graph, and the label pairs of other edges."""
+    latent = allowed.sum(axis=1) != 1
+    touched = latent[graph.edges[:, 1:]].any(axis=1)
+    edges, held = graph.edges[touched], graph.edges[~touched]
+    nodes = np.union1d(np.flatnonzero(latent), edges[:, 1:])
+    edges[:, 1:] = nodes.searchsorted(edges[:, 1:])
+    pairs, labels = np.zeros_like(couplings), allowed.argmax(axis=1)
+    np.add.at(pairs, (held[:, 0], *labels[held[:, 1:].T]), graph.strengths[~touched])
+    features, values = graph.features[nodes], graph.values[nodes]
+    return nodes, Graph(features, values, edges, graph.strengths[touched], graph.names), pairs
 
 
 def _scores(weights: np.ndarray, ids: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return np.einsum("nfl,nf->nl", weights[ids], values)
+    return np.einsum("nfl,nf->nl", weights.take(ids, axis=0), values)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    """Along the first axis."""
-    odds = np.exp(scores - scores.max(axis=0))
-    return odds / odds.sum(axis=0)
+    """Along the first axis, and in place."""
+    scores -= scores.max(axis=0)
+    np.exp(scores, out=scores)
+    scores *= 1 / scores.sum(axis=0)
+    return scores

@@ -99,6 +99,44 @@ def test_the_field_adds_what_patterns_miss(field, text, added):
     assert labelled(text, field) == certain + added
 
 
+@pytest.mark.parametrize(
+    ("text", "added"),
+    [
+        ("username: jsmith", [("handle", "jsmith")]),
+        ("jsmith@example.com posts as jsmith", [("handle", "jsmith")]),
+        ("my name is maria keller", [("name", "maria keller")]),
+        ("my name is maria and that is all", [("name", "maria")]),
+        ("Dr. Quorvin left early, so ask quorvin", [("name", "Quorvin"), ("name", "quorvin")]),
+        ("@jsmith signs as jsmith", [("handle", "@jsmith"), ("handle", "jsmith")]),
+        ("Dr. Will said that it will pass", [("name", "Will")]),
+        ("the user clicked on the name of the game", []),
+        ("ask info@example.com for more info", []),
+    ],
+)
+def test_lower_case_words_are_labelled_by_their_context(field, text, added):
+    certain = [(kind, text[start:end]) for kind, start, end in plain_spans(text)]
+    assert labelled(text, field) == certain + added
+
+
+def test_cues_and_mentions_stay_within_their_text(field):
+    texts = ["Dr. Quorvin has a username", " jsmith or quorvin", "", "jsmith@example.com"] * 2000
+    assert list(label_texts(texts, field)) == 2000 * [
+        next(label_texts([text], field)) for text in texts[:4]
+    ]
+
+
+def test_annotations_teach_a_cue_for_lower_case_names(spark):
+    def example(n: int) -> tuple:
+        name, place = (f"z{word}" for word in re.findall("[a-z]{5}", prose(n))[:2])
+        return n, f"witness {name} drove to {place}", [("name", 8, 14)]
+
+    schema = "doc_id long, text string, marked array<struct<kind: string, start: int, end: int>>"
+    trained = train_field(local_table(spark, [example(n) for n in range(200)], schema), "marked")
+    unseen = [example(n)[1] for n in range(200, 300)]
+    assert sum(labelled(text, trained) == [("name", text[8:14])] for text in unseen) >= 95
+    assert not any(labelled(text, prior_field()) for text in unseen)
+
+
 def test_annotations_teach_a_new_cue_that_holds_on_unseen_texts(spark):
     def example(n: int) -> tuple:
         name, place = (f"Z{word}" for word in re.findall("[a-z]{4}", prose(n))[:2])

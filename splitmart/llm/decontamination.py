@@ -27,7 +27,7 @@ from splitmart.session import tuned
 WINDOWS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32)
 
 # The hits on one copy grow with its item, and each is compared with the whole item. Beyond this
-# length, it pays to drop repeated alignments first and then to fetch their texts again.
+# length, it pays to merge nearby alignments first and then to fetch their texts again.
 LONG_ITEM_WORDS = 512
 
 BLOCKS = 4
@@ -61,6 +61,7 @@ def benchmark_passages(
     Words are runs of letters and digits, in lower case. Every pair of windows within ``radius``
     bits is found, and so is every word-for-word copy of an item. The similarity is the weighted
     Jaccard index of the shingles; those that several items share, such as instructions, weigh less.
+    The passage is the most similar stretch around a hit, be it longer or shorter than the item.
 
     A benchmark whose index exceeds ``broadcast_bytes`` is taken in parts, with one pass for each.
     """
@@ -198,16 +199,26 @@ def verified_passages(
         matching.radius,
     ).withColumn("first_word", F.greatest(F.col("start") - F.col("item_start"), F.lit(0)))
     if longest_item > LONG_ITEM_WORDS:
-        hits = _distinct_alignments(hits, texts)
+        hits = _merged_alignments(hits, texts)
+    else:
+        hits = hits.withColumn("spread", F.lit(0))
     details = items.select("item", "item_id", F.size("words").alias("n_words"), "weighted")
     aligned = hits.join(F.broadcast(details), "item")
-    # Only the passage may leave the generated code; the whole text would be copied for each hit.
-    passage = F.slice("words", F.col("first_word") + 1, F.col("n_words"))
-    passages = computed_once(aligned, {"passage": passage})
-    similarity = let(_shingles(F.col("passage"), matching.shingle_words), _weighted_jaccard)
+    # A copy can have only so many more shingles than its item, and they may lie on either side.
+    longest_copy = F.ceil(F.try_divide("n_words", F.lit(matching.min_similarity)))
+    slack = F.least(longest_copy - F.col("n_words"), F.size("words")).cast("int")
+    offset = F.greatest(F.col("first_word") - slack, F.lit(0))
+    length = F.col("first_word") - offset + F.col("spread") + F.col("n_words") + slack
+    # Only the region may leave the generated code; the whole text would be copied for each hit.
+    region = F.slice("words", offset + 1, length)
+    regions = computed_once(aligned, {"offset": offset, "region": region})
+    shingles = _shingles_in_order(F.col("region"), matching.shingle_words, F.col("n_words"))
+    passage = let(shingles, lambda of_region: _best_passage(of_region, matching.min_similarity))
+    first_word = (F.col("offset") + F.col("passage.start")).alias("first_word")
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness")))
     return (
-        computed_once(passages, {"similarity": similarity})
+        computed_once(regions, {"passage": passage})
+        .select("doc", "item", "item_id", "passage.similarity", first_word)
         .where(F.col("similarity") >= matching.min_similarity)
         .groupBy("doc", "item", "item_id")
         .agg((-best["earliness"]).alias("first_word"), best["similarity"].alias("similarity"))
@@ -215,10 +226,13 @@ def verified_passages(
     )
 
 
-def _distinct_alignments(hits: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each ``item`` and ``first_word`` of a ``doc`` once, with the document's ``words``."""
-    alignments = hits.select("doc", "item", "first_word").distinct()
-    listed = F.collect_list(F.struct("item", "first_word")).alias("alignments")
+def _merged_alignments(hits: DataFrame, texts: DataFrame) -> DataFrame:
+    """Nearby alignments as one ``first_word`` and their ``spread``, with the text's ``words``."""
+    first, last = F.min("first_word"), F.max("first_word")
+    alignments = hits.groupBy("doc", "item", F.expr(f"first_word DIV {LONG_ITEM_WORDS}")).agg(
+        first.alias("first_word"), (last - first).alias("spread")
+    )
+    listed = F.collect_list(F.struct("item", "first_word", "spread")).alias("alignments")
     suspects = lookup(texts, stored(alignments.groupBy("doc").agg(listed)), ["doc"], "inner")
     # Sorting keeps this step out of generated code, which would hold all rows of a text at once.
     return suspects.withColumn("words", _words()).select(
@@ -289,24 +303,116 @@ def _fingerprinted(rows: DataFrame, start: str, longest: int) -> DataFrame:
 
 def _shingles(words: Column, length: int) -> Column:
     """The distinct shingles. Fewer words than a shingle make one."""
+    return F.array_distinct(_shingles_in_order(words, length, F.size(words)))
+
+
+def _shingles_in_order(words: Column, length: int, item_words: Column) -> Column:
+    """The shingle that starts at each word. None is longer than the item."""
 
     # Within a lambda, ``slice`` would copy the whole array for each shingle.
     def shingle(start: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(words, start + offset) for offset in range(length)))
+        parts = (F.when(item_words > at, F.get(words, start + at)) for at in range(length))
+        return F.concat_ws(" ", *parts)
+
+    last = F.greatest(F.size(words) - F.least(F.lit(length), item_words), F.lit(0))
+    return F.transform(F.sequence(F.lit(0), last), shingle)
+
+
+def _best_passage(shingles: Column, min_similarity: float) -> Column:
+    """The ``start`` and ``similarity`` of a region's best stretch, or null if none can count."""
+
+    def scored(stretch: Column) -> Column:
+        start = -stretch["earliness"]
+        similarity = let(F.slice(shingles, start + 1, stretch["end"] - start), _weighted_jaccard)
+        return F.struct(start.alias("start"), similarity.alias("similarity"))
+
+    # No stretch shares more with the item than the whole region does.
+    can_count = _shared_weight(shingles) / _item_weight() >= min_similarity
+    return F.when(can_count, let(let(_marks(shingles), _best_stretch), scored))
+
 
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - length, F.lit(0)))
-    return F.array_distinct(F.transform(starts, shingle))
+def _marks(shingles: Column) -> Column:
+    """Per shingle: where it is ``at``, its ``previous`` place or -1, and its weight in the item.
+
+    Sorting puts each shingle behind its equals, the item's first. A map would be searched linearly.
+    """
+
+    def entry(shingle: Column, at: Column, weight: Column) -> Column:
+        return F.struct(shingle.alias("shingle"), at.alias("at"), weight.alias("weight"))
+
+    def of_group(group: Column) -> Column:
+        return F.transform(group["shingles"], lambda one: entry(one, F.lit(-1), group["weight"]))
+
+    def mark(this: Column, before: Column) -> Column:
+        equal = before["shingle"] == this["shingle"]
+        searched = _total(lambda of_item: F.array_contains(of_item, this["shingle"]).cast("int"))
+        weight = F.when(equal & (before["at"] < 0), before["weight"]).when(equal, searched)
+        return F.struct(
+            this["at"].alias("at"),
+            F.when(equal, before["at"]).otherwise(-1).alias("previous"),
+            weight.otherwise(0.0).alias("weight"),
+        )
+
+    def marked(ordered: Column) -> Column:
+        return F.transform(ordered, lambda this, n: mark(this, F.get(ordered, n - 1)))
+
+    of_region = F.transform(shingles, lambda shingle, at: entry(shingle, at, F.lit(0.0)))
+    entries = F.concat(F.flatten(F.transform("weighted", of_group)), of_region)
+    return F.sort_array(F.filter(let(F.sort_array(entries), marked), lambda one: one["at"] >= 0))
+
+
+def _best_stretch(marks: Column) -> Column:
+    """The negated start, as ``earliness``, and the ``end`` of the stretch most like the item.
+
+    Taking in a shingle of the item never hurts, so one sweep from each run of them is enough.
+    """
+
+    def state(*values: Column) -> Column:
+        names = ("shared", "union", "similarity", "end")
+        return F.struct(*(value.alias(name) for value, name in zip(values, names)))
+
+    def best_from(first: Column) -> Column:
+        def step(so_far: Column, mark: Column) -> Column:
+            shared = so_far["shared"] + mark["weight"]
+            union = so_far["union"] + (mark["weight"] == 0).cast("int")
+            better = state(shared, union, shared / union, mark["at"] + 1)
+            return (
+                F.when(mark["previous"] >= first["at"], so_far)
+                .when(shared / union > so_far["similarity"], better)
+                .otherwise(state(shared, union, so_far["similarity"], so_far["end"]))
+            )
+
+        def finish(swept: Column) -> Column:
+            similarity, end = (swept[name].alias(name) for name in ("similarity", "end"))
+            return F.struct(similarity, (-first["at"]).alias("earliness"), end)
+
+        empty = state(F.lit(0.0), _item_weight(), F.lit(0.0), first["at"])
+        return F.aggregate(F.slice(marks, first["at"] + 1, F.size(marks)), empty, step, finish)
+
+    def opens_run(mark: Column, at: Column) -> Column:
+        return (mark["weight"] > 0) & ((at == 0) | (F.get(marks, at - 1)["weight"] == 0))
+
+    return F.array_max(F.transform(F.filter(marks, opens_run), best_from))
 
 
 def _weighted_jaccard(shingles: Column) -> Column:
     """Compare a passage's shingles with the ``weighted`` ones of an item. Any other weighs 1."""
+    foreign = F.size(F.array_except(shingles, F.flatten("weighted.shingles")))
+    return _shared_weight(shingles) / (_item_weight() + foreign)
 
-    def total(weigh: Callable[[Column], Column]) -> Column:
-        return F.aggregate("weighted", F.lit(0.0), lambda so_far, group: so_far + weigh(group))
 
-    shared = total(
-        lambda group: group["weight"] * F.size(F.array_intersect(group["shingles"], shingles))
-    )
-    of_item = total(lambda group: group["weight"] * F.size(group["shingles"]))
-    foreign = F.size(F.array_except(shingles, F.flatten("weighted.shingles")))
-    return shared / (of_item + foreign)
+def _shared_weight(shingles: Column) -> Column:
+    return _total(lambda of_item: F.size(F.array_intersect(of_item, shingles)))
+
+
+def _item_weight() -> Column:
+    return _total(F.size)
+
+
+def _total(count: Callable[[Column], Column]) -> Column:
+    """Add up a count of the item's shingles of each weight, times that weight."""
+
+    def add(so_far: Column, group: Column) -> Column:
+        return so_far + group["weight"] * count(group["shingles"])
+
+    return F.aggregate("weighted", F.lit(0.0), add)

@@ -71,11 +71,55 @@ def test_the_weighted_shingles_decide(spark):
     ]
     found = benchmark_passages(documents(spark, rows), benchmark(spark, enumerate(items)))
     shared = 40 / (1 + log(3))
+    # The best passage of the last row ends before its changed word.
     assert {(r.doc.doc_id, r.item_id): r.similarity for r in found.collect()} == pytest.approx(
-        {(1, 0): 91 / 101, (5, 1): (shared + 9) / (shared + 11)}
+        {(1, 0): 91 / 101, (5, 1): (shared + 9) / (shared + 10)}
     )
 
 
+def test_longer_and_shorter_copies_are_scored_whole_within_other_text(spark):
+    short, middle, long = (prose(n, n).split() for n in (38, 45, 200))
+    copies = {
+        (1, 0, 30 / 34): short[:34],
+        (2, 0, 30 / 34): short[4:],
+        (3, 1, 37 / 46): [*middle[:22], "inserted", *middle[22:]],
+        (4, 1, 36 / 45): [*middle[:22], *middle[23:]],
+        (5, 2, 192 / 240): [*long[:100], *(f"new{n}" for n in range(40)), *long[100:]],
+        (6, 2, 162 / 200): [*long[:80], *long[110:]],
+        (7, 0, 27 / 34): short[:31],
+        (8, 2, 192 / 241): [*long[:100], *(f"new{n}" for n in range(41)), *long[100:]],
+    }
+    rows = [(key[0], " ".join([prose(1, 60), *copy, prose(2)])) for key, copy in copies.items()]
+    items = enumerate(map(" ".join, (short, middle, long)))
+    found = benchmark_passages(documents(spark, rows), benchmark(spark, items)).collect()
+    assert {(r.doc.doc_id, r.item_id, r.similarity, r.first_word) for r in found} == {
+        (*key, 60) for key in copies if key[2] >= 0.8
+    }
+
+
+def test_the_passage_is_the_best_of_all_stretches(spark):
+    def shingles(words: list[str]) -> list[tuple]:
+        return list(zip(*(words[n:] for n in range(5))))
+
+    chance, item = random.Random(0), prose(1, 90).split()
+    item += item[20:30]
+    of_item, rows, expected = set(shingles(item)), [], {}
+    for doc_id in range(60):
+        copy = list(item)
+        for at in chance.sample([*range(20), *range(80, 100)], 3):
+            added = chance.choice([[], ["odd"], ["odd"] * 7, item[40:47]])
+            copy[at : at + chance.randrange(3)] = added
+        words = [*prose(2, 10).split(), *copy, *prose(3, 10).split()]
+        rows.append((doc_id, " ".join(words)))
+        of_text = shingles(words)
+        stretches = (set(of_text[a:b]) for b in range(len(of_text) + 1) for a in range(b))
+        if (best := max(len(one & of_item) / len(one | of_item) for one in stretches)) >= 0.8:
+            expected[doc_id] = best
+    found = benchmark_passages(documents(spark, rows), benchmark(spark, [(0, " ".join(item))]))
+    assert {row.doc.doc_id: row.similarity for row in found.collect()} == expected
+    assert 0 < len(expected) < len(rows)
+
+
 def test_a_very_long_item_is_found_whole_and_edited(large):
     words = prose(1, 8000).split()
     rows = [

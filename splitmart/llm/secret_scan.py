@@ -26,8 +26,9 @@ _NAME = (
     rb"|(?:api|access|private|secret|auth)[_ -]?key)"
 )
 _VALUE = rb"""(?:"([^"\n]++)"|'([^'\n]++)'|([^\s"',;()<>{}\[\]]++)(?![(\[{]))"""
+_JOINT = rb"""["']?[ \t]*+(?:=>|:=|=|(?P<prose>:|is |ist |est ))[ \t]*+"""
 _CONTEXTS = (
-    (_NAMES, re.compile(_NAME + rb"""["']?[ \t]*+(?:=>|:=|[:=]|is |ist |est )[ \t]*+""" + _VALUE)),
+    (_NAMES, re.compile(_NAME + _JOINT + _VALUE)),
     ((b"--",), re.compile(b"--" + _NAME + b" ++" + _VALUE)),
     ((b"://",), re.compile(rb"://[^\s/:@]++:([^\s/@]++)@")),
     ((b"bearer ",), re.compile(rb"bearer ([a-z0-9+/_.~=-]++)")),
@@ -88,12 +89,16 @@ def secret_spans(text: str, guesser: Guesser, min_guess_bits: float) -> list[tup
 
 
 def _credential_values(text: str, lower: bytes) -> Iterator[tuple[int, int]]:
-    """The bounds of values in a credential's place. A bare word there is taken for prose."""
+    """The bounds of values in a credential's place.
+
+    After a verb or a colon a sentence may go on, so a bare word there is taken for prose.
+    """
     for hints, pattern in _CONTEXTS:
         if any(hint in lower for hint in hints):
             for match in pattern.finditer(lower):
                 start, end = match.span(match.lastindex)
                 word = text[start:end].rstrip(".!?:")
-                is_prose = end == match.end() and word.isalpha() and word[1:].islower()
+                is_bare = end == match.end() and word.isalpha() and word[1:].islower()
+                is_prose = is_bare and match.groupdict().get("prose")
                 if end - start >= _SHORTEST_VALUE and not is_prose:
                     yield start, end

@@ -73,6 +73,16 @@ def test_the_sweep_finds_the_minimum_over_all_segmentations(seed):
         ("db://app:Zq81mXp2Lw@db.example.com/x", ["Zq81mXp2Lw"]),
         ("Authorization: Bearer mF9xQ2pLr8Tz", ["mF9xQ2pLr8Tz"]),
         ("run --passphrase 'plum Ovid 7 kayak'", ["plum Ovid 7 kayak"]),
+        ("DB_PWD=xkqjzhvbnwptrm", ["xkqjzhvbnwptrm"]),
+        ("pwd := xkqjzhvbnwptrm", ["xkqjzhvbnwptrm"]),
+        ("pwd => Xkqjzhvbnwptrm", ["Xkqjzhvbnwptrm"]),
+        ("run --password xkqjzhvbnwptrm", ["xkqjzhvbnwptrm"]),
+        ("Authorization: Bearer xkqjzhvbnwptrm", ["xkqjzhvbnwptrm"]),
+        ("DB_PWD=changeme", []),
+        ("run --password placeholder", []),
+        ("pwd: forgotten", []),
+        ("das Kennwort ist abgelaufen", []),
+        ("le mot de passe est incorrect", []),
         ("pwd = 'your_password_here'", []),
         ("pwd: XXXXXXXXXXXXXXXX", []),
         ("pwd=qwertyuiop123456", []),

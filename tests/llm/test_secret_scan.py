@@ -24,7 +24,7 @@ def plain_spans(text: str) -> list[tuple]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in kinds
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -107,6 +107,16 @@ def test_the_certain_spans_equal_the_plain_patterns():
     assert len(kinds) == 3
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    rows = [(1, f"😀 Token = '{'0f' * 12}' passwd:short API_KEY:AKIA{'Z' * 16}"), (2, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:35,hex:11:35,assign:50:78,access:58:78"
+    assert sorted(row[:6] for row in secret_report(spark, str(tmp_path)).collect()) == [
+        (1, 2, 1, 1, sha256(spans.encode()).hexdigest(), spans),
+        (2, 0, 0, 0, sha256(b"").hexdigest(), ""),
+    ]
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [*ODD_ROWS, (1, "😀 token = 'qwerty'!"), (2, "secret=" + "0f" * 50_000)]
     found = find_secrets(with_clashing_columns(documents(spark, rows)), redact=True).collect()

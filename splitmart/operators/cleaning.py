@@ -1,5 +1,6 @@
 """Cleaning the clickstream, and the repairs and labels that single events can get."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -54,17 +55,22 @@ def normalize_events(
     )
 
 
-def attach_variant(rows: DataFrame, arms: DataFrame, default: str | None = None) -> DataFrame:
+def attach_variant(
+    rows: DataFrame, arms: DataFrame, default: str | None = None, join: Callable = lookup
+) -> DataFrame:
     """Add each user's variant, and experiment if ``arms`` has it. Unassigned users stay."""
     labels = arms.select("user_id", *(name for name in ARM_COLUMNS if name in arms.columns))
-    labelled = lookup(rows.drop(*ARM_COLUMNS), labels, ["user_id"])
+    labelled = join(rows.drop(*ARM_COLUMNS), labels, ["user_id"])
     return labelled if default is None else labelled.fillna(default, "variant")
 
 
-def as_clean_table(events: DataFrame, arms: DataFrame) -> DataFrame:
-    """Normalised events with each user's arm, and with the same columns from any source."""
+def as_clean_table(events: DataFrame, arms: DataFrame, join: Callable = lookup) -> DataFrame:
+    """Normalised events with each user's arm, and with the same columns from any source.
+
+    ``join`` is the left lookup that brings the arms, such as ``lookup_by_day`` for rows to store.
+    """
     provenance = {"received_ts": TIME, "line_id": ID, "extra_columns": "map<string, string>"}
-    rows = with_absent_columns(attach_variant(events, arms), provenance)
+    rows = with_absent_columns(attach_variant(events, arms, join=join), provenance)
     return rows.select(*dict.fromkeys([*CLEAN_EVENT_COLUMNS, *provenance, *rows.columns]))
 
 

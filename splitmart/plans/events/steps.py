@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from splitmart.operators.cleaning import as_clean_table
 from splitmart.operators.merging import first_deliveries, unseen_events
 from splitmart.plans.shop import Shop
+from splitmart.scaling.days import lookup_by_day
 from splitmart.scaling.skew import lookup
 from splitmart.schemas import SESSIONS
 from splitmart.sources.compaction import compact
@@ -17,7 +18,8 @@ from splitmart.sources.files import read_like, write_parquet
 def store_clean_events(shop: Shop) -> None:
     """Clean the source events, and replace their days in the clean event table."""
     events = shop.events_to_store(shop.settings.events)
-    shop.lake.clean_events.replace_days(as_clean_table(events, shop.arms))
+    rows = as_clean_table(events, shop.arms, lookup_by_day)
+    shop.lake.clean_events.replace_days(rows, gathered=True)
 
 
 def store_sessions(shop: Shop) -> None:
@@ -30,7 +32,8 @@ def backfill(shop: Shop) -> None:
     names, change = shop.settings.events, shop.settings.backfill
     events = shop.events_to_store(replace(names, aliases={**names.aliases, **change.aliases}))
     redone = events.where(F.col("dt").between(change.first_day, change.last_day))
-    shop.lake.clean_events.replace_days(as_clean_table(redone, shop.arms))
+    rows = as_clean_table(redone, shop.arms, lookup_by_day)
+    shop.lake.clean_events.replace_days(rows, gathered=True)
 
 
 def compact_events(shop: Shop) -> None:

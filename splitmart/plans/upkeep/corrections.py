@@ -16,7 +16,8 @@ from splitmart.plans.marts.steps import build_marts_directly, publish_marts, rec
 from splitmart.plans.shop import Shop
 from splitmart.plans.upkeep.steps import load_assignments, merge_assignments
 from splitmart.scaling.concurrency import together
-from splitmart.scaling.sizing import measured, stored
+from splitmart.scaling.days import by_day, lookup_by_day
+from splitmart.scaling.sizing import is_small, measured, stored
 from splitmart.scaling.skew import lookup
 from splitmart.schemas import ASSIGNMENTS, EVENTS, SESSIONS
 from splitmart.sources.files import DailyTable, read_like
@@ -29,11 +30,15 @@ def load_current_tables(shop: Shop) -> None:
     """Start the current events, sessions and assignments and both marts afresh from the sources."""
     lake, events = shop.lake, shop.events_to_store(shop.settings.events)
     no_files = shop.spark.range(0).selectExpr("'' AS feed", "'' AS file_name", "id AS digest")
+
+    def load_events() -> None:
+        lake.current_events.replace(as_clean_table(events, shop.arms, lookup_by_day), gathered=True)
+
     together(
         shop.spark,
         partial(lake.applied_files.replace, no_files),
-        partial(lake.current_events.replace, as_clean_table(events, shop.arms)),
-        partial(lake.current_sessions.replace, _by_day(shop.sessions)),
+        load_events,
+        partial(lake.current_sessions.replace, _with_day(shop.sessions)),
         partial(load_assignments, shop),
         partial(build_marts_directly, shop, shop.events),
     )
@@ -57,7 +62,8 @@ def apply_landed_files(shop: Shop) -> None:
     )
     merge_assignments(shop)
     arms = lake.assignments.read().select("user_id", *ARM_COLUMNS)
-    events = as_clean_table(clean_records(feeds.records(EVENTS), shop.settings.events), arms)
+    records = clean_records(feeds.records(EVENTS), shop.settings.events)
+    events, sessions = as_clean_table(records, arms, lookup_by_day), by_day(_with_day(sessions))
 
     # An event without an id matches only its own line, in case a stopped run has stored that.
     own_line = "if(event_id IS NULL, xxhash64(line_id, event_ts, user_id, session_id), NULL)"
@@ -66,7 +72,7 @@ def apply_landed_files(shop: Shop) -> None:
     merges = together(
         shop.spark,
         partial(_planned_merge, lake.current_events, events, event_key, landed_arms),
-        partial(_planned_merge, lake.current_sessions, _by_day(sessions), F.col("session_id")),
+        partial(_planned_merge, lake.current_sessions, sessions, F.col("session_id")),
     )
     touched = union_batches(*(merge.touched for merge in merges))
     lake.stale_users.upsert(touched.select("user_id").distinct())
@@ -94,31 +100,43 @@ class _Merge:
     def carry_out(self) -> DataFrame:
         """Rewrite the touched days only, and return the whole table."""
         if days := [row.dt for row in self.touched.select("dt").distinct().collect()]:
-            self.table.rewrite_days(days, self.rows.where(F.col("dt").isin(days)))
+            self.table.rewrite_days(days, self.rows.where(F.col("dt").isin(days)), gathered=True)
         return read_like(self.rows, self.table.path)
 
 
 def _planned_merge(
     table: DailyTable, landed: DataFrame, key: Column, arms: DataFrame | None = None
 ) -> _Merge:
-    """Let landed rows replace those with their key, and give the users of ``arms`` their labels."""
+    """Let landed rows replace those with their key, and give the users of ``arms`` their labels.
+
+    ``landed`` comes gathered by day, and so do the merged rows. The stored rows that change are
+    found from a few columns first. While those are few, the others are copied without a shuffle.
+    """
     table.finish_rewrite()
+    landed = stored(landed)
     old = table.read() if table.has_days() else landed.limit(0)
     old, landed = old.withColumn("_key", key), landed.withColumn("_key", key)
-    changed = [landed, touched_rows(old.select("_key", "user_id", "dt"), landed, ["_key"])]
-    kept = lookup(old, measured(landed.select("_key").distinct()), ["_key"], "left_anti")
+    replaced = measured(touched_rows(old.select("_key"), landed, ["_key"]).distinct())
+    changed = [landed, lookup(old.select("_key", "user_id", "dt"), replaced, ["_key"], "left_semi")]
+    kept = lookup(old, replaced, ["_key"], "left_anti")
     if arms:
         labels = arms.select("user_id", F.struct(*ARM_COLUMNS).alias("_arm"))
+        user_days = old.select("user_id", "dt", *ARM_COLUMNS).distinct().join(labels, "user_id")
         differs = F.col("_arm") != F.struct(*ARM_COLUMNS)
-        changed.append(lookup(old, labels, ["user_id"], "inner").where(differs))
-        kept = lookup(kept, labels, ["user_id"], skewed_like=old).withColumns(
+        changed.append(stored(user_days.where(differs).drop(*ARM_COLUMNS)))
+        labels = measured(changed[-1].drop("dt").distinct())
+        join = lookup if is_small(replaced) and is_small(labels) else lookup_by_day
+        kept = join(kept.drop("_key"), labels, ["user_id"]).withColumns(
             {name: F.expr(f"if(_arm IS NULL, {name}, _arm.{name})") for name in ARM_COLUMNS}
         )
+    elif not is_small(replaced):
+        kept = by_day(kept)
     touched = stored(union_batches(*(rows.select("user_id", "dt") for rows in changed)).distinct())
-    return _Merge(table, union_batches(kept, landed).drop("_key", "_arm"), touched)
+    merged = union_batches(kept, landed).drop("_key", "_arm")
+    return _Merge(table, by_day(merged) if is_small(old) else merged, touched)
 
 
-def _by_day(sessions: DataFrame) -> DataFrame:
+def _with_day(sessions: DataFrame) -> DataFrame:
     """Staged sessions under the day of their start, or under the epoch if they have none."""
     day = event_date(F.coalesce("session_start_ts", instant(EPOCH))).alias("dt")
     return sessions.select(*SESSIONS.columns, "session_duration_seconds", day)

@@ -5,10 +5,11 @@ from datetime import date
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from splitmart.errors import MissingDataError
+from splitmart.scaling.days import by_day
 from splitmart.sources.folders import Folder
 from splitmart.sources.journal import Journal
 
@@ -48,11 +49,15 @@ def write_parquet(rows: DataFrame, path: str, compression: str = "snappy") -> Da
 
 
 class DailyTable:
-    """A Parquet table with one folder per value of its column ``dt``."""
+    """A Parquet table with one folder per value of its column ``dt``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Rows are shuffled by day before they are written, unless they come ``gathered`` that way.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compression: str | None = None):
         self.path = path
         self._spark = spark
+        self._compression = compression
         self._written: DataFrame | None = None
 
     def exists(self) -> bool:
@@ -67,34 +72,44 @@ class DailyTable:
             return read_parquet(self._spark, self.path)
         return read_like(self._written, self.path)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, gathered: bool = False) -> None:
         """Make ``rows`` the whole table."""
         self.finish_rewrite()
-        writer = by_day(rows).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite", partitionBy="dt")
+        self._writer(rows if gathered else by_day(rows)).save(self.path, mode="overwrite")
         self._written = rows
 
-    def replace_days(self, rows: DataFrame) -> None:
+    def replace_days(self, rows: DataFrame, gathered: bool = False) -> None:
         """Replace the days that occur in ``rows``, and no others."""
         self.finish_rewrite()
-        self._write_days(by_day(rows))
+        self._write_days(rows if gathered else by_day(rows))
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the days that occur in ``rows``. No stored file changes."""
         self.finish_rewrite()
-        by_day(rows).write.parquet(self.path, mode="append", partitionBy="dt")
+        self._writer(by_day(rows)).save(self.path, mode="append")
         self._written = rows
 
     def rewrite_days(
-        self, days: Iterable[date], rows: DataFrame, n_files: int = 0, order: Sequence[str] = ()
+        self,
+        days: Iterable[date],
+        rows: DataFrame,
+        n_files: int = 0,
+        order: Sequence[str] = (),
+        gathered: bool = False,
     ) -> None:
         """Replace ``days`` by ``rows``, which may come from the table itself and leave a day empty.
 
         The rows are first kept beside the table, so that ``finish_rewrite`` can make up for a stop.
         With ``n_files``, their ``file_no`` deals them into that many files, each in ``order``.
+        ``gathered`` rows are kept as finished files instead, which then move into the table.
         """
-        rows.write.parquet(f"{self.path}.rewrite/rows", mode="overwrite")
-        self.journal("rewrite").append(days=list(map(str, days)), n_files=n_files, order=order)
+        plan = {"days": list(map(str, days)), "n_files": n_files, "order": order}
+        if gathered:
+            self._writer(rows).save(self._beside, mode="overwrite")
+            plan["schema"] = rows.schema.jsonValue()
+        else:
+            rows.write.parquet(self._beside, mode="overwrite", compression="zstd")
+        self.journal("rewrite").append(**plan)
         self.finish_rewrite()
 
     def finish_rewrite(self) -> None:
@@ -102,30 +117,60 @@ class DailyTable:
         journal = self.journal("rewrite")
         if not (plan := journal.last()):
             return
-        rows = self._spark.read.parquet(f"{self.path}.rewrite/rows")
-        if plan["n_files"]:
-            dealt = rows.repartitionById(plan["n_files"], "file_no").drop("file_no")
-            self._write_days(dealt.sortWithinPartitions("dt", *plan["order"]))
+        if "schema" in plan:
+            self._take_in_files(plan)
         else:
-            self._write_days(by_day(rows))
-        filled = {str(row.dt) for row in rows.select("dt").distinct().collect()}
-        for day in set(plan["days"]) - filled:
-            write_parquet(rows.drop("dt", "file_no").limit(0), f"{self.path}/dt={day}")
+            self._take_in_rows(plan)
         journal.append()
 
     def journal(self, purpose: str) -> Journal:
         """Notes about the table, kept beside it."""
         return Journal(self._spark, f"{self.path}.{purpose}/journal")
 
+    @property
+    def _beside(self) -> str:
+        return f"{self.path}.rewrite/rows"
+
+    def _take_in_rows(self, plan: dict) -> None:
+        rows = self._spark.read.parquet(self._beside)
+        if plan["n_files"]:
+            dealt = rows.repartitionById(plan["n_files"], "file_no").drop("file_no")
+            self._write_days(dealt.sortWithinPartitions("dt", *plan["order"]))
+        else:
+            self._write_days(by_day(rows))
+        filled = {str(row.dt) for row in rows.select("dt").distinct().collect()}
+        self._write_empty_days(set(plan["days"]) - filled, rows)
+
+    def _take_in_files(self, plan: dict) -> None:
+        """Replace each day by a copy of its smallest new file, and then move its others in."""
+        spark, beside = self._spark, self._beside
+        names = [name for name in Folder(spark, beside).names() if name.startswith("dt=")]
+        folders = {name: Folder(spark, f"{beside}/{name}") for name in names}
+        files = {name: folder.file_sizes(".parquet") for name, folder in folders.items()}
+        if (copied := plan.get("copied")) is None:
+            copied = {name: min(sizes, key=sizes.get) for name, sizes in files.items()}
+            reader = spark.read.schema(StructType.fromJson(plan["schema"]))
+            paths = [f"{beside}/{name}/{file}" for name, file in copied.items()]
+            rows = reader.option("basePath", beside).parquet(*paths or [beside])
+            self._write_days(rows)
+            self._write_empty_days({day for day in plan["days"] if f"dt={day}" not in files}, rows)
+            self.journal("rewrite").append(**plan, copied=copied)
+        for name, folder in folders.items():
+            for file in files[name].keys() - {copied[name]}:
+                folder.hand_over(file, Folder(spark, f"{self.path}/{name}"))
+
     def _write_days(self, rows: DataFrame) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy="dt")
+        self._writer(rows, "dynamic").save(self.path, mode="overwrite")
         self._written = rows
 
+    def _write_empty_days(self, days: Iterable[str], like: DataFrame) -> None:
+        for day in days:
+            write_parquet(like.drop("dt", "file_no").limit(0), f"{self.path}/dt={day}")
 
-def by_day(rows: DataFrame) -> DataFrame:
-    """Gather rows for well-sized files: small days share a task and large days are split."""
-    return rows.hint("rebalance", "dt")
+    def _writer(self, rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
+        writer = rows.write.format("parquet").partitionBy("dt")
+        codec = {"compression": self._compression} if self._compression else {}
+        return writer.options(partitionOverwriteMode=overwrite, **codec)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -19,8 +19,8 @@ class Lake:
         self.root = Folder(spark, root).uri
         self._feed_paths = {"events": "events/clean", **feed_paths}
         self.clean_events = DailyTable(spark, self.staged("events"))
-        self.current_events = DailyTable(spark, f"{self.root}/current/events")
-        self.current_sessions = DailyTable(spark, f"{self.root}/current/sessions")
+        self.current_events = DailyTable(spark, f"{self.root}/current/events", "zstd")
+        self.current_sessions = DailyTable(spark, f"{self.root}/current/sessions", "zstd")
         self.unique_events = DailyTable(spark, f"{self.root}/events/unique")
         self.event_batches = f"{self.root}/events/batches"
         self.event_export = f"{self.root}/exports/events"

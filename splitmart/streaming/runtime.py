@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from splitmart.plans.shop import Shop
+from splitmart.scaling.days import by_day
 from splitmart.schemas import EVENTS, Table
-from splitmart.sources.files import by_day, read_parquet, write_parquet
+from splitmart.sources.files import read_parquet, write_parquet
 
 
 class StreamingTable(ABC):

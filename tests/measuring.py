@@ -18,4 +18,5 @@ def work_of(spark, action: Callable[[], object]) -> Counter:
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
     for stage in map(scala.statusStore().lastStageAttempt, stages):
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        work.update(shuffled_bytes=stage.shuffleWriteBytes())
     return work

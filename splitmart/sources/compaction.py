@@ -4,13 +4,15 @@ from collections.abc import Sequence
 from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitmart.functions.text import constant
-from splitmart.scaling.ordering import running
 from splitmart.sources.files import DailyTable
 
+# About this many rows are drawn for each file, to choose the bounds between a day's files.
+DRAWS_PER_FILE = 1000
+
 
 def daily_files(table: DailyTable) -> DataFrame:
     """Per ``dt``: its ``rows``, its ``files`` with their ``bytes``, and a digest of their names."""
@@ -33,8 +35,8 @@ def daily_files(table: DailyTable) -> DataFrame:
 def compact(table: DailyTable, order: Sequence[str], target_bytes: int) -> None:
     """Rewrite each day that has changed since its last compaction. A stopped run can be repeated.
 
-    A day is cut into sorted ranges with equally many rows, so a lookup opens few of its files, and
-    a key with very many rows spans several.
+    A day is cut into sorted ranges with about equally many rows, so a lookup opens few of its
+    files, and a key with very many rows spans several.
     """
     table.finish_rewrite()
     journal = table.journal("compaction")
@@ -52,9 +54,35 @@ def compact(table: DailyTable, order: Sequence[str], target_bytes: int) -> None:
     placed = rows.withColumn("_day", constant(layout, kind)[F.col("dt").cast("string")])
     file_no = "_day.first"
     if max(counts) > 1:
-        counted = placed.withColumn("_one", F.lit(1))
-        placed = running(counted, ["dt"], order, F.sum, "_one", "_place")
-        file_no += " + int(coalesce(_place, 0) * _day.files DIV _day.rows)"
+        placed = _with_range(placed, order, max(counts))
+        file_no += " + _range"
     numbered = placed.select(*rows.columns, F.expr(file_no).alias("file_no"))
     table.rewrite_days([day.dt for day in days], numbered, sum(counts), order)
     journal.append(**{str(day.dt): day.digest for day in daily_files(table).collect()})
+
+
+def _with_range(rows: DataFrame, order: Sequence[str], most_files: int) -> DataFrame:
+    """Number each row's sorted ``_range`` within its ``_day``, without shuffling the rows.
+
+    The bounds come from drawn keys and only steer the sizes of files. A row's place in its old file
+    breaks ties, so that even exact copies can fall into several ranges.
+    """
+    keyed = rows.withColumn("_key", F.struct(*order, F.col("_metadata.row_index").alias("_place")))
+    drawn = keyed.where(F.rand(0) * F.col("_day.rows") / DRAWS_PER_FILE < F.col("_day.files"))
+    day = Window.partitionBy("dt")
+    before = F.row_number().over(day.orderBy("_key")).cast("long") - 1
+    bounds = (
+        drawn.withColumn("_range", F.floor(before * F.col("_day.files") / F.count("*").over(day)))
+        .where("_range > 0")
+        .groupBy("dt", "_range")
+        .agg(F.min("_key").alias("_key"))
+        .groupBy("dt")
+        .agg(F.sort_array(F.collect_list("_key")).alias("_bounds"))
+    )
+    placed = keyed.join(F.broadcast(bounds), "dt", "left").withColumn("_range", F.lit(0))
+    # A binary search for the number of bounds at or below the key.
+    for bit in reversed(range((most_files - 1).bit_length())):
+        further = F.col("_range") + 2**bit
+        reached = F.get("_bounds", further - 1) <= F.col("_key")
+        placed = placed.withColumn("_range", F.when(reached, further).otherwise(F.col("_range")))
+    return placed

@@ -6,6 +6,7 @@ import pytest
 from splitmart.sources.compaction import compact, daily_files
 from splitmart.sources.files import DailyTable
 from tests.comparing import assert_rows
+from tests.measuring import work_of
 
 TARGET_BYTES = 100_000
 
@@ -44,3 +45,15 @@ def test_days_become_few_sorted_ranges_even_after_a_stop(large, tmp_path, monkey
     added = set(folder.rglob("*.parquet")) - before
     assert [file.parent.name for file in added] == ["dt=2023-06-02"]
     assert_rows(table.read(), rows.union(late))
+
+
+def test_a_day_is_cut_into_even_files_with_one_shuffle_of_its_rows(large, tmp_path):
+    rows = large.range(100_000, numPartitions=8).selectExpr(
+        "if(id % 3 > 0, 7, id) AS user_id", "md5(string(id)) AS payload", "DATE '2023-06-01' AS dt"
+    )
+    rows.write.parquet(str(tmp_path / "table"), partitionBy="dt")
+    table = DailyTable(large, str(tmp_path / "table"))
+    fifth = ceil(daily_files(table).first().bytes / 5)
+    assert work_of(large, lambda: compact(table, ["user_id"], fifth))["shuffled"] < 120_000
+    sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "table").rglob("*.parquet")]
+    assert len(sizes) == 5 and sum(sizes) == 100_000 and max(sizes) < 23_000

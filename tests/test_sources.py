@@ -1,5 +1,6 @@
 import csv
 import gzip
+import random
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
@@ -20,6 +21,7 @@ from splitmart.sources.landing_folder import read_landing_folder
 from splitmart.sources.warehouse import CatalogWarehouse, JdbcWarehouse, id_slices
 from tests.building import COLUMNS, landed
 from tests.comparing import assert_rows, rows_of
+from tests.measuring import work_of
 
 
 def test_csv_keeps_every_text(spark, tmp_path):
@@ -200,6 +202,22 @@ def test_a_stray_quote_or_a_cut_line_harms_no_other_record(spark, tmp_path):
     assert rows_of(found) == list(zip([1, 2, 3, 4, 5, 7, 8], lines))
 
 
+def test_a_few_long_records_do_not_shuffle_the_other_lines(spark, tmp_path):
+    session, chance = spark.newSession(), random.Random(0)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    # Made-up records, some deliberately damaged, and two of them hundreds of lines long.
+    records = [chance.choice([f"{n},DE", f'{n},"D,E"', f'{n},""']) for n in range(60_000)]
+    odd = ['1,"A\nB"', '2,"cut', '3,"' + "x\n" * 700 + '"', '4,US"', '"\n","' + '""\n' * 300 + '"']
+    records[7000::11_000] = odd
+    (tmp_path / "users.csv").write_text("\n".join(records))
+    found = []
+    work = work_of(
+        session, lambda: found.extend(read_landing_folder(session, str(tmp_path)).collect())
+    )
+    assert [row.line for row in sorted(found, key=lambda row: row.line_id)] == records
+    assert work["shuffled"] < len(records) / 5
+
+
 def test_database_reads_divide_clustered_and_strided_ids_evenly(spark, sample_dir):
     known = spark.read.parquet(f"{sample_dir}/shop_users.parquet")
     strided = spark.range(-80_000, 80_000, 16).toDF("user_id")

@@ -11,7 +11,7 @@ from splitmart.errors import SettingsError
 from splitmart.plans.marts.steps import published_users
 from splitmart.plans.shop import Shop
 from splitmart.plans.upkeep import corrections
-from splitmart.schemas import OUTCOME_MART
+from splitmart.schemas import OUTCOME_MART, PRODUCTS
 from splitmart.settings import Landing
 from tests.building import assigned, at, event, landed, local
 from tests.comparing import assert_rows, rows_of
@@ -138,3 +138,18 @@ def test_corrections_move_and_remove_exposures_and_survive_a_stop(spark, tables,
             (5, None, at(days=8), 5, 3, 0.0),
         ],
     )
+
+
+def test_records_carry_only_what_their_header_lacks(spark, tmp_path):
+    files = {
+        "products/a.csv": "base_price,note,category,product_id\n1.5,x,tea,17\n2,,tea,18.0",
+        "products/b.csv": "product_id\n19\n2e1",
+    }
+    records = Shop(spark, write_files(tmp_path, files)).landed([PRODUCTS]).records(PRODUCTS)
+    assert "header" not in records.columns
+    assert rows_of(records.orderBy("line_id").drop("line_id")) == [
+        (17, "tea", Decimal("1.5"), {"note": "x"}, []),
+        (18, "tea", Decimal(2), {"note": None}, []),
+        (19, None, None, None, ["category", "base_price"]),
+        (None, None, None, None, ["category", "base_price"]),
+    ]

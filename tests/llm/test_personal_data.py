@@ -5,15 +5,18 @@ import re
 from collections import Counter
 from hashlib import sha256
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from splitmart.llm import personal_data
 from splitmart.llm.corpus import local_table
 from splitmart.llm.jobs import personal_data_report
 from splitmart.llm.personal_data import find_personal_data, label_texts, prior_field, train_field
 from splitmart.llm.personal_patterns import pattern_spans
-from splitmart.llm.skip_chain import Graph, propagate
+from splitmart.llm.skip_chain import SWEEPS, Field, Graph, propagate
+from splitmart.llm.token_bounds import cut_tokens
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashing_columns
 
 
@@ -39,6 +42,22 @@ def plain_spans(text: str) -> list[tuple]:
     ]
 
 
+def plain_marginals(scores: np.ndarray, graph: Graph, couplings: np.ndarray) -> np.ndarray:
+    kinds, one, other = graph.edges.T
+    factors = np.exp(graph.strengths[:, None, None] * couplings[kinds])
+    beliefs, to_one, to_other = np.exp(scores), 1, 1
+    for _ in range(SWEEPS):
+        to_one, to_other = (
+            np.einsum("eab,eb->ea", factors, beliefs[other] / to_other),
+            np.einsum("eab,ea->eb", factors, beliefs[one] / to_one),
+        )
+        beliefs = np.exp(scores)
+        for end, messages in ((one, to_one), (other, to_other)):
+            np.multiply.at(beliefs, end, messages / messages.sum(axis=1, keepdims=True))
+        beliefs /= beliefs.sum(axis=1, keepdims=True)
+    return beliefs
+
+
 @pytest.fixture(scope="module")
 def field(spark, sample_dir):
     return train_field(spark.read.parquet(f"{sample_dir}/documents.parquet"))
@@ -74,6 +93,53 @@ def test_messages_give_the_exact_marginals_of_a_tree_and_close_ones_of_a_loop():
         assert found[1] == pytest.approx(pairs / nodes[0].sum(), abs=tolerance)
 
 
+def test_the_marginals_equal_those_of_sweeps_over_all_edges():
+    chance, n_nodes = np.random.default_rng(0), 24_000
+    # Many small groups of nodes, a very large one, and some nodes without edges.
+    small = 50 * chance.integers(200, size=(9000, 1)) + chance.integers(50, size=(9000, 2))
+    ends = np.concatenate([small, chance.integers(10_000, 23_000, (16_000, 2))])
+    edges = np.column_stack([chance.integers(3, size=len(ends)), ends])
+    features, values = chance.integers(2, size=(n_nodes, 1)), chance.normal(size=(n_nodes, 1))
+    graph = Graph(features, values, edges, chance.choice([0.5, 1], len(edges)), ["a", "b"])
+    weights, couplings = chance.normal(size=(3, 4)), 3 * chance.normal(size=(3, 4, 4))
+    couplings[1] = 0
+    field = Field({"a": 1, "b": 2}, weights, couplings)
+    expected = plain_marginals(weights[features[:, 0] + 1] * values, graph, couplings)
+    assert np.abs(field.marginals(graph, np.ones((n_nodes, 4), bool)) - expected).max() < 1e-12
+
+
+def test_only_messages_that_can_change_a_marginal_are_computed():
+    # A chain of four nodes, closed by an edge without scores.
+    edges = np.array([(0, 0, 1), (0, 1, 2), (0, 2, 3), (1, 3, 0)])
+    graph = Graph(np.zeros((4, 1), int), np.ones((4, 1)), edges, np.ones(4), ["a"])
+    field = Field({"a": 1}, np.array([[0.0, 0], [0, 1]]), np.stack([np.eye(2), np.zeros((2, 2))]))
+    with patch.object(np, "matmul", wraps=np.matmul) as products:
+        field.marginals(graph, np.ones((4, 2), bool))
+    n_messages = sum(call.args[1].shape[1] for call in products.call_args_list)
+    # Both ways: the outer edges in the first and last sweep, the middle one also in the next two.
+    assert n_messages == 2 * (2 + 4 + 2)
+
+
+def test_plain_words_are_described_in_bulk():
+    texts = [f"{prose(n)} Ask Dr. Quorvin" for n in range(300)]
+    with patch.object(personal_data, "_describe", wraps=personal_data._describe) as describe:
+        found = list(label_texts(texts, prior_field()))
+    assert found == [[("name", len(text) - 7, len(text), False)] for text in texts]
+    assert describe.call_count < 20
+
+
+def test_the_cut_tokens_equal_those_of_the_plain_pattern():
+    pattern = re.compile(r"(?<![\w.%+@-])([+@]?\w+(?:[.%+@-]\w+)*|\([0-9]+\))")
+    chance, parts = random.Random(0), [*"@.+%- _()aÉ07²中😀\n\0", "(12)", "bc"]
+    texts = ["".join(chance.choices(parts, k=n % 20)) for n in range(5000)]
+    all_chars = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    for text in (*texts, all_chars):
+        bounds, gaps, tokens = cut_tokens(text)
+        assert bounds.tolist() == [list(match.span()) for match in pattern.finditer(text)]
+        assert gaps.to_pylist() == pattern.split(text)[:-1:2]
+        assert tokens.to_pylist() == pattern.findall(text)
+
+
 def test_a_name_is_carried_to_all_its_mentions(field):
     filler = prose(1, 500)
     text = f"Quorvin left. {filler} Ask Dr. Ilsabet Quorvin {filler}" + " and Quorvin" * 30

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from splitmart.plans.shop import Shop
 from splitmart.plans.upkeep import corrections
 from splitmart.scaling import days
+from splitmart.scaling.concurrency import together
 from splitmart.sources.files import DailyTable
 from splitmart.sources.folders import Folder
+from splitmart.sources.lake import Lake
 from tests.building import assigned, at, event, landed
 from tests.comparing import assert_rows
 from tests.measuring import work_of
@@ -75,3 +78,18 @@ def test_a_stop_while_files_move_in_loses_and_doubles_no_row(spark, tmp_path, mo
     assert_rows(table.read(), rows(100, "id % 2").union(rows(0, "3").where("id % 4 = 3")))
     table.rewrite_days([date(2023, 6, 4)], rows(0, "3").limit(0), gathered=True)
     assert_rows(table.read(), rows(100, "id % 2"))
+
+
+def test_concurrent_steps_share_the_table_that_one_of_them_writes(spark, empty_dir, monkeypatch):
+    both = Barrier(2, timeout=60)
+
+    def open_at_the_same_time(*arguments) -> Lake:
+        both.wait()
+        return Lake(*arguments)
+
+    monkeypatch.setattr("splitmart.plans.shop.Lake", open_at_the_same_time)
+    shop = Shop(spark, empty_dir)
+    one, other = together(spark, lambda: shop.lake, lambda: shop.lake)
+    one.clean_events.replace_days(spark.range(0).withColumn("dt", F.lit(date(2023, 6, 1))))
+    assert other.clean_events.read().isEmpty()
+    assert one is other is shop.lake
